@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import with_probability
+from tillbook.models.fitting import as_features, fit_probability, standardised
 from tillbook.periods import LEARNING_CUTOFF, PERIOD_END
 from tillbook.plans.totals import totals_per_customer
 from tillbook.sources.scratch import materialize
@@ -37,7 +36,7 @@ def segment_customers(
     if segments < 2:
         return customers.withColumn("segment", F.lit(1))
 
-    points = customers.withColumn("features", _standardised(customers, axes))
+    points = customers.select("*", as_features(standardised(customers, axes)))
     model = _fit_segments(points, segments)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
@@ -76,26 +75,14 @@ def predict_repeat_purchase(
     traits = ["past_orders", "last_half_year", "last_year", "silence", "tenure"]
     orders_missed = "silence * past_orders / tenure"
     rehearsed = F.col("as_of") == rehearsal
-    features = _standardised(
-        histories.where(rehearsed), [f"log1p({trait})" for trait in (*traits, orders_missed)]
+    examples = histories.where(rehearsed).selectExpr(
+        "*", "int(ordered_again) AS label", "1 AS weight"
     )
-    described = histories.withColumn("features", features)
-    examples = described.where(rehearsed).selectExpr(
-        "features", "int(ordered_again) AS label", "1 AS weight"
+    terms = standardised(examples, [f"log1p({trait})" for trait in (*traits, orders_missed)])
+    probability = fit_probability(examples, terms).alias("probability")
+    return histories.where(~rehearsed).select(
+        "customer_id", "past_orders", probability, "ordered_again"
     )
-    return with_probability(described.where(~rehearsed), examples).select(
-        "customer_id", "past_orders", "probability", "ordered_again"
-    )
-
-
-def _standardised(rows: DataFrame, axes: list[str]) -> Column:
-    """A vector of the SQL expressions, each scaled to mean 0 and variance 1 over ``rows``."""
-    moments = rows.selectExpr(*[f"array(avg({axis}), stddev_pop({axis}))" for axis in axes]).first()
-    scaled = [
-        (F.expr(axis) - mean) / spread if spread else F.lit(0.0)
-        for axis, (mean, spread) in zip(axes, moments)
-    ]
-    return array_to_vector(F.array(*scaled))
 
 
 def _fit_segments(points: DataFrame, segments: int) -> KMeansModel:

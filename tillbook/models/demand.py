@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.models.fitting import as_features, weighted_sum
 from tillbook.operators.keyed import union_all
 from tillbook.periods import FORECAST_START, PERIOD_END
 from tillbook.plans.inventory import SHELF, ordered_lines
@@ -77,17 +77,11 @@ def _chain_curve(history: DataFrame) -> tuple[int, Column]:
     first_week, weeks_seen = totals.selectExpr("coalesce(min(week), 0)", "count(*)").first()
     if weeks_seen < _WEEKS_PER_YEAR:
         return first_week, F.lit(1.0)
-    terms = [f"week / {_WEEKS_PER_YEAR}D"]
-    terms += [f"{wave}({harmonic} * {_YEAR_ANGLE})" for harmonic in (1, 2) for wave in ("sin", "cos")]
-    examples = totals.select(
-        array_to_vector(F.array(*map(F.expr, terms))).alias("features"),
-        F.log("units").alias("label"),
-        "units",
-    )
+    waves = [f"{wave}({cycles} * {_YEAR_ANGLE})" for cycles in (1, 2) for wave in ("sin", "cos")]
+    terms = [F.expr(term) for term in (f"week / {_WEEKS_PER_YEAR}D", *waves)]
+    examples = totals.select(as_features(terms), F.log("units").alias("label"), "units")
     model = LinearRegression(weightCol="units", solver="normal", regParam=1e-6).fit(examples)
-    return first_week, F.exp(
-        sum(F.expr(term) * float(slope) for term, slope in zip(terms, model.coefficients))
-    )
+    return first_week, F.exp(weighted_sum(terms, model.coefficients.toArray()))
 
 
 def plan_replenishment(

@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHED_FEATURES = 2**14
 
+def as_features(terms: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*terms).cast("array<double>")).alias("features")
 
-def tagged(**values: str) -> Column:
-    """An array with a token ``name=value`` for each SQL expression that is not null."""
-    tokens = ", ".join(f"'{name}=' || string({value})" for name, value in values.items())
-    return F.expr(f"array_compact(array({tokens}))")
 
+def weighted_sum(terms: Sequence[Column], weights: Sequence[float]) -> Column:
+    return sum(term * float(weight) for term, weight in zip(terms, weights, strict=True))
 
-def with_hashed_features(rows: DataFrame, tokens: Column) -> DataFrame:
-    """Add ``features``. Hashing bounds the model's size and copes with tokens never seen before."""
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    return hashing.transform(rows.withColumn("tokens", tokens)).drop("tokens")
+
+def standardised(rows: DataFrame, axes: Sequence[str]) -> list[Column]:
+    """The SQL expressions, each scaled to mean 0 and variance 1 over ``rows``, or 0 if constant."""
+    moments = rows.selectExpr(*[f"array(avg({axis}), stddev_pop({axis}))" for axis in axes]).first()
+    return [
+        (F.expr(axis) - mean) / spread if spread else F.lit(0.0)
+        for axis, (mean, spread) in zip(axes, moments)
+    ]
 
 
-def with_probability(
-    rows: DataFrame, examples: DataFrame, prior_strength: float = 1.0
-) -> DataFrame:
-    """Add to ``rows`` the ``probability`` of a label of 1, by logistic regression on ``examples``.
+def fit_probability(examples: DataFrame, terms: Sequence[Column]) -> Column:
+    """The chance of a ``label`` of 1, by logistic regression on ``examples`` with a ``weight``.
 
-    Both have ``features``; the examples also have a ``label`` and a ``weight``. Coefficients are
-    drawn toward zero by a fixed prior, which matters less the more examples there are. Unless both
-    labels occur, every row gets the smoothed base rate.
+    Coefficients are drawn toward zero by a fixed prior, which matters less the more examples there
+    are. Unless both labels occur, the chance is the smoothed base rate.
+
+    The result is a plain expression over ``terms``. MLlib's own scoring would ship the training
+    summary and its session to the tasks, which fails once that session has observed any metric.
     """
     total, positive = examples.selectExpr(
         "coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)"
     ).first()
     if not 0 < positive < total:
-        return rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-    model = LogisticRegression(
-        weightCol="weight", regParam=prior_strength / total, standardization=False, tol=1e-5
-    ).fit(examples)
-    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+        return F.lit((positive + 1) / (total + 2))
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / total, standardization=False, tol=1e-5
+    )
+    model = regression.fit(examples.select(as_features(terms), "label", "weight"))
+    return 1 / (1 + F.exp(-model.intercept - weighted_sum(terms, model.coefficients.toArray())))

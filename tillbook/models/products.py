@@ -7,15 +7,15 @@ model's, which shows how far the proposals for the gaps can be trusted.
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import tagged, with_hashed_features
 from tillbook.sources.tables import Tables
 
 HELD_OUT = "product_id % 5 = 0"
+HASHED_FEATURES = 2**14
 
 
 def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,12 @@ def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     A ridge regression learns the logarithm of the price from brand, category, year and the words
     of the name, so each of them acts as a factor on the price.
     """
-    tokens = F.concat(
-        tagged(brand="brand_id", category="category_id", year="model_year"), _name_words()
+    products = _with_features(
+        Tables(spark, data_dir)["products"],
+        brand="brand_id",
+        category="category_id",
+        year="model_year",
     )
-    products = with_hashed_features(Tables(spark, data_dir)["products"], tokens)
     teaches = F.expr(f"coalesce(list_price > 0, false) AND NOT {HELD_OUT}")
     examples = products.where(teaches).withColumn("label", F.log("list_price"))
     count, lowest, highest = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
@@ -48,8 +50,10 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     known = tables.keys("categories").withColumn("known", F.lit(True))
-    tokens = F.concat(tagged(price_band="floor(2 * ln(list_price))"), _name_words())
-    products = with_hashed_features(tables["products"].join(known, "category_id", "left"), tokens)
+    products = _with_features(
+        tables["products"].join(known, "category_id", "left"),
+        price_band="floor(2 * ln(list_price))",
+    )
     teaches = F.expr(f"known IS NOT NULL AND NOT {HELD_OUT}")
     examples, asked = products.where(teaches), products.where(~teaches)
 
@@ -65,5 +69,15 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _name_words() -> Column:
-    return F.expr(r"regexp_extract_all(lower(product_name), r'\p{L}+', 0)")
+def _with_features(products: DataFrame, **details: str) -> DataFrame:
+    """Add ``features``: the words of the name, and ``detail=value`` for each SQL expression.
+
+    Hashing them bounds the model's size and copes with words and values never seen before.
+    """
+    tags = ", ".join(f"'{name}=' || string({value})" for name, value in details.items())
+    words = r"regexp_extract_all(lower(product_name), r'\p{L}+', 0)"
+    tokens = F.expr(f"array_compact(array({tags})) || {words}")
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    return hashing.transform(products.withColumn("tokens", tokens))

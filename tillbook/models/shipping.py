@@ -7,18 +7,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import tagged, with_hashed_features, with_probability
+from tillbook.models.fitting import fit_probability
 from tillbook.periods import LEARNING_CUTOFF
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
-# What is known about an order when it is taken.
+# What is known about an order when it is taken, besides its store.
 _CIRCUMSTANCES = {
-    "store": "store_id",
     "month": "month(order_date)",
     "weekday": "dayofweek(order_date)",
-    "days_promised": "least(greatest(datediff(required_date, order_date), -1), 14)",
+    "days_promised": "least(greatest(datediff(required_date, order_date), -1), 30)",
 }
+_TERMS = [
+    "coalesce(store_lateness, 0)",
+    "int(days_promised < 0)",
+    "days_promised",
+    "ln(days_promised + 2)",
+    *[f"{wave}({harmonic} * pi() * month / 6)" for harmonic in (1, 2) for wave in ("sin", "cos")],
+    *[f"int(weekday = {day})" for day in range(2, 8)],
+]
+
+# A store's own record outweighs the chain's once it has shipped this many orders.
+_PRIOR_ORDERS = 5
 
 
 def predict_late_shipment(
@@ -26,9 +36,10 @@ def predict_late_shipment(
 ) -> DataFrame:
     """For each order from ``cutoff`` on, the chance that it ships after its promised day.
 
-    A logistic regression on store, season, weekday and the time promised learns from the orders
-    that had shipped before the cut-off. Orders with the same circumstances are counted together
-    first, so the fit does not grow with their number. ``late`` is the real outcome, if known.
+    A logistic regression on the store's record, season, weekday and the time promised learns from
+    the orders that had shipped before the cut-off. Orders with the same circumstances are counted
+    together first, so the fit does not grow with their number. ``late`` is the real outcome, if
+    known.
     """
     orders = (
         Tables(spark, data_dir)["store_orders"]
@@ -41,11 +52,24 @@ def predict_late_shipment(
     )
     examples = materialize(
         orders.where((F.col("order_date") < cutoff) & (F.col("shipped_date") < cutoff))
-        .groupBy(*_CIRCUMSTANCES, F.expr("int(late) AS label"))
+        .groupBy("store_id", *_CIRCUMSTANCES, F.expr("int(late) AS label"))
         .agg(F.count("*").alias("weight"))
     )
-    tokens = tagged(**{name: name for name in _CIRCUMSTANCES})
-    return with_probability(
-        with_hashed_features(orders.where(F.col("order_date") >= cutoff), tokens),
-        with_hashed_features(examples, tokens),
-    ).select("order_id", "probability", "late")
+    stores = materialize(_store_lateness(examples))
+    probability = fit_probability(examples.join(stores, "store_id", "left"), [*map(F.expr, _TERMS)])
+    return (
+        orders.where(F.col("order_date") >= cutoff)
+        .join(stores, "store_id", "left")
+        .select("order_id", probability.alias("probability"), "late")
+    )
+
+
+def _store_lateness(examples: DataFrame) -> DataFrame:
+    """Per store, how far its log-odds of shipping late lie above those of the whole chain."""
+    counts = [F.expr("sum(weight * label) AS late"), F.expr("sum(weight * (1 - label)) AS punctual")]
+    chain = examples.agg(*counts).fillna(0).first()
+    rate = (chain.late + 1) / (chain.late + chain.punctual + 2)
+    odds = (F.col("late") / rate + _PRIOR_ORDERS) / (F.col("punctual") / (1 - rate) + _PRIOR_ORDERS)
+    return examples.groupBy("store_id").agg(*counts).select(
+        "store_id", F.log(odds).alias("store_lateness")
+    )

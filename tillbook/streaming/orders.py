@@ -139,7 +139,7 @@ def stream_overdue_orders(
     )
 
     def write_batch(orders: DataFrame, batch: Batch) -> None:
-        orders = batch.cache(orders)
+        orders = batch.stage("changed_orders", orders)
         clock = batch.merge(FEED_CLOCK, orders.agg(utc_day(F.max("changed_at")).alias("today")))
         at_risk = batch.merge(ORDERS_AT_RISK, _at_risk(orders) if batch.is_first else orders)
         until = F.coalesce("shipped_date", F.lit(clock.first().today))
