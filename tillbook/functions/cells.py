@@ -31,15 +31,15 @@ NULL_MARKERS = (
     "null",
 )
 
-# Dates outside these years are taken for typing errors.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
 INTEGER_TYPES = ("int", "bigint")
 
 _NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _FALSE = r"^(?: *[+-]?0+(?:\.0+)? *|(?i:false))\z"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+
+# The years 1678 to 2261. A date outside them is taken for a typing error.
+_YEAR = "(2[01][0-9][0-9]|1[7-9][0-9][0-9]|167[89]|16[89][0-9]|22[0-5][0-9]|226[01])"
+_ISO_DATE = rf"^{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"
+_MONTH_FIRST_DATE = rf"^([0-9][0-9]?)/([0-9][0-9]?)/{_YEAR}\z"
 
 
 def null_if_missing(cell: str) -> str:
@@ -62,11 +62,9 @@ def to_decimal(cell: str, sql_type: str) -> str:
 
 def to_date(cell: str) -> str:
     """A real day written like 2024-03-09 or 3/9/2024."""
-    plausible = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
     return f"""
-        try_cast(CASE WHEN {cell} RLIKE r'{_ISO_DATE}' AND substring({cell}, 1, 4) {plausible}
-                          THEN {cell}
-                      WHEN {cell} RLIKE r'{_MONTH_FIRST_DATE}' AND substring({cell}, -4) {plausible}
+        try_cast(CASE WHEN {cell} RLIKE r'{_ISO_DATE}' THEN {cell}
+                      WHEN {cell} RLIKE r'{_MONTH_FIRST_DATE}'
                           THEN regexp_replace({cell}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')
                  END AS date)"""
 

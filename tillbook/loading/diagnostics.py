@@ -1,45 +1,41 @@
-"""A first look at what went wrong in a load."""
+"""A first look at what goes wrong in a load."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.loading.refresh import load
-from tillbook.operators.keyed import top_per_key
-from tillbook.sources.delivery import FILE, Source
-from tillbook.sources.scratch import materialize
+from tillbook.loading.verdicts import Judge
+from tillbook.operators.keyed import top_per_key, union_all
+from tillbook.schema import LOAD_ORDER
+from tillbook.sources.delivery import FILE, FILE_ORDER, Source, open_delivery
+from tillbook.sources.scratch import materialize, workspace
 
 
-def first_load_errors(
-    spark: SparkSession, source: Source, target: str | None = None, errors_per_file: int = 5
-) -> DataFrame:
-    """Run the full load and show the first failing records of each unbroken file.
+def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int = 5) -> DataFrame:
+    """Rehearse the full load, and show the first failing records of each unbroken file.
 
     ``row_index`` is the record's place among the file's records, from 0, as a data frame library
     would count it. ``file_failed`` and ``file_loaded`` count all of the file's records.
     """
-    result = load(spark, source, target)
-    failures = result.rejects.where("reason != 'broken_file'").drop("line")
-    totals = failures.groupBy(*FILE).agg(F.count("*").alias("file_failed"))
-    shown = materialize(
-        top_per_key(failures, FILE, ["line_no"], errors_per_file, "error_no").join(totals, FILE)
-    )
-    # Counting the records ahead of a few lines per file avoids numbering every file in one task.
-    records = result.delivery.records().selectExpr(*FILE, "line_no AS record_line_no")
-    return (
-        records.join(shown, FILE)
-        .where("record_line_no <= line_no")
-        .groupBy(*shown.columns)
-        .agg((F.count("*") - 1).alias("row_index"))
-        .join(result.delivery.files.select(*FILE, "records"), FILE)
-        .selectExpr(
-            *FILE,
-            "error_no",
-            "line_no",
-            "row_index",
-            "reason",
-            "file_failed",
-            "records - file_failed AS file_loaded",
+    delivery = open_delivery(spark, source, LOAD_ORDER)
+    with workspace(spark) as scratch:
+        records = union_all(
+            judged.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
+            for name, judged in Judge(delivery, scratch).tables(LOAD_ORDER).items()
         )
-    )
+        failures = records.where("reason != 'broken_file'")
+        first_failures = top_per_key(failures, FILE, ["line_no"], errors_per_file, "error_no")
+        # Counting the records ahead of a few lines per file avoids numbering a file in one task.
+        errors = (
+            records.toDF(*FILE, "other_line_no", "other_reason")
+            .join(materialize(first_failures, scratch), FILE)
+            .groupBy(*FILE, "error_no", "line_no", "reason")
+            .agg(
+                F.expr("count_if(other_line_no < line_no) AS row_index"),
+                F.expr("count(other_reason) AS file_failed"),
+                F.expr("count_if(other_reason IS NULL) AS file_loaded"),
+            )
+        )
+        shown = ["error_no", "line_no", "row_index", "reason", "file_failed", "file_loaded"]
+        return materialize(errors.select(*FILE, *shown))

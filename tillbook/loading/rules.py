@@ -1,23 +1,24 @@
 """Converting a table's records and judging them by its declared rules.
 
 A judged record has the table's typed columns, ``file_id``, ``line_no``, its ``line`` of text and a
-``reason``: the first fault found in it, or null while it is sound.
+``reason``: the first fault found in it, or null while it is sound. Each step passes all records on,
+so the steps chain into one plan that reads and converts the text once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.cells import convert, rule_of_unfit_cell
-from tillbook.operators.joins import splittable
-from tillbook.operators.keyed import first_per_key
-from tillbook.schema import Table
-from tillbook.sources.delivery import FILE_ORDER, Delivery
+from tillbook.operators.keyed import flag_first
+from tillbook.schema import Field, Table
+from tillbook.sources.delivery import FILE_ORDER, Delivery, cell_at
 
 REJECT_COLUMNS = [*FILE_ORDER, "reason", "line"]
+IS_SOUND = "reason IS NULL"
 
 
 def judge_cells(delivery: Delivery, table: Table) -> DataFrame:
@@ -27,13 +28,9 @@ def judge_cells(delivery: Delivery, table: Table) -> DataFrame:
     "length". A column that the file lacks is null.
     """
     texts = [
-        f"get(cells, positions[{place}]) AS {name}_text" for place, name in enumerate(table.columns)
-    ]
-    values = [
-        f"""IF(positions[{place}] IS NULL, NULL,
-               {convert(f"{field.name}_text", field.type, field.max_length)}) AS {field.name}"""
-        for place, field in enumerate(table.fields)
+        f"{cell_at(f'positions[{place}]')} AS {name}_text" for place, name in enumerate(table.columns)
     ]
+    values = [f"{_value(field, place)} AS {field.name}" for place, field in enumerate(table.fields)]
     lacking = _any_of(f"{name}_text IS NULL" for name in table.required_columns)
     reason = f"""
         CASE WHEN status != 'ok' THEN 'broken_file'
@@ -50,51 +47,51 @@ def judge_cells(delivery: Delivery, table: Table) -> DataFrame:
 
 
 def judge_references(
-    records: DataFrame, table: Table, parents: Mapping[str, DataFrame]
+    records: DataFrame, table: Table, rows_of: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """Give the reason "reference" to sound records that name no row of a parent. Nulls pass."""
+    """Give the reason "reference" to sound records that name none of ``rows_of(parent)``.
+
+    Null references pass. A reference that is part of the key is checked last, so that the search
+    for repeated keys can use the same shuffle.
+    """
     joined = records
-    for field in table.references:
-        keys = parents[field.parent].selectExpr(field.name, f"true AS {field.name}_known")
+    for field in sorted(table.references, key=lambda field: field.name == table.spread_column):
+        keys = rows_of(field.parent).selectExpr(field.name, f"true AS {field.name}_known")
         joined = joined.join(keys, field.name, "left")
     unknown = _any_of(
         f"{field.name} IS NOT NULL AND {field.name}_known IS NULL" for field in table.references
     )
-    reason = F.expr(f"coalesce(reason, IF({unknown}, 'reference', NULL))")
-    return joined.withColumn("reason", reason).select(records.columns)
+    return _with_reason(joined, table, unknown, "reference")
+
+
+def judge_repeats(records: DataFrame, table: Table, hot: bool, among: str = IS_SOUND) -> DataFrame:
+    """Give the reason "duplicate" to sound records whose key occurs earlier in file order.
+
+    Only earlier records that meet the condition ``among`` count. ``hot`` says that one key may have
+    a large share of the records.
+    """
+    flagged = flag_first(records.withColumn("first", F.expr(among)), table.key, FILE_ORDER, hot)
+    return _with_reason(flagged, table, "NOT first", "duplicate")
 
 
 def sound(records: DataFrame) -> DataFrame:
-    return records.where("reason IS NULL")
+    return records.where(IS_SOUND)
 
 
 def faulty(records: DataFrame) -> DataFrame:
     """The place, reason and text of the records that have a fault."""
-    return records.where("reason IS NOT NULL").select(REJECT_COLUMNS)
-
+    return records.where(f"NOT {IS_SOUND}").selectExpr(*REJECT_COLUMNS)
 
-def first_copies(records: DataFrame, table: Table) -> DataFrame:
-    """The table's rows: per key, the first of the records in file order."""
-    return first_per_key(records, table.key, FILE_ORDER).select(table.columns)
 
+def _value(field: Field, place: int) -> str:
+    value = convert(f"{field.name}_text", field.type, field.max_length)
+    # Only a flag makes something of a missing cell, so only there does an absent column differ.
+    return f"IF(positions[{place}] IS NULL, NULL, {value})" if field.type == "boolean" else value
 
-def later_copies(records: DataFrame, table: Table) -> DataFrame:
-    """The records that repeat the key of an earlier one, with the reason "duplicate".
 
-    Only keys and places are shuffled to find the repeated keys, which are usually few.
-    """
-    place = F.struct(*FILE_ORDER)
-    repeated = (
-        records.groupBy(*table.key)
-        .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return (
-        records.join(splittable(repeated), list(table.key))
-        .where(place > F.col("first_place"))
-        .withColumn("reason", F.lit("duplicate"))
-        .select(records.columns)
-    )
+def _with_reason(records: DataFrame, table: Table, fault: str, reason: str) -> DataFrame:
+    first_reason = f"coalesce(reason, IF({fault}, '{reason}', NULL)) AS reason"
+    return records.selectExpr(*table.columns, *FILE_ORDER, "line", first_reason)
 
 
 def _any_unfit(table: Table, rule: str) -> str:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.loading import rules
-from tillbook.loading.refresh import record_source_files
-from tillbook.operators.concurrent import JobPool, parents_first
-from tillbook.operators.keyed import union_all
+from tillbook.loading.verdicts import Judge, all_rejects
+from tillbook.operators.concurrent import parents_first
 from tillbook.schema import LOAD_ORDER, Table
-from tillbook.sources.delivery import FILE, Source, open_delivery
+from tillbook.sources.delivery import FILE, Delivery, Source, open_delivery
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import cached, materialize
+from tillbook.sources.scratch import materialize, workspace
 
 
 def load_files_all_or_nothing(
@@ -22,41 +21,34 @@ def load_files_all_or_nothing(
     """Rebuild the nine tables from faultless files only, and tell which files were refused.
 
     One record refuses its file if a cell breaks a rule, if it refers to a row of no loaded file, or
-    if it repeats the key of any earlier record of an unbroken file, even a refused one.
+    if it repeats the key of any earlier record of an unbroken file, even a refused one. The release
+    also holds ``file_outcomes``, and in ``faults`` the records that are to blame.
     """
     delivery = open_delivery(spark, source, LOAD_ORDER)
-    unbroken = delivery.unbroken()
-    refusals = []
-    with new_release(spark, target) as release, JobPool(spark) as aside:
-        files = aside.submit(record_source_files, release, delivery, LOAD_ORDER)
-
-        def load_table(table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-            converted = rules.judge_cells(unbroken, table).drop("line")
-            with cached(rules.judge_references(converted, table, parents)) as records:
-                refused = materialize(_files_with_faults(records, table))
-                refusals.append(refused)
-                kept = records.join(refused, "file_id", "left_anti")
-                return release.write(table.name, kept.select(table.columns))
-
-        parents_first(spark, LOAD_ORDER, load_table)
-        taken = "status = 'ok' AND refused IS NULL"
-        outcomes = files.result().join(union_all(refusals), FILE, "left")
-        return release.write(
-            "file_outcomes",
-            outcomes.selectExpr(
-                *FILE,
-                f"IF({taken}, 'loaded', 'refused') AS status",
-                "records",
-                f"IF({taken}, records, 0) AS rows_written",
-            ),
+    with workspace(spark) as scratch, new_release(spark, target) as release:
+        judge = Judge(delivery, scratch)
+        judged: dict[str, DataFrame] = {}
+
+        def rows_of_faultless_files(table: Table, rows_of: Callable[[str], DataFrame]) -> DataFrame:
+            records = judge.table(table, rows_of, repeats_among="NOT reason <=> 'broken_file'")
+            judged[table.name] = records
+            refused = materialize(rules.faulty(records).select("file_id").distinct(), scratch)
+            return records.join(refused, "file_id", "left_anti").selectExpr(*table.columns)
+
+        loaded = parents_first(spark, LOAD_ORDER, rows_of_faultless_files)
+        faults = all_rejects(judged).where("reason != 'broken_file'")
+        written = release.write_all(
+            {**loaded, "faults": faults, "file_outcomes": _file_outcomes(delivery, faults)},
+            partition_by={"faults": ["table_name"]},
         )
+    return written["file_outcomes"]
 
 
-def _files_with_faults(records: DataFrame, table: Table) -> DataFrame:
-    faulty = records.where("reason IS NOT NULL").select("file_id")
-    repeating = rules.later_copies(records, table).select("file_id")
-    return (
-        faulty.union(repeating)
-        .distinct()
-        .selectExpr(f"'{table.name}' AS table_name", "file_id", "true AS refused")
+def _file_outcomes(delivery: Delivery, faults: DataFrame) -> DataFrame:
+    taken = "status = 'ok' AND count IS NULL"
+    return delivery.files.join(faults.groupBy(*FILE).count(), FILE, "left").selectExpr(
+        *FILE,
+        f"IF({taken}, 'loaded', 'refused') AS status",
+        "records",
+        f"IF({taken}, records, 0) AS rows_written",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.loading import rules
-from tillbook.operators.keyed import last_per_key, side_by_side, upsert
+from tillbook.operators.keyed import first_per_key, last_per_key, side_by_side, upsert
 from tillbook.schema import CUSTOMERS, PRODUCTS
 from tillbook.sources.delivery import FILE_ORDER, Source, open_delivery
 from tillbook.sources.releases import new_release
@@ -46,7 +46,8 @@ def diff_product_files(
     delivery = open_delivery(spark, data_dir if source is None else source, [PRODUCTS])
     # Storing the verdicts keeps Spark from repeating the conversion inside the filter on them.
     records = materialize(rules.judge_cells(delivery, PRODUCTS).drop("line"))
-    delivered = rules.first_copies(rules.sound(records), PRODUCTS)
+    first_copies = first_per_key(rules.sound(records), PRODUCTS.key, FILE_ORDER)
+    delivered = first_copies.select(PRODUCTS.columns)
     differing = ", ".join(
         f"IF(stored.{name} <=> incoming.{name}, NULL, '{name}')" for name in PRODUCTS.value_columns
     )

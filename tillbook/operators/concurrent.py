@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import LOAD_ORDER, Table
+from tillbook.schema import Table
+
+# Enough for the nine tables and what is written beside them.
+_THREADS = 12
 
 
 class JobPool(ThreadPoolExecutor):
     """Threads whose Spark jobs keep the caller's job group, so they can be cancelled with it."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(max_workers=len(LOAD_ORDER))
+        super().__init__(max_workers=_THREADS)
         self._spark = spark
 
     def submit(self, job: Callable, /, *args, **kwargs) -> Future:
@@ -26,19 +29,15 @@ class JobPool(ThreadPoolExecutor):
 def parents_first(
     spark: SparkSession,
     tables: Iterable[Table],
-    step: Callable[[Table, Mapping[str, DataFrame]], DataFrame],
+    step: Callable[[Table, Callable[[str], DataFrame]], DataFrame],
 ) -> dict[str, DataFrame]:
-    """Run ``step(table, results of its parents)`` for tables given in load order.
+    """Run ``step(table, result_of)`` for tables given in load order, all at the same time.
 
-    A table waits for its own parents only, so a small table does not leave the cluster idle.
+    A step waits only when it asks for ``result_of(parent)``, so a small table does not leave the
+    cluster idle.
     """
     started: dict[str, Future] = {}
-
-    def run(table: Table) -> DataFrame:
-        parents = [field.parent for field in table.references]
-        return step(table, {name: started[name].result() for name in parents})
-
     with JobPool(spark) as pool:
         for table in tables:
-            started[table.name] = pool.submit(run, table)
+            started[table.name] = pool.submit(step, table, lambda name: started[name].result())
     return {name: future.result() for name, future in started.items()}

@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import shuffle_partitions
 from tillbook.schema import Table
 
+# Several heats per task even out the luck of hashing.
+_HEATS_PER_TASK = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that one of them lacks are null there."""
@@ -36,6 +40,26 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def flag_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: bool) -> DataFrame:
+    """Leave the boolean column ``first`` set on only the earliest row of each key that has it set.
+
+    All rows are kept, so nothing thins out a ``hot`` key before the shuffle. Its rows are then
+    salted into heats, and only the winners of the heats meet in one task.
+    """
+
+    def race(entrants: DataFrame, group: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("first"), *order))
+        return entrants.withColumn("first", F.col("first") & (place == 1))
+
+    if not hot:
+        return race(rows, key)
+    heat = [*key, "_heat"]
+    salt = F.pmod(F.xxhash64(*order), F.lit(_HEATS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    heats = race(rows.withColumn("_heat", salt).repartition(*heat), heat)
+    final = race(heats.withColumn("_heat", F.expr("IF(first, -1, _heat)")), heat)
+    return final.drop("_heat")
+
+
 def latest_change(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's latest change by the time it happened; the greater ``change_id`` settles a tie."""
     return last_per_key(feed, key, ["changed_at", "change_id"])

@@ -13,15 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import has_hot_group, probe
 from tillbook.sources.scratch import materialize
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"
 
-# A group with fewer rows is never worth slicing, whatever its share of the table.
-MIN_HOT_ROWS = 5_000
-_PROBE_FRACTION = 0.01
-
 Columns = Mapping[str, Column]
 
 
@@ -41,7 +38,8 @@ class OrderedGroups:
 
         ``sized_like`` may give rows with about the same group sizes that are cheaper to read.
         """
-        if self.group and not has_hot_group(rows if sized_like is None else sized_like, self.group):
+        probed = probe(rows if sized_like is None else sized_like)
+        if self.group and not has_hot_group(probed, self.group):
             return rows
         return self.slice(rows)
 
@@ -69,17 +67,6 @@ class OrderedGroups:
         return rows.withColumns(measures.over(self.group, self.order))
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether one group outweighs an average shuffle partition.
-
-    A sample decides this. It only selects between two exact plans, and never limits a result.
-    """
-    sizes = rows.select(*group).sample(_PROBE_FRACTION, seed=0).groupBy(*group).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return bool(total) and largest > max(total / partitions, MIN_HOT_ROWS * _PROBE_FRACTION)
-
-
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and store each with its slice and a sequence number that rises with the order.
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import cells, csv_text
 from tillbook.functions.money import or_zero
-from tillbook.operators.joins import splittable
 from tillbook.operators.keyed import first_per_key
 from tillbook.schema import LOAD_ORDER
-from tillbook.sources.delivery import FILE, FILE_ORDER, Delivery, Source, open_delivery
+from tillbook.sources.delivery import FILE, Delivery, Source, cell_at, open_delivery
 from tillbook.sources.tables import local_table
 
 CELL_CLASSES = ("absent", "missing", "unfit", "altered", "clean")
@@ -94,43 +93,38 @@ def duplicate_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     ``versions`` counts the distinct contents of a key's records: 1 means a plain repeat, and more a
     conflict that someone has to settle. The first record in file order is the one located.
     """
-    # All keys are the first one or two columns of their table, and all are bigint.
+    # Every key is the first one or two columns of its table, and all are bigint.
     two_part = ", ".join(f"'{table.name}'" for table in LOAD_ORDER if len(table.key) == 2)
-    first, second = (
-        cells.to_integer(f"get(cells, positions[{place}])", "bigint") for place in (0, 1)
-    )
-    key = ["table_name", "key_size", "key_1", "key_2"]
+    widest = max(len(table.fields) for table in LOAD_ORDER)
+    first, second, *others = [cell_at(f"get(positions, {place})") for place in range(widest)]
+    key = ["table_name", "key_1", "key_2"]
     records = (
         open_delivery(spark, source, LOAD_ORDER)
         .unbroken()
         .records()
-        .selectExpr("*", f"IF(table_name IN ({two_part}), 2, 1) AS key_size")
-        .selectExpr("*", f"{first} AS key_1", f"IF(key_size = 2, {second}, 0) AS key_2")
-    )
-    repeated = records.groupBy(*key).count().where("count > 1")
-    content = (
-        "transform(slice(positions, key_size + 1, size(positions)), place -> get(cells, place))"
+        .selectExpr("*", f"{first} AS cell_1", f"{second} AS cell_2")
+        .selectExpr(
+            *FILE,
+            "line_no",
+            f"{cells.to_integer('cell_1', 'bigint')} AS key_1",
+            f"IF(table_name IN ({two_part}), {cells.to_integer('cell_2', 'bigint')}, NULL) AS key_2",
+            f"array(IF(table_name IN ({two_part}), NULL, cell_2), {', '.join(others)}) AS content",
+        )
     )
+    # Both distinct counts come from one partial aggregation, which thins out a hot key's copies.
     return (
-        records.join(splittable(repeated), key)
-        .selectExpr(*key, *FILE_ORDER, f"{content} AS content")
+        records.groupingSets([[*key, "file_id"], [*key, "content"]], *key, "file_id", "content")
+        .agg(F.count("*").alias("records"), F.min("line_no").alias("line_no"))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("file_id").alias("files"),
-            F.count_distinct("content").alias("versions"),
-            F.min(F.struct(*FILE_ORDER)).alias("first"),
-        )
-        .selectExpr(
-            "table_name",
-            "key_1",
-            "IF(key_size = 2, key_2, NULL) AS key_2",
-            "copies",
-            "files",
-            "versions",
-            "first.file_id AS first_file_id",
-            "first.line_no AS first_line_no",
+            F.expr("sum(records) FILTER (WHERE file_id IS NOT NULL) AS copies"),
+            F.expr("count(file_id) AS files"),
+            F.expr("count(content) AS versions"),
+            F.expr("min(file_id) AS first_file_id"),
+            F.expr("min_by(line_no, file_id) AS first_line_no"),
         )
+        .where("copies > 1 AND key_1 IS NOT NULL")
+        .where(f"key_2 IS NOT NULL OR table_name NOT IN ({two_part})")
     )
 
 
@@ -165,7 +159,7 @@ def _classified_cells(delivery: Delivery) -> DataFrame:
         delivery.unbroken()
         .records()
         .selectExpr(*FILE, "line_no", "cells", "posexplode(positions) AS (column_no, position)")
-        .selectExpr("*", "get(cells, position) AS cell")
+        .selectExpr("*", f"{cell_at('position')} AS cell")
         .join(declared, ["table_name", "column_no"])
         .selectExpr(
             "*",

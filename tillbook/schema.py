@@ -41,6 +41,12 @@ class Table:
     def references(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def spread_column(self) -> str:
+        """The key column with the most values: the key's last reference, or else its start."""
+        referring = [field.name for field in self.references if field.name in self.key]
+        return referring[-1] if referring else self.key[0]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -48,10 +48,9 @@ class Delivery:
     def records(self) -> DataFrame:
         """One row per record, which is any non-empty line after its file's header.
 
-        ``line`` is its decoded text and ``cells`` its cells in the file's own column order, null
-        where missing. ``status`` and ``positions`` are those of its file.
+        ``line`` is its decoded text and ``cells`` its cells in the file's own column order.
+        ``status`` and ``positions`` are those of its file.
         """
-        cells = f"transform({csv_text.split_cells('line')}, text -> {null_if_missing('text')})"
         return (
             self.lines.where("length(raw_line) > 0")
             .join(self.files, FILE)
@@ -64,10 +63,15 @@ class Delivery:
                 "size(header) AS header_width",
                 "IF(encoding = 'utf-8', string(raw_line), decode(raw_line, 'ISO-8859-1')) AS line",
             )
-            .selectExpr("*", f"{cells} AS cells")
+            .selectExpr("*", f"{csv_text.split_cells('line')} AS cells")
         )
 
 
+def cell_at(position: str) -> str:
+    """SQL for the text of a record's cell at one of its ``positions``; null if it is missing."""
+    return null_if_missing(f"get(cells, {position})")
+
+
 def open_delivery(
     spark: SparkSession, source: Source, tables: Sequence[Table] | None = None
 ) -> Delivery:

@@ -7,11 +7,12 @@ therefore leaves the earlier tables in view, and a job may read the tables that
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.concurrent import JobPool
 from tillbook.sources import filesystem
 from tillbook.sources.scratch import scratch_path
 
@@ -47,6 +48,19 @@ class Release:
         written = self.spark.read.schema(rows.schema).parquet(path)
         return written.select(rows.columns) if partition_by else written
 
+    def write_all(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Write several tables at the same time."""
+
+        def write(name: str) -> DataFrame:
+            return self.write(name, tables[name], (partition_by or {}).get(name, ()))
+
+        with JobPool(self.spark) as pool:
+            return dict(zip(tables, pool.map(write, tables)))
+
     def publish(self) -> None:
         filesystem.touch(self.spark, f"{self.folder.path}/{_MARKER}")
 

@@ -37,14 +37,24 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_roots[shared].path}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and cut their lineage.
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder for large intermediate tables, which go as soon as the block ends."""
+    folder = OwnFolder(spark, scratch_path(spark), "work")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, or one in ``folder``, and cut their lineage.
 
     Unlike ``checkpoint()``, a Parquet table lets later steps read single columns and tells Spark
     its true size, so that the choice between broadcasting and shuffling rests on a measurement.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -57,7 +57,7 @@ def stream_load_stock_files(
 
     def write_batch(lines: DataFrame, batch: Batch) -> None:
         delivery = Delivery(lines, batch.stage("source_files", describe_files(lines)))
-        judged = rules.judge_references(rules.judge_cells(delivery, STOCKS), STOCKS, parents)
+        judged = rules.judge_references(rules.judge_cells(delivery, STOCKS), STOCKS, parents.get)
         records = batch.cache(judged)
         levels = rules.sound(records).select(stored.columns)
         batch.add(STOCK_LEVELS, STOCK_LEVELS.fold(levels.union(stored) if batch.is_first else levels))
