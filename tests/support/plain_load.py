@@ -9,6 +9,7 @@ from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
+from tests.support.tables import read_rows
 from tillbook.functions.cells import NULL_MARKERS
 from tillbook.schema import LOAD_ORDER, Field, Table
 
@@ -122,6 +123,10 @@ def read_files(csv_lines: list[dict]) -> list[File]:
     return files
 
 
+def files_of(folder: str) -> list[File]:
+    return read_files(read_rows(folder, "csv_lines"))
+
+
 def _read_file(table_name: str, file_id: int, raw: dict[int, bytes]) -> File:
     try:
         encoding, text = "utf-8", {no: line.decode() for no, line in raw.items()}

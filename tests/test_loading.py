@@ -8,7 +8,8 @@ import pytest
 from tests.support import plain_load
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import file_lines
-from tests.support.tables import read_rows, write_tables
+from tests.support.plain_load import files_of
+from tests.support.tables import write_tables
 from tillbook import schema
 from tillbook.loading import refresh
 from tillbook.loading.diagnostics import first_load_errors
@@ -31,10 +32,6 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def files_of(source: str) -> list[plain_load.File]:
-    return plain_load.read_files(read_rows(source, "csv_lines"))
-
-
 def assert_tables(spark, target: str, expected: dict[str, dict]) -> None:
     for table in schema.LOAD_ORDER:
         written = Tables(spark, target).read(table.name, ddl=None)

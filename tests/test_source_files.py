@@ -7,7 +7,6 @@ import pytest
 from tests.support import plain_load
 from tests.support.compare import assert_rows
 from tests.support.plain_load import TABLES, unbroken_records
-from tests.support.tables import read_rows
 from tillbook.quality import source_files
 from tillbook.schema import LOAD_ORDER, Field
 
@@ -19,7 +18,7 @@ def source(request) -> str:
 
 @pytest.fixture
 def files(source) -> list[plain_load.File]:
-    return plain_load.read_files(read_rows(source, "csv_lines"))
+    return plain_load.files_of(source)
 
 
 def test_audit_describes_every_file(spark, source, files):

@@ -9,8 +9,10 @@ position instead of by each file's own header, so the load does not use it.
 from __future__ import annotations
 
 # Possessive quantifiers keep matching linear and its stack flat on lines of any length.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'(?:{_OPEN_CELL}"|(?!")[^,]*+)'
 _WELL_FORMED = rf"^{_CELL}(?:,{_CELL})*+\z"
+_LEFT_OPEN = rf"^(?:{_CELL},)*+{_OPEN_CELL}\z"
 
 # The width of a malformed line, which is more than any header allows.
 MALFORMED_WIDTH = 2**31 - 1
@@ -28,6 +30,11 @@ def is_well_formed(line: str) -> str:
     return f"{line} RLIKE r'{_WELL_FORMED}'"
 
 
+def ends_inside_quote(line: str, starts_inside: bool = False) -> str:
+    text = f"""concat('"', {line})""" if starts_inside else line
+    return f"{text} RLIKE r'{_LEFT_OPEN}'"
+
+
 def width(line: str) -> str:
     """The number of cells in a line. It is the same whether the bytes are UTF-8 or Latin-1."""
     return f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +37,15 @@ def segment_customers(
         return customers.withColumn("segment", F.lit(1))
 
     points = customers.select("*", as_features(standardised(customers, axes)))
-    model = _fit_segments(points, segments)
-    centres = model.clusterCenters()
-    by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
-    numbers = F.lit([by_spend.index(cluster) + 1 for cluster in range(len(centres))])
-    return model.transform(points).select(
-        *customers.columns, F.get(numbers, "prediction").alias("segment")
-    )
+    # In the rare case that a segment ends up empty, k-means starts afresh.
+    for seed in _SEEDS:
+        clustered = KMeans(k=segments, seed=seed, tol=0.01, maxIter=60).fit(points).transform(points)
+        spend = dict(clustered.groupBy("prediction").agg(F.avg(F.expr(axes[-1]))).collect())
+        if len(spend) == segments:
+            break
+    by_spend = F.lit(sorted(spend, key=spend.get, reverse=True))
+    segment = F.array_position(by_spend, F.col("prediction")).cast("int")
+    return clustered.select(*customers.columns, segment.alias("segment"))
 
 
 def predict_repeat_purchase(
@@ -83,12 +85,3 @@ def predict_repeat_purchase(
     return histories.where(~rehearsed).select(
         "customer_id", "past_orders", probability, "ordered_again"
     )
-
-
-def _fit_segments(points: DataFrame, segments: int) -> KMeansModel:
-    """Fit k-means, starting afresh in the rare case that a segment ends up empty."""
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=60).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model

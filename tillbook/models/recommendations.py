@@ -60,11 +60,13 @@ def recommend_products(
 
 def _purchases(tables: Tables, cutoff: date) -> DataFrame:
     """Who bought which product before the cut-off, however often."""
+    orders = tables["store_orders"].where(F.col("order_date") < cutoff)
+    # With the join on the order last, the duplicates are removed in a shuffle of their own. Sharing
+    # that of a join on customer or product would keep Spark from splitting a hot one.
     return (
         tables["order_items"]
-        .join(tables["store_orders"].where(F.col("order_date") < cutoff), "order_id")
-        .join(tables.keys("customers"), "customer_id")
         .join(tables["products"], "product_id")
+        .join(orders.join(tables.keys("customers"), "customer_id"), "order_id")
         .select("customer_id", "product_id", "category_id")
         .distinct()
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import splittable
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import LatestState
 
 
 def link_by_shared_value(rows: DataFrame, value: Sequence[str]) -> DataFrame:
@@ -32,9 +32,10 @@ def link_by_shared_value(rows: DataFrame, value: Sequence[str]) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that has an edge, the lowest node of its ``component``."""
-    edges = materialize(edges.distinct())
+    latest = LatestState(edges.sparkSession)
+    edges = latest.store(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = latest.store(_small_star(_large_star(edges)))
     centres = edges.select("neighbour").distinct().select("neighbour", "neighbour")
     return edges.union(centres).toDF("node", "component")
 

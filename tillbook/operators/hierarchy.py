@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import splittable
-from tillbook.sources.scratch import materialize_counting
+from tillbook.sources.scratch import LatestState
 
 
 def trace_to_top(nodes: DataFrame) -> DataFrame:
@@ -23,28 +23,26 @@ def trace_to_top(nodes: DataFrame) -> DataFrame:
     a chain that runs into a circle.
     """
     known = nodes.selectExpr("node AS parent", "true AS known")
-    state, counts = materialize_counting(
+    latest = LatestState(nodes.sparkSession)
+    state = latest.store(
         nodes.join(known, "parent", "left").selectExpr(
             "node",
             "IF(known, parent, node) AS pointer",
             "IF(known, 1L, 0L) AS steps",
             "IF(known, NULL, parent IS NOT NULL) AS broken_off",
-        ),
-        open="broken_off IS NULL",
+        )
     )
     # Depths have no gaps, so once a pass ends no chain, the open ones never end.
-    counts_before = None
-    while counts["open"] and counts != counts_before:
-        counts_before = counts
+    open_before = None
+    while (still_open := state.where("broken_off IS NULL").count()) not in (0, open_before):
+        open_before = still_open
         above = state.selectExpr("node AS pointer", "struct(*) AS above")
         advanced = (
             state.where("broken_off IS NULL")
             .join(above, "pointer")
             .selectExpr("node", "above.pointer", "steps + above.steps AS steps", "above.broken_off")
         )
-        state, counts = materialize_counting(
-            state.where("broken_off IS NOT NULL").unionByName(advanced), open="broken_off IS NULL"
-        )
+        state = latest.store(state.where("broken_off IS NOT NULL").unionByName(advanced))
     return state.selectExpr(
         "node",
         "IF(broken_off IS NULL, NULL, pointer) AS top",
@@ -60,17 +58,17 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     several times and should be cheap to read.
     """
     state = nodes.selectExpr("node", "parent", "parent AS pointer", "node AS lowest", *measures)
+    latest = LatestState(nodes.sparkSession)
     reached_before = None
     while True:
-        state, counts = materialize_counting(
-            _double_reach(state, measures), reached="reached", unsettled="reached AND lowered"
-        )
-        if not counts["reached"]:
+        state = latest.store(_double_reach(state, measures))
+        reached, lowered = state.where("reached").selectExpr("count(*)", "count_if(lowered)").first()
+        if not reached:
             return state.select("node", *measures)
         # Fewer nodes are pointed at after every pass, until only those on circles are left.
-        if counts["reached"] == reached_before and not counts["unsettled"]:
+        if reached == reached_before and not lowered:
             return _with_circles_summed(nodes, state, measures)
-        reached_before = counts["reached"]
+        reached_before = reached
 
 
 def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:

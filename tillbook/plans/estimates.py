@@ -98,6 +98,8 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"),
             F.expr("count(*) AS lines"),
         )
+        # Spark cannot combine no sketches at all. Without lines, this gives no group to combine.
+        .groupBy(F.lit("all tiers"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"),
             F.expr("sum(lines) AS total_lines"),

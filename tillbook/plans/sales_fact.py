@@ -65,7 +65,7 @@ def read_sales_fact(spark: SparkSession, target: str) -> DataFrame:
     folder = Tables(spark, target).folder
     rebuilt = {
         date.fromisoformat(path.rpartition("/")[2]): path
-        for path in filesystem.glob(spark, f"{folder}/months/*")
+        for path in filesystem.glob(spark, folder, "months/*")
         if published_releases(spark, path)
     }
     ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in _COLUMNS.items())

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reporting.display import preview
@@ -59,9 +60,14 @@ def _run(query: NumberedQuery, show: Show) -> Outcome:
     try:
         result = preview(query.build())
     except Exception as error:
-        message = str(error).strip().partition("\n")[0] or type(error).__name__
+        message = _first_line(error)
         log.error("Number %d failed: %s", query.number, message)
         show(f"{title}\nFailed: {message}\n")
         return Outcome(query.number, query.description, "failed", error=message)
     show(f"{title}\n{result}\n")
     return Outcome(query.number, query.description, "ok", result.total_rows)
+
+
+def _first_line(error: Exception) -> str:
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0] or type(error).__name__

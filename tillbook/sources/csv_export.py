@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.sources.filesystem import literal
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 
@@ -26,5 +28,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return (
         spark.read.schema(schema)
         .options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-        .csv(path)
+        .csv(literal(path))
     )

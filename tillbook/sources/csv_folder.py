@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.schema import CSV_LINES, LOAD_ORDER, TABLE_ALIASES
+from tillbook.sources import filesystem
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import local_table
 
@@ -31,7 +32,11 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     A large file is read by many tasks. Each numbers the lines of its own block, and the blocks'
     line counts then give the offsets, so the lines themselves are never shuffled or sorted.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    text = spark.read.text(
+        filesystem.literal(folder), lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
     files = local_table(
         spark,
         [

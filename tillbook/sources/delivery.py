@@ -18,14 +18,24 @@ from tillbook.functions.cells import null_if_missing
 from tillbook.schema import CSV_LINES, LOAD_ORDER, Table
 from tillbook.sources import filesystem
 from tillbook.sources.csv_folder import BYTE_ORDER_MARK, read_csv_folder
+from tillbook.sources.multiline import join_quoted_line_breaks
 from tillbook.sources.releases import table_path
 from tillbook.sources.scratch import materialize
 
 FILE = ["table_name", "file_id"]
 FILE_ORDER = ["file_id", "line_no"]
 
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """A folder of CSV files. ``multiline`` allows quoted line breaks, in extra passes."""
+
+    path: str
+    multiline: bool = False
+
+
 # A folder of CSV files, a folder with a csv_lines table, or the rows of such a table.
-Source = str | DataFrame
+Source = str | CsvFolder | DataFrame
 
 
 @dataclass(frozen=True)
@@ -76,19 +86,25 @@ def open_delivery(
     spark: SparkSession, source: Source, tables: Sequence[Table] | None = None
 ) -> Delivery:
     """Inspect the files of ``source``: those meant for ``tables``, or all, stray ones included."""
-    paths = None
-    if isinstance(source, DataFrame):
-        lines = source
-    elif filesystem.exists(spark, table_path(source, CSV_LINES.name)):
-        lines = spark.read.schema(CSV_LINES.ddl).parquet(table_path(source, CSV_LINES.name))
-    else:
-        lines, paths = read_csv_folder(spark, source)
+    lines, paths = _read_lines(spark, source)
     if tables is not None:
         lines = lines.where(F.col("table_name").isin([table.name for table in tables]))
     files = describe_files(lines)
     return Delivery(lines, materialize(files if paths is None else files.join(paths, "file_id")))
 
 
+def _read_lines(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of a source and, if it is a folder of files, the path of each ``file_id``."""
+    if isinstance(source, DataFrame):
+        return source, None
+    if isinstance(source, CsvFolder):
+        lines, paths = read_csv_folder(spark, source.path)
+        return join_quoted_line_breaks(lines) if source.multiline else lines, paths
+    if filesystem.exists(spark, table_path(source, CSV_LINES.name)):
+        return spark.read.schema(CSV_LINES.ddl).parquet(table_path(source, CSV_LINES.name)), None
+    return read_csv_folder(spark, source)
+
+
 def describe_files(lines: DataFrame) -> DataFrame:
     """One row per file, from a single pass over the lines.
 

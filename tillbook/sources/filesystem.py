@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match ``pattern``, sorted."""
-    file_system, location = _locate(spark, pattern)
+def literal(path: str) -> str:
+    """A path as the pattern that matches only itself. Spark's readers take paths for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below ``folder`` that match ``pattern``, sorted."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 

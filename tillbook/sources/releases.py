@@ -25,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
 
 def published_releases(spark: SparkSession, target: str) -> list[str]:
     """The folders of the complete releases in ``target``, oldest first."""
-    markers = filesystem.glob(spark, f"{target}/release-*/{_MARKER}")
+    markers = filesystem.glob(spark, target, f"release-*/{_MARKER}")
     return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
 
@@ -45,7 +45,7 @@ class Release:
         """Write a table and return it as read back from its files."""
         path = table_path(self.folder.path, name)
         rows.write.partitionBy(*partition_by).parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(filesystem.literal(path))
         return written.select(rows.columns) if partition_by else written
 
     def write_all(

@@ -8,10 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.filesystem import OwnFolder
+from tillbook.sources.filesystem import OwnFolder, literal
 
 _roots: dict[str, OwnFolder] = {}
 _roots_lock = threading.Lock()
@@ -56,14 +55,23 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
-def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """Materialize ``rows`` and, in the same pass, count those that meet each SQL condition."""
-    observation = Observation()
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
-    return materialize(rows.observe(observation, *counts)), observation.get
+class LatestState:
+    """Stores the state of an iteration after each pass, and frees that of the pass before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = scratch_path(spark)
+        self._folder: OwnFolder | None = None
+
+    def store(self, state: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, OwnFolder(self._spark, self._parent, "pass")
+        stored = materialize(state, self._folder.path)
+        if earlier:
+            earlier.remove()
+        return stored
 
 
 @contextmanager

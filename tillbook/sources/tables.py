@@ -34,7 +34,7 @@ class Tables:
 
     def read(self, name: str, ddl: str | None) -> DataFrame:
         reader = self.spark.read.schema(ddl) if ddl else self.spark.read
-        return reader.parquet(table_path(self.folder, name))
+        return reader.parquet(filesystem.literal(table_path(self.folder, name)))
 
     def keys(self, name: str) -> DataFrame:
         """The key columns of a declared table."""

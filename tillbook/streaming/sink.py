@@ -68,7 +68,7 @@ class LiveTable:
     def read_parts(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return local_table(spark, [], self.ddl)
-        return spark.read.schema(self.ddl).parquet(*parts)
+        return spark.read.schema(self.ddl).parquet(*map(filesystem.literal, parts))
 
 
 class Batch:

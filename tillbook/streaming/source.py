@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import DECLARED
 from tillbook.session import child_session
+from tillbook.sources.filesystem import literal
 from tillbook.sources.releases import table_path
 from tillbook.sources.tables import Tables
 
@@ -47,7 +48,7 @@ class Streams:
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(table_path(self._folder, f"{{{name}}}"))
+        return reader.parquet(table_path(literal(self._folder), f"{{{name}}}"))
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
