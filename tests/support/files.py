@@ -19,7 +19,7 @@ ODD_CELLS = {
     "date": ["3/9/2024", "03/09/2024", "2024-3-9", "2024-02-30", "2/29/2023", "13/1/2024", "2024"]
     + ["1677-12-31", "1678-01-01", "12/31/2261", "1/1/2262", " 2024-03-09", "2024-03-09 00:00"],
     "boolean": ["0", " -0.00 ", "FALSE", "fAlse", " false", "no", "2", "0.1", "f", "true"],
-    "string": ["Zoë", " padded ", 'a "b"', '"', "a,b", "null ", "00701", "🚲", "﻿x", "a\\"],
+    "string": ["Zoë", " padded ", 'a "b"', '"', "a,b", "null ", "00701", "🚲", "\ufeffx", "a\\"],
 }
 _PLAIN_CELLS = {"int": "3", "date": "2024-03-09", "boolean": "1", "string": "Plain"}
 

@@ -130,7 +130,7 @@ def files_of(folder: str) -> list[File]:
 def _read_file(table_name: str, file_id: int, raw: dict[int, bytes]) -> File:
     try:
         encoding, text = "utf-8", {no: line.decode() for no, line in raw.items()}
-        text[min(text)] = text[min(text)].removeprefix("﻿")
+        text[min(text)] = text[min(text)].removeprefix("\ufeff")
     except UnicodeDecodeError:
         encoding, text = "latin-1", {no: line.decode("latin-1") for no, line in raw.items()}
     filled = [Record(file_id, no, line) for no, line in text.items() if line]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,11 +10,14 @@ from tests.support import plain_load
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import file_lines
 from tests.support.plain_load import files_of
-from tests.support.tables import write_tables
+from tests.support.tables import read_rows, write_tables
 from tillbook import schema
 from tillbook.loading import refresh
-from tillbook.loading.diagnostics import first_load_errors
+from tillbook.loading.diagnostics import first_load_errors, refresh_impact, unresolved_references
+from tillbook.loading.export import export_tables_csv
 from tillbook.loading.strict import load_files_all_or_nothing
+from tillbook.quality.integrity import cascade_orphans
+from tillbook.sources.delivery import CsvFolder
 from tillbook.sources.releases import Release
 from tillbook.sources.tables import Tables
 
@@ -161,3 +165,46 @@ def test_first_errors_are_the_first_rejects_of_each_unbroken_file(spark, source)
             for error_no, (line_no, reason) in enumerate(failures[:5], start=1)
         ]
     assert_rows(first_load_errors(spark, source), expected)
+
+
+def test_each_rejected_reference_is_traced_to_its_parent(spark, source):
+    files = files_of(source)
+    loaded, rejects = plain_load.load(files)
+    reasons = {(file_id, line_no): reason for _, file_id, line_no, reason, _ in rejects}
+    blocked, causes = Counter(), {}
+    for table in schema.LOAD_ORDER:
+        for _, record in plain_load.unbroken_records(files, table):
+            place = (record.file_id, record.line_no)
+            causes.setdefault((table.name, *record.of(table.key)), (reasons.get(place), *place))
+            if reasons.get(place) == "reference":
+                blocked.update((ref.parent, record.values[ref.name]) for ref in table.references)
+    expected = [
+        (parent, key, count, *causes.get((parent, key), ("not_delivered", None, None)))
+        for (parent, key), count in blocked.items()
+        if key is not None and (key,) not in loaded[parent]
+    ]
+    assert_rows(unresolved_references(spark, source), expected)
+
+
+def test_the_impact_of_a_refresh_is_counted_per_table(spark, source):
+    loaded, _ = plain_load.load(files_of(source))
+    expected = []
+    for table in schema.LOAD_ORDER:
+        rows = [tuple(row.values()) for row in read_rows(source, table.name)]
+        stored, new = {row[: len(table.key)]: row for row in rows}, loaded[table.name]
+        kept, same = len(stored.keys() & new.keys()), len(stored.items() & new.items())
+        expected.append((table.name, len(new) - kept, kept - same, same, len(stored) - kept))
+    assert_rows(refresh_impact(spark, source), expected)
+
+
+def test_exported_tables_load_back_as_they_were(spark, odd_tables, tmp_path):
+    sound, exported = str(tmp_path / "sound"), str(tmp_path / "exported")
+    cascade_orphans(spark, odd_tables, sound)
+
+    counts = export_tables_csv(spark, sound, exported)
+    result = refresh.load(spark, CsvFolder(Tables(spark, exported).folder, multiline=True))
+
+    stored = {name: Tables(spark, sound)[name] for name in result.tables}
+    assert_rows(counts, [(name, *[rows.count()] * 2, 0) for name, rows in stored.items()])
+    for name in ("customers", "stores", "staffs", "store_orders"):
+        assert_rows(result.tables[name], rows_of(stored[name].replace(["", "NULL"], None)))

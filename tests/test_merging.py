@@ -43,6 +43,19 @@ def test_merging_the_same_changes_again_changes_nothing(spark, odd_tables, tmp_p
     assert_rows(job(spark, later), [(*row, "unchanged") for row in merged])
 
 
+def test_a_merge_in_place_replaces_its_own_table_and_keeps_the_others(spark, tmp_path):
+    warehouse = write_tables(tmp_path, **odd_chain())
+
+    orders = rows_of(feeds.upsert_orders(spark, warehouse, target=warehouse).drop("action"))
+    halfway = Tables(spark, warehouse).folder
+    lines = rows_of(feeds.upsert_order_items(spark, warehouse, target=warehouse).drop("action"))
+
+    for folder, expected_lines in [(warehouse, lines), (halfway, odd_chain()["order_items"])]:
+        assert_rows(Tables(spark, folder)["order_items"], expected_lines)
+        assert_rows(Tables(spark, folder)["store_orders"], orders)
+        assert_rows(Tables(spark, folder)["stocks"], odd_chain()["stocks"])
+
+
 def test_each_held_back_change_is_written_once_with_its_reason(spark, odd_tables, target):
     chain = odd_chain()
     orders = {row[0] for row in chain["store_orders"]} | {row[3] for row in chain["order_feed"]}

@@ -84,10 +84,12 @@ def test_cut_points_are_exact_despite_ties(cluster_like):
 def test_probe_keys_are_broadcast_only_within_their_limit(cluster_like, monkeypatch, limit, capsys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     keys = local_table(cluster_like, [(3,), (3,), (None,), (8,), (50,)], "id bigint")
-    matching = joins.rows_matching(cluster_like.range(10), keys, "id")
-    matching.explain()
+    touched, table = joins.TouchedKeys(keys, "id"), cluster_like.range(10)
+    touched.rows_of(table).explain()
     assert ("Broadcast" in capsys.readouterr().out) == (limit > 1)
-    assert_rows(matching, [(3,), (8,)])
+    assert_rows(touched.rows_of(table), [(3,), (8,)])
+    near, far = map(rows_of, touched.split(table))
+    assert sorted(near + far) == rows_of(table) and {(3,), (8,)} <= set(near) and (2,) in far
 
 
 def tangled_parents() -> dict[int, int | None]:

@@ -145,7 +145,7 @@ def test_a_preview_shortens_text_and_says_how_many_rows_there_are(spark):
 
 
 def test_exports_keep_every_value_and_replace_earlier_ones(spark, odd_tables, tmp_path, target):
-    texts = [None, "", " a ", 'say "hi", ok', "a\nb", "a\r\nb\r", "\\", '\\"', "#\x00﻿", '""']
+    texts = [None, "", " a ", 'say "hi", ok', "a\nb", "a\r\nb\r", "\\", '\\"', "#\x00\ufeff", '""']
     people = [(no, *[text] * 7, "00701") for no, text in enumerate(texts)]
     orders = [(no, customer_id) for no, customer_id in enumerate([*range(10), 3, 3, 0])]
     shop = write_tables(tmp_path / "shop", customers=people, store_orders=orders)

@@ -1,15 +1,21 @@
-"""A first look at what goes wrong in a load."""
+"""Rehearsals of the full load, which publish nothing: what would fail, why, and what would change."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.loading import rules
+from tillbook.loading.counts import counts_per_table
 from tillbook.loading.verdicts import Judge
-from tillbook.operators.keyed import top_per_key, union_all
+from tillbook.operators.keyed import first_per_key, side_by_side, top_per_key, union_all
 from tillbook.schema import LOAD_ORDER
 from tillbook.sources.delivery import FILE, FILE_ORDER, Source, open_delivery
 from tillbook.sources.scratch import materialize, workspace
+from tillbook.sources.tables import Tables
 
 
 def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int = 5) -> DataFrame:
@@ -18,18 +24,17 @@ def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int
     ``row_index`` is the record's place among the file's records, from 0, as a data frame library
     would count it. ``file_failed`` and ``file_loaded`` count all of the file's records.
     """
-    delivery = open_delivery(spark, source, LOAD_ORDER)
-    with workspace(spark) as scratch:
+    with _rehearsal(spark, source) as judged:
         records = union_all(
-            judged.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
-            for name, judged in Judge(delivery, scratch).tables(LOAD_ORDER).items()
+            rows.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
+            for name, rows in judged.items()
         )
         failures = records.where("reason != 'broken_file'")
         first_failures = top_per_key(failures, FILE, ["line_no"], errors_per_file, "error_no")
         # Counting the records ahead of a few lines per file avoids numbering a file in one task.
         errors = (
             records.toDF(*FILE, "other_line_no", "other_reason")
-            .join(materialize(first_failures, scratch), FILE)
+            .join(materialize(first_failures), FILE)
             .groupBy(*FILE, "error_no", "line_no", "reason")
             .agg(
                 F.expr("count_if(other_line_no < line_no) AS row_index"),
@@ -39,3 +44,67 @@ def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int
         )
         shown = ["error_no", "line_no", "row_index", "reason", "file_failed", "file_loaded"]
         return materialize(errors.select(*FILE, *shown))
+
+
+def unresolved_references(spark: SparkSession, source: Source) -> DataFrame:
+    """Rehearse the full load, and list the parent rows for want of which records are rejected.
+
+    Those with the most ``blocked_records`` come first, since repairing them recovers the most.
+    ``cause`` is why the parent's own first record fails, and ``file_id`` and ``line_no`` say where
+    that is. If no unbroken file has the parent, the cause is "not_delivered".
+    """
+    parent = ["parent_table", "parent_key"]
+    references = [(table, field) for table in LOAD_ORDER for field in table.references]
+    key_of = {field.parent: field.name for _, field in references}
+
+    def naming(rows: DataFrame, parent_table: str) -> DataFrame:
+        names = [f"'{parent_table}' AS parent_table", f"{key_of[parent_table]} AS parent_key"]
+        return rows.selectExpr(*names, *FILE_ORDER, "reason").where("parent_key IS NOT NULL")
+
+    with _rehearsal(spark, source) as judged:
+        wanted = (
+            union_all(naming(judged[table.name], field.parent) for table, field in references)
+            .where("reason = 'reference'")
+            .groupBy(*parent)
+            .agg(F.expr("count(*) AS blocked_records"))
+        )
+        delivered = union_all(naming(judged[name], name) for name in key_of)
+        loaded_first = [F.expr(f"NOT {rules.IS_SOUND}"), *FILE_ORDER]
+        fates = first_per_key(delivered.where("NOT reason <=> 'broken_file'"), parent, loaded_first)
+        cause = "IF(file_id IS NULL, 'not_delivered', reason) AS cause"
+        unresolved = materialize(
+            wanted.join(fates, parent, "left")
+            .selectExpr(*parent, "blocked_records", cause, *FILE_ORDER)
+            .where("cause IS NOT NULL")
+        )
+    return unresolved.orderBy(F.desc("blocked_records"), *parent)
+
+
+def refresh_impact(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
+    """Rehearse the full load, and count per table the stored rows that it would change or drop.
+
+    A full refresh replaces everything, so a delivery that is incomplete shows here as rows that are
+    ``gone``. The files are taken from ``source``, or else from ``data_dir``.
+    """
+    tables = Tables(spark, data_dir)
+    with _rehearsal(spark, data_dir if source is None else source) as judged:
+        comparisons = []
+        for table in LOAD_ORDER:
+            loaded = rules.sound(judged[table.name]).selectExpr(*table.columns)
+            comparisons.append(
+                side_by_side(tables[table.name], loaded, table.key).selectExpr(
+                    f"'{table.name}' AS table_name",
+                    "int(stored IS NULL) AS new",
+                    "int(stored != incoming) AS changed",
+                    "int(stored = incoming) AS unchanged",
+                    "int(incoming IS NULL) AS gone",
+                )
+            )
+        return materialize(counts_per_table(*comparisons))
+
+
+@contextmanager
+def _rehearsal(spark: SparkSession, source: Source) -> Iterator[dict[str, DataFrame]]:
+    """Each table's judged records, which last until the block ends."""
+    with workspace(spark) as scratch:
+        yield Judge(open_delivery(spark, source, LOAD_ORDER), scratch).tables(LOAD_ORDER)

@@ -8,21 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import splittable
-from tillbook.operators.keyed import latest_change, upsert
+from tillbook.operators.joins import TouchedKeys, splittable
+from tillbook.operators.keyed import upsert
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.schema import ORDER_ITEM_FEED, ORDER_ITEMS, STORE_ORDERS
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the order feed into the orders, and tell for each order what happened to it."""
     tables = Tables(spark, data_dir)
-    latest = latest_change(tables["order_feed"], STORE_ORDERS.key).select(STORE_ORDERS.columns)
+    merged = upsert(tables["store_orders"], tables["order_feed"], STORE_ORDERS)
     with new_release(spark, target) as release:
-        return release.write("store_orders", upsert(tables["store_orders"], latest, STORE_ORDERS))
+        return release.write("store_orders", merged)
 
 
 def upsert_order_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -33,10 +33,10 @@ def upsert_order_items(spark: SparkSession, data_dir: str, target: str | None =
     and an earlier sound version of the line applies in its place.
     """
     tables = Tables(spark, data_dir)
-    with new_release(spark, target) as release, cached(_judged_line_changes(tables)) as changes:
+    changes = materialize(_judged_line_changes(tables))
+    with new_release(spark, target) as release:
         release.write("held_back_changes", changes.where("reason IS NOT NULL").distinct())
-        latest = latest_change(changes.where("reason IS NULL"), ORDER_ITEMS.key)
-        merged = upsert(tables["order_items"], latest.select(ORDER_ITEMS.columns), ORDER_ITEMS)
+        merged = upsert(tables["order_items"], changes.where("reason IS NULL"), ORDER_ITEMS)
         return release.write("order_items", merged)
 
 
@@ -75,15 +75,15 @@ def order_status_history(
 
 def _judged_line_changes(tables: Tables) -> DataFrame:
     """The line feed, with the ``reason`` for holding a change back or with null."""
-    fed_orders = splittable(tables["order_feed"].select("order_id").distinct())
+    changes = tables["order_item_feed"]
+    stored, _ = TouchedKeys(changes, "order_id").split(tables.keys("store_orders"))
+    orders = splittable(stored.union(tables["order_feed"].select("order_id")).distinct())
     return (
-        tables["order_item_feed"]
-        .join(tables.keys("store_orders").selectExpr("*", "true AS stored"), "order_id", "left")
+        changes.join(orders.selectExpr("*", "true AS known"), "order_id", "left")
         .join(tables.keys("products").selectExpr("*", "true AS listed"), "product_id", "left")
-        .join(fed_orders.selectExpr("*", "true AS fed"), "order_id", "left")
         .selectExpr(
             *ORDER_ITEM_FEED.columns,
-            """CASE WHEN stored IS NULL AND fed IS NULL THEN 'unknown_order'
+            """CASE WHEN known IS NULL THEN 'unknown_order'
                     WHEN product_id IS NOT NULL AND listed IS NULL THEN 'unknown_product'
                END AS reason""",
         )

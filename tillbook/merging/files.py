@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.loading import rules
-from tillbook.operators.keyed import first_per_key, last_per_key, side_by_side, upsert
+from tillbook.operators.keyed import first_per_key, side_by_side, upsert
 from tillbook.schema import CUSTOMERS, PRODUCTS
 from tillbook.sources.delivery import FILE_ORDER, Source, open_delivery
 from tillbook.sources.releases import new_release
@@ -30,9 +30,9 @@ def upsert_customers_from_files(
     with new_release(spark, target) as release, cached(judged) as records:
         rejects = rules.faulty(records).withColumn("table_name", F.lit(CUSTOMERS.name))
         release.write("rejects", rejects, partition_by=["table_name"])
-        latest = last_per_key(rules.sound(records), CUSTOMERS.key, FILE_ORDER)
-        incoming = latest.join(headers, "file_id").select(*CUSTOMERS.columns, "header")
-        return release.write("customers", upsert(stored, incoming, CUSTOMERS, given="header"))
+        changes = rules.sound(records).drop("line").join(headers, "file_id")
+        merged = upsert(stored, changes, CUSTOMERS, order=FILE_ORDER, given="header")
+        return release.write("customers", merged)
 
 
 def diff_product_files(

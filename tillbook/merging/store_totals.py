@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import GROSS_TYPE, line_gross, or_zero
-from tillbook.operators.joins import splittable
-from tillbook.operators.keyed import latest_change, side_by_side
+from tillbook.operators.joins import TouchedKeys
+from tillbook.operators.keyed import latest_change, side_by_side, union_all
 from tillbook.plans.totals import gross_per_store, totals_per_order
 from tillbook.schema import ORDER_ITEMS, STORE_ORDERS
 from tillbook.sources.releases import new_release
@@ -33,7 +33,7 @@ def save_store_totals(spark: SparkSession, data_dir: str, target: str) -> DataFr
     tables = Tables(spark, data_dir)
     sales = gross_per_store(totals_per_order(tables["order_items"]), tables["store_orders"])
     totals = tables.keys("stores").join(sales, "store_id", "left")
-    with new_release(spark, _saved_folder(target)) as release:
+    with new_release(spark, target) as release:
         return release.write(
             "store_totals", totals.select("store_id", or_zero("gross", GROSS_TYPE).alias("sales"))
         )
@@ -41,9 +41,7 @@ def save_store_totals(spark: SparkSession, data_dir: str, target: str) -> DataFr
 
 def update_store_totals(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Add the effect of the feeds to the saved totals, working through changed orders only."""
-    saved = Tables(spark, _saved_folder(target)).read(
-        "store_totals", f"store_id bigint, sales {GROSS_TYPE}"
-    )
+    saved = Tables(spark, target).read("store_totals", f"store_id bigint, sales {GROSS_TYPE}")
     difference = or_zero("difference", GROSS_TYPE)
     updated = saved.join(_feed_effect(Tables(spark, data_dir)), "store_id", "left").select(
         "store_id",
@@ -55,10 +53,6 @@ def update_store_totals(spark: SparkSession, data_dir: str, target: str) -> Data
         return release.write("sales_by_store", updated)
 
 
-def _saved_folder(target: str) -> str:
-    return f"{target}/saved"
-
-
 def _feed_effect(tables: Tables) -> DataFrame:
     """Per store, the ``difference`` that the feeds make.
 
@@ -66,13 +60,11 @@ def _feed_effect(tables: Tables) -> DataFrame:
     its new amount, which covers new orders, corrected lines and moves alike.
     """
     order_feed, line_feed = tables["order_feed"], tables["order_item_feed"]
-    changed = splittable(
-        order_feed.select("order_id").union(line_feed.select("order_id")).distinct()
-    )
+    changed = TouchedKeys(union_all([order_feed, line_feed]), "order_id")
     line = [*ORDER_ITEMS.key, line_gross().alias("gross")]
     amounts = (
         side_by_side(
-            tables["order_items"].join(changed, "order_id", "left_semi").select(line),
+            changed.rows_of(tables["order_items"]).select(line),
             latest_change(line_feed, ORDER_ITEMS.key).select(line),
             ORDER_ITEMS.key,
         )
@@ -84,7 +76,7 @@ def _feed_effect(tables: Tables) -> DataFrame:
     )
     order = ["order_id", "store_id"]
     stores = side_by_side(
-        tables["store_orders"].join(changed, "order_id", "left_semi").select(order),
+        changed.rows_of(tables["store_orders"]).select(order),
         latest_change(order_feed, STORE_ORDERS.key).select(order),
         STORE_ORDERS.key,
     )

@@ -19,13 +19,30 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def rows_matching(table: DataFrame, probe: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored ``table`` whose numeric ``key`` occurs in a cached ``probe``.
+class TouchedKeys:
+    """The values of a numeric ``key`` in some changes, for finding their rows in a large table.
 
-    The probe's key range is pushed down to skip files. Its keys are counted and, if few enough,
-    broadcast, which spares the table a shuffle; otherwise both sides are shuffled.
+    The keys' range is pushed down to skip files. They are also counted and, if few enough,
+    broadcast, which spares the table a shuffle. ``changes`` should be cheap to read.
     """
-    low, high, count = probe.agg(F.min(key), F.max(key), F.count(key)).first()
-    keys = probe.select(key)
-    keys = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else splittable(keys.distinct())
-    return table.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
+
+    def __init__(self, changes: DataFrame, key: str):
+        low, high, count = changes.selectExpr(f"min({key})", f"max({key})", f"count({key})").first()
+        self._key = key
+        self._values = changes.selectExpr(key)
+        self._in_range = F.expr(f"{key} BETWEEN {low} AND {high}" if count else "false")
+        self._few = count <= MAX_BROADCAST_KEYS
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        keys = F.broadcast(self._values) if self._few else splittable(self._values.distinct())
+        return table.where(self._in_range).join(keys, self._key, "left_semi")
+
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys and those that do not, found without a shuffle.
+
+        The table's key must not be null.
+        """
+        if self._few:
+            return self.rows_of(table), table.join(F.broadcast(self._values), self._key, "left_anti")
+        return table.where(self._in_range), table.where(~self._in_range)

@@ -8,9 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import TouchedKeys
 from tillbook.operators.skew import shuffle_partitions
 from tillbook.schema import Table
 
+# Changes are ordered by the time they happened. The greater id settles a tie.
+CHANGE_ORDER = ("changed_at", "change_id")
+
 # Several heats per task even out the luck of hashing.
 _HEATS_PER_TASK = 8
 
@@ -61,8 +65,7 @@ def flag_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: b
 
 
 def latest_change(feed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's latest change by the time it happened; the greater ``change_id`` settles a tie."""
-    return last_per_key(feed, key, ["changed_at", "change_id"])
+    return last_per_key(feed, key, CHANGE_ORDER)
 
 
 def side_by_side(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,25 +82,32 @@ def side_by_side(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, table: Table, given: str | None = None
+    stored: DataFrame,
+    changes: DataFrame,
+    table: Table,
+    order: Sequence[str] = CHANGE_ORDER,
+    given: str | None = None,
 ) -> DataFrame:
-    """Merge ``incoming`` into ``stored``; ``action`` is "inserted", "updated" or "unchanged".
+    """Apply each key's last change; ``action`` is "inserted", "updated" or "unchanged".
 
-    An incoming row replaces the stored one whole, nulls included. If ``given`` names an array
-    column of ``incoming``, each row sets only the columns that it lists there.
+    A change replaces the stored row whole, nulls included. If ``given`` names an array column of
+    the changes, each sets only the columns that it lists there. Stored rows that no change comes
+    near pass straight through without a shuffle. ``changes`` should be cheap to read.
     """
 
     def merged(name: str) -> str:
         sets = f"array_contains(incoming.{given}, '{name}')" if given else "incoming IS NOT NULL"
         return f"IF({sets}, incoming.{name}, stored.{name}) AS {name}"
 
+    near, untouched = TouchedKeys(changes, table.spread_column).split(stored)
     same = " AND ".join(f"{name} <=> stored.{name}" for name in table.value_columns)
     return (
-        side_by_side(stored, incoming, table.key)
+        side_by_side(near, last_per_key(changes, table.key, order), table.key)
         .selectExpr(*table.key, *map(merged, table.value_columns), "stored")
         .selectExpr(
             *table.columns,
             f"""CASE WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'
                      ELSE 'updated' END AS action""",
         )
+        .union(untouched.selectExpr(*table.columns, "'unchanged' AS action"))
     )

@@ -57,12 +57,12 @@ def rebuild_sales_month(spark: SparkSession, data_dir: str, target: str, month:
     tables = Tables(spark, data_dir)
     in_month = F.col("order_date").between(month, F.last_day(F.lit(month)))
     lines = _wide_lines(tables, tables["store_orders"].where(in_month), "inner")
-    return _publish(lines, f"{current.folder}/months/{month}")
+    return _publish(lines, f"{current.folder_of(_NAME)}/months/{month}")
 
 
 def read_sales_fact(spark: SparkSession, target: str) -> DataFrame:
     """The current table. A filter on ``order_month`` reads only the files of those months."""
-    folder = Tables(spark, target).folder
+    folder = Tables(spark, target).folder_of(_NAME)
     rebuilt = {
         date.fromisoformat(path.rpartition("/")[2]): path
         for path in filesystem.glob(spark, folder, "months/*")

@@ -1,4 +1,4 @@
-"""Checks of the stored tables, whose references nothing enforces."""
+"""Checks of the stored tables, whose declared rules Parquet does not enforce."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.concurrent import JobPool
 from tillbook.operators.keyed import union_all
 from tillbook.schema import DECLARED, LOAD_ORDER, Table
 from tillbook.sources.releases import new_release
@@ -25,6 +24,32 @@ ORDER_PROBLEMS = {
 }
 
 
+def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each "unique", "required" and "length" rule.
+
+    A load guarantees these rules, but other writers and unchecked feeds do not. Of the rows that
+    share a key, all but one count as ``violations``.
+    """
+    tables = Tables(spark, data_dir)
+    findings = []
+    for table in LOAD_ORDER:
+        rows, name = tables[table.name], f"'{table.name}' AS table_name"
+        tests = [(column, "required", f"{column} IS NULL") for column in table.required_columns]
+        tests += [
+            (field.name, "length", f"length({field.name}) > {field.max_length}")
+            for field in table.fields
+            if field.max_length
+        ]
+        counts = ", ".join(f"'{column}', '{rule}', count_if({test})" for column, rule, test in tests)
+        repeats = f"'{','.join(table.key)}', 'unique', coalesce(sum(count - 1), 0)"
+        finding = "(column_name, rule, violations)"
+        findings += [
+            rows.selectExpr(name, f"stack({len(tests)}, {counts}) AS {finding}"),
+            rows.groupBy(*table.key).count().selectExpr(name, f"stack(1, {repeats}) AS {finding}"),
+        ]
+    return union_all(findings)
+
+
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared reference, the rows where it is null and those that name no parent.
 
@@ -90,17 +115,11 @@ def cascade_orphans(spark: SparkSession, data_dir: str, target: str | None = Non
         if table.references
     ).select("table_name", "key_1", "key_2", "cause")
 
-    with new_release(spark, target) as release, JobPool(spark) as pool:
+    with new_release(spark, target) as release:
         removed = release.write("removed_rows", removals, partition_by=["table_name"])
-
-        def write_kept(table: Table) -> None:
-            kept = tables[table.name]
-            if table.references:
-                gone = removed.where(F.col("table_name") == table.name).select(_numbered_key(table))
-                kept = kept.join(gone.toDF(*table.key), list(table.key), "left_anti")
-            release.write(table.name, kept)
-
-        list(pool.map(write_kept, LOAD_ORDER))
+        release.write_all(
+            {table.name: _without(tables[table.name], table, removed) for table in LOAD_ORDER}
+        )
     return removed
 
 
@@ -148,5 +167,12 @@ def _keys_with_cause(rows: DataFrame, table: Table, verdicts: Mapping[str, DataF
     )
 
 
+def _without(rows: DataFrame, table: Table, removed: DataFrame) -> DataFrame:
+    if not table.references:
+        return rows
+    gone = removed.where(f"table_name = '{table.name}'").select(_numbered_key(table))
+    return rows.join(gone.toDF(*table.key), list(table.key), "left_anti")
+
+
 def _numbered_key(table: Table) -> list[str]:
     return ["key_1", "key_2"][: len(table.key)]

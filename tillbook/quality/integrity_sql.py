@@ -1,6 +1,27 @@
 """The integrity checks stated in DuckDB's SQL, for cross-checking the Spark plans."""
 
-from tillbook.schema import LOAD_ORDER
+from collections.abc import Iterator
+
+from tillbook.schema import LOAD_ORDER, Table
+
+
+def _violations(table: Table) -> Iterator[tuple[str, str, str]]:
+    yield ",".join(table.key), "unique", f"count(*) - count(DISTINCT [{', '.join(table.key)}])"
+    for name in table.required_columns:
+        yield name, "required", f"count(*) - count({name})"
+    for field in table.fields:
+        if field.max_length:
+            yield field.name, "length", f"count(nullif({field.name}[{field.max_length + 1}], ''))"
+
+
+STORED_RULE_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+           {count} AS violations
+    FROM {table.name}"""
+    for table in LOAD_ORDER
+    for column, rule, count in _violations(table)
+)
 
 FOREIGN_KEY_AUDIT = " UNION ALL ".join(
     f"""

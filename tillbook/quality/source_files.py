@@ -12,6 +12,7 @@ from tillbook.functions.money import or_zero
 from tillbook.operators.keyed import first_per_key
 from tillbook.schema import LOAD_ORDER
 from tillbook.sources.delivery import FILE, Delivery, Source, cell_at, open_delivery
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import local_table
 
 CELL_CLASSES = ("absent", "missing", "unfit", "altered", "clean")
@@ -93,29 +94,15 @@ def duplicate_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     ``versions`` counts the distinct contents of a key's records: 1 means a plain repeat, and more a
     conflict that someone has to settle. The first record in file order is the one located.
     """
-    # Every key is the first one or two columns of its table, and all are bigint.
-    two_part = ", ".join(f"'{table.name}'" for table in LOAD_ORDER if len(table.key) == 2)
-    widest = max(len(table.fields) for table in LOAD_ORDER)
-    first, second, *others = [cell_at(f"get(positions, {place})") for place in range(widest)]
-    key = ["table_name", "key_1", "key_2"]
-    records = (
-        open_delivery(spark, source, LOAD_ORDER)
-        .unbroken()
-        .records()
-        .selectExpr("*", f"{first} AS cell_1", f"{second} AS cell_2")
-        .selectExpr(
-            *FILE,
-            "line_no",
-            f"{cells.to_integer('cell_1', 'bigint')} AS key_1",
-            f"IF(table_name IN ({two_part}), {cells.to_integer('cell_2', 'bigint')}, NULL) AS key_2",
-            f"array(IF(table_name IN ({two_part}), NULL, cell_2), {', '.join(others)}) AS content",
-        )
-    )
+    key = ["table_name", "key_size", "key_1", "key_2"]
+    records = _keyed_records(open_delivery(spark, source, LOAD_ORDER))
+    repeated = materialize(records.groupBy(*key).count().where("count > 1").select(key))
     # Both distinct counts come from one partial aggregation, which thins out a hot key's copies.
     return (
-        records.groupingSets([[*key, "file_id"], [*key, "content"]], *key, "file_id", "content")
-        .agg(F.count("*").alias("records"), F.min("line_no").alias("line_no"))
-        .groupBy(*key)
+        records.join(repeated, key)
+        .groupingSets([[*key, "file_id"], [*key, "content"]], *key, "file_id", "content")
+        .agg(F.expr("count(*) AS records"), F.expr("min(line_no) AS line_no"))
+        .groupBy("table_name", "key_1", F.expr("IF(key_size = 2, key_2, NULL) AS key_2"))
         .agg(
             F.expr("sum(records) FILTER (WHERE file_id IS NOT NULL) AS copies"),
             F.expr("count(file_id) AS files"),
@@ -123,8 +110,31 @@ def duplicate_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("min(file_id) AS first_file_id"),
             F.expr("min_by(line_no, file_id) AS first_line_no"),
         )
-        .where("copies > 1 AND key_1 IS NOT NULL")
-        .where(f"key_2 IS NOT NULL OR table_name NOT IN ({two_part})")
+    )
+
+
+def _keyed_records(delivery: Delivery) -> DataFrame:
+    """The records of all tables in one shape: the converted key, and the rest as ``content``.
+
+    Every key is the first one or two columns of its table, and all are bigint.
+    """
+    two_part = ", ".join(f"'{table.name}'" for table in LOAD_ORDER if len(table.key) == 2)
+    widest = max(len(table.fields) for table in LOAD_ORDER)
+    first, second, *others = [cell_at(f"get(positions, {place})") for place in range(widest)]
+    return (
+        delivery.unbroken()
+        .records()
+        .selectExpr("*", f"IF(table_name IN ({two_part}), 2, 1) AS key_size")
+        # A generator keeps Spark from splitting each line again for the join's test for null keys.
+        .selectExpr("*", f"stack(1, {first}, {second}) AS (cell_1, cell_2)")
+        .selectExpr(
+            *FILE,
+            "line_no",
+            "key_size",
+            f"{cells.to_integer('cell_1', 'bigint')} AS key_1",
+            f"IF(key_size = 2, {cells.to_integer('cell_2', 'bigint')}, 0) AS key_2",
+            f"array(IF(key_size = 2, NULL, cell_2), {', '.join(others)}) AS content",
+        )
     )
 
 

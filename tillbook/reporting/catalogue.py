@@ -88,7 +88,7 @@ def export_reports_csv(spark: SparkSession, data_dir: str, target: str | None =
 
         def export(name: str) -> DataFrame:
             report = EXPORTS[name](spark, folder)
-            path = f"{release.folder.path}/{name}.csv"
+            path = f"{release.path}/{name}.csv"
             write_csv(report, path)
             return read_csv(spark, path, report.schema).selectExpr(f"'{name}' AS export_name", "*")
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillbook.sources.scratch import cached
-
 SHOWN_ROWS = 20
 CELL_WIDTH = 30
 
+# Fetching more rows than are shown spares a short result a second run for its count.
+_FETCHED_ROWS = 2_000
+
 
 def as_cells(rows: DataFrame) -> DataFrame:
     """Each row as an array ``cells`` of text, with "NULL" for null and long text shortened."""
@@ -44,8 +45,7 @@ class Preview:
 
 
 def preview(result: DataFrame) -> Preview:
-    """Compute a result in full, once, and fetch only the rows that are shown."""
-    with cached(result):
-        total_rows = result.count()
-        first_rows = as_cells(result).take(SHOWN_ROWS) if total_rows else []
-    return Preview(result.columns, [row.cells for row in first_rows], total_rows)
+    """Fetch the top of a result and count its rows. Spark neither sorts nor stores all of it."""
+    top = [row.cells for row in as_cells(result).take(_FETCHED_ROWS)]
+    total_rows = len(top) if len(top) < _FETCHED_ROWS else result.count()
+    return Preview(result.columns, top[:SHOWN_ROWS], total_rows)

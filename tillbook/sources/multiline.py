@@ -22,6 +22,8 @@ MAX_LINES_PER_RECORD = 1_000
 
 def join_quoted_line_breaks(lines: DataFrame) -> DataFrame:
     """Make each record one line, under the number of its first. Lines must have no gaps."""
+    if lines.where(ends_inside_quote("string(raw_line)")).isEmpty():
+        return lines
     parts = materialize(
         _spans(lines).selectExpr("file_id", "first", "explode(sequence(first, last)) AS line_no")
     )

@@ -1,12 +1,13 @@
 """Replacing a job's output in one step.
 
 A job writes its tables into a new folder, ``<target>/release-<number>-<suffix>``, and marks the
-folder when all are complete. Readers take the newest marked release. A run that stops midway
-therefore leaves the earlier tables in view, and a job may read the tables that it replaces.
+folder when all are complete. Readers take each table from the newest marked release that has it. A
+run that stops midway thus leaves the earlier tables in view, and a job may read what it replaces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ from tillbook.sources import filesystem
 from tillbook.sources.scratch import scratch_path
 
 _MARKER = "_PUBLISHED"
+_RELEASE = re.compile(r"(?P<target>.+)/release-(?P<number>\d{10})-[0-9a-f]+/?")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,7 +32,20 @@ def published_releases(spark: SparkSession, target: str) -> list[str]:
 
 
 def release_number(folder: str) -> int:
-    return int(folder.rsplit("-", 2)[1])
+    return int(_RELEASE.fullmatch(folder)["number"])
+
+
+def folders_in_view(spark: SparkSession, folder: str) -> list[str]:
+    """Where to look for the tables of a target: its releases, newest first, and then itself.
+
+    The folder of a release stands for its target as that release left it.
+    """
+    release = _RELEASE.fullmatch(folder)
+    if not release:
+        return [*reversed(published_releases(spark, folder)), folder]
+    *releases, target = folders_in_view(spark, release["target"])
+    earlier = [other for other in releases if release_number(other) < release_number(folder)]
+    return [folder, *earlier, target]
 
 
 class Release:
@@ -39,11 +54,12 @@ class Release:
     def __init__(self, spark: SparkSession, target: str, number: int):
         self.spark = spark
         self.number = number
-        self.folder = filesystem.OwnFolder(spark, target, f"release-{number:010d}")
+        self._folder = filesystem.OwnFolder(spark, target, f"release-{number:010d}")
+        self.path = self._folder.path
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back from its files."""
-        path = table_path(self.folder.path, name)
+        path = table_path(self.path, name)
         rows.write.partitionBy(*partition_by).parquet(path)
         written = self.spark.read.schema(rows.schema).parquet(filesystem.literal(path))
         return written.select(rows.columns) if partition_by else written
@@ -62,17 +78,24 @@ class Release:
             return dict(zip(tables, pool.map(write, tables)))
 
     def publish(self) -> None:
-        filesystem.touch(self.spark, f"{self.folder.path}/{_MARKER}")
+        filesystem.touch(self.spark, f"{self.path}/{_MARKER}")
+
+    def remove(self) -> None:
+        self._folder.remove()
 
 
 @contextmanager
 def new_release(spark: SparkSession, target: str | None) -> Iterator[Release]:
-    """Write the next release of ``target`` and publish it if the block ends without an error.
+    """Write the next release of ``target`` and publish it, unless the block ends in an error.
 
     Without a target the release goes to scratch space, which suits a trial run.
     """
     target = target or scratch_path(spark)
     earlier = published_releases(spark, target)
     release = Release(spark, target, release_number(earlier[-1]) + 1 if earlier else 1)
-    yield release
+    try:
+        yield release
+    except BaseException:
+        release.remove()
+        raise
     release.publish()

@@ -11,22 +11,23 @@ from pyspark.sql.types import StructType
 
 from tillbook.schema import DECLARED
 from tillbook.sources import filesystem
-from tillbook.sources.releases import published_releases, table_path
+from tillbook.sources.releases import folders_in_view, table_path
 
 
 class Tables:
-    """The ``<name>.parquet`` tables of a folder, or of its newest release if it has releases.
+    """The ``<name>.parquet`` tables of a folder, each from the newest release that has it.
 
-    The release is chosen once, so all tables of one instance belong together.
+    The releases are listed once, so an instance does not see later ones. Its ``folder`` stands for
+    the same state, and can be handed to other jobs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        releases = published_releases(spark, folder)
         self.spark = spark
-        self.folder = releases[-1] if releases else folder
+        self._folders = folders_in_view(spark, folder)
+        self.folder = self._folders[0]
 
     def __contains__(self, name: str) -> bool:
-        return filesystem.exists(self.spark, table_path(self.folder, name))
+        return filesystem.exists(self.spark, table_path(self.folder_of(name), name))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared schema, or with that of its files if none is declared."""
@@ -34,11 +35,16 @@ class Tables:
 
     def read(self, name: str, ddl: str | None) -> DataFrame:
         reader = self.spark.read.schema(ddl) if ddl else self.spark.read
-        return reader.parquet(filesystem.literal(table_path(self.folder, name)))
+        return reader.parquet(filesystem.literal(table_path(self.folder_of(name), name)))
 
     def keys(self, name: str) -> DataFrame:
         """The key columns of a declared table."""
-        return self[name].select(*DECLARED[name].key)
+        return self[name].selectExpr(*DECLARED[name].key)
+
+    def folder_of(self, name: str) -> str:
+        *releases, base = self._folders
+        holding = (one for one in releases if filesystem.exists(self.spark, table_path(one, name)))
+        return next(holding, base)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

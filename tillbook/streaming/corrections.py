@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import rows_matching
+from tillbook.operators.joins import TouchedKeys
 from tillbook.operators.keyed import side_by_side
 from tillbook.streaming.sink import Batch, LiveTable
 
@@ -26,7 +26,7 @@ def signed_versions(
         batch.add(versions, incoming)
         return incoming.withColumn("sign", F.lit(1))
 
-    stored = versions.fold(rows_matching(batch.history(versions), incoming, key[0]))
+    stored = versions.fold(TouchedKeys(incoming, key[0]).rows_of(batch.history(versions)))
     newer = batch.cache(
         side_by_side(stored, incoming, key).where(
             """stored IS NULL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import hour_number
 from tillbook.functions.money import GROSS_TYPE, NET_TYPE, line_net
-from tillbook.operators.joins import rows_matching
+from tillbook.operators.joins import TouchedKeys
 from tillbook.operators.keyed import union_all
 from tillbook.plans.totals import gross_per_store, totals_per_order
 from tillbook.sources.tables import Tables
@@ -50,7 +50,7 @@ def stream_sales_by_store(
     def write_batch(lines: DataFrame, batch: Batch) -> None:
         per_order = batch.cache(totals_per_order(lines).select("order_id", "lines", "gross"))
         added = (
-            gross_per_store(per_order, rows_matching(orders, per_order, "order_id"))
+            gross_per_store(per_order, TouchedKeys(per_order, "order_id").rows_of(orders))
             .join(stores, "store_id")
             .selectExpr("store_name", "lines", "gross AS total_sales")
         )

@@ -160,4 +160,4 @@ def _remove_superseded(own: list[Release]) -> None:
     """Remove this run's releases from before the last full copy but one, which no reader needs."""
     oldest_needed = (own[-1].number // FULL_COPY_EVERY - 1) * FULL_COPY_EVERY
     while own[0].number < oldest_needed:
-        own.pop(0).folder.remove()
+        own.pop(0).remove()

@@ -40,7 +40,7 @@ class Streams:
 
     def __init__(self, spark: SparkSession, folder: str, pace: Pace):
         self._session = child_session(spark, _STATE_SETTINGS)
-        self._folder = Tables(spark, folder).folder
+        self._tables = Tables(spark, folder)
         self._pace = pace
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -48,7 +48,7 @@ class Streams:
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(table_path(literal(self._folder), f"{{{name}}}"))
+        return reader.parquet(table_path(literal(self._tables.folder_of(name)), f"{{{name}}}"))
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:

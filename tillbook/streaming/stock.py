@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.loading import rules
-from tillbook.operators.joins import rows_matching
+from tillbook.operators.joins import TouchedKeys
 from tillbook.operators.keyed import last_per_key, latest_change, union_all
 from tillbook.schema import ORDER_ITEMS, STOCKS
 from tillbook.sources.delivery import FILE_ORDER, Delivery, describe_files
@@ -19,7 +19,7 @@ from tillbook.streaming.sink import Batch, LiveTable, run_stream, summed_by
 from tillbook.streaming.source import Pace, Streams
 
 STOCK_LEVELS = LiveTable(
-    "stocks",
+    "stock_levels",
     f"{STOCKS.ddl}, file_id bigint, line_no bigint",
     partial(last_per_key, key=STOCKS.key, order=FILE_ORDER),
 )
@@ -93,7 +93,7 @@ def stream_stock_shortfalls(
             ]
         )
         alerts = (
-            union_all([added, rows_matching(standing, added, "product_id")])
+            union_all([added, TouchedKeys(added, "product_id").rows_of(standing)])
             .groupBy("product_id")
             .agg(
                 F.expr("sum(ordered) AS ordered"),
