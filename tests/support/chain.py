@@ -61,7 +61,8 @@ class _Dice(random.Random):
         """Changes that share instants, arrive early, late or right at the limit, and repeat."""
         changes = []
         for change_id, version in enumerate(versions, start=1):
-            moment = FEED_START + timedelta(self.randrange(0, 12, 5), minutes=5 * self.randrange(15))
+            day = FEED_START + timedelta(self.randrange(0, 12, 5))
+            moment = day + timedelta(minutes=5 * self.randrange(15))
             delay = timedelta(seconds=self.choice([1, 1, -30, 21_600, 21_601, 700_000]))
             changes.append((change_id, moment, moment + delay, *version))
         changes += self.sample(changes, 20) + changes[:1] * 30

@@ -63,7 +63,7 @@ def messy_delivery(seed: int = 11) -> list[tuple]:
         ("Brands", "brand_id,brand_name", "113,Stray"),
         ("notes", '"', b"\xff"),
     ]
-    rows = [row for file_id, file in enumerate(files, start=1) for row in file_lines(file_id, *file)]
+    rows = [row for no, file in enumerate(files, start=1) for row in file_lines(no, *file)]
     gapped = [(file_id, name, 3 * line_no, line) for file_id, name, line_no, line in rows]
     return dice.sample(gapped, len(gapped))
 

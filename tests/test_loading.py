@@ -82,10 +82,11 @@ def test_one_table_loads_as_it_does_in_the_full_load(spark, odd_tables, job, nam
 def test_a_key_with_a_third_of_the_records_keeps_only_its_first_sound_copy(cluster_like, tmp_path):
     records = [f"7,copy {no}" if no % 3 == 0 else f"{no},other" for no in range(10, 120_000)]
     lines = file_lines(1, "brands", "brand_id,brand_name", "7,", *records)
+    source = write_tables(tmp_path, csv_lines=lines)
 
-    result = refresh.load(cluster_like, write_tables(tmp_path, csv_lines=lines), None, [schema.BRANDS])
+    result = refresh.load(cluster_like, source, tables=[schema.BRANDS])
 
-    loaded, rejects = plain_load.load(files_of(tmp_path))
+    loaded, rejects = plain_load.load(files_of(source))
     assert loaded["brands"][7,] == (7, "copy 12")
     assert_rows(result.tables["brands"], loaded["brands"].values())
     assert_rows(result.rejects, rejects)

@@ -10,6 +10,7 @@ from tests.support.chain import odd_chain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.files import messy_delivery
 from tests.support.tables import read_rows, write_tables
+from tillbook.loading.refresh import read_rejects
 from tillbook.merging import feeds, files, store_totals
 from tillbook.merging.store_totals_sql import REFRESH_SALES_BY_STORE
 from tillbook.plans.sales_fact import build_sales_fact, read_sales_fact, rebuild_sales_month
@@ -74,7 +75,8 @@ def test_a_customer_file_sets_only_the_columns_that_it_has(spark, data_dir, targ
     merged = dict(stored)
     for file, record in delivered(data_dir, CUSTOMERS):
         key = record.values["customer_id"]
-        merged[key] = stored.get(key, record.values) | dict(zip(file.header, record.of(file.header)))
+        given = {name: record.values[name] for name in file.header}
+        merged[key] = stored.get(key, record.values) | given
     expected = []
     for key, row in merged.items():
         action = "updated" if key in stored else "inserted"
@@ -84,8 +86,8 @@ def test_a_customer_file_sets_only_the_columns_that_it_has(spark, data_dir, targ
 
     # A repeated key is no fault in a merge, where the last copy applies.
     _, rejects = plain_load.load(plain_load.files_of(data_dir))
-    faulty = [(*row, name) for name, *row in rejects if name == "customers" and row[2] != "duplicate"]
-    assert_rows(Tables(spark, target)["rejects"], faulty)
+    faulty = [row for row in rejects if row[0] == "customers" and row[3] != "duplicate"]
+    assert_rows(read_rejects(spark, target), faulty)
 
 
 def test_product_files_are_compared_with_the_catalogue(spark, data_dir):

@@ -93,7 +93,7 @@ def test_probe_keys_are_broadcast_only_within_their_limit(cluster_like, monkeypa
 
 
 def tangled_parents() -> dict[int, int | None]:
-    """A chain 70 deep, a broken chain, circles of 1, 2, 8 and 13, and trees hanging off them all."""
+    """A chain 70 deep, a broken chain, circles of 1, 2, 8 and 13, and trees hanging off them."""
     dice = random.Random(4)
     parents = {node: node - 1 for node in range(1, 70)} | {0: None, 70: 999}
     for size in (1, 2, 8, 13):
@@ -117,8 +117,10 @@ def test_chains_are_traced_to_any_depth(spark):
     expected = []
     for node in parents:
         *below, top = way_up(parents, node)
-        end = (None,) * 3 if parents[top] in parents else (top, len(below), parents[top] is not None)
-        expected.append((node, *end))
+        if parents[top] in parents:
+            expected.append((node, None, None, None))
+        else:
+            expected.append((node, top, len(below), parents[top] is not None))
     nodes = local_table(spark, parents.items(), "node bigint, parent bigint")
     assert_rows(trace_to_top(nodes), expected)
 
@@ -155,8 +157,9 @@ def test_frequent_sets_are_exact_with_and_without_large_baskets(spark, min_suppo
         for size in (1, 2, 3):
             counts[size].update(combinations(sorted(basket), size))
     rows = [(no, item) for no, basket in enumerate(baskets) for item in basket]
+    members = local_table(spark, rows, "basket int, item int")
 
-    found = frequent_sets(local_table(spark, rows, "basket int, item int"), min_support, 3, block_size)
+    found = frequent_sets(members, min_support, 3, block_size)
 
     for size, sets in enumerate(found, start=1):
         expected = [(*items, n) for items, n in counts[size].items() if n >= min_support]

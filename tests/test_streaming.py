@@ -47,7 +47,11 @@ def run_with_stops(spark, job, folder: Path, target: str, monkeypatch, arrivals:
     [
         (orders.stream_upsert_orders, orders_sql.STREAM_UPSERT_ORDERS, ["order_feed"]),
         (orders.stream_orders_by_city, orders_sql.STREAM_ORDERS_BY_CITY, ["order_feed"]),
-        (orders.stream_hourly_order_changes, orders_sql.STREAM_HOURLY_ORDER_CHANGES, ["order_feed"]),
+        (
+            orders.stream_hourly_order_changes,
+            orders_sql.STREAM_HOURLY_ORDER_CHANGES,
+            ["order_feed"],
+        ),
         (orders.stream_overdue_orders, orders_sql.STREAM_OVERDUE_ORDERS, ["order_feed"]),
         (sales.stream_sales_by_store, sales_sql.STREAM_SALES_BY_STORE, ["order_items"]),
         (stock.stream_stock_shortfalls, stock_sql.STREAM_STOCK_SHORTFALLS, ["order_item_feed"]),

@@ -86,7 +86,7 @@ def _add_job_options(command: ArgumentParser, job: jobs.Job) -> None:
         command.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     if "pace" in names:
         command.add_argument("--files-per-batch", type=int)
-        command.add_argument("--interval", help='keep running, with a batch every "30 seconds", say')
+        command.add_argument("--interval", help='keep running at this pace, e.g. "30 seconds"')
     command.add_argument("--output", help="a new folder for the whole result; CSV if named *.csv")
 
 

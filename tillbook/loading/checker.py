@@ -1,4 +1,4 @@
-"""Judging all records of a delivery, parents first, so that rejections cascade."""
+"""Checking all records of a delivery, parents first, so that rejections cascade."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 SMALL_TABLE_RECORDS = 100_000
 
 
-class Judge:
-    """Judges the tables of a delivery, and stores their judged records in a scratch ``folder``."""
+class Checker:
+    """Checks the tables of a delivery, and stores their checked records in a scratch ``folder``."""
 
     def __init__(self, delivery: Delivery, folder: str):
         self._delivery = delivery
@@ -31,23 +31,23 @@ class Judge:
         self._records = dict(delivery.files.groupBy("table_name").sum("records").collect())
 
     def tables(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
-        """The judged records of tables given in load order. Parents are their sound records."""
+        """The checked records of tables given in load order. Parents are their sound records."""
 
-        def step(table: Table, judged: Callable[[str], DataFrame]) -> DataFrame:
-            return self.table(table, lambda parent: rules.sound(judged(parent)))
+        def step(table: Table, checked: Callable[[str], DataFrame]) -> DataFrame:
+            return self.table(table, lambda parent: rules.sound(checked(parent)))
 
         return parents_first(self._delivery.lines.sparkSession, tables, step)
 
     def table(
         self, table: Table, rows_of: Callable[[str], DataFrame], repeats_among: str = rules.IS_SOUND
     ) -> DataFrame:
-        """The judged records of one table. Only faulty ones keep their ``line`` of text."""
+        """The checked records of one table. Only faulty ones keep their ``line`` of text."""
         if table.name not in self._records:
             log.warning("No file was delivered for %s; the table will be empty.", table.name)
         hot = self._has_hot_key(table)
-        records = rules.judge_cells(self._delivery, table)
-        records = rules.judge_references(records, table, rows_of)
-        records = rules.judge_repeats(records, table, hot, repeats_among)
+        records = rules.check_cells(self._delivery, table)
+        records = rules.check_references(records, table, rows_of)
+        records = rules.check_repeats(records, table, hot, repeats_among)
         line = f"IF({rules.IS_SOUND}, NULL, line) AS line"
         kept = records.selectExpr(*table.columns, *FILE_ORDER, line, "reason")
         return materialize(kept, self._folder)
@@ -56,12 +56,12 @@ class Judge:
         if self._records.get(table.name, 0) <= SMALL_TABLE_RECORDS:
             return False
         probed = Delivery(probe(self._delivery.of_table(table).lines), self._delivery.files)
-        return has_hot_group(rules.judge_cells(probed, table), [table.spread_column])
+        return has_hot_group(rules.check_cells(probed, table), [table.spread_column])
 
 
-def all_rejects(judged: Mapping[str, DataFrame]) -> DataFrame:
+def all_rejects(checked: Mapping[str, DataFrame]) -> DataFrame:
     """The faulty records of several tables, each with its ``table_name``."""
     return union_all(
         rules.faulty(records).selectExpr(f"'{name}' AS table_name", "*")
-        for name, records in judged.items()
+        for name, records in checked.items()
     )

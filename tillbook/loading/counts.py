@@ -12,7 +12,7 @@ from tillbook.sources.tables import local_table
 
 def counts_per_table(*entries: DataFrame) -> DataFrame:
     """One row for each of the nine tables, summing the entries' columns by their ``table_name``."""
-    names = [(table.name,) for table in LOAD_ORDER]
-    stacked = union_all([local_table(entries[0].sparkSession, names, "table_name string"), *entries])
+    spark, names = entries[0].sparkSession, [(table.name,) for table in LOAD_ORDER]
+    stacked = union_all([local_table(spark, names, "table_name string"), *entries])
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns[1:]]
     return stacked.groupBy("table_name").agg(*totals)

@@ -1,4 +1,4 @@
-"""Rehearsals of the full load, which publish nothing: what would fail, why, and what would change."""
+"""Rehearsals of the full load, which publish nothing: what would fail, and what would change."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.loading import rules
+from tillbook.loading.checker import Checker
 from tillbook.loading.counts import counts_per_table
-from tillbook.loading.verdicts import Judge
 from tillbook.operators.keyed import first_per_key, side_by_side, top_per_key, union_all
 from tillbook.schema import LOAD_ORDER
 from tillbook.sources.delivery import FILE, FILE_ORDER, Source, open_delivery
@@ -24,10 +24,10 @@ def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int
     ``row_index`` is the record's place among the file's records, from 0, as a data frame library
     would count it. ``file_failed`` and ``file_loaded`` count all of the file's records.
     """
-    with _rehearsal(spark, source) as judged:
+    with _rehearsal(spark, source) as checked:
         records = union_all(
             rows.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
-            for name, rows in judged.items()
+            for name, rows in checked.items()
         )
         failures = records.where("reason != 'broken_file'")
         first_failures = top_per_key(failures, FILE, ["line_no"], errors_per_file, "error_no")
@@ -61,14 +61,14 @@ def unresolved_references(spark: SparkSession, source: Source) -> DataFrame:
         names = [f"'{parent_table}' AS parent_table", f"{key_of[parent_table]} AS parent_key"]
         return rows.selectExpr(*names, *FILE_ORDER, "reason").where("parent_key IS NOT NULL")
 
-    with _rehearsal(spark, source) as judged:
+    with _rehearsal(spark, source) as checked:
         wanted = (
-            union_all(naming(judged[table.name], field.parent) for table, field in references)
+            union_all(naming(checked[table.name], field.parent) for table, field in references)
             .where("reason = 'reference'")
             .groupBy(*parent)
             .agg(F.expr("count(*) AS blocked_records"))
         )
-        delivered = union_all(naming(judged[name], name) for name in key_of)
+        delivered = union_all(naming(checked[name], name) for name in key_of)
         loaded_first = [F.expr(f"NOT {rules.IS_SOUND}"), *FILE_ORDER]
         fates = first_per_key(delivered.where("NOT reason <=> 'broken_file'"), parent, loaded_first)
         cause = "IF(file_id IS NULL, 'not_delivered', reason) AS cause"
@@ -87,10 +87,10 @@ def refresh_impact(spark: SparkSession, data_dir: str, source: Source | None = N
     ``gone``. The files are taken from ``source``, or else from ``data_dir``.
     """
     tables = Tables(spark, data_dir)
-    with _rehearsal(spark, data_dir if source is None else source) as judged:
+    with _rehearsal(spark, data_dir if source is None else source) as checked:
         comparisons = []
         for table in LOAD_ORDER:
-            loaded = rules.sound(judged[table.name]).selectExpr(*table.columns)
+            loaded = rules.table_rows(checked[table.name], table)
             comparisons.append(
                 side_by_side(tables[table.name], loaded, table.key).selectExpr(
                     f"'{table.name}' AS table_name",
@@ -105,6 +105,6 @@ def refresh_impact(spark: SparkSession, data_dir: str, source: Source | None = N
 
 @contextmanager
 def _rehearsal(spark: SparkSession, source: Source) -> Iterator[dict[str, DataFrame]]:
-    """Each table's judged records, which last until the block ends."""
+    """Each table's checked records, which last until the block ends."""
     with workspace(spark) as scratch:
-        yield Judge(open_delivery(spark, source, LOAD_ORDER), scratch).tables(LOAD_ORDER)
+        yield Checker(open_delivery(spark, source, LOAD_ORDER), scratch).tables(LOAD_ORDER)

@@ -16,7 +16,7 @@ from tillbook.sources.tables import Tables
 def export_tables_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the nine tables as CSV files that another warehouse can load, and check them.
 
-    The release has one folder of files per table. ``exported_records`` and ``broken_files`` are what
+    The release has a folder of files per table. ``exported_records`` and ``broken_files`` are what
     a load with quoted line breaks finds there. It will read empty text and null markers as null.
     """
     tables = Tables(spark, data_dir)

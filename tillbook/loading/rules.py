@@ -1,6 +1,6 @@
-"""Converting a table's records and judging them by its declared rules.
+"""Converting a table's records and checking them against its declared rules.
 
-A judged record has the table's typed columns, ``file_id``, ``line_no``, its ``line`` of text and a
+A checked record has the table's typed columns, ``file_id``, ``line_no``, its ``line`` of text and a
 ``reason``: the first fault found in it, or null while it is sound. Each step passes all records on,
 so the steps chain into one plan that reads and converts the text once.
 """
@@ -21,16 +21,15 @@ REJECT_COLUMNS = [*FILE_ORDER, "reason", "line"]
 IS_SOUND = "reason IS NULL"
 
 
-def judge_cells(delivery: Delivery, table: Table) -> DataFrame:
+def check_cells(delivery: Delivery, table: Table) -> DataFrame:
     """Convert the records of a table.
 
     The reasons found here are, in order of precedence, "broken_file", "type", "required" and
     "length". A column that the file lacks is null.
     """
-    texts = [
-        f"{cell_at(f'positions[{place}]')} AS {name}_text" for place, name in enumerate(table.columns)
-    ]
-    values = [f"{_value(field, place)} AS {field.name}" for place, field in enumerate(table.fields)]
+    placed = [(field, f"positions[{place}]") for place, field in enumerate(table.fields)]
+    texts = [f"{cell_at(position)} AS {field.name}_text" for field, position in placed]
+    values = [f"{_value(field, position)} AS {field.name}" for field, position in placed]
     lacking = _any_of(f"{name}_text IS NULL" for name in table.required_columns)
     reason = f"""
         CASE WHEN status != 'ok' THEN 'broken_file'
@@ -46,7 +45,7 @@ def judge_cells(delivery: Delivery, table: Table) -> DataFrame:
     )
 
 
-def judge_references(
+def check_references(
     records: DataFrame, table: Table, rows_of: Callable[[str], DataFrame]
 ) -> DataFrame:
     """Give the reason "reference" to sound records that name none of ``rows_of(parent)``.
@@ -64,7 +63,7 @@ def judge_references(
     return _with_reason(joined, table, unknown, "reference")
 
 
-def judge_repeats(records: DataFrame, table: Table, hot: bool, among: str = IS_SOUND) -> DataFrame:
+def check_repeats(records: DataFrame, table: Table, hot: bool, among: str = IS_SOUND) -> DataFrame:
     """Give the reason "duplicate" to sound records whose key occurs earlier in file order.
 
     Only earlier records that meet the condition ``among`` count. ``hot`` says that one key may have
@@ -78,15 +77,19 @@ def sound(records: DataFrame) -> DataFrame:
     return records.where(IS_SOUND)
 
 
+def table_rows(records: DataFrame, table: Table) -> DataFrame:
+    return sound(records).selectExpr(*table.columns)
+
+
 def faulty(records: DataFrame) -> DataFrame:
     """The place, reason and text of the records that have a fault."""
     return records.where(f"NOT {IS_SOUND}").selectExpr(*REJECT_COLUMNS)
 
 
-def _value(field: Field, place: int) -> str:
+def _value(field: Field, position: str) -> str:
     value = convert(f"{field.name}_text", field.type, field.max_length)
     # Only a flag makes something of a missing cell, so only there does an absent column differ.
-    return f"IF(positions[{place}] IS NULL, NULL, {value})" if field.type == "boolean" else value
+    return f"IF({position} IS NULL, NULL, {value})" if field.type == "boolean" else value
 
 
 def _with_reason(records: DataFrame, table: Table, fault: str, reason: str) -> DataFrame:

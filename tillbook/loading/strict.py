@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.loading import rules
-from tillbook.loading.verdicts import Judge, all_rejects
+from tillbook.loading.checker import Checker, all_rejects
 from tillbook.operators.concurrent import parents_first
 from tillbook.schema import LOAD_ORDER, Table
 from tillbook.sources.delivery import FILE, Delivery, Source, open_delivery
@@ -26,17 +26,17 @@ def load_files_all_or_nothing(
     """
     delivery = open_delivery(spark, source, LOAD_ORDER)
     with workspace(spark) as scratch, new_release(spark, target) as release:
-        judge = Judge(delivery, scratch)
-        judged: dict[str, DataFrame] = {}
+        checker = Checker(delivery, scratch)
+        checked: dict[str, DataFrame] = {}
 
         def rows_of_faultless_files(table: Table, rows_of: Callable[[str], DataFrame]) -> DataFrame:
-            records = judge.table(table, rows_of, repeats_among="NOT reason <=> 'broken_file'")
-            judged[table.name] = records
+            records = checker.table(table, rows_of, repeats_among="NOT reason <=> 'broken_file'")
+            checked[table.name] = records
             refused = materialize(rules.faulty(records).select("file_id").distinct(), scratch)
             return records.join(refused, "file_id", "left_anti").selectExpr(*table.columns)
 
         loaded = parents_first(spark, LOAD_ORDER, rows_of_faultless_files)
-        faults = all_rejects(judged).where("reason != 'broken_file'")
+        faults = all_rejects(checked).where("reason != 'broken_file'")
         written = release.write_all(
             {**loaded, "faults": faults, "file_outcomes": _file_outcomes(delivery, faults)},
             partition_by={"faults": ["table_name"]},

@@ -33,7 +33,7 @@ def upsert_order_items(spark: SparkSession, data_dir: str, target: str | None =
     and an earlier sound version of the line applies in its place.
     """
     tables = Tables(spark, data_dir)
-    changes = materialize(_judged_line_changes(tables))
+    changes = materialize(_checked_line_changes(tables))
     with new_release(spark, target) as release:
         release.write("held_back_changes", changes.where("reason IS NOT NULL").distinct())
         merged = upsert(tables["order_items"], changes.where("reason IS NULL"), ORDER_ITEMS)
@@ -73,7 +73,7 @@ def order_status_history(
         return release.write("order_status_history", periods)
 
 
-def _judged_line_changes(tables: Tables) -> DataFrame:
+def _checked_line_changes(tables: Tables) -> DataFrame:
     """The line feed, with the ``reason`` for holding a change back or with null."""
     changes = tables["order_item_feed"]
     stored, _ = TouchedKeys(changes, "order_id").split(tables.keys("store_orders"))

@@ -42,7 +42,8 @@ WITH accepted AS (
 
 ORDER_STATUS_HISTORY = """
 WITH marked AS (
-    SELECT *, row_number() OVER w = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER w AS opens
+    SELECT *,
+        row_number() OVER w = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER w AS opens
     FROM (SELECT DISTINCT * FROM order_feed)
     WINDOW w AS (PARTITION BY order_id ORDER BY changed_at, change_id)
 ),

@@ -26,8 +26,8 @@ def upsert_customers_from_files(
     stored = Tables(spark, data_dir)["customers"]
     delivery = open_delivery(spark, data_dir if source is None else source, [CUSTOMERS])
     headers = delivery.files.select("file_id", "header")
-    judged = rules.judge_cells(delivery, CUSTOMERS)
-    with new_release(spark, target) as release, cached(judged) as records:
+    checked = rules.check_cells(delivery, CUSTOMERS)
+    with new_release(spark, target) as release, cached(checked) as records:
         rejects = rules.faulty(records).withColumn("table_name", F.lit(CUSTOMERS.name))
         release.write("rejects", rejects, partition_by=["table_name"])
         changes = rules.sound(records).drop("line").join(headers, "file_id")
@@ -44,8 +44,8 @@ def diff_product_files(
     checked. The files are taken from ``source``, or else from ``data_dir``.
     """
     delivery = open_delivery(spark, data_dir if source is None else source, [PRODUCTS])
-    # Storing the verdicts keeps Spark from repeating the conversion inside the filter on them.
-    records = materialize(rules.judge_cells(delivery, PRODUCTS).drop("line"))
+    # Storing the records keeps Spark from repeating the conversion inside the filter on them.
+    records = materialize(rules.check_cells(delivery, PRODUCTS).drop("line"))
     first_copies = first_per_key(rules.sound(records), PRODUCTS.key, FILE_ORDER)
     delivered = first_copies.select(PRODUCTS.columns)
     differing = ", ".join(

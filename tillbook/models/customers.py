@@ -39,7 +39,8 @@ def segment_customers(
     points = customers.select("*", as_features(standardised(customers, axes)))
     # In the rare case that a segment ends up empty, k-means starts afresh.
     for seed in _SEEDS:
-        clustered = KMeans(k=segments, seed=seed, tol=0.01, maxIter=60).fit(points).transform(points)
+        model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=60).fit(points)
+        clustered = model.transform(points)
         spend = dict(clustered.groupBy("prediction").agg(F.avg(F.expr(axes[-1]))).collect())
         if len(spend) == segments:
             break

@@ -19,7 +19,7 @@ _WEEKS_PER_YEAR = 365.25 / 7
 _YEAR_ANGLE = f"(2 * pi() * week / {_WEEKS_PER_YEAR}D)"
 _SHARE_HALF_LIFE_WEEKS = 26
 
-# A store's own sales of a product outweigh what the chain suggests once they exceed this many units.
+# A store's own sales of a product outweigh what the chain suggests beyond this many units.
 _PRIOR_UNITS = 10
 
 
@@ -93,8 +93,8 @@ def plan_replenishment(
 ) -> DataFrame:
     """Propose what each store should reorder to fill its unshipped orders and last ``cover_days``.
 
-    ``reorder_units`` = ``open_units`` + ``expected_units`` + ``safety_units`` - ``on_hand``, rounded;
-    only positive proposals for known stores and products are listed.
+    ``reorder_units`` is ``open_units`` + ``expected_units`` + ``safety_units`` - ``on_hand``, in
+    whole units. Only positive proposals for known stores and products are listed.
 
     Expected demand is the past year's pace, scaled by how busy the same days were a year ago. Most
     products sell too rarely in one store to go by its sales alone, so those are blended with what
@@ -126,9 +126,10 @@ def plan_replenishment(
     product_sold = F.sum("sold").over(Window.partitionBy("product_id"))
     suggested = product_sold * (F.col("store_sold") / (chain_sold or 1))
     yearly = suggested * (F.col("sold") + _PRIOR_UNITS) / (suggested + _PRIOR_UNITS)
+    expected = F.round(yearly * season_share, 2)
     return (
         shelves.join(store_sizes, "store_id")
-        .select(*SHELF, "on_hand", "open_units", F.round(yearly * season_share, 2).alias("expected_units"))
+        .select(*SHELF, "on_hand", "open_units", expected.alias("expected_units"))
         .withColumn("safety_units", F.round(safety_factor * F.sqrt("expected_units"), 2))
         .withColumn(
             "reorder_units",

@@ -40,7 +40,7 @@ def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         ridge = LinearRegression(regParam=1 / count, standardization=False, tol=1e-4)
         estimated = ridge.fit(examples).transform(asked)
-    return estimated.select("product_id", "list_price", F.exp("prediction").alias("estimated_price"))
+    return estimated.selectExpr("product_id", "list_price", "exp(prediction) AS estimated_price")
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,8 @@ def recommend_products(
         .groupBy("customer_id", *_CHART)
         .agg(F.count("*").alias("bought"))
     )
-    all_purchases, most_bought = (
-        tastes.where("overall").selectExpr("ifnull(sum(bought), 1)", "ifnull(max(bought), 0)").first()
-    )
+    totals = tastes.where("overall").selectExpr("ifnull(sum(bought), 1)", "ifnull(max(bought), 0)")
+    all_purchases, most_bought = totals.first()
     charts = materialize(_charts(purchases).where(F.col("place") <= most_bought + count))
     own_taste = F.expr("IF(overall, 0, bought / chart_buyers)")
     score = F.col("buyers") * (own_taste + _smoothing(tastes) / all_purchases)

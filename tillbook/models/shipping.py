@@ -66,10 +66,9 @@ def predict_late_shipment(
 
 def _store_lateness(examples: DataFrame) -> DataFrame:
     """Per store, how far its log-odds of shipping late lie above those of the whole chain."""
-    counts = [F.expr("sum(weight * label) AS late"), F.expr("sum(weight * (1 - label)) AS punctual")]
+    counts = [F.expr("sum(weight * label) AS late"), F.expr("sum(weight * (1 - label)) AS on_time")]
     chain = examples.agg(*counts).fillna(0).first()
-    rate = (chain.late + 1) / (chain.late + chain.punctual + 2)
-    odds = (F.col("late") / rate + _PRIOR_ORDERS) / (F.col("punctual") / (1 - rate) + _PRIOR_ORDERS)
-    return examples.groupBy("store_id").agg(*counts).select(
-        "store_id", F.log(odds).alias("store_lateness")
-    )
+    rate = (chain.late + 1) / (chain.late + chain.on_time + 2)
+    odds = (F.col("late") / rate + _PRIOR_ORDERS) / (F.col("on_time") / (1 - rate) + _PRIOR_ORDERS)
+    stores = examples.groupBy("store_id").agg(*counts)
+    return stores.select("store_id", F.log(odds).alias("store_lateness"))

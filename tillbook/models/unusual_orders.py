@@ -1,4 +1,4 @@
-"""Orders whose discounts, prices or quantities are out of the ordinary for where they were taken."""
+"""Orders whose discounts, prices or quantities are out of the ordinary where they were taken."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ class _Signal:
     least_spread: float
 
 
-# Prices and quantities vary by factors, so they are judged as logarithms. A return counts by size.
+# Prices and quantities vary by factors, so they are taken as logarithms. A return counts by size.
 _SIGNALS = {
     "discount": _Signal("double(discount)", "{}", 0.02),
     "price_ratio": _Signal(
@@ -44,8 +44,8 @@ def detect_unusual_orders(spark: SparkSession, data_dir: str, threshold: float =
     drawn toward the store's and the chain's where a seller has few lines.
 
     An order is listed once, if a line lies more than ``threshold`` standard deviations from the
-    ordinary. ``signal`` names the strongest finding, ``observed`` and ``usual`` give its values, and
-    ``score`` the distance between them in standard deviations.
+    ordinary. ``signal`` names the strongest finding, ``observed`` and ``usual`` give its values,
+    and ``score`` the distance between them in standard deviations.
     """
     orders = materialize(_order_summaries(Tables(spark, data_dir)))
     findings = ", ".join(

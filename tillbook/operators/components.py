@@ -45,7 +45,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("edges"))
+    lowest = F.min("neighbour").alias("lowest")
+    return edges.groupBy("node").agg(lowest, F.count("*").alias("edges"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

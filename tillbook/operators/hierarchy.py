@@ -62,7 +62,7 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     reached_before = None
     while True:
         state = latest.store(_double_reach(state, measures))
-        reached, lowered = state.where("reached").selectExpr("count(*)", "count_if(lowered)").first()
+        reached, lowered = state.where("reached").agg(F.count("*"), F.count_if("lowered")).first()
         if not reached:
             return state.select("node", *measures)
         # Fewer nodes are pointed at after every pass, until only those on circles are left.

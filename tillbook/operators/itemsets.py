@@ -65,7 +65,8 @@ def _candidate_pairs(
         top_per_key(in_large, [*prefix, "item"], largest_first, min_support - 1, "place")
     )
     remaining = in_large.join(aside, [*scope, "item"], "left_anti")
-    found = _pairs(in_small, in_small, scope).unionByName(_tiled_pairs(remaining, scope, block_size))
+    tiled = _tiled_pairs(remaining, scope, block_size)
+    found = _pairs(in_small, in_small, scope).unionByName(tiled)
     return found.unionByName(_probed_pairs(found, aside, in_large, prefix, min_support))
 
 

@@ -43,6 +43,6 @@ class TouchedKeys:
 
         The table's key must not be null.
         """
-        if self._few:
-            return self.rows_of(table), table.join(F.broadcast(self._values), self._key, "left_anti")
-        return table.where(self._in_range), table.where(~self._in_range)
+        if not self._few:
+            return table.where(self._in_range), table.where(~self._in_range)
+        return self.rows_of(table), table.join(F.broadcast(self._values), self._key, "left_anti")

@@ -58,7 +58,7 @@ def flag_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: b
     if not hot:
         return race(rows, key)
     heat = [*key, "_heat"]
-    salt = F.pmod(F.xxhash64(*order), F.lit(_HEATS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(*order), _HEATS_PER_TASK * shuffle_partitions(rows.sparkSession))
     heats = race(rows.withColumn("_heat", salt).repartition(*heat), heat)
     final = race(heats.withColumn("_heat", F.expr("IF(first, -1, _heat)")), heat)
     return final.drop("_heat")

@@ -97,7 +97,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 @dataclass(frozen=True)
 class _Measures:
-    """The columns of a scan. Each first holds its input value and is then replaced by its result."""
+    """The columns of a scan. Each first holds its input value, which its result then replaces."""
 
     running: Columns
     overall: Columns

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.ordered import OrderedGroups
 
 
-def exact_cut_points(rows: DataFrame, measures: Mapping[str, Column], parts: int) -> dict[str, list]:
+def exact_cut_points(
+    rows: DataFrame, measures: Mapping[str, Column], parts: int
+) -> dict[str, list]:
     """For each measure, the ``parts - 1`` values that cut the rows into equal parts.
 
     Cut ``i`` is the smallest value with at least ``i / parts`` of the rows at or below it. The

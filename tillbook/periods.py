@@ -6,7 +6,7 @@ from datetime import date
 PERIOD_START = date(2021, 1, 1)
 PERIOD_END = date(2023, 12, 31)
 
-# Models learn from what happened before this day, and can be judged by what happened since.
+# Models learn from what happened before this day, and can be scored by what happened since.
 LEARNING_CUTOFF = date(2023, 7, 1)
 
 # The Monday on which the last quarter of the period begins.

@@ -62,7 +62,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's orders in sequence, with the days since the one before and the spend so far."""
+    """Each customer's orders in sequence, with the days since the last and the spend so far."""
     tables = Tables(spark, data_dir)
     dated = tables["store_orders"].where("order_date IS NOT NULL AND customer_id IS NOT NULL")
     orders = (

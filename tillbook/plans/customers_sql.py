@@ -25,7 +25,8 @@ FROM totals
 COHORT_RETENTION = """
 WITH dated AS (
     SELECT customer_id, order_date,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM store_orders JOIN customers USING (customer_id)
     WHERE order_date IS NOT NULL
 ),

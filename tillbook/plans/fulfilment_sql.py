@@ -19,7 +19,7 @@ FROM yearly
 DAILY_ORDER_BACKLOG = """
 WITH calendar AS (
     SELECT store_id,
-           unnest(generate_series(DATE '2021-01-01', DATE '2023-12-31', INTERVAL 1 DAY))::DATE AS day
+           unnest(range(DATE '2021-01-01', DATE '2024-01-01', INTERVAL 1 DAY))::DATE AS day
     FROM stores
 )
 SELECT calendar.store_id, day, count(order_id) AS open_orders,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import GROSS_TYPE, or_zero
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.periods import PERIOD_END
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 SHELF = ["store_id", "product_id"]
@@ -124,7 +125,7 @@ def allocate_stock_to_open_orders(spark: SparkSession, data_dir: str) -> DataFra
     Orders without a date come last. The line at which the stock runs out is served in part.
     """
     tables = Tables(spark, data_dir)
-    open_lines = (
+    open_lines = materialize(
         ordered_lines(tables)
         .where("shipped_date IS NULL")
         .select(*SHELF, "order_date", "order_id", "item_id", "quantity")

@@ -55,7 +55,8 @@ WITH queued AS (
            sum(order_items.quantity) OVER (
                PARTITION BY store_id, product_id ORDER BY order_date NULLS LAST, order_id, item_id
            ) AS asked
-    FROM order_items JOIN store_orders USING (order_id) LEFT JOIN stocks USING (store_id, product_id)
+    FROM order_items JOIN store_orders USING (order_id)
+    LEFT JOIN stocks USING (store_id, product_id)
     WHERE product_id IS NOT NULL AND store_id IS NOT NULL AND order_items.quantity > 0
       AND shipped_date IS NULL
 )

@@ -41,12 +41,12 @@ def discount_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame
             or_zero(F.sum("given"), NET_TYPE).alias("discount_given"),
         )
         .join(tables.keys("categories"), "category_id")
-        .selectExpr("*", "try_divide(double(n * xy - x * y), double(n * xx - x * x)) AS per_percent")
+        .selectExpr("*", "try_divide(double(n * xy - x * y), double(n * xx - x * x)) AS rise")
         .selectExpr(
             "category_id",
             "bigint(n) AS lines",
-            "per_percent * 100 AS slope",
-            "(double(y) - per_percent * double(x)) / double(n) AS intercept",
+            "rise * 100 AS slope",
+            "(double(y) - rise * double(x)) / double(n) AS intercept",
             "discount_given",
         )
     )

@@ -40,7 +40,7 @@ def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             for field in table.fields
             if field.max_length
         ]
-        counts = ", ".join(f"'{column}', '{rule}', count_if({test})" for column, rule, test in tests)
+        counts = ", ".join("'{}', '{}', count_if({})".format(*test) for test in tests)
         repeats = f"'{','.join(table.key)}', 'unique', coalesce(sum(count - 1), 0)"
         finding = "(column_name, rule, violations)"
         findings += [
@@ -88,7 +88,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     declared = local_table(
         spark,
-        [(no, table.name, field.name, field.parent) for no, (table, field) in enumerate(references)],
+        [(no, table.name, ref.name, ref.parent) for no, (table, ref) in enumerate(references)],
         "reference_no int, table_name string, column_name string, parent_table string",
     )
     return declared.join(counts, "reference_no", "left").select(
@@ -103,11 +103,11 @@ def cascade_orphans(spark: SparkSession, data_dir: str, target: str | None = Non
     "removed_parent" if the row only depends on one that was removed. The input stays as it is.
     """
     tables = Tables(spark, data_dir)
-    verdicts: dict[str, DataFrame] = {}
+    causes: dict[str, DataFrame] = {}
     for table in LOAD_ORDER:
-        verdicts[table.name] = _keys_with_cause(tables[table.name], table, verdicts)
+        causes[table.name] = _keys_with_cause(tables[table.name], table, causes)
     removals = union_all(
-        verdicts[table.name]
+        causes[table.name]
         .where("cause IS NOT NULL")
         .toDF(*_numbered_key(table), "cause")
         .withColumn("table_name", F.lit(table.name))
@@ -151,12 +151,12 @@ def order_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keys_with_cause(rows: DataFrame, table: Table, verdicts: Mapping[str, DataFrame]) -> DataFrame:
+def _keys_with_cause(rows: DataFrame, table: Table, causes: Mapping[str, DataFrame]) -> DataFrame:
     """The keys of a table, each with the cause for its removal or with null."""
     unknown, removed = ["false"], ["false"]
     for field in table.references:
         gone = f"{field.name}_gone"
-        parent = verdicts[field.parent].selectExpr(field.name, f"cause IS NOT NULL AS {gone}")
+        parent = causes[field.parent].selectExpr(field.name, f"cause IS NOT NULL AS {gone}")
         rows = rows.join(parent, field.name, "left")
         unknown.append(f"({field.name} IS NOT NULL AND {gone} IS NULL)")
         removed.append(gone)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load compiles code for nine tables at once, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows plan building severalfold.
@@ -27,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings of ``spark`` and temporary views of its own.
 

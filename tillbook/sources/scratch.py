@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import is_local
 from tillbook.sources.filesystem import OwnFolder, literal
 
 _roots: dict[str, OwnFolder] = {}
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 

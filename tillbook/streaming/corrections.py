@@ -27,12 +27,8 @@ def signed_versions(
         return incoming.withColumn("sign", F.lit(1))
 
     stored = versions.fold(TouchedKeys(incoming, key[0]).rows_of(batch.history(versions)))
-    newer = batch.cache(
-        side_by_side(stored, incoming, key).where(
-            """stored IS NULL
-               OR (incoming.changed_at, incoming.change_id) > (stored.changed_at, stored.change_id)"""
-        )
-    )
+    later = "(incoming.changed_at, incoming.change_id) > (stored.changed_at, stored.change_id)"
+    newer = batch.cache(side_by_side(stored, incoming, key).where(f"stored IS NULL OR {later}"))
     winners = newer.select(*key, "incoming.*")
     displaced = newer.where("stored IS NOT NULL").select(*key, "stored.*")
     batch.add(versions, winners)

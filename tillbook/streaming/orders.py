@@ -46,7 +46,9 @@ HOURLY_CHANGES = LiveTable(
     summed_by("hour_start", "order_status"),
 )
 LATE_ARRIVALS = LiveTable("late_arrivals", ORDER_FEED.ddl)
-FEED_CLOCK = LiveTable("feed_clock", "today date", lambda days: days.selectExpr("max(today) AS today"))
+FEED_CLOCK = LiveTable(
+    "feed_clock", "today date", lambda days: days.selectExpr("max(today) AS today")
+)
 ORDERS_AT_RISK = LiveTable(
     "orders_at_risk",
     "order_id bigint, changed_at timestamp, change_id bigint, store_id bigint,"
@@ -128,7 +130,7 @@ def stream_overdue_orders(
     """Keep ``OVERDUE_ORDERS``: those "shipped_late", and those "waiting" past their promised day.
 
     Today is the UTC day of the latest change seen. After each batch, all unshipped orders are
-    judged again, so an order turns overdue without a change of its own. Orders that shipped in
+    checked again, so an order turns overdue without a change of its own. Orders that shipped in
     time are not looked at again unless they change.
     """
     updates = (

@@ -27,13 +27,13 @@ GROUP BY ALL
 """
 
 STREAM_OVERDUE_ORDERS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, (max(changed_at) OVER () AT TIME ZONE 'UTC')::DATE AS today FROM {_LATEST_ORDERS}
 )
 SELECT order_id, store_id, required_date, 'shipped_late' AS state,
        (shipped_date - required_date)::INT AS days_overdue
-FROM judged WHERE shipped_date > required_date
+FROM checked WHERE shipped_date > required_date
 UNION ALL
 SELECT order_id, store_id, required_date, 'waiting', (today - required_date)::INT
-FROM judged WHERE shipped_date IS NULL AND required_date < today
+FROM checked WHERE shipped_date IS NULL AND required_date < today
 """

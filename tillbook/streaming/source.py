@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import DECLARED
-from tillbook.session import child_session
+from tillbook.session import child_session, is_local
 from tillbook.sources.filesystem import literal
 from tillbook.sources.releases import table_path
 from tillbook.sources.tables import Tables
@@ -39,7 +39,11 @@ class Streams:
     """The declared tables of a folder as streams, in a session set up for large state."""
 
     def __init__(self, spark: SparkSession, folder: str, pace: Pace):
-        self._session = child_session(spark, _STATE_SETTINGS)
+        defaults = dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # Each partition has a state store of its own, and they are never merged.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        self._session = child_session(spark, defaults)
         self._tables = Tables(spark, folder)
         self._pace = pace
 

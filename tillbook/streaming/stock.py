@@ -57,10 +57,12 @@ def stream_load_stock_files(
 
     def write_batch(lines: DataFrame, batch: Batch) -> None:
         delivery = Delivery(lines, batch.stage("source_files", describe_files(lines)))
-        judged = rules.judge_references(rules.judge_cells(delivery, STOCKS), STOCKS, parents.get)
-        records = batch.cache(judged)
+        checked = rules.check_references(rules.check_cells(delivery, STOCKS), STOCKS, parents.get)
+        records = batch.cache(checked)
         levels = rules.sound(records).select(stored.columns)
-        batch.add(STOCK_LEVELS, STOCK_LEVELS.fold(levels.union(stored) if batch.is_first else levels))
+        if batch.is_first:
+            levels = levels.union(stored)
+        batch.add(STOCK_LEVELS, STOCK_LEVELS.fold(levels))
         batch.add(STOCK_REJECTS, rules.faulty(records))
 
     stream = Streams(spark, data_dir, pace)["csv_lines"].where(F.col("table_name") == STOCKS.name)
@@ -73,17 +75,16 @@ def stream_stock_shortfalls(
 ) -> DataFrame:
     """Keep ``SHORTFALLS``: the products of which more is newly ordered than the whole chain holds.
 
-    Only the latest version of a line counts, so a correction can withdraw an alert. A batch judges
+    Only the latest version of a line counts, so a correction can withdraw an alert. A batch checks
     only the products that it touches, and carries the other alerts over.
     """
     tables = Tables(spark, data_dir)
     products, stocks = tables.keys("products"), tables["stocks"].where("quantity > 0")
 
     def write_batch(changes: DataFrame, batch: Batch) -> None:
-        moves = signed_versions(batch, LINE_VERSIONS, ORDER_ITEMS.key, changes).where("quantity > 0")
-        added = batch.cache(
-            moves.groupBy("product_id").agg(F.expr("sum(sign * quantity) AS ordered"))
-        )
+        moves = signed_versions(batch, LINE_VERSIONS, ORDER_ITEMS.key, changes)
+        per_product = moves.where("quantity > 0").groupBy("product_id")
+        added = batch.cache(per_product.agg(F.expr("sum(sign * quantity) AS ordered")))
         batch.add(UNITS_ORDERED, added)
         standing = union_all(
             [
