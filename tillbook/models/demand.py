@@ -19,6 +19,9 @@ _WEEKS_PER_YEAR = 365.25 / 7
 _YEAR_ANGLE = f"(2 * pi() * week / {_WEEKS_PER_YEAR}D)"
 _SHARE_HALF_LIFE_WEEKS = 26
 
+# The trend is fitted to ten years at most. A date mistyped by centuries would otherwise decide it.
+_HISTORY_WEEKS = 522
+
 # A store's own sales of a product outweigh what the chain suggests beyond this many units.
 _PRIOR_UNITS = 10
 
@@ -37,51 +40,48 @@ def forecast_category_demand(
     weekly = materialize(
         tables["order_items"]
         .join(tables["store_orders"].select("order_id", week.alias("week")), "order_id")
-        .where(F.col("week") < weeks)
+        .where(F.col("week").between(-_HISTORY_WEEKS, weeks - 1))
         .join(tables["products"], "product_id")
         .groupBy("category_id", "week")
         .agg(F.sum("quantity").alias("units"))
         .join(tables.keys("categories"), "category_id")
     )
-    first_week, curve = _chain_curve(weekly.where("week < 0"))
+    history = weekly.where("week < 0")
+    chain = history.groupBy("week").agg(F.sum("units").alias("units")).where("units > 0")
+    curve = _chain_curve(chain)
 
     same_season = f"exp(cos({_YEAR_ANGLE} - pi() * {weeks / _WEEKS_PER_YEAR}D))"
-    weight = F.expr(f"IF(week < 0, pow(2, week / {_SHARE_HALF_LIFE_WEEKS}) * {same_season}, 0)")
-    category = Window.partitionBy("category_id")
-    share = F.try_divide(
-        F.sum(weight * F.col("units")).over(category), F.sum(weight * curve).over(category)
-    )
+    weight = F.expr(f"pow(2, week / {_SHARE_HALF_LIFE_WEEKS}) * {same_season}")
+    (exposure,) = chain.agg(F.sum(weight * curve)).first()
+    share = F.sum(weight * F.col("units")) / (exposure or 1.0)
     return (
         tables["categories"]
-        .selectExpr("category_id", f"explode(sequence({first_week}, {weeks - 1})) AS week")
+        .selectExpr("category_id", f"explode(sequence(0, {weeks - 1})) AS week")
+        .join(history.groupBy("category_id").agg(share.alias("share")), "category_id", "left")
         .join(weekly, ["category_id", "week"], "left")
-        .withColumn("forecast_units", F.round(F.greatest(share * curve, F.lit(0.0)), 3))
-        .where("week >= 0")
         .select(
             "category_id",
             F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
             F.expr("coalesce(units, 0) AS actual_units"),
-            "forecast_units",
+            F.round(F.greatest(F.col("share") * curve, F.lit(0.0)), 3).alias("forecast_units"),
         )
     )
 
 
-def _chain_curve(history: DataFrame) -> tuple[int, Column]:
-    """The first week with sales, and the chain's demand in any ``week`` up to a constant factor.
+def _chain_curve(chain: DataFrame) -> Column:
+    """The chain's demand in any ``week``, up to a constant factor, from its past weekly ``units``.
 
     The logarithm of demand is a straight line plus two yearly harmonics. Weeks weigh by their
-    units, as in a Poisson fit, so a stray order with a mistyped date does not bend the line. Less
-    than a year of history cannot tell growth from season, and gives a flat curve.
+    units, as in a Poisson fit, so a stray order before the chain opened does not bend the line.
+    Less than a year of history cannot tell growth from season, and gives a flat curve.
     """
-    totals = history.groupBy("week").agg(F.sum("units").alias("units")).where("units > 0")
-    first_week, weeks_seen = totals.selectExpr("coalesce(min(week), 0)", "count(*)").first()
-    if weeks_seen < _WEEKS_PER_YEAR:
-        return first_week, F.lit(1.0)
+    if chain.count() < _WEEKS_PER_YEAR:
+        return F.lit(1.0)
     waves = [f"{wave}({cycles} * {_YEAR_ANGLE})" for cycles in (1, 2) for wave in ("sin", "cos")]
     terms = [F.expr(term) for term in (f"week / {_WEEKS_PER_YEAR}D", *waves)]
-    examples = totals.select(as_features(terms), F.log("units").alias("label"), "units")
+    examples = chain.select(as_features(terms), F.log("units").alias("label"), "units")
     model = LinearRegression(weightCol="units", solver="normal", regParam=1e-6).fit(examples)
-    return first_week, F.exp(weighted_sum(terms, model.coefficients.toArray()))
+    return F.exp(weighted_sum(terms, model.coefficients.toArray()))
 
 
 def plan_replenishment(

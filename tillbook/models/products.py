@@ -6,16 +6,32 @@ model's, which shows how far the proposals for the gaps can be trusted.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import splittable
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 HELD_OUT = "product_id % 5 = 0"
-HASHED_FEATURES = 2**14
+
+_NAME_WORDS = r"array_distinct(regexp_extract_all(lower(product_name), r'\p{L}+', 0))"
+
+# Hashing bounds the price model's size and copes with words and values never seen before.
+_HASHED_FEATURES = 2**14
+
+# A word counts as if it had also been seen in this many names from across the catalogue, so that
+# a rare word says little.
+_PRIOR_NAMES = 10
+
+# Log prices within a category are taken to vary at least this much.
+_LEAST_PRICE_VARIANCE = 0.01
 
 
 def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +40,10 @@ def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     A ridge regression learns the logarithm of the price from brand, category, year and the words
     of the name, so each of them acts as a factor on the price.
     """
-    products = _with_features(
-        Tables(spark, data_dir)["products"],
-        brand="brand_id",
-        category="category_id",
-        year="model_year",
-    )
+    details = "array('brand=' || brand_id, 'category=' || category_id, 'year=' || model_year)"
+    tokens = F.expr(f"array_compact({details}) || {_NAME_WORDS}")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
+    products = hashing.transform(Tables(spark, data_dir)["products"].withColumn("tokens", tokens))
     teaches = F.expr(f"coalesce(list_price > 0, false) AND NOT {HELD_OUT}")
     examples = products.where(teaches).withColumn("label", F.log("list_price"))
     count, lowest, highest = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
@@ -46,38 +60,103 @@ def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for each product whose own is null or unknown, and for held-out products.
 
-    Naive Bayes learns it in a single pass from the words of the name and the price band.
+    Naive Bayes weighs each category by its size, by how typical the words of the name are of it,
+    and by how well the price fits once the brand's usual markup is taken off.
     """
     tables = Tables(spark, data_dir)
-    known = tables.keys("categories").withColumn("known", F.lit(True))
-    products = _with_features(
-        tables["products"].join(known, "category_id", "left"),
-        price_band="floor(2 * ln(list_price))",
+    known = tables.keys("categories").selectExpr("*", "true AS known")
+    products = (
+        tables["products"]
+        .join(known, "category_id", "left")
+        .selectExpr("*", f"known IS NOT NULL AND NOT {HELD_OUT} AS teaches")
     )
-    teaches = F.expr(f"known IS NOT NULL AND NOT {HELD_OUT}")
-    examples, asked = products.where(teaches), products.where(~teaches)
-
-    indexer = StringIndexer(inputCol="category_id", outputCol="label").fit(examples)
-    if indexer.labels:
-        model = NaiveBayes(smoothing=0.3).fit(indexer.transform(examples))
-        naming = IndexToString(inputCol="prediction", outputCol="proposal", labels=indexer.labels)
-        proposed = naming.transform(model.transform(asked))
-    else:
-        proposed = asked.withColumn("proposal", F.lit(None))
-    return proposed.selectExpr(
-        "product_id", "category_id", "bigint(proposal) AS predicted_category_id"
+    markups = materialize(_brand_markups(products.where("teaches")))
+    priced = products.join(markups, "brand_id", "left").selectExpr(
+        "*", "ln(list_price) - coalesce(markup, 0) AS level"
     )
+    categories = _categories(priced.where("teaches"))
+    asked, best = priced.where("NOT teaches"), "bigint(NULL)"
+    if categories:
+        scores = ", ".join(
+            f"struct({category.fit} + coalesce(wording[{place}], 0) AS score, {category.id}L AS id)"
+            for place, category in enumerate(categories)
+        )
+        asked = asked.join(_wording(products, categories), "product_id", "left")
+        best = f"array_max(array({scores})).id"
+    return asked.selectExpr("product_id", "category_id", f"{best} AS predicted_category_id")
+
+
+@dataclass(frozen=True)
+class _Category:
+    """A category's share of the products, the share of them with a price, and their price level."""
+
+    id: int
+    share: float
+    priced_share: float
+    level: float
+    variance: float
+
+    @property
+    def fit(self) -> str:
+        """SQL for the log-chance that a product is in the category and has its price ``level``.
+
+        Levels follow a logistic distribution, whose long tails keep a mistyped price from
+        overruling the name.
+        """
+        scale = math.sqrt(3 * self.variance) / math.pi
+        distance = f"abs(level - {self.level}D) / {scale}D"
+        density = f"- {distance} - 2 * log1p(exp(-{distance})) - ln({scale}D)"
+        return f"""IF(level IS NULL, ln({self.share * (1 - self.priced_share)}D),
+                                     ln({self.share * self.priced_share}D) {density})"""
+
+
+def _categories(examples: DataFrame) -> list[_Category]:
+    """One entry per category. One without prices gets the level and variance of all products."""
+    rows = (
+        examples.rollup("category_id")
+        .agg(F.count("*"), F.count("level"), F.avg("level"), F.var_pop("level"))
+        .toDF("id", "size", "priced", "level", "variance")
+        .fillna(0.0, ["level", "variance"])
+        .collect()
+    )
+    if not rows:
+        return []
+    whole, *parts = sorted(rows, key=lambda row: (row.id is not None, row.id))
+    pooled = sum(part.priced * part.variance for part in parts) / max(whole.priced, 1)
+    return [
+        _Category(
+            id=part.id,
+            share=part.size / whole.size,
+            priced_share=(part.priced + 0.5) / (part.size + 1),
+            level=part.level if part.priced else whole.level,
+            variance=max(pooled if part.priced else whole.variance, _LEAST_PRICE_VARIANCE),
+        )
+        for part in parts
+    ]
+
+
+def _brand_markups(examples: DataFrame) -> DataFrame:
+    """Per brand, how far its log prices lie above the means of their categories."""
+    ranges = examples.groupBy("brand_id", "category_id").agg(
+        F.expr("count(ln(list_price)) AS prices"), F.expr("sum(ln(list_price)) AS total")
+    )
+    means = ranges.groupBy("category_id").agg(F.expr("try_divide(sum(total), sum(prices)) AS mean"))
+    markup = F.expr("sum(total - prices * mean) / (sum(prices) + 1) AS markup")
+    return ranges.join(means, "category_id").groupBy("brand_id").agg(markup)
 
 
-def _with_features(products: DataFrame, **details: str) -> DataFrame:
-    """Add ``features``: the words of the name, and ``detail=value`` for each SQL expression.
-
-    Hashing them bounds the model's size and copes with words and values never seen before.
-    """
-    tags = ", ".join(f"'{name}=' || string({value})" for name, value in details.items())
-    words = r"regexp_extract_all(lower(product_name), r'\p{L}+', 0)"
-    tokens = F.expr(f"array_compact(array({tags})) || {words}")
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+def _wording(products: DataFrame, categories: Sequence[_Category]) -> DataFrame:
+    """For each product that does not teach, what its name says for each of the categories."""
+    words = products.selectExpr("*", f"explode({_NAME_WORDS}) AS word")
+    weights = ", ".join(
+        f"log1p(count_if(category_id = {category.id}L) / {_PRIOR_NAMES * category.share}D)"
+        for category in categories
+    )
+    vocabulary = words.where("teaches").groupBy("word").agg(F.expr(f"array({weights}) AS weights"))
+    totals = ", ".join(f"sum(weights[{place}])" for place in range(len(categories)))
+    return (
+        words.where("NOT teaches")
+        .join(splittable(vocabulary), "word")
+        .groupBy("product_id")
+        .agg(F.expr(f"array({totals}) AS wording"))
     )
-    return hashing.transform(products.withColumn("tokens", tokens))
