@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from tillbook.schema import DECLARED
 
 
+def fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in fetched(result).columns)))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
@@ -36,8 +39,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    found, expected = result.toArrow(), run_sql(folder, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    found, expected = fetched(result), run_sql(folder, sql)
     assert found.column_names == expected.column_names, found.column_names
     assert found.schema.types == expected.schema.types, f"{found.schema}\n!=\n{expected.schema}"
     assert_rows(found, rows_of(expected))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -31,8 +33,8 @@ from tillbook.streaming import sales as live_sales
 from tillbook.streaming import sales_sql as live_sales_sql
 
 # Each statement bears the name of its job in capitals.
-CASES = [
-    pytest.param(getattr(jobs, name.lower()), sql, id=name.lower())
+SQL_OF_JOB = {
+    getattr(jobs, name.lower()): sql
     for jobs, statements in [
         (reports, reports_sql),
         (catalogue, catalogue_sql),
@@ -53,19 +55,26 @@ CASES = [
     ]
     for name, sql in vars(statements).items()
     if isinstance(sql, str) and callable(getattr(jobs, name.lower(), None))
-]
+}
+SESSION_FOR = {"odd_tables": "cluster_like", "sample_tables": "spark", "empty_tables": "spark"}
 
 
-@pytest.mark.parametrize("job, sql", CASES)
-def test_on_odd_rows_with_shuffled_joins(cluster_like, odd_tables, job, sql):
-    assert_matches_sql(job(cluster_like, odd_tables), odd_tables, sql)
+@pytest.fixture(scope="module", params=SESSION_FOR)
+def runs(request):
+    """A folder of tables, and the selected jobs running on it side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    session = request.getfixturevalue(SESSION_FOR[request.param])
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
+    def run(job):
+        return job(session, folder).toArrow()
 
-@pytest.mark.parametrize("job, sql", CASES)
-def test_on_the_sample_tables(spark, sample_tables, job, sql):
-    assert_matches_sql(job(spark, sample_tables), sample_tables, sql)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield folder, {job: pool.submit(run, job) for job in selected}
 
 
-@pytest.mark.parametrize("job, sql", CASES)
-def test_on_empty_tables(spark, empty_tables, job, sql):
-    assert_matches_sql(job(spark, empty_tables), empty_tables, sql)
+@pytest.mark.parametrize("job", SQL_OF_JOB)
+def test_job_agrees_with_its_sql(runs, job):
+    folder, results = runs
+    assert_matches_sql(results[job].result(), folder, SQL_OF_JOB[job])

@@ -50,14 +50,12 @@ def build_sales_fact(spark: SparkSession, data_dir: str, target: str | None = No
 
 def rebuild_sales_month(spark: SparkSession, data_dir: str, target: str, month: date) -> DataFrame:
     """Replace one month of the table in ``target``, and leave all other months as they are."""
-    current = Tables(spark, target)
-    if _NAME not in current:
-        raise FileNotFoundError(f"There is no sales table in {target} yet.")
+    current = Tables(spark, target).folder_of(_NAME)
     month = month.replace(day=1)
     tables = Tables(spark, data_dir)
     in_month = F.col("order_date").between(month, F.last_day(F.lit(month)))
     lines = _wide_lines(tables, tables["store_orders"].where(in_month), "inner")
-    return _publish(lines, f"{current.folder_of(_NAME)}/months/{month}")
+    return _publish(lines, f"{current}/months/{month}")
 
 
 def read_sales_fact(spark: SparkSession, target: str) -> DataFrame:

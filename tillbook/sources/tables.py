@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ class Tables:
         self.folder = self._folders[0]
 
     def __contains__(self, name: str) -> bool:
-        return filesystem.exists(self.spark, table_path(self.folder_of(name), name))
+        return any(self._folders_with(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared schema, or with that of its files if none is declared."""
@@ -42,9 +42,14 @@ class Tables:
         return self[name].selectExpr(*DECLARED[name].key)
 
     def folder_of(self, name: str) -> str:
-        *releases, base = self._folders
-        holding = (one for one in releases if filesystem.exists(self.spark, table_path(one, name)))
-        return next(holding, base)
+        for folder in self._folders_with(name):
+            return folder
+        raise FileNotFoundError(f"There is no table {name} in {self._folders[-1]}.")
+
+    def _folders_with(self, name: str) -> Iterator[str]:
+        for folder in self._folders:
+            if filesystem.exists(self.spark, table_path(folder, name)):
+                yield folder
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
