@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
+from tests.support.plans import plan_of
 from tillbook.jobs import jobs_in
 from tillbook.loading import rules
 from tillbook.operators.keyed import latest_change, upsert
@@ -31,12 +29,6 @@ def planner(cluster_like):
     return child_session(cluster_like, {"spark.sql.adaptive.enabled": "false"})
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("name", ANALYSES)
 def test_analyses_stay_in_the_jvm_and_join_on_keys(planner, odd_tables, name):
     plan = plan_of(ANALYSES[name](planner, odd_tables))

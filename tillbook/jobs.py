@@ -13,7 +13,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillbook.loading import diagnostics, export, refresh, strict
+from tillbook.loading import diagnostics, export, layout, refresh, strict
 from tillbook.merging import feeds, files, store_totals
 from tillbook.models import customers as customer_models
 from tillbook.models import demand, products, recommendations, shipping, unusual_orders
@@ -37,7 +37,7 @@ from tillbook.streaming import stock as live_stock
 Job = Callable[..., DataFrame]
 
 AREAS = {
-    "Loading": (refresh, strict, diagnostics, export),
+    "Loading": (refresh, strict, diagnostics, layout, export),
     "Reports": (reports, catalogue, script),
     "Quality": (source_files, integrity),
     "Merging": (feeds, files, store_totals),

@@ -21,11 +21,12 @@ def probe(rows: DataFrame) -> DataFrame:
     return rows.sample(_PROBE_FRACTION, seed=0)
 
 
-def has_hot_group(probed: DataFrame, group: Sequence[str]) -> bool:
-    """Whether, going by a ``probe`` of some rows, one group outweighs a shuffle partition.
+def has_hot_group(probed: DataFrame, group: Sequence[str], partitions: int | None = None) -> bool:
+    """Whether, going by a ``probe`` of some rows, one group outweighs an average partition.
 
-    The answer only selects between two exact plans. It never limits or changes a result.
+    There are as many ``partitions`` as in a shuffle unless another number is given. The answer only
+    selects between two exact plans. It never limits or changes a result.
     """
     largest, total = probed.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
-    partition = (total or 0) / shuffle_partitions(probed.sparkSession)
+    partition = (total or 0) / (partitions or shuffle_partitions(probed.sparkSession))
     return (largest or 0) > max(partition, MIN_HOT_ROWS * _PROBE_FRACTION)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.schema import DECLARED
+from tillbook.schema import DECLARED, ORDER_ITEMS
 from tillbook.sources import filesystem
+from tillbook.sources.buckets import BUCKETED_TABLES, bucket_count, read_bucketed
 from tillbook.sources.releases import folders_in_view, table_path
 
 
@@ -34,8 +35,12 @@ class Tables:
         return self.read(name, DECLARED[name].ddl if name in DECLARED else None)
 
     def read(self, name: str, ddl: str | None) -> DataFrame:
+        folder = self.folder_of(name)
+        path = table_path(folder, name)
+        if ddl and (buckets := self._buckets(name, folder)):
+            return read_bucketed(self.spark, path, ddl, buckets)
         reader = self.spark.read.schema(ddl) if ddl else self.spark.read
-        return reader.parquet(filesystem.literal(table_path(self.folder_of(name), name)))
+        return reader.parquet(filesystem.literal(path))
 
     def keys(self, name: str) -> DataFrame:
         """The key columns of a declared table."""
@@ -46,6 +51,11 @@ class Tables:
             return folder
         raise FileNotFoundError(f"There is no table {name} in {self._folders[-1]}.")
 
+    def _buckets(self, name: str, folder: str) -> int | None:
+        """Buckets are ignored once the lines are replaced, since a new order may be too large."""
+        buckets = bucket_count(self.spark, folder) if name in BUCKETED_TABLES else None
+        return buckets if buckets and folder == self.folder_of(ORDER_ITEMS.name) else None
+
     def _folders_with(self, name: str) -> Iterator[str]:
         for folder in self._folders:
             if filesystem.exists(self.spark, table_path(folder, name)):
