@@ -14,7 +14,7 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import add_file, read_rows, write_tables
 from tillbook.schema import STOCKS
 from tillbook.session import child_session
-from tillbook.sources.releases import Release, new_release, published_releases
+from tillbook.sources.releases import Release, new_release, published_releases, release_number
 from tillbook.streaming import orders, orders_sql, sales, sales_sql, sink, stock, stock_sql
 from tillbook.streaming.source import Pace
 
@@ -30,6 +30,7 @@ def stop_after_publishing(release: Release, publish=Release.publish) -> None:
 
 def run_with_stops(spark, job, folder: Path, target: str, monkeypatch, arrivals: list[dict]):
     """Let three lots of files arrive. The first two runs stop, on either side of publishing."""
+    monkeypatch.setattr(sink, "BATCHES_PER_FOLD", 2)
     for tables, stop in zip(arrivals, [stop_after_publishing, stop_before_publishing, None]):
         for name, rows in tables.items():
             add_file(folder, name, rows)
@@ -106,16 +107,17 @@ def test_stock_files_apply_in_file_order_whenever_they_arrive(
 
 
 def test_a_long_run_folds_its_changes_and_frees_old_releases(spark, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(sink, "FULL_COPY_EVERY", 2)
+    monkeypatch.setattr(sink, "BATCHES_PER_FOLD", 2)
     elsewhere = child_session(spark)
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     folder, feed = write_tables(tmp_path), odd_chain()["order_feed"]
-    for lot in range(5):
-        add_file(folder, "order_feed", feed[lot::5])
+    for lot in range(6):
+        add_file(folder, "order_feed", feed[lot::6])
 
     result = orders.stream_hourly_order_changes(elsewhere, folder, target, Pace(files_per_batch=1))
 
-    assert len(published_releases(spark, target)) == 4
+    # Release 3 holds the first four batches, and release 5 the next two.
+    assert list(map(release_number, published_releases(spark, target))) == [3, 4, 5, 6]
     assert_matches_sql(result, folder, orders_sql.STREAM_HOURLY_ORDER_CHANGES)
     late = {change for change in feed if change[2] - change[1] > timedelta(hours=6)}
     assert_rows(orders.LATE_ARRIVALS.read(spark, target), late)

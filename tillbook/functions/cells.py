@@ -42,9 +42,13 @@ _ISO_DATE = rf"^{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"
 _MONTH_FIRST_DATE = rf"^([0-9][0-9]?)/([0-9][0-9]?)/{_YEAR}\z"
 
 
-def null_if_missing(cell: str) -> str:
+def is_missing(cell: str) -> str:
     markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return f"IF({cell} IN ({markers}), NULL, {cell})"
+    return f"coalesce({cell} IN ({markers}), true)"
+
+
+def null_if_missing(cell: str) -> str:
+    return f"IF({is_missing(cell)}, NULL, {cell})"
 
 
 def to_integer(cell: str, sql_type: str) -> str:
@@ -98,7 +102,7 @@ def rule_of_unfit_cell(sql_type: str) -> str | None:
 def loses_something(cell: str, sql_type: str, max_length: int | str | None = None) -> str:
     """Whether converting a cell that fits drops a fraction or trailing spaces."""
     if sql_type in INTEGER_TYPES:
-        return rf"{cell} RLIKE r'\.0*[1-9]'"
+        return rf"contains({cell}, '.') AND {cell} RLIKE r'\.0*[1-9]'"
     if sql_type == "string":
         return f"length({cell}) > {max_length}"
     return "false"

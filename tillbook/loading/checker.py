@@ -48,9 +48,7 @@ class Checker:
         records = rules.check_cells(self._delivery, table)
         records = rules.check_references(records, table, rows_of)
         records = rules.check_repeats(records, table, hot, repeats_among)
-        line = f"IF({rules.IS_SOUND}, NULL, line) AS line"
-        kept = records.selectExpr(*table.columns, *FILE_ORDER, line, "reason")
-        return materialize(kept, self._folder)
+        return materialize(rules.without_sound_lines(records), self._folder)
 
     def _has_hot_key(self, table: Table) -> bool:
         if self._records.get(table.name, 0) <= SMALL_TABLE_RECORDS:

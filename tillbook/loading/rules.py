@@ -12,10 +12,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.cells import convert, rule_of_unfit_cell
+from tillbook.functions.cells import convert, is_missing, rule_of_unfit_cell
 from tillbook.operators.keyed import flag_first
 from tillbook.schema import Field, Table
-from tillbook.sources.delivery import FILE_ORDER, Delivery, cell_at
+from tillbook.sources.delivery import FILE_ORDER, Delivery
 
 REJECT_COLUMNS = [*FILE_ORDER, "reason", "line"]
 IS_SOUND = "reason IS NULL"
@@ -28,9 +28,11 @@ def check_cells(delivery: Delivery, table: Table) -> DataFrame:
     "length". A column that the file lacks is null.
     """
     placed = [(field, f"positions[{place}]") for place, field in enumerate(table.fields)]
-    texts = [f"{cell_at(position)} AS {field.name}_text" for field, position in placed]
+    texts = [f"get(cells, {position}) AS {field.name}_text" for field, position in placed]
     values = [f"{_value(field, position)} AS {field.name}" for field, position in placed]
-    lacking = _any_of(f"{name}_text IS NULL" for name in table.required_columns)
+    lacking = _any_of(
+        f"{name} IS NULL AND {is_missing(f'{name}_text')}" for name in table.required_columns
+    )
     reason = f"""
         CASE WHEN status != 'ok' THEN 'broken_file'
              WHEN {_any_unfit(table, "type")} THEN 'type'
@@ -73,6 +75,11 @@ def check_repeats(records: DataFrame, table: Table, hot: bool, among: str = IS_S
     return _with_reason(flagged, table, "NOT first", "duplicate")
 
 
+def without_sound_lines(records: DataFrame) -> DataFrame:
+    """Drop the text of the sound records, which is not needed once all checks are done."""
+    return records.withColumn("line", F.expr(f"IF({IS_SOUND}, NULL, line)"))
+
+
 def sound(records: DataFrame) -> DataFrame:
     return records.where(IS_SOUND)
 
@@ -87,9 +94,14 @@ def faulty(records: DataFrame) -> DataFrame:
 
 
 def _value(field: Field, position: str) -> str:
-    value = convert(f"{field.name}_text", field.type, field.max_length)
-    # Only a flag makes something of a missing cell, so only there does an absent column differ.
-    return f"IF({position} IS NULL, NULL, {value})" if field.type == "boolean" else value
+    """No null marker reads as a number, a date or false, so only text has to be tested for one."""
+    text = f"{field.name}_text"
+    if field.type == "string":
+        return f"IF({is_missing(text)}, NULL, {convert(text, field.type, field.max_length)})"
+    if field.type == "boolean":
+        # A missing flag is true, but that of a file without the column is null.
+        return f"IF({position} IS NULL, NULL, {convert(text, field.type)})"
+    return convert(text, field.type)
 
 
 def _with_reason(records: DataFrame, table: Table, fault: str, reason: str) -> DataFrame:
@@ -99,7 +111,7 @@ def _with_reason(records: DataFrame, table: Table, fault: str, reason: str) -> D
 
 def _any_unfit(table: Table, rule: str) -> str:
     return _any_of(
-        f"{field.name}_text IS NOT NULL AND {field.name} IS NULL"
+        f"{field.name} IS NULL AND NOT {is_missing(f'{field.name}_text')}"
         for field in table.fields
         if rule_of_unfit_cell(field.type) == rule
     )

@@ -13,7 +13,7 @@ from tillbook.operators.keyed import upsert
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.schema import ORDER_ITEM_FEED, ORDER_ITEMS, STORE_ORDERS
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, workspace
 from tillbook.sources.tables import Tables
 
 
@@ -33,8 +33,8 @@ def upsert_order_items(spark: SparkSession, data_dir: str, target: str | None =
     and an earlier sound version of the line applies in its place.
     """
     tables = Tables(spark, data_dir)
-    changes = materialize(_checked_line_changes(tables))
-    with new_release(spark, target) as release:
+    with workspace(spark) as scratch, new_release(spark, target) as release:
+        changes = materialize(_checked_line_changes(tables), scratch)
         release.write("held_back_changes", changes.where("reason IS NOT NULL").distinct())
         merged = upsert(tables["order_items"], changes.where("reason IS NULL"), ORDER_ITEMS)
         return release.write("order_items", merged)

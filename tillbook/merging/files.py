@@ -10,7 +10,7 @@ from tillbook.operators.keyed import first_per_key, side_by_side, upsert
 from tillbook.schema import CUSTOMERS, PRODUCTS
 from tillbook.sources.delivery import FILE_ORDER, Source, open_delivery
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import cached, materialize
+from tillbook.sources.scratch import materialize, workspace
 from tillbook.sources.tables import Tables
 
 
@@ -26,8 +26,9 @@ def upsert_customers_from_files(
     stored = Tables(spark, data_dir)["customers"]
     delivery = open_delivery(spark, data_dir if source is None else source, [CUSTOMERS])
     headers = delivery.files.select("file_id", "header")
-    checked = rules.check_cells(delivery, CUSTOMERS)
-    with new_release(spark, target) as release, cached(checked) as records:
+    checked = rules.without_sound_lines(rules.check_cells(delivery, CUSTOMERS))
+    with workspace(spark) as scratch, new_release(spark, target) as release:
+        records = materialize(checked, scratch)
         rejects = rules.faulty(records).withColumn("table_name", F.lit(CUSTOMERS.name))
         release.write("rejects", rejects, partition_by=["table_name"])
         changes = rules.sound(records).drop("line").join(headers, "file_id")

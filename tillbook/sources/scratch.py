@@ -29,18 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is put there goes when the application ends."""
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     with _roots_lock:
         if shared not in _roots:
             _roots[shared] = OwnFolder(spark, shared, "tillbook")
             _roots[shared].remove_at_exit()
-    return f"{_roots[shared].path}/{uuid.uuid4().hex}"
+    return _roots[shared].path
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[str]:
     """A new scratch folder for large intermediate tables, which go as soon as the block ends."""
-    folder = OwnFolder(spark, scratch_path(spark), "work")
+    folder = OwnFolder(spark, _application_folder(spark), "work")
     try:
         yield folder.path
     finally:
@@ -73,13 +77,3 @@ class LatestState:
         if earlier:
             earlier.remove()
         return stored
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within a block. Lost cache blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -21,14 +21,15 @@ def signed_versions(
     with -1, so signed sums over it update a total. Repeated and outdated changes give no rows.
     Spark's own streaming aggregations cannot serve here, since they do not emit the old value.
     """
-    incoming = batch.cache(versions.fold(changes))
+    incoming = batch.stage("incoming", versions.fold(changes))
     if batch.is_first:
         batch.add(versions, incoming)
         return incoming.withColumn("sign", F.lit(1))
 
     stored = versions.fold(TouchedKeys(incoming, key[0]).rows_of(batch.history(versions)))
     later = "(incoming.changed_at, incoming.change_id) > (stored.changed_at, stored.change_id)"
-    newer = batch.cache(side_by_side(stored, incoming, key).where(f"stored IS NULL OR {later}"))
+    compared = side_by_side(stored, incoming, key)
+    newer = batch.stage("newer", compared.where(f"stored IS NULL OR {later}"))
     winners = newer.select(*key, "incoming.*")
     displaced = newer.where("stored IS NOT NULL").select(*key, "stored.*")
     batch.add(versions, winners)

@@ -113,7 +113,7 @@ def stream_hourly_order_changes(
     """
 
     def write_batch(changes: DataFrame, batch: Batch) -> None:
-        changes = batch.cache(changes)
+        changes = batch.stage("new_changes", changes)
         counts = changes.groupBy(utc_hour("changed_at").alias("hour_start"), "order_status").agg(
             F.expr(f"count_if(NOT {IS_LATE}) AS on_time"), F.expr(f"count_if({IS_LATE}) AS late")
         )

@@ -48,7 +48,7 @@ def stream_sales_by_store(
     orders, stores = tables["store_orders"], tables["stores"]
 
     def write_batch(lines: DataFrame, batch: Batch) -> None:
-        per_order = batch.cache(totals_per_order(lines).select("order_id", "lines", "gross"))
+        per_order = batch.stage("orders", totals_per_order(lines).drop("units", "net"))
         added = (
             gross_per_store(per_order, TouchedKeys(per_order, "order_id").rows_of(orders))
             .join(stores, "store_id")
@@ -97,6 +97,6 @@ def stream_match_lines_to_orders(
     )
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        batch.add(LINE_MATCHES, LINE_MATCHES.fold(batch.cache(rows)))
+        batch.add(LINE_MATCHES, LINE_MATCHES.fold(batch.stage("arrivals", rows)))
 
     return LINE_MATCHES.read(spark, run_stream(spark, stream, write_batch, target, pace))

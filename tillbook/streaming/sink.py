@@ -4,14 +4,14 @@ Batch n writes release n. If Spark replays a batch after a stop, its release is
 already, and stays as it is, or was never visible and is written anew.
 
 Parquet files cannot be updated, and rewriting a large table for every small batch would be too
-costly. A batch therefore only adds its changed rows, which readers fold into the last full copy of
-the table, and every ``FULL_COPY_EVERY``-th batch writes a new full copy.
+costly. A batch therefore only adds its changed rows, which readers fold together. To keep their
+number low, every 16th batch folds the changes of the last 16 into its own, every 256th those of the
+last 256, and so on. In a million batches a row is thus written five times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tillbook.sources import filesystem
 from tillbook.sources.releases import Release, published_releases, release_number, table_path
-from tillbook.sources.scratch import cached, scratch_path
+from tillbook.sources.scratch import scratch_path, workspace
 from tillbook.sources.tables import local_table
 from tillbook.streaming.source import Pace
 
-FULL_COPY_EVERY = 16
+BATCHES_PER_FOLD = 16
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -57,9 +57,10 @@ class LiveTable:
         return self.fold(rows).select(rows.columns) if len(parts) > 1 else rows
 
     def parts(self, spark: SparkSession, releases: Sequence[str]) -> list[str]:
-        """The paths of the last full copy and of the changes since."""
+        """The paths that together hold what the given releases, oldest first, have written."""
+        needed = set(_unfolded(release_number(releases[-1]))) if releases else set()
         changes = []
-        for folder in reversed(releases):
+        for folder in reversed([other for other in releases if release_number(other) in needed]):
             if filesystem.exists(spark, table_path(folder, self.name)):
                 return [table_path(folder, self.name), *changes]
             changes.append(table_path(folder, f"{self.name}_changes"))
@@ -74,31 +75,33 @@ class LiveTable:
 class Batch:
     """The output of one micro-batch. Each of a stream's tables must be written once per batch."""
 
-    def __init__(self, release: Release, earlier: Sequence[str], caches: ExitStack):
+    def __init__(self, release: Release, earlier: Sequence[str], scratch: str):
         self.is_first = not earlier
+        self._spark = release.spark
         self._release = release
         self._earlier = earlier
-        self._caches = caches
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the batch ends."""
-        return self._caches.enter_context(cached(rows))
+        self._scratch = scratch
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows that belong to this batch alone, and return them as stored."""
-        return self._release.write(name, rows)
+        """Store rows until the batch ends, so that the stream's stateful steps run only once.
+
+        They come back in the caller's session, which unlike a stream's can split hot join keys.
+        """
+        path = table_path(self._scratch, name)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
-    def history(self, table: LiveTable) -> DataFrame:
-        """The rows that earlier batches have written, not yet folded."""
-        spark = self._release.spark
-        return table.read_parts(spark, table.parts(spark, self._earlier))
+    def history(self, table: LiveTable, since: int = 0) -> DataFrame:
+        """The rows that earlier batches have written, from batch ``since`` on, not yet folded."""
+        releases = [folder for folder in self._earlier if release_number(folder) >= since]
+        return table.read_parts(self._spark, table.parts(self._spark, releases))
 
     def add(self, table: LiveTable, changes: DataFrame) -> None:
         """Record folded changes to a large table, at a cost that follows their number."""
-        if self._release.number % FULL_COPY_EVERY:
-            self._release.write(f"{table.name}_changes", changes)
-        else:
-            self.merge(table, changes)
+        since = _first_batch_in(self._release.number)
+        if since < self._release.number:
+            changes = table.fold(self.history(table, since).unionByName(changes))
+        self._release.write(f"{table.name}_changes" if since else table.name, changes)
 
     def merge(self, table: LiveTable, changes: DataFrame) -> DataFrame:
         """Write a full copy of the table with the folded changes applied, and return it."""
@@ -132,8 +135,8 @@ def run_stream(
             rows.write.format("noop").mode("append").save()
             return
         release = Release(spark, target, number)
-        with ExitStack() as caches:
-            write_batch(rows, Batch(release, earlier, caches))
+        with workspace(spark) as scratch:
+            write_batch(rows, Batch(release, earlier, scratch))
         release.publish()
         own.append(release)
         _remove_superseded(own)
@@ -156,8 +159,26 @@ def run_stream(
     return target
 
 
+def _first_batch_in(number: int) -> int:
+    """The earliest batch whose changes are folded into release ``number``."""
+    batches = 1
+    while (number + 1) % (batches * BATCHES_PER_FOLD) == 0:
+        batches *= BATCHES_PER_FOLD
+    return number + 1 - batches
+
+
+def _unfolded(newest: int) -> Iterator[int]:
+    """The releases up to ``newest`` that no later one has folded. They hold each batch once."""
+    while newest >= 0:
+        yield newest
+        newest = _first_batch_in(newest) - 1
+
+
 def _remove_superseded(own: list[Release]) -> None:
-    """Remove this run's releases from before the last full copy but one, which no reader needs."""
-    oldest_needed = (own[-1].number // FULL_COPY_EVERY - 1) * FULL_COPY_EVERY
-    while own[0].number < oldest_needed:
-        own.pop(0).remove()
+    """Remove this run's folded releases, once readers have had some batches' time to finish."""
+    settled = own[-1].number - BATCHES_PER_FOLD
+    needed = set(_unfolded(settled))
+    for release in [other for other in own if other.number < settled]:
+        if release.number not in needed:
+            own.remove(release)
+            release.remove()

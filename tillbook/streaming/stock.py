@@ -58,7 +58,7 @@ def stream_load_stock_files(
     def write_batch(lines: DataFrame, batch: Batch) -> None:
         delivery = Delivery(lines, batch.stage("source_files", describe_files(lines)))
         checked = rules.check_references(rules.check_cells(delivery, STOCKS), STOCKS, parents.get)
-        records = batch.cache(checked)
+        records = batch.stage("records", rules.without_sound_lines(checked))
         levels = rules.sound(records).select(stored.columns)
         if batch.is_first:
             levels = levels.union(stored)
@@ -84,7 +84,7 @@ def stream_stock_shortfalls(
     def write_batch(changes: DataFrame, batch: Batch) -> None:
         moves = signed_versions(batch, LINE_VERSIONS, ORDER_ITEMS.key, changes)
         per_product = moves.where("quantity > 0").groupBy("product_id")
-        added = batch.cache(per_product.agg(F.expr("sum(sign * quantity) AS ordered")))
+        added = batch.stage("added", per_product.agg(F.expr("sum(sign * quantity) AS ordered")))
         batch.add(UNITS_ORDERED, added)
         standing = union_all(
             [
