@@ -122,3 +122,38 @@ def odd_chain(seed: int = 7) -> dict[str, list[tuple]]:
             + lines[-9:]
         ),
     }
+
+
+def lopsided_chain(seed: int = 8) -> dict[str, list[tuple]]:
+    """The odd chain, grown until single keys have so many rows that the jobs split them.
+
+    A third or more of the rows belong to one order, customer, product, store, seller or manager.
+    """
+    dice, chain = _Dice(seed), odd_chain()
+    added, bulk_order = range(1_000, 31_000), 999
+
+    def third_to(hot_id: int, other_id: int) -> int:
+        return hot_id if other_id % 3 == 0 else other_id
+
+    def changes(versions: list[tuple]) -> list[tuple]:
+        moments = [FEED_START + timedelta(minutes=dice.randrange(130_000)) for _ in versions]
+        return [(no, at, at, *version) for no, at, version in zip(added, moments, versions)]
+
+    more = {
+        "customers": [(no, None, None, f"555-{third_to(999, no)}") for no in added],
+        "staffs": [
+            {"staff_id": no, "store_id": dice.reference(_STORES), "manager_id": third_to(1, no // 2)}
+            for no in added
+        ],
+        "store_orders": [
+            (bulk_order, _CUSTOMERS[0], 1, date(2023, 11, 1), None, None, _STORES[0], _STAFF[0]),
+            *(dice.order(no, date(2020, 12, 1), 1150) for no in added),
+        ],
+        "order_items": [dice.line(bulk_order, no) for no in added]
+        + [dice.line(no, item_id) for no in added for item_id in (1, 2)],
+        "order_feed": changes(
+            [dice.order(third_to(bulk_order, no), date(2024, 1, 1), 90) for no in added]
+        ),
+        "order_item_feed": changes([dice.line(third_to(bulk_order, no), no // 6) for no in added]),
+    }
+    return {name: rows + more.get(name, []) for name, rows in chain.items()}

@@ -56,7 +56,12 @@ SQL_OF_JOB = {
     for name, sql in vars(statements).items()
     if isinstance(sql, str) and callable(getattr(jobs, name.lower(), None))
 }
-SESSION_FOR = {"odd_tables": "cluster_like", "sample_tables": "spark", "empty_tables": "spark"}
+SESSION_FOR = {
+    "odd_tables": "cluster_like",
+    "lopsided_tables": "cluster_like",
+    "sample_tables": "spark",
+    "empty_tables": "spark",
+}
 
 
 @pytest.fixture(scope="module", params=SESSION_FOR)

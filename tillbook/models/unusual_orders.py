@@ -1,40 +1,87 @@
-"""Orders whose discounts, prices or quantities are out of the ordinary where they were taken."""
+"""Orders whose discounts, prices or quantities are out of the ordinary where they were taken.
+
+A *desk* is one seller at one store. Orders without a store, and those without a seller from the
+staff, form desks of their own.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import splittable
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, workspace
 from tillbook.sources.tables import Tables
 
+# A desk's own lines outweigh its store's habits, and a store's the chain's, beyond this many.
+_PRIOR_LINES = 100
+
 
 @dataclass(frozen=True)
 class _Signal:
-    """A trait of a line: its value, the way back to its own unit, and its least credible spread."""
+    """A trait of an order line. Its statistics are held in columns named ``<name>_<statistic>``."""
 
+    name: str
     value: str
-    shown: str
+    is_logarithm: bool
     least_spread: float
 
+    def summaries(self) -> list[Column]:
+        value = F.col(self.name)
+        return [
+            F.count(value).alias(f"{self.name}_count"),
+            F.sum(value).alias(f"{self.name}_sum"),
+            F.sum(value * value).alias(f"{self.name}_squares"),
+            F.min(value).alias(f"{self.name}_min"),
+            F.max(value).alias(f"{self.name}_max"),
+        ]
+
+    def score(self) -> Column:
+        """How many standard deviations an order's most extreme line lies from the mean."""
+        variance = self._column("mean_square") - self._column("mean") * self._column("mean")
+        spread = F.sqrt(F.greatest(variance, F.lit(self.least_spread**2)))
+        return F.abs(self._extreme() - self._column("mean")) / spread
+
+    def finding(self) -> Column:
+        return F.struct(
+            self.score().alias("score"),
+            F.lit(self.name).alias("signal"),
+            self._in_own_unit(self._extreme()).alias("observed"),
+            self._in_own_unit(self._column("mean")).alias("usual"),
+        )
+
+    def _extreme(self) -> Column:
+        least, mean, greatest = map(self._column, ("min", "mean", "max"))
+        return F.when(mean - least > greatest - mean, least).otherwise(greatest)
+
+    def _in_own_unit(self, value: Column) -> Column:
+        return F.exp(value) if self.is_logarithm else value
+
+    def _column(self, statistic: str) -> Column:
+        return F.col(f"{self.name}_{statistic}")
+
 
 # Prices and quantities vary by factors, so they are taken as logarithms. A return counts by size.
-_SIGNALS = {
-    "discount": _Signal("double(discount)", "{}", 0.02),
-    "price_ratio": _Signal(
-        "ln(IF(list_price <= 0, 0.01, list_price)) - ln(catalogue_price)", "exp({})", 0.02
+_SIGNALS = (
+    _Signal("discount", "double(discount)", is_logarithm=False, least_spread=0.02),
+    _Signal(
+        "price_ratio",
+        "ln(IF(list_price <= 0, 0.01, list_price)) - ln(catalogue_price)",
+        is_logarithm=True,
+        least_spread=0.02,
     ),
-    "quantity": _Signal("ln(abs(double(quantity)))", "exp({})", 0.2),
+    _Signal("quantity", "ln(abs(double(quantity)))", is_logarithm=True, least_spread=0.2),
+)
+
+# Each average that describes a habit, with the total and the count that it is the quotient of.
+_AVERAGES = {
+    f"{signal.name}_{average}": (f"{signal.name}_{total}", f"{signal.name}_count")
+    for signal in _SIGNALS
+    for average, total in (("mean", "sum"), ("mean_square", "squares"))
 }
 
-# A seller's own lines outweigh their store's habits, and a store's the chain's, beyond this many.
-_PRIOR_LINES = 100
-
-_DESK = ["store", "seller"]
-
 
 def detect_unusual_orders(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """List the orders that deserve a second look, the most unusual first.
@@ -47,99 +94,62 @@ def detect_unusual_orders(spark: SparkSession, data_dir: str, threshold: float =
     ordinary. ``signal`` names the strongest finding, ``observed`` and ``usual`` give its values,
     and ``score`` the distance between them in standard deviations.
     """
-    orders = materialize(_order_summaries(Tables(spark, data_dir)))
-    findings = ", ".join(
-        f"""named_struct(
-            'score', abs({name}_{end} - {name}_mean) / {name}_spread,
-            'signal', '{name}',
-            'observed', {signal.shown.format(f"{name}_{end}")},
-            'usual', {signal.shown.format(f"{name}_mean")})"""
-        for name, signal in _SIGNALS.items()
-        for end in ("min", "max")
-    )
-    unusual = materialize(
-        orders.join(_habits(orders), _DESK)
-        .selectExpr("order_id", "store_id", "staff_id", f"array_max(array({findings})) AS finding")
-        .where(F.col("finding.score") > threshold)
-    )
-    return unusual.selectExpr(
+    strongest = F.greatest(*[signal.finding() for signal in _SIGNALS])
+    with workspace(spark) as scratch:
+        orders = materialize(_order_summaries(Tables(spark, data_dir)), scratch)
+        # Structs match in a join even where their fields are null.
+        orders = orders.selectExpr("*", "struct(store_id, IF(on_staff, staff_id, NULL)) AS desk")
+        unusual = materialize(
+            orders.join(_habits(orders, scratch), "desk")
+            .where(F.greatest(*[signal.score() for signal in _SIGNALS]) > threshold)
+            .select("order_id", "store_id", "staff_id", strongest.alias("finding"))
+        )
+    return unusual.select(
         "order_id",
         "store_id",
         "staff_id",
         "finding.signal",
-        *[f"round(finding.{name}, 3) AS {name}" for name in ("observed", "usual", "score")],
+        *[F.round(f"finding.{name}", 3).alias(name) for name in ("observed", "usual", "score")],
     ).orderBy(F.desc("score"), "order_id")
 
 
 def _order_summaries(tables: Tables) -> DataFrame:
-    """Per order and signal: the lines' count, sum, sum of squares, and least and greatest value.
-
-    Orders without a store, and those without a seller from the staff, form groups of their own.
-    """
+    """Per order: its store, its seller, and the summaries of each signal over its lines."""
     catalogue = tables["products"].selectExpr("product_id", "double(list_price) AS catalogue_price")
-    statistics = [
-        F.expr(statistic)
-        for name in _SIGNALS
-        for statistic in (
-            f"count({name}) AS {name}_count",
-            f"sum({name}) AS {name}_sum",
-            f"sum({name} * {name}) AS {name}_squares",
-            f"min({name}) AS {name}_min",
-            f"max({name}) AS {name}_max",
-        )
-    ]
-    desks = (
-        tables["store_orders"]
-        .join(tables.keys("staffs").withColumn("on_staff", F.lit(True)), "staff_id", "left")
-        .selectExpr(
-            "order_id",
-            "store_id",
-            "staff_id",
-            "concat_ws('', store_id) AS store",
-            "IF(on_staff, string(staff_id), '') AS seller",
-        )
-    )
+    staff = tables.keys("staffs").withColumn("on_staff", F.lit(True))
+    orders = tables["store_orders"].select("order_id", "store_id", "staff_id")
     return (
         tables["order_items"]
         .join(catalogue, "product_id", "left")
-        .selectExpr("order_id", *[f"{signal.value} AS {name}" for name, signal in _SIGNALS.items()])
+        .select("order_id", *[F.expr(signal.value).alias(signal.name) for signal in _SIGNALS])
         .groupBy("order_id")
-        .agg(*statistics)
-        .join(desks, "order_id")
+        .agg(*[summary for signal in _SIGNALS for summary in signal.summaries()])
+        .join(orders.join(staff, "staff_id", "left"), "order_id")
     )
 
 
-def _habits(orders: DataFrame) -> DataFrame:
-    """Per store and seller, the ordinary mean and spread of each signal."""
-    sums = [
-        F.expr(f"coalesce(sum({name}_{part}), 0) AS {name}_{part}")
-        for name in _SIGNALS
-        for part in ("count", "sum", "squares")
-    ]
-    desks = materialize(orders.groupBy(*_DESK).agg(*sums))
+def _habits(orders: DataFrame, scratch: str) -> DataFrame:
+    """The ``_AVERAGES`` of each desk."""
+    parts = sorted({part for quotient in _AVERAGES.values() for part in quotient})
+    sums = [F.expr(f"coalesce(sum({part}), 0) AS {part}") for part in parts]
+    desks = materialize(orders.groupBy("desk").agg(*sums), scratch)
+    desks = desks.withColumn("store", F.struct("desk.store_id"))
+
     chain = desks.agg(*sums).first()
-    moments = [(name, f"{name}_{part}") for name in _SIGNALS for part in ("sum", "squares")]
-
-    def blend(name: str, moment: str, prior: str) -> str:
-        return f"({moment} + {_PRIOR_LINES} * {prior}) / ({name}_count + {_PRIOR_LINES})"
-
-    stores = (
-        desks.groupBy("store")
-        .agg(*sums)
-        .selectExpr(
-            "store",
-            *[
-                blend(name, moment, f"{chain[moment] / max(chain[f'{name}_count'], 1)}D")
-                + f" AS store_{moment}"
-                for name, moment in moments
-            ],
-        )
+    chain_averages = {
+        average: F.lit(chain[total] / max(chain[count], 1))
+        for average, (total, count) in _AVERAGES.items()
+    }
+    stores = _blend(desks.groupBy("store").agg(*sums).withColumns(chain_averages), "store")
+    return materialize(_blend(desks.join(splittable(stores), "store"), "desk"), scratch)
+
+
+def _blend(groups: DataFrame, key: str) -> DataFrame:
+    """Each group's averages, from its own totals and the averages of the group above it."""
+    return groups.selectExpr(
+        key,
+        *[
+            f"({total} + {_PRIOR_LINES} * {average}) / ({count} + {_PRIOR_LINES}) AS {average}"
+            for average, (total, count) in _AVERAGES.items()
+        ],
     )
-    habits = []
-    for name, signal in _SIGNALS.items():
-        mean, mean_square = (
-            blend(name, f"{name}_{part}", f"store_{name}_{part}") for part in ("sum", "squares")
-        )
-        variance = f"greatest({mean_square} - pow({mean}, 2), {signal.least_spread**2}D)"
-        habits += [f"{mean} AS {name}_mean", f"sqrt({variance}) AS {name}_spread"]
-    return materialize(desks.join(splittable(stores), "store").selectExpr(*_DESK, *habits))

@@ -11,8 +11,10 @@ from tillbook.functions.dates import each_day, month_of
 from tillbook.functions.money import GROSS_TYPE, NET_TYPE, line_net, or_zero
 from tillbook.operators.keyed import top_per_key, union_all
 from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.skew import has_hot_group, probe
 from tillbook.periods import PERIOD_END, PERIOD_START
 from tillbook.plans.totals import totals_per_order
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 # A product is in the first class whose bound lies above the percentage of sales ahead of it.
@@ -48,36 +50,14 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     dimensions = ["year", "category_name", "brand_name"]
-    names = (
-        tables["products"]
+    levels = (
+        _sales_per_year_category_and_brand(tables)
         .join(tables["categories"], "category_id", "left")
         .join(tables["brands"], "brand_id", "left")
-        .select("product_id", "category_name", "brand_name")
-    )
-    # An order has at most one row per category and brand here. Marking its first row overall and
-    # per category turns the distinct counts of all levels into plain sums.
-    in_order = Window.partitionBy("order_id").orderBy("category_name", "brand_name")
-    opens_order = F.row_number().over(in_order) == 1
-    same_category = F.lag("category_name").over(in_order).eqNullSafe(F.col("category_name"))
-    finest = (
-        tables["order_items"]
-        .join(names, "product_id")
-        .groupBy("order_id", "category_name", "brand_name")
-        .agg(F.count("*").alias("lines"), F.sum(line_net()).alias("net"))
-        .withColumns({"opens_order": opens_order, "opens_category": opens_order | ~same_category})
-        .join(tables["store_orders"].selectExpr("order_id", "year(order_date) AS year"), "order_id")
-        .groupBy(*dimensions)
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("net").alias("net"),
-            F.count_if("opens_order").alias("in_year"),
-            F.count_if("opens_category").alias("in_category"),
-            F.count("*").alias("in_brand"),
+        .selectExpr(
+            "*", "posexplode(array(in_year, in_year, in_category, in_brand)) AS (level, orders)"
         )
     )
-    levels = finest.selectExpr(
-        "*", "posexplode(array(in_year, in_year, in_category, in_brand)) AS (level, orders)"
-    )
     empty_grand_total = spark.range(1, numPartitions=1).selectExpr("0 AS level")
     shown = [
         F.when(F.col("level") > place, F.col(name)).alias(name)
@@ -174,3 +154,49 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(net > 0, double(net_so_far - net) / double(earnings), NULL) AS share_before",
         f"CASE WHEN net <= 0 THEN 'none' {classes} END AS abc_class",
     )
+
+
+def _sales_per_year_category_and_brand(tables: Tables) -> DataFrame:
+    """The ``lines`` and ``net`` of each group, with three order counts that can be summed.
+
+    Each order is counted only where it first appears: once overall for ``in_year``, once per
+    category for ``in_category``, and once per category and brand for ``in_brand``. One sort of each
+    order's lines thus replaces a distinct count, and its shuffle, for every level.
+    """
+    labels = ["category_id", "brand_id"]
+    products = tables["products"].select("product_id", *labels)
+    products = _merge_namesakes(products, tables["categories"], "category_id", "category_name")
+    products = _merge_namesakes(products, tables["brands"], "brand_id", "brand_name")
+
+    sales = tables["order_items"].join(materialize(products), "product_id")
+    totals = [F.count("*").alias("lines"), F.sum(line_net()).alias("net")]
+    if has_hot_group(probe(tables["order_items"]), ["order_id"]):
+        # One more shuffle leaves an order of any size with one row per category and brand.
+        sales = sales.groupBy("order_id", *labels).agg(*totals)
+        totals = [F.sum("lines").alias("lines"), F.sum("net").alias("net")]
+
+    in_order = Window.partitionBy("order_id").orderBy(*labels)
+    opens_order = F.col("before").isNull()
+    opens_category = opens_order | ~F.col("before.category_id").eqNullSafe(F.col("category_id"))
+    opens_brand = opens_category | ~F.col("before.brand_id").eqNullSafe(F.col("brand_id"))
+    return (
+        sales.withColumn("before", F.lag(F.struct(*labels)).over(in_order))
+        .join(tables["store_orders"], "order_id")
+        .groupBy(F.year("order_date").alias("year"), *labels)
+        .agg(
+            *totals,
+            F.count_if(opens_order).alias("in_year"),
+            F.count_if(opens_category).alias("in_category"),
+            F.count_if(opens_brand).alias("in_brand"),
+        )
+    )
+
+
+def _merge_namesakes(products: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
+    """Point ``key`` at the first of the parents with the same name, or at null if it is unknown.
+
+    The lines can then be grouped by name while they carry only a number.
+    """
+    first = F.min(key).over(Window.partitionBy(name)).alias("namesake")
+    namesakes = parents.where(F.col(name).isNotNull()).select(key, first)
+    return products.join(namesakes, key, "left").drop(key).withColumnRenamed("namesake", key)

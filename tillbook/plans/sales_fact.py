@@ -75,29 +75,28 @@ def read_sales_fact(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _wide_lines(tables: Tables, orders: DataFrame, order_join: str) -> DataFrame:
-    """Details are attached to orders and products first, so the lines pass through two joins."""
-    order_details = (
-        orders.join(tables["stores"].select("store_id", "store_name"), "store_id", "left")
-        .join(tables["customers"].select("customer_id", "city"), "customer_id", "left")
-        .withColumns({"customer_city": F.col("city"), "order_month": month_of("order_date")})
-    )
-    product_details = (
-        tables["products"]
-        .drop("list_price")
-        .join(tables["brands"], "brand_id", "left")
-        .join(tables["categories"], "category_id", "left")
-    )
+    """The rows of the table, gathered by month.
+
+    Lines stay narrow for as long as they are being shuffled. Their amounts, and the names from the
+    three small tables, are added only once they have reached the task that writes them.
+    """
+    cities = tables["customers"].selectExpr("customer_id", "city AS customer_city")
     return (
         tables["order_items"]
-        .join(order_details, "order_id", order_join)
-        .join(product_details, "product_id", "left")
+        .join(orders.join(cities, "customer_id", "left"), "order_id", order_join)
+        .join(tables["products"].drop("list_price"), "product_id", "left")
+        .withColumn("order_month", month_of("order_date"))
+        # Rebalancing gathers a small month into one file and splits a large one among many tasks.
+        .hint("rebalance", "order_month")
+        .sortWithinPartitions("order_month")
+        .join(tables["stores"].select("store_id", "store_name"), "store_id", "left")
+        .join(tables["brands"], "brand_id", "left")
+        .join(tables["categories"], "category_id", "left")
         .withColumns({"gross": line_gross().cast(GROSS_TYPE), "net": line_net().cast(NET_TYPE)})
         .select(*_COLUMNS)
     )
 
 
 def _publish(lines: DataFrame, target: str | None) -> DataFrame:
-    # Rebalancing gathers a small month into one file and splits a large one among many tasks.
-    by_month = lines.hint("rebalance", "order_month")
     with new_release(lines.sparkSession, target) as release:
-        return release.write(_NAME, by_month, partition_by=["order_month"])
+        return release.write(_NAME, lines, partition_by=["order_month"])

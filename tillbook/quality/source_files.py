@@ -11,12 +11,16 @@ from tillbook.functions import cells, csv_text
 from tillbook.functions.money import or_zero
 from tillbook.operators.keyed import first_per_key
 from tillbook.schema import LOAD_ORDER
-from tillbook.sources.delivery import FILE, Delivery, Source, cell_at, open_delivery
+from tillbook.sources.delivery import FILE, FILE_ORDER, Delivery, Source, cell_at, open_delivery
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import local_table
 
 CELL_CLASSES = ("absent", "missing", "unfit", "altered", "clean")
 
+# Each cell is tagged with the place of its column in this list, which is cheaper than two names.
+_COLUMNS = [(table, field) for table in LOAD_ORDER for field in table.fields]
+_TYPES = sorted({field.type for _, field in _COLUMNS})
+
 
 def audit_source_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every file's encoding and status, how its header differs from the schema, and its size.
@@ -57,10 +61,9 @@ def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     A cell is *absent* if its file lacks the column, *missing* if it holds a null marker, *unfit* if
     it cannot be converted, *altered* if it loses a fraction or trailing spaces, and else *clean*.
     """
-    column = ["table_name", "column_name"]
     profile = (
         _classified_cells(open_delivery(spark, source, LOAD_ORDER))
-        .groupBy(*column)
+        .groupBy("column_no")
         .agg(
             F.count("*").alias("records"),
             *[F.expr(f"count_if(class = '{name}') AS {name}") for name in CELL_CLASSES],
@@ -68,8 +71,11 @@ def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     counts = [or_zero(name).alias(name) for name in ("records", *CELL_CLASSES)]
-    declared = _declared_columns(spark).select(*column)
-    return declared.join(profile, column, "left").select(*column, *counts, "max_length")
+    return (
+        _declared_columns(spark)
+        .join(profile, "column_no", "left")
+        .select("table_name", "column_name", *counts, "max_length")
+    )
 
 
 def cell_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,18 +149,17 @@ def _declared_columns(spark: SparkSession) -> DataFrame:
         spark,
         [
             (
+                column_no,
                 table.name,
-                place,
                 field.name,
-                field.type,
+                _TYPES.index(field.type),
                 field.max_length,
                 field.name in table.required_columns,
                 cells.rule_of_unfit_cell(field.type),
             )
-            for table in LOAD_ORDER
-            for place, field in enumerate(table.fields)
+            for column_no, (table, field) in enumerate(_COLUMNS)
         ],
-        "table_name string, column_no int, column_name string, type string, length_limit int,"
+        "column_no int, table_name string, column_name string, type_no int, length_limit int,"
         " required boolean, rule_if_unfit string",
     )
 
@@ -163,14 +168,19 @@ def _classified_cells(delivery: Delivery) -> DataFrame:
     """One row per record and declared column, for all tables in a single pass."""
     fits = _by_type(lambda type_: f"{cells.convert('cell', type_, 'length_limit')} IS NOT NULL")
     altered = _by_type(lambda type_: cells.loses_something("cell", type_, "length_limit"))
+    offsets = " ".join(
+        f"WHEN '{table.name}' THEN {_COLUMNS.index((table, table.fields[0]))}"
+        for table in LOAD_ORDER
+    )
     # The declared columns are a constant of the schema, about fifty rows.
     declared = F.broadcast(_declared_columns(delivery.lines.sparkSession))
     return (
         delivery.unbroken()
         .records()
-        .selectExpr(*FILE, "line_no", "cells", "posexplode(positions) AS (column_no, position)")
-        .selectExpr("*", f"{cell_at('position')} AS cell")
-        .join(declared, ["table_name", "column_no"])
+        .selectExpr("*", f"CASE table_name {offsets} END AS offset")
+        .selectExpr(*FILE_ORDER, "cells", "offset", "posexplode(positions) AS (place, position)")
+        .selectExpr("*", "offset + place AS column_no", f"{cell_at('position')} AS cell")
+        .join(declared, "column_no")
         .selectExpr(
             "*",
             f"""CASE WHEN position IS NULL THEN 'absent' WHEN cell IS NULL THEN 'missing'
@@ -181,6 +191,5 @@ def _classified_cells(delivery: Delivery) -> DataFrame:
 
 
 def _by_type(condition: Callable[[str], str]) -> str:
-    types = sorted({field.type for table in LOAD_ORDER for field in table.fields})
-    branches = " ".join(f"WHEN '{type_}' THEN {condition(type_)}" for type_ in types)
-    return f"(CASE type {branches} END)"
+    branches = " ".join(f"WHEN {no} THEN {condition(type_)}" for no, type_ in enumerate(_TYPES))
+    return f"(CASE type_no {branches} END)"
