@@ -13,11 +13,10 @@ def test_from_csv_files_to_a_printed_report(tmp_path, target, capsys):
     files = tmp_path / "files"
     files.mkdir()
     (files / "brands.csv").write_text('brand_id,brand_name\n1,"Ash, Elm\n& Oak"\n')
-    (files / "products.csv").write_text(
-        "product_id,product_name,brand_id,list_price\n1,Bell,1,4.5\n"
-    )
+    (files / "products.csv").write_text("product_name,brand_id,list_price\nBell,1,4.5\n")
 
-    assert main(["load_all_tables", str(files), "--target", target, "--multiline"]) == 0
+    options = ["--target", target, "--multiline", "--generate-keys"]
+    assert main(["load_all_tables", str(files), *options]) == 0
     assert "(9 rows)" in capsys.readouterr().out
     assert main(["reports", target, "4"]) == 0
     assert "& Oak  4.50" in capsys.readouterr().out

@@ -104,6 +104,32 @@ def test_a_rejected_customer_takes_its_orders_and_lines_along(spark, tmp_path):
     )
 
 
+def test_files_without_ids_are_numbered_in_file_order_on_request(cluster_like, tmp_path):
+    lines = [
+        *file_lines(1, "stores", "", "store_name,city", b"Caf\xe9", "", "x" * 256, '"A, B",Ely'),
+        *file_lines(2, "stores", "store_name,store_id", "Numbered,40"),
+        *file_lines(3, "stores", "city", "Rye"),
+        *file_lines(4, "stores", "city", "Too,wide"),
+        *file_lines(5, "store_orders", "store_id", *["41"] * 300),
+        *file_lines(6, "order_items", "quantity,order_id", "5,300", "6,300", "7,301"),
+        *file_lines(7, "stocks", "store_id,quantity", "40,1"),
+    ]
+
+    result = refresh.load(cluster_like, write_tables(tmp_path, csv_lines=lines), generate_keys=True)
+
+    assert_rows(
+        result.tables["stores"].select("store_id", "store_name", "city"),
+        [(40, "Numbered", None), (41, "Café", None), (43, "A, B", "Ely"), (44, None, "Rye")],
+    )
+    assert_rows(result.tables["store_orders"].select("order_id"), zip(range(1, 301)))
+    items = result.tables["order_items"].select("order_id", "item_id", "quantity")
+    assert_rows(items, [(300, 1, 5), (300, 2, 6)])
+    assert_rows(
+        result.rejects.select("file_id", "line_no", "reason"),
+        [(1, 5, "length"), (4, 2, "broken_file"), (6, 4, "reference"), (7, 2, "required")],
+    )
+
+
 def test_a_later_delivery_without_orders_leaves_none_behind(spark, tmp_path, target, caplog):
     full = write_tables(tmp_path / "full", csv_lines=SMALL_SHOP)
     sales = refresh.load_and_report_sales(spark, full, target)

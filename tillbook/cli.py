@@ -25,6 +25,7 @@ from tillbook.streaming.source import Pace
 _OPTION_TYPES = {
     "str": {},
     "Source": {},
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillbook.loading import rules
+from tillbook.loading.keyless import with_generated_keys
 from tillbook.operators.concurrent import parents_first
 from tillbook.operators.keyed import union_all
 from tillbook.operators.skew import has_hot_group, probe
@@ -24,9 +25,10 @@ SMALL_TABLE_RECORDS = 100_000
 class Checker:
     """Checks the tables of a delivery, and stores their checked records in a scratch ``folder``."""
 
-    def __init__(self, delivery: Delivery, folder: str):
+    def __init__(self, delivery: Delivery, folder: str, generate_keys: bool = False):
         self._delivery = delivery
         self._folder = folder
+        self._generate_keys = generate_keys
         # The delivery has been narrowed to declared tables, so this is at most nine rows.
         self._records = dict(delivery.files.groupBy("table_name").sum("records").collect())
 
@@ -44,16 +46,19 @@ class Checker:
         """The checked records of one table. Only faulty ones keep their ``line`` of text."""
         if table.name not in self._records:
             log.warning("No file was delivered for %s; the table will be empty.", table.name)
-        hot = self._has_hot_key(table)
-        records = rules.check_cells(self._delivery, table)
+        delivery = self._delivery.of_table(table)
+        if self._generate_keys and table.id_column:
+            delivery = with_generated_keys(delivery, table)
+        hot = self._has_hot_key(delivery, table)
+        records = rules.check_cells(delivery, table)
         records = rules.check_references(records, table, rows_of)
         records = rules.check_repeats(records, table, hot, repeats_among)
         return materialize(rules.without_sound_lines(records), self._folder)
 
-    def _has_hot_key(self, table: Table) -> bool:
+    def _has_hot_key(self, delivery: Delivery, table: Table) -> bool:
         if self._records.get(table.name, 0) <= SMALL_TABLE_RECORDS:
             return False
-        probed = Delivery(probe(self._delivery.of_table(table).lines), self._delivery.files)
+        probed = Delivery(probe(delivery.lines), delivery.files)
         return has_hot_group(rules.check_cells(probed, table), [table.spread_column])
 
 

@@ -41,6 +41,12 @@ class Table:
     def references(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def id_column(self) -> str | None:
+        """The key column that numbers the table's own rows, unless the key is all references."""
+        referring = [field.name for field in self.references]
+        return next((name for name in self.key if name not in referring), None)
+
     @property
     def spread_column(self) -> str:
         """The key column with the most values: the key's last reference, or else its start."""

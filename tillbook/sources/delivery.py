@@ -100,8 +100,9 @@ def _read_lines(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFra
     if isinstance(source, CsvFolder):
         lines, paths = read_csv_folder(spark, source.path)
         return join_quoted_line_breaks(lines) if source.multiline else lines, paths
-    if filesystem.exists(spark, table_path(source, CSV_LINES.name)):
-        return spark.read.schema(CSV_LINES.ddl).parquet(table_path(source, CSV_LINES.name)), None
+    landed = table_path(source, CSV_LINES.name)
+    if filesystem.exists(spark, landed):
+        return spark.read.schema(CSV_LINES.ddl).parquet(filesystem.literal(landed)), None
     return read_csv_folder(spark, source)
 
 
