@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from tests.support import plain_load
 from tests.support.compare import assert_rows, rows_of
 from tillbook.loading.refresh import load_products
-from tillbook.sources.releases import new_release
+from tillbook.sources.releases import ConcurrentWriteError, new_release
 from tillbook.sources.scratch import LatestState, materialize, shared_folder, workspace
 from tillbook.sources.tables import Tables
 
@@ -53,6 +53,24 @@ def test_a_failed_release_removes_itself_and_nothing_else(spark, target):
     assert set(Path(target).rglob("*")) == before
 
 
+def test_jobs_may_write_different_tables_of_a_target_at_once(spark, target):
+    with new_release(spark, target) as slower, new_release(spark, target) as faster:
+        slower.write("odd", spark.range(1, 2))
+        faster.write("even", spark.range(2, 3))
+
+    pinned = Tables(spark, Tables(spark, target).folder)
+    assert rows_of(pinned["odd"].union(pinned["even"])) == [(1,), (2,)]
+
+
+def test_of_two_jobs_that_write_one_table_the_slower_fails(spark, target):
+    with pytest.raises(ConcurrentWriteError, match="numbers"):
+        with new_release(spark, target) as slower, new_release(spark, target) as faster:
+            slower.write("numbers", spark.range(1, 2))
+            faster.write("numbers", spark.range(2, 3))
+
+    assert rows_of(Tables(spark, target)["numbers"]) == [(2,)]
+
+
 def test_a_load_is_whole_when_every_reading_task_fails_once(spark, odd_tables):
     def fail_after_first_attempt(batches):
         yield from batches

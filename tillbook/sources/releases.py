@@ -18,7 +18,11 @@ from tillbook.sources import filesystem
 from tillbook.sources.scratch import scratch_path
 
 _MARKER = "_PUBLISHED"
-_RELEASE = re.compile(r"(?P<target>.+)/release-(?P<number>\d{10})-[0-9a-f]+/?")
+_RELEASE = re.compile(r"(?P<target>.+)/(?P<name>release-(?P<number>\d{10})-[0-9a-f]+)/?")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job replaced a table while this one was writing it."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,7 +48,7 @@ def folders_in_view(spark: SparkSession, folder: str) -> list[str]:
     if not release:
         return [*reversed(published_releases(spark, folder)), folder]
     *releases, target = folders_in_view(spark, release["target"])
-    earlier = [other for other in releases if release_number(other) < release_number(folder)]
+    earlier = [other for other in releases if _RELEASE.fullmatch(other)["name"] < release["name"]]
     return [folder, *earlier, target]
 
 
@@ -88,14 +92,25 @@ class Release:
 def new_release(spark: SparkSession, target: str | None) -> Iterator[Release]:
     """Write the next release of ``target`` and publish it, unless the block ends in an error.
 
-    Without a target the release goes to scratch space, which suits a trial run.
+    Without a target the release goes to scratch space, which suits a trial run. Jobs may write
+    different tables of a target at the same time. Of two that write the same, the slower one fails.
     """
     target = target or scratch_path(spark)
     earlier = published_releases(spark, target)
     release = Release(spark, target, release_number(earlier[-1]) + 1 if earlier else 1)
     try:
         yield release
+        _refuse_lost_updates(release, set(published_releases(spark, target)) - set(earlier))
     except BaseException:
         release.remove()
         raise
     release.publish()
+
+
+def _refuse_lost_updates(release: Release, newcomers: set[str]) -> None:
+    def outputs(folder: str) -> set[str]:
+        return {path.rpartition("/")[2] for path in filesystem.glob(release.spark, folder, "[^_]*")}
+
+    for folder in newcomers:
+        if shared := outputs(folder) & outputs(release.path):
+            raise ConcurrentWriteError(f"{folder} has replaced {sorted(shared)}; run again.")
