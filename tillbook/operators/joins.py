@@ -29,13 +29,16 @@ class TouchedKeys:
     def __init__(self, changes: DataFrame, key: str):
         low, high, count = changes.selectExpr(f"min({key})", f"max({key})", f"count({key})").first()
         self._key = key
-        self._values = changes.selectExpr(key)
         self._in_range = F.expr(f"{key} BETWEEN {low} AND {high}" if count else "false")
+        self._values = changes.selectExpr(key)
+        if count > MAX_BROADCAST_KEYS:
+            self._values = self._values.distinct()
+            count = self._values.count()
         self._few = count <= MAX_BROADCAST_KEYS
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
-        keys = F.broadcast(self._values) if self._few else splittable(self._values.distinct())
+        keys = F.broadcast(self._values) if self._few else splittable(self._values)
         return table.where(self._in_range).join(keys, self._key, "left_semi")
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
