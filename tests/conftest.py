@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.chain import lopsided_chain, odd_chain
+from tests.support.chain import extreme_chain, lopsided_chain, odd_chain
 from tests.support.files import messy_delivery
 from tests.support.tables import write_tables
 from tillbook.session import build_session, child_session
@@ -57,6 +57,11 @@ def lopsided_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("lopsided"), **lopsided_chain())
 
 
+@pytest.fixture(scope="session")
+def extreme_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_chain())
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from functools import cache
+
+from tillbook.schema import DECLARED, Field
 
 UNKNOWN = 9_000_000_001
 FEED_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -14,6 +17,15 @@ _BRANDS, _CATEGORIES, _STORES = range(1, 6), range(1, 6), range(1, 8)
 _PRODUCTS, _STAFF, _CUSTOMERS = range(-1, 24), range(1, 31), range(1, 61)
 _ORDERS = [*range(1, 290), *range(2**40, 2**40 + 10)]
 
+_EXTREME_IDS = {2: 2**63 - 1, 3: -(2**63)}
+_EXTREMES = {
+    "int": [2**31 - 1, -(2**31)],
+    "decimal(10,2)": [Decimal("99999999.99"), Decimal("-99999999.99")],
+    "decimal(4,2)": [Decimal("99.99"), Decimal("-99.99")],
+    "date": [date.min, date(1582, 10, 10), date.max],
+    "timestamp": [datetime(year, 12, 30, tzinfo=timezone.utc) for year in (1, 1969, 9999)],
+}
+
 
 class _Dice(random.Random):
     def or_null(self, value):
@@ -142,7 +154,11 @@ def lopsided_chain(seed: int = 8) -> dict[str, list[tuple]]:
     more = {
         "customers": [(no, None, None, f"555-{third_to(999, no)}") for no in added],
         "staffs": [
-            {"staff_id": no, "store_id": dice.reference(_STORES), "manager_id": third_to(1, no // 2)}
+            {
+                "staff_id": no,
+                "store_id": dice.reference(_STORES),
+                "manager_id": third_to(_STAFF[0], no // 2),
+            }
             for no in added
         ],
         "store_orders": [
@@ -157,3 +173,23 @@ def lopsided_chain(seed: int = 8) -> dict[str, list[tuple]]:
         "order_item_feed": changes([dice.line(third_to(bulk_order, no), no // 6) for no in added]),
     }
     return {name: rows + more.get(name, []) for name, rows in chain.items()}
+
+
+def extreme_chain(seed: int = 9) -> dict[str, list[dict]]:
+    """The odd chain with some of its ids and values at the limits of their types."""
+    dice = _Dice(seed)
+
+    @cache
+    def stretched(field: Field, value):
+        if field.type == "bigint":
+            return _EXTREME_IDS.get(value, value)
+        is_chosen = field.type in _EXTREMES and value is not None and dice.random() < 0.3
+        return dice.choice(_EXTREMES[field.type]) if is_chosen else value
+
+    def stretched_row(name: str, row: tuple | dict) -> dict:
+        table = DECLARED[name]
+        values = row if isinstance(row, dict) else dict(zip(table.columns, row))
+        return {field.name: stretched(field, values.get(field.name)) for field in table.fields}
+
+    chain = odd_chain(seed)
+    return {name: [stretched_row(name, row) for row in rows] for name, rows in chain.items()}

@@ -59,6 +59,7 @@ SQL_OF_JOB = {
 SESSION_FOR = {
     "odd_tables": "cluster_like",
     "lopsided_tables": "cluster_like",
+    "extreme_tables": "spark",
     "sample_tables": "spark",
     "empty_tables": "spark",
 }

@@ -6,7 +6,7 @@ from tillbook.schema import ORDER_ITEMS, STORE_ORDERS
 
 def _sales(orders: str, lines: str) -> str:
     return f"""(
-        SELECT store_id, coalesce(sum(quantity * list_price), 0)::DECIMAL(38,2) AS sales
+        SELECT store_id, coalesce(sum(quantity::BIGINT * list_price), 0)::DECIMAL(38,2) AS sales
         FROM stores LEFT JOIN {orders} USING (store_id) LEFT JOIN {lines} USING (order_id)
         GROUP BY ALL)"""
 

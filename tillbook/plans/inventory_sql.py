@@ -3,9 +3,9 @@
 INVENTORY_VALUE = """
 SELECT store_id, category_name, count(*) AS products,
        count(*) FILTER (quantity <= 0) AS out_of_stock,
-       count(*) - count(quantity * list_price) AS unvalued,
+       count(*) - count(quantity::BIGINT * list_price) AS unvalued,
        coalesce(sum(quantity), 0)::BIGINT AS units,
-       coalesce(sum(quantity * list_price), 0)::DECIMAL(38,2) AS stock_value
+       coalesce(sum(quantity::BIGINT * list_price), 0)::DECIMAL(38,2) AS stock_value
 FROM stocks
 JOIN stores USING (store_id)
 JOIN products USING (product_id)
@@ -66,7 +66,7 @@ SELECT order_id, item_id, store_id, product_id, quantity,
 FROM queued
 """
 
-# Numbers every spare and every lacking unit of a product, and pairs equal numbers.
+# Numbers the spare and the lacking units of a product, and intersects the stores' ranges.
 PLAN_STOCK_TRANSFERS = """
 WITH demand AS (
     SELECT store_id, product_id, sum(quantity) AS wanted
@@ -79,14 +79,15 @@ balances AS (
     FROM stocks FULL JOIN demand USING (store_id, product_id)
     WHERE store_id IN (SELECT store_id FROM stores)
 ),
-single_units AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY product_id, balance > 0 ORDER BY abs(balance) DESC, store_id) AS unit_no
-    FROM (SELECT *, unnest(range(abs(balance))) FROM balances)
+ranges AS (
+    SELECT *,
+           sum(abs(balance)) OVER (
+               PARTITION BY product_id, balance > 0 ORDER BY abs(balance) DESC, store_id) AS high,
+           high - abs(balance) AS low
+    FROM balances
 )
 SELECT product_id, spare.store_id AS from_store_id, lacking.store_id AS to_store_id,
-       count(*) AS units
-FROM single_units spare JOIN single_units lacking USING (product_id, unit_no)
-WHERE spare.balance > 0 AND lacking.balance < 0
-GROUP BY ALL
+       (least(spare.high, lacking.high) - greatest(spare.low, lacking.low))::BIGINT AS units
+FROM ranges spare JOIN ranges lacking USING (product_id)
+WHERE spare.balance > 0 AND lacking.balance < 0 AND units > 0
 """

@@ -4,7 +4,7 @@ DISCOUNT_EFFECT_BY_CATEGORY = """
 SELECT category_id, count(*) AS lines,
        if(min(discount) < max(discount), regr_slope(quantity, discount), NULL) AS slope,
        if(min(discount) < max(discount), regr_intercept(quantity, discount), NULL) AS intercept,
-       coalesce(sum(quantity * order_items.list_price * discount), 0)::DECIMAL(38,4)
+       coalesce(sum(quantity::BIGINT * order_items.list_price * discount), 0)::DECIMAL(38,4)
            AS discount_given
 FROM order_items JOIN products USING (product_id) JOIN categories USING (category_id)
 WHERE quantity IS NOT NULL AND discount IS NOT NULL
@@ -24,7 +24,7 @@ SELECT brand_id, year,
        count(*) FILTER (gap < 0) AS lines_below,
        count(*) FILTER (gap = 0) AS lines_equal,
        count(*) FILTER (gap > 0) AS lines_above,
-       coalesce(sum(quantity * gap), 0)::DECIMAL(38,2) AS price_gap
+       coalesce(sum(quantity::BIGINT * gap), 0)::DECIMAL(38,2) AS price_gap
 FROM gaps
 WHERE year IS NOT NULL AND gap IS NOT NULL
 GROUP BY ALL

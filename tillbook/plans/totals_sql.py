@@ -1,5 +1,6 @@
 """Amounts in DuckDB's SQL, shared by the statements that cross-check the Spark plans."""
 
-GROSS = "(quantity * order_items.list_price)::DECIMAL(38,2)"
-NET = "(quantity * order_items.list_price * (1 - discount))::DECIMAL(38,4)"
+# With a 32-bit quantity, DuckDB would multiply in 18 digits, which the largest lines exceed.
+GROSS = "(quantity::BIGINT * order_items.list_price)::DECIMAL(38,2)"
+NET = "(quantity::BIGINT * order_items.list_price * (1 - discount))::DECIMAL(38,4)"
 NET_TOTAL = f"coalesce(sum({NET}), 0)"

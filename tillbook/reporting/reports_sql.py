@@ -21,7 +21,7 @@ GROUP BY ALL
 """
 
 SALES_BY_STORE = """
-SELECT store_name, sum(list_price * quantity)::DECIMAL(38,2) AS total_sales
+SELECT store_name, sum(list_price * quantity::BIGINT)::DECIMAL(38,2) AS total_sales
 FROM stores JOIN store_orders USING (store_id) JOIN order_items USING (order_id)
 GROUP BY ALL
 """
@@ -48,7 +48,8 @@ GROUP BY ALL
 
 SPEND_BY_CUSTOMER = """
 WITH spend AS (
-    SELECT customer_id, sum(list_price * quantity * (1 - discount))::DECIMAL(38,4) AS total_spent
+    SELECT customer_id,
+           sum(list_price * quantity::BIGINT * (1 - discount))::DECIMAL(38,4) AS total_spent
     FROM store_orders JOIN order_items USING (order_id)
     GROUP BY ALL
 )
