@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.keyed import top_per_key
@@ -47,8 +47,9 @@ def recommend_products(
     own_taste = F.expr("IF(overall, 0, bought / chart_buyers)")
     score = F.col("buyers") * (own_taste + _smoothing(tastes) / all_purchases)
     offers = (
-        _places_to_consider(tastes, count)
+        _places_to_consider(_with_assured_score(tastes, charts, score, count), count)
         .join(charts, [*_CHART, "place"])
+        .where(score >= F.col("assured"))
         .groupBy("customer_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
@@ -109,6 +110,24 @@ def _smoothing(tastes: DataFrame) -> float:
     return round(max((1 - alike["within"]) / excess, 0.1), 3)
 
 
+def _with_assured_score(
+    tastes: DataFrame, charts: DataFrame, score: Column, count: int
+) -> DataFrame:
+    """Add a score that ``count`` offers to the customer are ``assured`` to reach.
+
+    Of a chart's first ``bought + count`` products, at least ``count`` are new to the customer.
+    Whatever scores less than the last of them, in any chart, can be left out before the shuffles.
+    """
+    last_places = tastes.withColumn("place", F.col("bought") + count)
+    # A customer has one row per chart here.
+    assured = F.coalesce(F.max("last_score").over(Window.partitionBy("customer_id")), F.lit(0.0))
+    return (
+        last_places.join(charts, [*_CHART, "place"], "left")
+        .select(*tastes.columns, score.alias("last_score"))
+        .select(*tastes.columns, assured.alias("assured"))
+    )
+
+
 def _places_to_consider(tastes: DataFrame, count: int) -> DataFrame:
     """The top places of each of a customer's charts, enough to hold ``count`` new products.
 
