@@ -110,6 +110,18 @@ def test_dictionary_order_sorts_accents_and_lower_case_in(spark, tmp_path):
     assert_rows(listing.select("position", "product_name"), enumerate(names, start=1))
 
 
+def test_stores_whose_names_collate_alike_share_their_place_in_the_dictionary(spark, tmp_path):
+    shop = write_tables(
+        tmp_path,
+        stores=[(1, None), (2, "\u00e9"), (3, "e\u0301"), (4, "E")],
+        products=[(1, "b"), (2, "A")],
+        stocks=[(store_id, product_id) for store_id in range(1, 5) for product_id in (1, 2)],
+    )
+    listing = reports.stock_listing_dictionary_order(spark, shop).orderBy("position")
+    expected = [(4, 2), (4, 1), (2, 2), (3, 2), (2, 1), (3, 1), (1, 2), (1, 1)]
+    assert rows_of(listing.select("store_id", "product_id")) == expected
+
+
 def test_a_failing_report_does_not_stop_the_rest(spark, tmp_path):
     shop = write_tables(tmp_path, customers=[(1,)])
     # A deliberately corrupt file, made up for the test.

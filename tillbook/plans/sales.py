@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day, month_of
 from tillbook.functions.money import GROSS_TYPE, NET_TYPE, line_net, or_zero
+from tillbook.operators.joins import splittable
 from tillbook.operators.keyed import top_per_key, union_all
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.skew import has_hot_group, probe
@@ -198,5 +199,5 @@ def _merge_namesakes(products: DataFrame, parents: DataFrame, key: str, name: st
     The lines can then be grouped by name while they carry only a number.
     """
     first = F.min(key).over(Window.partitionBy(name)).alias("namesake")
-    namesakes = parents.where(F.col(name).isNotNull()).select(key, first)
+    namesakes = splittable(parents.where(F.col(name).isNotNull()).select(key, first))
     return products.join(namesakes, key, "left").drop(key).withColumnRenamed("namesake", key)

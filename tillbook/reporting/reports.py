@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import GROSS_TYPE, NET_TYPE, exact_mean
 from tillbook.operators.ordered import number_rows
 from tillbook.plans.totals import gross_per_store, totals_per_order
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 
@@ -126,8 +127,9 @@ def spend_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock on hand, by store name and product name."""
+    tables = Tables(spark, data_dir)
     columns = ["store_name", "product_name", "quantity"]
-    listing = _named_stock(Tables(spark, data_dir)).select(columns)
+    listing = _named_stock(tables, tables["stores"]).select(columns)
     return listing.orderBy(*map(F.asc_nulls_last, columns))
 
 
@@ -136,25 +138,31 @@ def stock_listing_dictionary_order(spark: SparkSession, data_dir: str) -> DataFr
 
     Names compare by the root order of the Unicode Collation Algorithm, and ids settle ties.
     """
-    order = [
-        F.collate("store_name", "UNICODE").asc_nulls_last(),
-        F.collate("product_name", "UNICODE").asc_nulls_last(),
-        "store_id",
-        "product_id",
-    ]
-    numbered = number_rows(_named_stock(Tables(spark, data_dir)), order, "position")
-    return numbered.select(
+    tables = Tables(spark, data_dir)
+    listing = _named_stock(tables, _stores_ranked_by_name(tables))
+    by_product_name = _as_in_dictionary("product_name").asc_nulls_last()
+    order = ["store_rank", by_product_name, "store_id", "product_id"]
+    return number_rows(listing, order, "position").select(
         "store_id", "product_id", "position", "store_name", "product_name", "quantity"
     )
 
 
-def _named_stock(tables: Tables) -> DataFrame:
-    return (
-        tables["stocks"]
-        .join(tables["stores"], "store_id")
-        .join(tables["products"], "product_id")
-        .select("store_id", "product_id", "store_name", "product_name", "quantity")
-    )
+def _named_stock(tables: Tables, stores: DataFrame) -> DataFrame:
+    products = tables["products"].select("product_id", "product_name")
+    return tables["stocks"].join(products, "product_id").join(stores, "store_id")
+
+
+def _stores_ranked_by_name(tables: Tables) -> DataFrame:
+    """Collating text is slow, so the stores' names are collated once and not in every stock row."""
+    stores = tables["stores"].select("store_id", "store_name")
+    name = _as_in_dictionary("store_name")
+    names = stores.select(name.alias("name")).distinct()
+    ranks = number_rows(names, [F.asc_nulls_last("name")], "store_rank")
+    return materialize(stores.join(ranks, name.eqNullSafe(ranks["name"])).drop("name"))
+
+
+def _as_in_dictionary(name: str) -> Column:
+    return F.collate(name, "UNICODE")
 
 
 def _mean_by_name(values: DataFrame, names: DataFrame, name: str, mean: str) -> DataFrame:
