@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.tables import read_rows
@@ -48,3 +51,10 @@ def test_reports_and_jobs_are_listed_and_explained(capsys):
         assert f"  {name} " in listing
         with pytest.raises(SystemExit, match="0"):
             main([name, "--help"])
+
+
+def test_the_documentation_lists_every_job_with_its_module():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| `([\w.]+)`", text, re.MULTILINE))
+    modules = {name: job.__module__.removeprefix("tillbook.") for name, job in all_jobs().items()}
+    assert listed == modules

@@ -47,7 +47,7 @@ def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int
 
 
 def unresolved_references(spark: SparkSession, source: Source) -> DataFrame:
-    """Rehearse the full load, and list the parent rows for want of which records are rejected.
+    """Rehearse the full load, and list the lacking parent rows that get other records rejected.
 
     Those with the most ``blocked_records`` come first, since repairing them recovers the most.
     ``cause`` is why the parent's own first record fails, and ``file_id`` and ``line_no`` say where

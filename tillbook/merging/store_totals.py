@@ -29,7 +29,7 @@ def refresh_sales_by_store(
 
 
 def save_store_totals(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Total the stored tables. This has to be repeated only when those are replaced."""
+    """Save each store's gross sales. Repeat this only when the stored tables are replaced."""
     tables = Tables(spark, data_dir)
     sales = gross_per_store(totals_per_order(tables["order_items"]), tables["store_orders"])
     totals = tables.keys("stores").join(sales, "store_id", "left")

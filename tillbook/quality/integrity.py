@@ -124,7 +124,11 @@ def cascade_orphans(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def order_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order and each of the ``ORDER_PROBLEMS`` that it has. Nulls prove nothing."""
+    """Find the orders that contradict themselves, their seller or their lines.
+
+    There is one row per order and each of the ``ORDER_PROBLEMS`` that it has. A comparison with a
+    null finds no problem.
+    """
     tables = Tables(spark, data_dir)
     line_findings = (
         tables["order_items"]

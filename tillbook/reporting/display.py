@@ -45,7 +45,10 @@ class Preview:
 
 
 def preview(result: DataFrame) -> Preview:
-    """Fetch the top of a result and count its rows. Spark neither sorts nor stores all of it."""
+    """Fetch the top of a result and count its rows.
+
+    Every row of a sorted result is computed, but each task keeps only its first ones.
+    """
     top = [row.cells for row in as_cells(result).take(_FETCHED_ROWS)]
     total_rows = len(top) if len(top) < _FETCHED_ROWS else result.count()
     return Preview(result.columns, top[:SHOWN_ROWS], total_rows)

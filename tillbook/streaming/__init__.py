@@ -4,4 +4,6 @@ Each job follows one or two ``<name>.parquet`` folders in which files keep arriv
 release in ``target`` after every micro-batch. Started again with the same target, it resumes where
 it stopped. Changes may arrive any number of days late and must still count, so no job sets a
 watermark: results never depend on arrival order or on batch boundaries.
+
+The tables that a job keeps are ``LiveTable`` constants of its module, through which they are read.
 """
