@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from tillbook.loading.refresh import read_rejects
 from tillbook.merging import feeds, files, store_totals
 from tillbook.merging.store_totals_sql import REFRESH_SALES_BY_STORE
 from tillbook.plans.sales_fact import build_sales_fact, read_sales_fact, rebuild_sales_month
-from tillbook.schema import CUSTOMERS, PRODUCTS, Table
+from tillbook.schema import CUSTOMERS, LOAD_ORDER, PRODUCTS, Table
 from tillbook.sources.tables import Tables
 
 
@@ -90,6 +91,30 @@ def test_a_customer_file_sets_only_the_columns_that_it_has(spark, data_dir, targ
     assert_rows(read_rejects(spark, target), faulty)
 
 
+def test_a_whole_delivery_merges_as_it_does_record_by_record(spark, data_dir, target):
+    delivery, tables, rejects, counts = plain_load.files_of(data_dir), {}, [], []
+    for table in LOAD_ORDER:
+        stored = {tuple(map(row.get, table.key)): row for row in read_rows(data_dir, table.name)}
+        merged = tables[table.name] = dict(stored)
+        for file in (file for file in delivery if file.table_name == table.name):
+            for record in file.records:
+                if reason := plain_load.fault_of(record, table, tables):
+                    rejects.append((table.name, file.file_id, record.line_no, reason, record.line))
+                else:
+                    key, given = record.of(table.key), zip(file.header, record.of(file.header))
+                    merged[key] = stored.get(key, record.values) | dict(given)
+        is_same = Counter(row == merged[key] for key, row in stored.items())
+        rejected = sum(name == table.name for name, *_ in rejects)
+        inserted = len(merged) - len(stored)
+        counts.append((table.name, inserted, is_same[False], is_same[True], rejected))
+
+    assert_rows(files.upsert_tables_from_files(spark, data_dir, target), counts)
+
+    assert_rows(read_rejects(spark, target), rejects)
+    for name, rows in tables.items():
+        assert_rows(Tables(spark, target)[name], [row.values() for row in rows.values()])
+
+
 def test_product_files_are_compared_with_the_catalogue(spark, data_dir):
     stored = {row["product_id"]: row for row in read_rows(data_dir, "products")}
     new = {r.values["product_id"]: r.values for _, r in reversed(delivered(data_dir, PRODUCTS))}

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.loading import rules
-from tillbook.operators.keyed import first_per_key, side_by_side, upsert
-from tillbook.schema import CUSTOMERS, PRODUCTS
+from tillbook.loading.checker import all_rejects
+from tillbook.loading.counts import counts_per_table
+from tillbook.operators.concurrent import parents_first
+from tillbook.operators.keyed import ACTIONS, first_per_key, side_by_side, upsert
+from tillbook.schema import CUSTOMERS, LOAD_ORDER, PRODUCTS, Table
 from tillbook.sources.delivery import FILE_ORDER, Source, open_delivery
 from tillbook.sources.releases import new_release
 from tillbook.sources.scratch import materialize, workspace
@@ -23,17 +27,25 @@ def upsert_customers_from_files(
     and leaves the others as stored. Faulty records go to ``rejects``. The files are taken from
     ``source``, or else from ``data_dir``.
     """
-    stored = Tables(spark, data_dir)["customers"]
-    delivery = open_delivery(spark, data_dir if source is None else source, [CUSTOMERS])
-    headers = delivery.files.select("file_id", "header")
-    checked = rules.without_sound_lines(rules.check_cells(delivery, CUSTOMERS))
-    with workspace(spark) as scratch, new_release(spark, target) as release:
-        records = materialize(checked, scratch)
-        rejects = rules.faulty(records).withColumn("table_name", F.lit(CUSTOMERS.name))
-        release.write("rejects", rejects, partition_by=["table_name"])
-        changes = rules.sound(records).drop("line").join(headers, "file_id")
-        merged = upsert(stored, changes, CUSTOMERS, order=FILE_ORDER, given="header")
-        return release.write("customers", merged)
+    merged, _ = _upsert_from_files(spark, data_dir, target, source, [CUSTOMERS])
+    return merged[CUSTOMERS.name]
+
+
+def upsert_tables_from_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """Merge a whole delivery into the nine tables, and count what happened to each one's rows.
+
+    Use it for a delivery that holds only what is new or revised, where a full refresh would drop
+    the rest. Records apply as in ``upsert_customers_from_files``. A reference must name a row that
+    is stored or comes with the delivery. All nine tables are published together.
+    """
+    merged, rejects = _upsert_from_files(spark, data_dir, target, source, LOAD_ORDER)
+    actions = [f"int(action = '{action}') AS {action}" for action in ACTIONS]
+    return counts_per_table(
+        *[rows.selectExpr(f"'{name}' AS table_name", *actions) for name, rows in merged.items()],
+        rejects.selectExpr("table_name", "1 AS rejected"),
+    )
 
 
 def diff_product_files(
@@ -68,3 +80,28 @@ def diff_product_files(
             "incoming.list_price AS new_price",
         )
     )
+
+
+def _upsert_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    source: Source | None,
+    tables: Sequence[Table],
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merge and publish ``tables``, given in load order. Returns them and the rejects."""
+    stored = Tables(spark, data_dir)
+    delivery = open_delivery(spark, data_dir if source is None else source, tables)
+    checked: dict[str, DataFrame] = {}
+    with workspace(spark) as scratch, new_release(spark, target) as release:
+
+        def merge(table: Table, rows_of: Callable[[str], DataFrame]) -> DataFrame:
+            records = rules.check_references(rules.check_cells(delivery, table), table, rows_of)
+            checked[table.name] = materialize(rules.without_sound_lines(records), scratch)
+            layouts = delivery.of_table(table).files.select("file_id", "positions")
+            changes = rules.sound(checked[table.name]).drop("line").join(layouts, "file_id")
+            rows = upsert(stored[table.name], changes, table, order=FILE_ORDER, given="positions")
+            return release.write(table.name, rows)
+
+        merged = parents_first(spark, tables, merge)
+        return merged, release.write("rejects", all_rejects(checked), partition_by=["table_name"])

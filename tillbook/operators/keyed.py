@@ -15,6 +15,9 @@ from tillbook.schema import Table
 # Changes are ordered by the time they happened. The greater id settles a tie.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# What a merge can do to a row.
+ACTIONS = ("inserted", "updated", "unchanged")
+
 # Several heats per task even out the luck of hashing.
 _HEATS_PER_TASK = 8
 
@@ -88,16 +91,17 @@ def upsert(
     order: Sequence[str] = CHANGE_ORDER,
     given: str | None = None,
 ) -> DataFrame:
-    """Apply each key's last change; ``action`` is "inserted", "updated" or "unchanged".
+    """Apply each key's last change, and add the ``action`` taken, which is one of ``ACTIONS``.
 
-    A change replaces the stored row whole, nulls included. If ``given`` names an array column of
-    the changes, each sets only the columns that it lists there. Stored rows that no change comes
-    near pass straight through without a shuffle. ``changes`` should be cheap to read.
+    A change replaces the stored row whole, nulls included. ``given`` may name an array of the
+    changes with an entry per column of the table; where that is null, the stored value stays.
+    Stored rows that no change comes near pass straight through without a shuffle. ``changes``
+    should be cheap to read.
     """
 
     def merged(name: str) -> str:
-        sets = f"array_contains(incoming.{given}, '{name}')" if given else "incoming IS NOT NULL"
-        return f"IF({sets}, incoming.{name}, stored.{name}) AS {name}"
+        entry = f"incoming.{given}[{table.columns.index(name)}]" if given else "incoming"
+        return f"IF({entry} IS NOT NULL, incoming.{name}, stored.{name}) AS {name}"
 
     near, untouched = TouchedKeys(changes, table.spread_column).split(stored)
     same = " AND ".join(f"{name} <=> stored.{name}" for name in table.value_columns)
