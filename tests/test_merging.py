@@ -10,7 +10,7 @@ from tests.support import plain_load
 from tests.support.chain import odd_chain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.files import messy_delivery
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import add_file, read_rows, write_tables
 from tillbook.loading.refresh import read_rejects
 from tillbook.merging import feeds, files, store_totals
 from tillbook.merging.store_totals_sql import REFRESH_SALES_BY_STORE
@@ -131,8 +131,21 @@ def test_product_files_are_compared_with_the_catalogue(spark, data_dir):
 
 def test_updating_saved_totals_twice_counts_nothing_twice(spark, odd_tables, target):
     store_totals.refresh_sales_by_store(spark, odd_tables, target)
-    again = store_totals.update_store_totals(spark, odd_tables, target)
+    first_saved = Tables(spark, target).folder_of("store_totals")
+
+    again = store_totals.refresh_sales_by_store(spark, odd_tables, target)
+
     assert_matches_sql(again, odd_tables, REFRESH_SALES_BY_STORE)
+    assert Tables(spark, target).folder_of("store_totals") == first_saved
+
+
+def test_saved_totals_are_renewed_when_the_stored_tables_change(spark, tmp_path, target):
+    order = {"order_id": 1, "store_id": 1}
+    shop = write_tables(tmp_path / "shop", stores=[(1,)], store_orders=[order])
+    assert rows_of(store_totals.refresh_sales_by_store(spark, shop, target)) == [(1, 0, 0, 0)]
+
+    add_file(shop, "order_items", [(1, 1, None, 2, Decimal(4))])
+    assert rows_of(store_totals.refresh_sales_by_store(spark, shop, target)) == [(1, 8, 8, 0)]
 
 
 def test_one_month_of_the_sales_table_is_replaced_alone(spark, tmp_path):

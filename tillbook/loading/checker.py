@@ -13,7 +13,7 @@ from tillbook.operators.concurrent import parents_first
 from tillbook.operators.keyed import union_all
 from tillbook.operators.skew import has_hot_group, probe
 from tillbook.schema import Table
-from tillbook.sources.delivery import FILE_ORDER, Delivery
+from tillbook.sources.delivery import Delivery
 from tillbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -18,41 +18,54 @@ from tillbook.sources.releases import new_release
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import Tables
 
+_SAVED = "store_totals"
+_SAVED_DDL = f"store_id bigint, sales {GROSS_TYPE}, fingerprint bigint"
+
 
 def refresh_sales_by_store(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Save each store's gross sales, and show them before and after both change feeds."""
-    target = target or scratch_path(spark)
-    save_store_totals(spark, data_dir, target)
-    return update_store_totals(spark, data_dir, target)
-
-
-def save_store_totals(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Save each store's gross sales. Repeat this only when the stored tables are replaced."""
-    tables = Tables(spark, data_dir)
-    sales = gross_per_store(totals_per_order(tables["order_items"]), tables["store_orders"])
-    totals = tables.keys("stores").join(sales, "store_id", "left")
-    with new_release(spark, target) as release:
-        return release.write(
-            "store_totals", totals.select("store_id", or_zero("gross", GROSS_TYPE).alias("sales"))
-        )
-
+    """Show each store's gross sales before and after both change feeds.
 
-def update_store_totals(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Add the effect of the feeds to the saved totals, working through changed orders only."""
-    saved = Tables(spark, target).read("store_totals", f"store_id bigint, sales {GROSS_TYPE}")
+    The first run totals the stored tables and saves that in ``target``. Later runs work through the
+    changed orders only, until the stored orders or lines are replaced.
+    """
+    tables, target = Tables(spark, data_dir), target or scratch_path(spark)
     difference = or_zero("difference", GROSS_TYPE)
-    updated = saved.join(_feed_effect(Tables(spark, data_dir)), "store_id", "left").select(
-        "store_id",
-        F.col("sales").alias("sales_before"),
-        (F.col("sales") + difference).alias("sales_after"),
-        difference.alias("difference"),
+    updated = (
+        _saved_totals(tables, target)
+        .join(_feed_effect(tables), "store_id", "left")
+        .select(
+            "store_id",
+            F.col("sales").alias("sales_before"),
+            (F.col("sales") + difference).alias("sales_after"),
+            difference.alias("difference"),
+        )
     )
     with new_release(spark, target) as release:
         return release.write("sales_by_store", updated)
 
 
+def _saved_totals(tables: Tables, target: str) -> DataFrame:
+    """Each store's ``sales`` in the stored tables, saved anew unless those in ``target`` fit."""
+    fingerprint = F.lit(tables.fingerprint("stores", "store_orders", "order_items"))
+    outputs = Tables(tables.spark, target)
+    if _SAVED in outputs:
+        saved = outputs.read(_SAVED, _SAVED_DDL).where(F.col("fingerprint") == fingerprint)
+        if not saved.isEmpty():
+            return saved
+
+    sales = gross_per_store(totals_per_order(tables["order_items"]), tables["store_orders"])
+    totals = (
+        tables.keys("stores")
+        .join(sales, "store_id", "left")
+        .select("store_id", or_zero("gross", GROSS_TYPE).alias("sales"))
+        .withColumn("fingerprint", fingerprint.cast("bigint"))
+    )
+    with new_release(tables.spark, target) as release:
+        return release.write(_SAVED, totals)
+
+
 def _feed_effect(tables: Tables) -> DataFrame:
     """Per store, the ``difference`` that the feeds make.
 

@@ -46,6 +46,13 @@ class Tables:
         """The key columns of a declared table."""
         return self[name].selectExpr(*DECLARED[name].key)
 
+    def fingerprint(self, *names: str) -> int:
+        """A number that changes when a file of the tables is added, removed or rewritten."""
+        paths = [filesystem.literal(table_path(self.folder_of(name), name)) for name in names]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        combined = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+        return files.selectExpr(combined).first()[0]
+
     def folder_of(self, name: str) -> str:
         for folder in self._folders_with(name):
             return folder
