@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -106,6 +107,28 @@ def test_stock_files_apply_in_file_order_whenever_they_arrive(
     assert_rows(stock.STOCK_REJECTS.read(spark, target), rejects)
 
 
+def test_of_the_files_in_an_inbox_the_one_written_last_wins(spark, tmp_path, target):
+    products = [(no, "Bell") for no in (1, 2, 3)]
+    shop = write_tables(tmp_path / "shop", stores=[(1,)], products=products, stocks=[(1, 3, 9)])
+    inbox = tmp_path / "inbox [100%]"
+    (inbox / "stocks").mkdir(parents=True)
+
+    def levels_after(name: str, day: int, text: str) -> dict[int, int]:
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (0, (FEED_START + timedelta(day)).timestamp()))
+        levels = stock.stream_load_stock_files(spark, shop, target, inbox=str(inbox))
+        return dict(rows_of(levels.select("product_id", "quantity")))
+
+    header = "store_id,product_id,quantity\n"
+    assert levels_after("stocks/empty.csv", 1, "") == {3: 9}
+    assert levels_after("stocks/new.csv", 60, f"{header}1,1,5\n7,1,1\n") == {1: 5, 3: 9}
+    assert levels_after("stocks/old.csv", 2, f"{header}1,1,4\n1,2,6\n") == {1: 5, 2: 6, 3: 9}
+
+    paths = stock.INBOX_FILES.read(spark, target)
+    (reject,) = stock.STOCK_REJECTS.read(spark, target).join(paths, "file_id").collect()
+    assert (Path(reject.path).name, reject.line_no, reject.reason) == ("new.csv", 3, "reference")
+
+
 def test_a_long_run_folds_its_changes_and_frees_old_releases(spark, tmp_path, target, monkeypatch):
     monkeypatch.setattr(sink, "BATCHES_PER_FOLD", 2)
     elsewhere = child_session(spark)

@@ -7,6 +7,7 @@ folder is named after (``stocks/monday.csv``). Files are numbered in the order o
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -20,6 +21,9 @@ from tillbook.sources.tables import local_table
 
 BYTE_ORDER_MARK = "X'EFBBBF'"
 
+# The reader options that pick the CSV files below a folder.
+CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+
 _TABLE_OF_NAME = {table.name: table.name for table in LOAD_ORDER} | TABLE_ALIASES
 
 # Spark spells the scheme of one and the same file as both "file:/" and "file:///".
@@ -27,24 +31,35 @@ _SCHEME = "^[^/]*/+"
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of all CSV files below ``folder``, and the path that each ``file_id`` stands for.
+    """The lines of all CSV files below ``folder``, and the path that each ``file_id`` names."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    text = _read_text(spark, [folder])
+    paths = sorted(map(unquote, text.inputFiles()))
+    return _numbered_lines(text, {path: file_id for file_id, path in enumerate(paths, start=1)})
+
+
+def read_csv_files(
+    spark: SparkSession, file_ids: Mapping[str, int], scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """The same for single files, given as full paths with the ids that they are to have."""
+    return _numbered_lines(_read_text(spark, file_ids), file_ids, scratch)
+
+
+def _read_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    patterns = list(map(filesystem.literal, paths))
+    return spark.read.text(patterns, lineSep="\n", **CSV_FILES)
+
+
+def _numbered_lines(
+    text: DataFrame, file_ids: Mapping[str, int], scratch: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Number the lines of each file without shuffling or sorting them.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the blocks'
-    line counts then give the offsets, so the lines themselves are never shuffled or sorted.
+    line counts then give the offsets.
     """
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}.")
-    text = spark.read.text(
-        filesystem.literal(folder), lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    files = local_table(
-        spark,
-        [
-            (file_id, _table_name(unquote(uri)), unquote(uri), re.sub(_SCHEME, "", uri))
-            for file_id, uri in enumerate(sorted(text.inputFiles(), key=unquote), start=1)
-        ],
-        "file_id bigint, table_name string, path string, location string",
-    )
+    files = _files(text, file_ids)
     staged = materialize(
         text.selectExpr(
             f"regexp_replace(_metadata.file_path, '{_SCHEME}', '') AS location",
@@ -55,9 +70,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
             "CAST(value AS binary) AS content",
         )
         .join(files.drop("path"), "location")
-        .drop("location")
+        .drop("location"),
+        scratch,
     )
-    blocks = materialize(_blocks(staged))
+    blocks = materialize(_blocks(staged), scratch)
     line = "substring(content, 1, length(content) - IF(endswith(content, X'0D'), 1, 0))"
     lines = staged.join(blocks, ["file_id", "block"]).selectExpr(
         "file_id",
@@ -71,6 +87,16 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return lines.unionByName(empty_files).select(CSV_LINES.columns), files.select("file_id", "path")
 
 
+def _files(text: DataFrame, file_ids: Mapping[str, int]) -> DataFrame:
+    ids = {re.sub(_SCHEME, "", path): file_id for path, file_id in file_ids.items()}
+    rows = []
+    for uri in text.inputFiles():
+        path, location = unquote(uri), re.sub(_SCHEME, "", uri)
+        rows.append((ids[unquote(location)], _table_name(path), path, location))
+    ddl = "file_id bigint, table_name string, path string, location string"
+    return local_table(text.sparkSession, rows, ddl)
+
+
 def _table_name(path: str) -> str:
     file = PurePosixPath(path)
     return _TABLE_OF_NAME.get(file.stem) or _TABLE_OF_NAME.get(file.parent.name) or file.stem

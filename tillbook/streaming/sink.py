@@ -77,17 +77,17 @@ class Batch:
 
     def __init__(self, release: Release, earlier: Sequence[str], scratch: str):
         self.is_first = not earlier
+        self.scratch = scratch
         self._spark = release.spark
         self._release = release
         self._earlier = earlier
-        self._scratch = scratch
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows until the batch ends, so that the stream's stateful steps run only once.
 
         They come back in the caller's session, which unlike a stream's can split hot join keys.
         """
-        path = table_path(self._scratch, name)
+        path = table_path(self.scratch, name)
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 

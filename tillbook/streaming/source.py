@@ -1,4 +1,4 @@
-"""Reading declared tables as streams."""
+"""Reading declared tables and arriving CSV files as streams."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.schema import DECLARED
 from tillbook.session import child_session, is_local
+from tillbook.sources.csv_folder import CSV_FILES
 from tillbook.sources.filesystem import literal
 from tillbook.sources.releases import table_path
 from tillbook.sources.tables import Tables
@@ -22,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_IDS_PER_MILLISECOND = 1_000_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -48,11 +53,32 @@ class Streams:
         self._pace = pace
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._session.readStream.schema(DECLARED[name].ddl)
+        # Written as a glob, the path may be a single file as well as a folder.
+        pattern = table_path(literal(self._tables.folder_of(name)), f"{{{name}}}")
+        return self._reader(DECLARED[name].ddl).parquet(pattern)
+
+    def csv_files(self, inbox: str) -> DataFrame:
+        """The ``path`` of each CSV file that arrives, and when it was ``written``.
+
+        The contents are left to a batch reader, which can split a large file among many tasks.
+        """
+        files = self._reader(_BINARY_FILE_DDL).load(literal(inbox), "binaryFile", **CSV_FILES)
+        return files.selectExpr("unix_millis(modificationTime) AS written", "path")
+
+    def _reader(self, ddl: str) -> DataStreamReader:
+        reader = self._session.readStream.schema(ddl)
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
-        # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(table_path(literal(self._tables.folder_of(name)), f"{{{name}}}"))
+        # By default, Spark ignores a file that was written over a week before the newest one.
+        return reader.option("maxFileAge", "36500d")
+
+
+def ids_in_written_order(files: DataFrame) -> dict[str, int]:
+    """Ids for a batch of ``Streams.csv_files`` that also order them against other batches."""
+    return {
+        path: written * _FILE_IDS_PER_MILLISECOND + place
+        for place, (written, path) in enumerate(sorted(files.collect()))
+    }
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from tillbook.loading import rules
 from tillbook.operators.joins import TouchedKeys
 from tillbook.operators.keyed import last_per_key, latest_change, union_all
 from tillbook.schema import ORDER_ITEMS, STOCKS
+from tillbook.sources.csv_folder import read_csv_files
 from tillbook.sources.delivery import FILE_ORDER, Delivery, describe_files
 from tillbook.sources.releases import published_releases
 from tillbook.sources.tables import Tables
 from tillbook.streaming.corrections import signed_versions
 from tillbook.streaming.sink import Batch, LiveTable, run_stream, summed_by
-from tillbook.streaming.source import Pace, Streams
+from tillbook.streaming.source import Pace, Streams, ids_in_written_order
 
 STOCK_LEVELS = LiveTable(
     "stock_levels",
@@ -28,6 +29,7 @@ STOCK_REJECTS = LiveTable(
     "file_id bigint, line_no bigint, reason string, line string",
     lambda rejects: rejects.distinct(),
 )
+INBOX_FILES = LiveTable("inbox_files", "file_id bigint, path string")
 LINE_VERSIONS = LiveTable(
     "line_versions",
     "order_id bigint, item_id bigint, changed_at timestamp, change_id bigint, product_id bigint,"
@@ -43,19 +45,28 @@ SHORTFALLS = LiveTable(
 
 
 def stream_load_stock_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    inbox: str | None = None,
 ) -> DataFrame:
     """Keep ``STOCK_LEVELS``: the stored levels, overridden by stock files as they arrive.
 
     Records are checked as in a batch load, but against the stored stores and products, and faulty
     ones go to ``STOCK_REJECTS``. Per store and product, the sound record that is last in file order
-    wins, whenever it arrives. All lines of a CSV file must arrive in the same batch.
+    wins, whenever it arrives.
+
+    The files come as ``csv_lines``, all lines of one in the same batch, or as CSV files that are
+    moved into an ``inbox`` folder when complete. Those are ordered by the time they were written,
+    and ``INBOX_FILES`` tells the path behind each ``file_id``.
     """
     tables = Tables(spark, data_dir)
     parents = {field.parent: tables[field.parent] for field in STOCKS.references}
     stored = tables["stocks"].selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no")
+    is_stock = F.col("table_name") == STOCKS.name
 
-    def write_batch(lines: DataFrame, batch: Batch) -> None:
+    def write_lines(lines: DataFrame, batch: Batch) -> None:
         delivery = Delivery(lines, batch.stage("source_files", describe_files(lines)))
         checked = rules.check_references(rules.check_cells(delivery, STOCKS), STOCKS, parents.get)
         records = batch.stage("records", rules.without_sound_lines(checked))
@@ -65,8 +76,16 @@ def stream_load_stock_files(
         batch.add(STOCK_LEVELS, STOCK_LEVELS.fold(levels))
         batch.add(STOCK_REJECTS, rules.faulty(records))
 
-    stream = Streams(spark, data_dir, pace)["csv_lines"].where(F.col("table_name") == STOCKS.name)
-    target = run_stream(spark, stream, write_batch, target, pace)
+    def write_files(files: DataFrame, batch: Batch) -> None:
+        lines, paths = read_csv_files(spark, ids_in_written_order(files), batch.scratch)
+        batch.add(INBOX_FILES, paths)
+        write_lines(lines.where(is_stock), batch)
+
+    streams = Streams(spark, data_dir, pace)
+    if inbox:
+        target = run_stream(spark, streams.csv_files(inbox), write_files, target, pace)
+    else:
+        target = run_stream(spark, streams["csv_lines"].where(is_stock), write_lines, target, pace)
     return STOCK_LEVELS.read(spark, target) if published_releases(spark, target) else stored
 
 
