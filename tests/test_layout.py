@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.support.chain import odd_chain
@@ -26,9 +28,10 @@ def bucketed(spark, tmp_path_factory) -> str:
     return warehouse
 
 
-def test_all_rows_are_written_with_one_file_per_bucket(spark, odd_tables):
-    chain = odd_chain()
-    sizes = bucket_order_tables(spark, odd_tables, buckets=3).drop("largest_file_rows")
+@pytest.mark.parametrize("spelled", [os.path.abspath, os.path.relpath])
+def test_all_rows_are_written_with_one_file_per_bucket(spark, odd_tables, target, spelled):
+    chain, target = odd_chain(), spelled(target)
+    sizes = bucket_order_tables(spark, odd_tables, target, buckets=3).drop("largest_file_rows")
     assert_rows(sizes, [(name, 3, 3, len(chain[name])) for name in ("store_orders", "order_items")])
     assert not spark.catalog.listTables()
 

@@ -21,19 +21,21 @@ BUCKET_KEY = "order_id"
 
 _MARKER = "_BUCKETS-"
 
-# Unless this option is off, Spark takes a table's location for a pattern.
+# Unless this option is off, Spark takes a table's location for a pattern. The location must also be
+# qualified, or it would be taken as relative to Spark's warehouse folder.
 _GLOB_OPTION = "__globPaths__"
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
     """Write a new table with one sorted file per bucket."""
-    with _catalog_entry(rows.sparkSession) as entry:
+    spark = rows.sparkSession
+    with _catalog_entry(spark) as entry:
         (
             rows.repartition(buckets, BUCKET_KEY)
             .write.bucketBy(buckets, BUCKET_KEY)
             .sortBy(BUCKET_KEY)
             .option(_GLOB_OPTION, False)
-            .saveAsTable(entry, format="parquet", path=path)
+            .saveAsTable(entry, format="parquet", path=filesystem.qualified(spark, path))
         )
 
 
@@ -43,7 +45,7 @@ def read_bucketed(spark: SparkSession, path: str, ddl: str, buckets: int) -> Dat
             f"""CREATE TABLE {entry} ({ddl}) USING parquet OPTIONS ({_GLOB_OPTION} false)
                 CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {buckets} BUCKETS
                 LOCATION :path""",
-            {"path": path},
+            {"path": filesystem.qualified(spark, path)},
         )
         return spark.table(entry)
 

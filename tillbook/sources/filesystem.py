@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """A path as the pattern that matches only itself. Spark's readers take paths for patterns."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
