@@ -39,6 +39,7 @@ def test_the_exit_status_tells_failures_from_mistaken_requests(odd_tables, tmp_p
     assert main(["script", str(script), odd_tables]) == 1
     assert main(["script", str(tmp_path / "none.sql")]) == 2
     assert main(["sales_by_store", str(tmp_path / "nowhere")]) == 2
+    assert main(["sales_by_store", odd_tables, "--output", str(tmp_path)]) == 2
     assert main(["reports", odd_tables, "11"]) == 2
     assert "There is no number 11" in capsys.readouterr().err
 

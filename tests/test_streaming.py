@@ -13,6 +13,7 @@ from tests.support import plain_load
 from tests.support.chain import FEED_START, odd_chain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import add_file, read_rows, write_tables
+from tillbook.merging.feeds import upsert_order_items
 from tillbook.schema import STOCKS
 from tillbook.session import child_session
 from tillbook.sources.releases import Release, new_release, published_releases, release_number
@@ -180,3 +181,15 @@ def test_a_stream_does_not_build_on_releases_that_are_not_its_own(spark, odd_tab
         pass
     with pytest.raises(FileExistsError):
         sales.stream_sales_by_store(spark, odd_tables, target)
+
+
+def test_a_stream_resumes_neither_on_a_replaced_table_nor_as_another_job(spark, tmp_path, target):
+    warehouse = write_tables(tmp_path / "warehouse", **odd_chain())
+    totals = rows_of(sales.stream_sales_by_store(spark, warehouse, target))
+    upsert_order_items(spark, warehouse, target=warehouse)
+
+    for job in (sales.stream_sales_by_store, orders.stream_upsert_orders):
+        with pytest.raises(FileExistsError, match="new target"):
+            job(spark, warehouse, target)
+
+    assert_rows(sales.SALES_BY_STORE.read(spark, target), totals)

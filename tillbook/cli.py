@@ -17,6 +17,7 @@ from tillbook.reporting.display import preview
 from tillbook.reporting.runner import UnknownNumberError
 from tillbook.reporting.script import read_script, run_sql_script
 from tillbook.session import build_session
+from tillbook.sources import filesystem
 from tillbook.sources.csv_export import write_csv
 from tillbook.sources.delivery import CsvFolder
 from tillbook.streaming.source import Pace
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return arguments.command(arguments)
-    except (UnknownNumberError, FileNotFoundError) as error:
+    except (UnknownNumberError, FileNotFoundError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 2
 
@@ -122,7 +123,10 @@ def _exit_status(outcomes: DataFrame) -> int:
 
 
 def _run_job(arguments: Namespace) -> int:
-    given = {**vars(arguments), "spark": build_session(arguments.master), "show": print}
+    spark = build_session(arguments.master)
+    if arguments.output and filesystem.exists(spark, arguments.output):
+        raise FileExistsError(f"{arguments.output} exists already.")
+    given = {**vars(arguments), "spark": spark, "show": print}
     if "interval" in given:
         given["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     if given.get("multiline"):

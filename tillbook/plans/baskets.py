@@ -44,6 +44,8 @@ def frequent_product_sets(
 
     A set's ids stand in ascending order, with null in the places that it does not need.
     """
+    if max_size < 2:
+        raise ValueError("A set has at least two products.")
     by_size = frequent_sets(_basket_members(Tables(spark, data_dir)), min_baskets, max_size)
     bundles = union_all(
         sets.withColumn("set_size", F.lit(size)) for size, sets in enumerate(by_size[1:], start=2)

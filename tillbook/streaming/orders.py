@@ -68,8 +68,9 @@ def stream_upsert_orders(
 
     A change that arrives late is counted but never overwrites one that happened after it.
     """
+    streams = Streams(spark, data_dir, pace)
     updates = (
-        distinct_changes(Streams(spark, data_dir, pace)["order_feed"].drop("received_at"))
+        distinct_changes(streams["order_feed"].drop("received_at"))
         .groupBy("order_id")
         .agg(_latest(STORE_ORDERS.value_columns), F.count("*").alias("changes"))
         .select("order_id", "latest.*", "changes")
@@ -78,8 +79,7 @@ def stream_upsert_orders(
     def write_batch(orders: DataFrame, batch: Batch) -> None:
         batch.add(CURRENT_ORDERS, orders)
 
-    target = run_stream(spark, updates, write_batch, target, pace, output_mode="update")
-    return CURRENT_ORDERS.read(spark, target)
+    return run_stream(streams, updates, write_batch, CURRENT_ORDERS, target, output_mode="update")
 
 
 def stream_orders_by_city(
@@ -91,7 +91,6 @@ def stream_orders_by_city(
     customer is unknown. The customers table must not change while the target is in use.
     """
     customers = Tables(spark, data_dir)["customers"]
-    feed = Streams(spark, data_dir, pace)["order_feed"]
 
     def write_batch(changes: DataFrame, batch: Batch) -> None:
         moves = signed_versions(batch, ORDER_CUSTOMERS, ["order_id"], changes)
@@ -99,8 +98,9 @@ def stream_orders_by_city(
         per_city = per_customer.join(customers, "customer_id").groupBy("city")
         batch.merge(ORDERS_BY_CITY, per_city.agg(F.sum("orders").alias("order_count")))
 
-    stream = feed.select("order_id", "changed_at", "change_id", "customer_id")
-    return ORDERS_BY_CITY.read(spark, run_stream(spark, stream, write_batch, target, pace))
+    streams = Streams(spark, data_dir, pace)
+    stream = streams["order_feed"].select("order_id", "changed_at", "change_id", "customer_id")
+    return run_stream(streams, stream, write_batch, ORDERS_BY_CITY, target)
 
 
 def stream_hourly_order_changes(
@@ -120,8 +120,9 @@ def stream_hourly_order_changes(
         batch.add(HOURLY_CHANGES, counts)
         batch.add(LATE_ARRIVALS, changes.where(IS_LATE))
 
-    stream = distinct_changes(Streams(spark, data_dir, pace)["order_feed"])
-    return HOURLY_CHANGES.read(spark, run_stream(spark, stream, write_batch, target, pace))
+    streams = Streams(spark, data_dir, pace)
+    stream = distinct_changes(streams["order_feed"])
+    return run_stream(streams, stream, write_batch, HOURLY_CHANGES, target)
 
 
 def stream_overdue_orders(
@@ -133,8 +134,9 @@ def stream_overdue_orders(
     checked again, so an order turns overdue without a change of its own. Orders that shipped in
     time are not looked at again unless they change.
     """
+    streams = Streams(spark, data_dir, pace)
     updates = (
-        Streams(spark, data_dir, pace)["order_feed"]
+        streams["order_feed"]
         .groupBy("order_id")
         .agg(_latest(["store_id", "required_date", "shipped_date"]))
         .select("order_id", "latest.*")
@@ -154,8 +156,7 @@ def stream_overdue_orders(
         )
         batch.replace(OVERDUE_ORDERS, alerts.where("days_overdue > 0"))
 
-    target = run_stream(spark, updates, write_batch, target, pace, output_mode="update")
-    return OVERDUE_ORDERS.read(spark, target)
+    return run_stream(streams, updates, write_batch, OVERDUE_ORDERS, target, output_mode="update")
 
 
 def _latest(columns: Sequence[str]) -> Column:

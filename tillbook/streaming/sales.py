@@ -56,8 +56,8 @@ def stream_sales_by_store(
         )
         batch.merge(SALES_BY_STORE, SALES_BY_STORE.fold(added))
 
-    stream = Streams(spark, data_dir, pace)["order_items"]
-    return SALES_BY_STORE.read(spark, run_stream(spark, stream, write_batch, target, pace))
+    streams = Streams(spark, data_dir, pace)
+    return run_stream(streams, streams["order_items"], write_batch, SALES_BY_STORE, target)
 
 
 def stream_match_lines_to_orders(
@@ -99,4 +99,4 @@ def stream_match_lines_to_orders(
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         batch.add(LINE_MATCHES, LINE_MATCHES.fold(batch.stage("arrivals", rows)))
 
-    return LINE_MATCHES.read(spark, run_stream(spark, stream, write_batch, target, pace))
+    return run_stream(streams, stream, write_batch, LINE_MATCHES, target)

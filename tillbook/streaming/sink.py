@@ -11,6 +11,7 @@ last 256, and so on. In a million batches a row is thus written five times.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,10 +22,12 @@ from tillbook.sources import filesystem
 from tillbook.sources.releases import Release, published_releases, release_number, table_path
 from tillbook.sources.scratch import scratch_path, workspace
 from tillbook.sources.tables import local_table
-from tillbook.streaming.source import Pace
+from tillbook.streaming.source import Streams
 
 BATCHES_PER_FOLD = 16
 
+_CHECKPOINT = "_checkpoint"
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -114,18 +117,20 @@ class Batch:
 
 
 def run_stream(
-    spark: SparkSession,
+    streams: Streams,
     stream: DataFrame,
     write_batch: Callable[[DataFrame, Batch], object],
+    result: LiveTable,
     target: str | None,
-    pace: Pace,
     output_mode: str = "append",
-) -> str:
+) -> DataFrame:
     """Pass each micro-batch of ``stream`` to ``write_batch`` and publish what that writes.
 
-    Returns the target, which is in scratch space if none was given.
+    Returns the table ``result`` as the last batch left it. Without a target, scratch space is used.
     """
+    spark, pace = streams.spark, streams.pace
     target = target or scratch_path(spark)
+    _claim(streams, result, target)
     own: list[Release] = []
 
     def publish(rows: DataFrame, number: int) -> None:
@@ -141,13 +146,11 @@ def run_stream(
         own.append(release)
         _remove_superseded(own)
 
-    checkpoint = f"{target}/_checkpoint"
-    if published_releases(spark, target) and not filesystem.exists(spark, checkpoint):
-        raise FileExistsError(f"{target} has releases but no checkpoint to resume from.")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.queryName(result.name)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{target}/{_CHECKPOINT}")
         .trigger(**trigger)
         .foreachBatch(publish)
         .start()
@@ -156,7 +159,26 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    return target
+    return result.read(spark, target)
+
+
+def _claim(streams: Streams, result: LiveTable, target: str) -> None:
+    """Mark ``target`` as this stream's, or make sure that it is.
+
+    Spark knows a file by its path. If a merge or load has replaced a followed table, all its rows
+    would look new and be counted a second time.
+    """
+    spark = streams.spark
+    if published_releases(spark, target) and not filesystem.glob(spark, target, _CHECKPOINT):
+        raise FileExistsError(f"{target} has releases but no checkpoint to resume from.")
+    identity = hashlib.sha256("\n".join([result.name, *streams.followed]).encode()).hexdigest()
+    claims = filesystem.glob(spark, target, "_STREAM-*")
+    if not claims:
+        filesystem.touch(spark, f"{target}/_STREAM-{identity}")
+    elif not claims[0].endswith(identity):
+        raise FileExistsError(
+            f"{target} belongs to another job, or to tables since replaced. Use a new target."
+        )
 
 
 def _first_batch_in(number: int) -> int:

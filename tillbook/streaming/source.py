@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.schema import DECLARED
 from tillbook.session import child_session, is_local
+from tillbook.sources import filesystem
 from tillbook.sources.csv_folder import CSV_FILES
-from tillbook.sources.filesystem import literal
 from tillbook.sources.releases import table_path
 from tillbook.sources.tables import Tables
 
@@ -41,34 +41,44 @@ class Pace:
 
 
 class Streams:
-    """The declared tables of a folder as streams, in a session set up for large state."""
+    """The declared tables of a folder as streams, in a session set up for large state.
+
+    ``followed`` collects the paths of the streams that have been opened.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, pace: Pace):
         defaults = dict(_STATE_SETTINGS)
         if is_local(spark):
             # Each partition has a state store of its own, and they are never merged.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        self.spark = spark
+        self.pace = pace
+        self.followed: list[str] = []
         self._session = child_session(spark, defaults)
         self._tables = Tables(spark, folder)
-        self._pace = pace
 
     def __getitem__(self, name: str) -> DataFrame:
+        folder = self._tables.folder_of(name)
+        reader = self._follow(table_path(folder, name), DECLARED[name].ddl)
         # Written as a glob, the path may be a single file as well as a folder.
-        pattern = table_path(literal(self._tables.folder_of(name)), f"{{{name}}}")
-        return self._reader(DECLARED[name].ddl).parquet(pattern)
+        return reader.parquet(table_path(filesystem.literal(folder), f"{{{name}}}"))
 
     def csv_files(self, inbox: str) -> DataFrame:
         """The ``path`` of each CSV file that arrives, and when it was ``written``.
 
         The contents are left to a batch reader, which can split a large file among many tasks.
         """
-        files = self._reader(_BINARY_FILE_DDL).load(literal(inbox), "binaryFile", **CSV_FILES)
+        reader = self._follow(inbox, _BINARY_FILE_DDL)
+        files = reader.load(filesystem.literal(inbox), "binaryFile", **CSV_FILES)
         return files.selectExpr("unix_millis(modificationTime) AS written", "path")
 
-    def _reader(self, ddl: str) -> DataStreamReader:
+    def _follow(self, path: str, ddl: str) -> DataStreamReader:
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"There is no folder {path}.")
+        self.followed.append(filesystem.qualified(self.spark, path))
         reader = self._session.readStream.schema(ddl)
-        if self._pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, Spark ignores a file that was written over a week before the newest one.
         return reader.option("maxFileAge", "36500d")
 

@@ -14,6 +14,7 @@ from tillbook.schema import ORDER_ITEMS, STOCKS
 from tillbook.sources.csv_folder import read_csv_files
 from tillbook.sources.delivery import FILE_ORDER, Delivery, describe_files
 from tillbook.sources.releases import published_releases
+from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import Tables
 from tillbook.streaming.corrections import signed_versions
 from tillbook.streaming.sink import Batch, LiveTable, run_stream, summed_by
@@ -81,12 +82,13 @@ def stream_load_stock_files(
         batch.add(INBOX_FILES, paths)
         write_lines(lines.where(is_stock), batch)
 
-    streams = Streams(spark, data_dir, pace)
+    streams, target = Streams(spark, data_dir, pace), target or scratch_path(spark)
     if inbox:
-        target = run_stream(spark, streams.csv_files(inbox), write_files, target, pace)
+        stream, write_batch = streams.csv_files(inbox), write_files
     else:
-        target = run_stream(spark, streams["csv_lines"].where(is_stock), write_lines, target, pace)
-    return STOCK_LEVELS.read(spark, target) if published_releases(spark, target) else stored
+        stream, write_batch = streams["csv_lines"].where(is_stock), write_lines
+    levels = run_stream(streams, stream, write_batch, STOCK_LEVELS, target)
+    return levels if published_releases(spark, target) else stored
 
 
 def stream_stock_shortfalls(
@@ -126,7 +128,8 @@ def stream_stock_shortfalls(
         untouched = batch.history(SHORTFALLS).join(added, "product_id", "left_anti")
         batch.replace(SHORTFALLS, untouched.unionByName(alerts))
 
-    stream = Streams(spark, data_dir, pace)["order_item_feed"].select(
+    streams = Streams(spark, data_dir, pace)
+    stream = streams["order_item_feed"].select(
         *ORDER_ITEMS.key, "changed_at", "change_id", "product_id", "quantity"
     )
-    return SHORTFALLS.read(spark, run_stream(spark, stream, write_batch, target, pace))
+    return run_stream(streams, stream, write_batch, SHORTFALLS, target)
