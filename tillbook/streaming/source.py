@@ -84,7 +84,10 @@ class Streams:
 
 
 def ids_in_written_order(files: DataFrame) -> dict[str, int]:
-    """Ids for a batch of ``Streams.csv_files`` that also order them against other batches."""
+    """Ids for a batch of ``Streams.csv_files`` that also order them against other batches.
+
+    Only the paths are fetched, a list that Spark has already drawn up to plan the batch.
+    """
     return {
         path: written * _FILE_IDS_PER_MILLISECOND + place
         for place, (written, path) in enumerate(sorted(files.collect()))
