@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.session import is_local
 from tillbook.sources.filesystem import OwnFolder, literal
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _roots: dict[str, OwnFolder] = {}
 _roots_lock = threading.Lock()
 
@@ -51,6 +53,20 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    It otherwise waits for a garbage collection, so a chain of stored steps needs room for them all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, or one in ``folder``, and cut their lineage.
 
