@@ -14,7 +14,7 @@ from tillbook.operators.keyed import ACTIONS, first_per_key, side_by_side, upser
 from tillbook.schema import CUSTOMERS, LOAD_ORDER, PRODUCTS, Table
 from tillbook.sources.delivery import FILE_ORDER, Source, open_delivery
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import materialize, workspace
+from tillbook.sources.scratch import keeps_only_result, materialize, temporaries
 from tillbook.sources.tables import Tables
 
 
@@ -48,6 +48,7 @@ def upsert_tables_from_files(
     )
 
 
+@keeps_only_result
 def diff_product_files(
     spark: SparkSession, data_dir: str, source: Source | None = None
 ) -> DataFrame:
@@ -91,13 +92,13 @@ def _upsert_from_files(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Merge and publish ``tables``, given in load order. Returns them and the rejects."""
     stored = Tables(spark, data_dir)
-    delivery = open_delivery(spark, data_dir if source is None else source, tables)
     checked: dict[str, DataFrame] = {}
-    with workspace(spark) as scratch, new_release(spark, target) as release:
+    with temporaries(spark), new_release(spark, target) as release:
+        delivery = open_delivery(spark, data_dir if source is None else source, tables)
 
         def merge(table: Table, rows_of: Callable[[str], DataFrame]) -> DataFrame:
             records = rules.check_references(rules.check_cells(delivery, table), table, rows_of)
-            checked[table.name] = materialize(rules.without_sound_lines(records), scratch)
+            checked[table.name] = materialize(rules.without_sound_lines(records))
             layouts = delivery.of_table(table).files.select("file_id", "positions")
             changes = rules.sound(checked[table.name]).drop("line").join(layouts, "file_id")
             rows = upsert(stored[table.name], changes, table, order=FILE_ORDER, given="positions")

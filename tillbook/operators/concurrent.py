@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -16,14 +17,15 @@ _THREADS = 12
 
 
 class JobPool(ThreadPoolExecutor):
-    """Threads whose Spark jobs keep the caller's job group, so they can be cancelled with it."""
+    """Threads whose Spark jobs keep the caller's scratch folder and can be cancelled with it."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(max_workers=_THREADS)
         self._spark = spark
 
     def submit(self, job: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(partial(job, *args, **kwargs)))
+        in_context = partial(copy_context().run, job, *args, **kwargs)
+        return super().submit(inheritable_thread_target(self._spark)(in_context))
 
 
 def parents_first(

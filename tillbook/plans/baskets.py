@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.itemsets import frequent_sets
 from tillbook.operators.keyed import union_all
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 
+@keeps_only_result
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, for cross-selling.
 
@@ -37,6 +38,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
     )
 
 
+@keeps_only_result
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 10, max_size: int = 4
 ) -> DataFrame:

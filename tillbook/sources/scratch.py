@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _roots: dict[str, OwnFolder] = {}
 _roots_lock = threading.Lock()
+_temporaries: ContextVar[str | None] = ContextVar("temporaries", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +56,33 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def temporaries(spark: SparkSession) -> Iterator[str]:
+    """A workspace that also takes every table which the block stores without naming a folder."""
+    with workspace(spark) as folder:
+        outer = _temporaries.set(folder)
+        try:
+            yield folder
+        finally:
+            _temporaries.reset(outer)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its unordered result, and free the tables from which that was computed."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        outer = _default_folder(spark)
+        with temporaries(spark):
+            return materialize(job(spark, *args, **kwargs), outer)
+
+    return tidy_job
+
+
+def _default_folder(spark: SparkSession) -> str:
+    return _temporaries.get() or _application_folder(spark)
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files as soon as the query has ended.
@@ -74,7 +104,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     its true size, so that the choice between broadcasting and shuffling rests on a measurement.
     """
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark)
+    path = f"{folder or _default_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal(path))
 
@@ -84,7 +114,7 @@ class LatestState:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._parent = scratch_path(spark)
+        self._parent = _default_folder(spark)
         self._folder: OwnFolder | None = None
 
     def store(self, state: DataFrame) -> DataFrame:
