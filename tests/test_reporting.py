@@ -14,6 +14,7 @@ from tillbook.reporting import catalogue, reports
 from tillbook.reporting.display import preview
 from tillbook.reporting.runner import UnknownNumberError
 from tillbook.reporting.script import read_script, run_sql_script
+from tillbook.reporting.script_file import EmptyScriptError, blocks_of
 from tillbook.sources.tables import Tables
 
 SCRIPT = """
@@ -215,3 +216,40 @@ def test_one_statement_of_a_script_runs_alone(spark, odd_tables, script):
 
 def test_the_bundled_script_runs(spark, odd_tables):
     assert {row.status for row in run_sql_script(spark, odd_tables).collect()} == {"ok"}
+
+
+def test_a_statement_that_fails_on_its_last_row_has_failed(spark, tmp_path):
+    shop = write_tables(tmp_path, store_orders=zip(range(1, 5_001)))
+    sql = "SELECT order_id, 1 / (order_id - 5000) FROM orders"
+    (tmp_path / "late.sql").write_text(f"-- 1. Late\n{sql}")
+    (outcome,) = run_sql_script(spark, shop, str(tmp_path / "late.sql")).collect()
+    assert outcome.status == "failed" and "DIVIDE_BY_ZERO" in outcome.error
+
+
+def test_a_preview_computes_each_row_once_and_keeps_the_order(cluster_like):
+    computed = cluster_like.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = cluster_like.range(5_000).mapInArrow(counted, "id long").distinct()
+    shown = preview(rows.orderBy("id", ascending=False))
+    assert shown.rows == [[str(4_999 - place)] for place in range(20)]
+    assert shown.total_rows == computed.value == 5_000
+
+
+def test_statements_may_share_a_heading_and_are_shown(spark, odd_tables, tmp_path):
+    sound = "CREATE TEMP VIEW v AS SELECT ';' /* ; */; -- it's ; here\nSELECT * FROM v, range(3);"
+    (tmp_path / "two.sql").write_text(f"-- 1. Sound\n{sound}\n-- 2. Not\nSELECT 1 / 0; SELECT 2")
+    shown = []
+    outcomes = run_sql_script(spark, odd_tables, str(tmp_path / "two.sql"), show=shown.append)
+    assert rows_of(outcomes.select("status", "row_count")) == [("ok", 3), ("failed", None)]
+    assert sound in shown[0] and "SELECT 1 / 0; SELECT 2\nFailed:" in shown[1]
+
+
+@pytest.mark.parametrize("text", ["", "SELECT 1;", "-- 1. Nothing\n/* SELECT 1 */ ;"])
+def test_a_script_without_statements_is_an_error(text):
+    with pytest.raises(EmptyScriptError):
+        blocks_of(text)

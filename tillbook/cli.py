@@ -16,6 +16,7 @@ from tillbook.reporting.catalogue import REPORTS, run_reports
 from tillbook.reporting.display import preview
 from tillbook.reporting.runner import UnknownNumberError
 from tillbook.reporting.script import read_script, run_sql_script
+from tillbook.reporting.script_file import EmptyScriptError
 from tillbook.session import build_session
 from tillbook.sources import filesystem
 from tillbook.sources.csv_export import write_csv
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return arguments.command(arguments)
-    except (UnknownNumberError, FileNotFoundError, FileExistsError) as error:
+    except (UnknownNumberError, EmptyScriptError, FileNotFoundError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 2
 
@@ -111,15 +112,15 @@ def _reports(arguments: Namespace) -> int:
 
 def _script(arguments: Namespace) -> int:
     if not arguments.data_dir:
-        for statement in read_script(arguments.file):
-            print(f"{statement.number}. {statement.description}")
+        for block in read_script(arguments.file):
+            print(f"{block.number}. {block.description}")
         return 0
     spark, numbers = build_session(arguments.master), arguments.numbers or None
     return _exit_status(run_sql_script(spark, arguments.data_dir, arguments.file, numbers, print))
 
 
 def _exit_status(outcomes: DataFrame) -> int:
-    return 0 if outcomes.where("status != 'ok'").isEmpty() else 1
+    return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
 
 
 def _run_job(arguments: Namespace) -> int:
@@ -140,4 +141,4 @@ def _run_job(arguments: Namespace) -> int:
         write_csv(result, arguments.output)
     else:
         result.write.parquet(arguments.output)
-    return 0
+    return _exit_status(result) if "show" in wanted and "status" in result.columns else 0

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillbook.sources.scratch import materialize, workspace
+
 SHOWN_ROWS = 20
 CELL_WIDTH = 30
 
-# Fetching more rows than are shown spares a short result a second run for its count.
-_FETCHED_ROWS = 2_000
-
 
 def as_cells(rows: DataFrame) -> DataFrame:
     """Each row as an array ``cells`` of text, with "NULL" for null and long text shortened."""
@@ -45,10 +44,12 @@ class Preview:
 
 
 def preview(result: DataFrame) -> Preview:
-    """Fetch the top of a result and count its rows.
+    """Compute every cell of a result once, and fetch its first rows and its size from that run.
 
-    Every row of a sorted result is computed, but each task keeps only its first ones.
+    Fetching the top alone, or counting alone, would skip cells and so hide their errors.
     """
-    top = [row.cells for row in as_cells(result).take(_FETCHED_ROWS)]
-    total_rows = len(top) if len(top) < _FETCHED_ROWS else result.count()
-    return Preview(result.columns, top[:SHOWN_ROWS], total_rows)
+    numbered = as_cells(result).selectExpr("cells", "monotonically_increasing_id() AS place")
+    with workspace(result.sparkSession) as folder:
+        rows = materialize(numbered, folder)
+        top = [row.cells for row in rows.orderBy("place").take(SHOWN_ROWS)]
+        return Preview(result.columns, top, rows.count())

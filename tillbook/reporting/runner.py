@@ -26,6 +26,7 @@ class NumberedQuery:
     number: int
     description: str
     build: Callable[[], DataFrame]
+    sql: str = ""
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,11 @@ def run_each(spark: SparkSession, queries: Sequence[NumberedQuery], show: Show)
 
 
 def _run(query: NumberedQuery, show: Show) -> Outcome:
-    title = f"{query.number}. {query.description}"
+    title = f"{query.number}. {query.description}\n{query.sql}".rstrip()
     try:
         result = preview(query.build())
     except Exception as error:
-        message = _first_line(error)
+        message = first_line_of(error)
         log.error("Number %d failed: %s", query.number, message)
         show(f"{title}\nFailed: {message}\n")
         return Outcome(query.number, query.description, "failed", error=message)
@@ -68,6 +69,6 @@ def _run(query: NumberedQuery, show: Show) -> Outcome:
     return Outcome(query.number, query.description, "ok", result.total_rows)
 
 
-def _first_line(error: Exception) -> str:
+def first_line_of(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().partition("\n")[0] or type(error).__name__

@@ -1,20 +1,9 @@
-"""Running an analyst's own file of SQL statements against the nine tables.
-
-Each statement follows a heading comment that numbers and describes it::
-
-    -- 1. Orders that have not been shipped
-    SELECT * FROM store_orders WHERE shipped_date IS NULL;
-
-Statements are numbered by their place in the file, so one can be inserted without renumbering the
-headings. Text before the first heading, and headings without a statement, are ignored.
-"""
+"""Running an analyst's own ``script_file`` of SQL against the nine tables."""
 
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 from importlib import resources
 from pathlib import Path
@@ -22,34 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reporting.runner import NumberedQuery, Show, choose, run_each
-from tillbook.schema import LOAD_ORDER, TABLE_ALIASES
+from tillbook.reporting.script_file import Block, blocks_of
+from tillbook.schema import LOAD_ORDER, TABLE_ALIASES, Table
 from tillbook.session import child_session
 from tillbook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_HEADING = re.compile(r"^[ \t]*--[ \t]*\d+\.(?!\d)(?P<description>.*)$", re.MULTILINE)
-_LINE_OF_SQL = re.compile(r"^[ \t]*(?!--)[^\s;]", re.MULTILINE)
-
 
-@dataclass(frozen=True)
-class Statement:
-    number: int
-    description: str
-    sql: str
-
-
-def read_script(script: str | None = None) -> list[Statement]:
-    """The statements of a script file, or those of the bundled morning checks."""
+def read_script(script: str | None = None) -> list[Block]:
+    """The blocks of a script file, or those of the bundled morning checks."""
     file = Path(script) if script else resources.files(__package__) / "morning_checks.sql"
-    text = file.read_text(encoding="utf-8-sig")
-    headings = list(_HEADING.finditer(text))
-    ends = [heading.start() for heading in headings[1:]] + [len(text)]
-    statements = [
-        Statement(number, heading["description"].strip(), text[heading.end() : end].strip())
-        for number, (heading, end) in enumerate(zip(headings, ends), start=1)
-    ]
-    return [statement for statement in statements if _LINE_OF_SQL.search(statement.sql)]
+    return blocks_of(file.read_text(encoding="utf-8-sig"))
 
 
 def run_sql_script(
@@ -61,27 +34,37 @@ def run_sql_script(
 ) -> DataFrame:
     """Run a file of Spark SQL statements, all or those with the given numbers.
 
-    The result has each statement's status and its row count or error; a failure does not stop the
-    later ones. The script runs in a session of its own, where the tables are read-only views and
-    the temporary views that it creates last until its end.
+    Each block is shown with its SQL, and with its last statement's result or its first error. The
+    same are returned as a status and a row count or error; a failure does not stop later blocks.
+    The script runs in a session of its own, where the tables are read-only views and the temporary
+    views that it creates last until its end. A script without statements is an error.
     """
     session = child_session(spark)
     queries = [
-        NumberedQuery(statement.number, statement.description, partial(session.sql, statement.sql))
-        for statement in read_script(script)
+        NumberedQuery(block.number, block.description, partial(_run, session, block), block.sql)
+        for block in read_script(script)
     ]
     chosen = choose(queries, numbers)
-    _create_views(Tables(session, data_dir))
+    tables = Tables(session, data_dir)
+    for table in LOAD_ORDER:
+        if table.name in tables:
+            create_view(table, tables[table.name])
+        else:
+            log.warning("There is no table %s; statements that read it will fail.", table.name)
     return run_each(spark, chosen, show).withColumnRenamed("number", "statement_no")
 
 
-def _create_views(tables: Tables) -> None:
-    for table in LOAD_ORDER:
-        if table.name not in tables:
-            log.warning("There is no table %s; statements that read it will fail.", table.name)
-            continue
-        # Spark would let INSERT write through a view of the bare files, but not of a projection.
-        view = tables[table.name].selectExpr(*table.columns)
-        aliases = [alias for alias, name in TABLE_ALIASES.items() if name == table.name]
-        for name in (table.name, *aliases):
-            view.createOrReplaceTempView(name)
+def create_view(table: Table, rows: DataFrame) -> None:
+    """Make ``rows`` readable in their session under the table's name and aliases."""
+    # Spark would let INSERT write through a view of the bare files, but not of a projection.
+    view = rows.selectExpr(*table.columns)
+    aliases = [alias for alias, name in TABLE_ALIASES.items() if name == table.name]
+    for name in (table.name, *aliases):
+        view.createOrReplaceTempView(name)
+
+
+def _run(session: SparkSession, block: Block) -> DataFrame:
+    *earlier, last = block.statements
+    for statement in earlier:
+        session.sql(statement).write.format("noop").mode("append").save()
+    return session.sql(last)
