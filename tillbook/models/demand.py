@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import as_features, weighted_sum
+from tillbook.models.fitting import weighted_sum
 from tillbook.operators.keyed import union_all
 from tillbook.periods import FORECAST_START, PERIOD_END
 from tillbook.plans.inventory import SHELF, ordered_lines
@@ -18,9 +18,12 @@ from tillbook.sources.tables import Tables
 _WEEKS_PER_YEAR = 365.25 / 7
 _YEAR_ANGLE = f"(2 * pi() * week / {_WEEKS_PER_YEAR}D)"
 _SHARE_HALF_LIFE_WEEKS = 26
+_CURVE_HALF_LIFE_WEEKS = 260
 
-# The trend is fitted to ten years at most. A date mistyped by centuries would otherwise decide it.
-_HISTORY_WEEKS = 522
+# Ridge penalties, in typical weeks of evidence. With weekly noise of a tenth, they expect yearly
+# growth of the order of 1 and seasonal swings of the order of 0.2, in logarithms.
+_GROWTH_PENALTY = 0.01
+_SEASON_PENALTY = 0.25
 
 # A store's own sales of a product outweigh what the chain suggests beyond this many units.
 _PRIOR_UNITS = 10
@@ -31,7 +34,7 @@ def forecast_category_demand(
 ) -> DataFrame:
     """Forecast each category's units for the weeks from ``start``, beside those really ordered.
 
-    Only earlier orders are used. Growth and the yearly season are fitted to the whole chain, where
+    All earlier orders are used. Growth and the yearly season are fitted to the whole chain, where
     they show most clearly. Each category then follows that curve at its own share, for which recent
     weeks and weeks at the same time of year count most.
     """
@@ -40,7 +43,7 @@ def forecast_category_demand(
     weekly = materialize(
         tables["order_items"]
         .join(tables["store_orders"].select("order_id", week.alias("week")), "order_id")
-        .where(F.col("week").between(-_HISTORY_WEEKS, weeks - 1))
+        .where(F.col("week") < weeks)
         .join(tables["products"], "product_id")
         .groupBy("category_id", "week")
         .agg(F.sum("quantity").alias("units"))
@@ -52,7 +55,9 @@ def forecast_category_demand(
 
     same_season = f"exp(cos({_YEAR_ANGLE} - pi() * {weeks / _WEEKS_PER_YEAR}D))"
     weight = F.expr(f"pow(2, week / {_SHARE_HALF_LIFE_WEEKS}) * {same_season}")
-    (exposure,) = chain.agg(F.sum(weight * curve)).first()
+    # Traced back to a date that is mistyped by centuries, a falling curve would overflow.
+    (busiest,) = chain.agg(F.max("units")).first()
+    (exposure,) = chain.agg(F.sum(weight * F.least(curve, F.lit(busiest)))).first()
     share = F.sum(weight * F.col("units")) / (exposure or 1.0)
     return (
         tables["categories"]
@@ -69,19 +74,28 @@ def forecast_category_demand(
 
 
 def _chain_curve(chain: DataFrame) -> Column:
-    """The chain's demand in any ``week``, up to a constant factor, from its past weekly ``units``.
+    """The chain's demand in any ``week``, from its past weekly ``units``.
 
     The logarithm of demand is a straight line plus two yearly harmonics. Weeks weigh by their
-    units, as in a Poisson fit, so a stray order before the chain opened does not bend the line.
-    Less than a year of history cannot tell growth from season, and gives a flat curve.
+    units, as in a Poisson fit, and fade with age, so a stray order does not bend the line. A short
+    history cannot tell growth from season, so penalties draw the fit toward the best straight line.
+    They matter less the more weeks there are, and one model serves a history of any length.
     """
-    if chain.count() < _WEEKS_PER_YEAR:
-        return F.lit(1.0)
     waves = [f"{wave}({cycles} * {_YEAR_ANGLE})" for cycles in (1, 2) for wave in ("sin", "cos")]
-    terms = [F.expr(term) for term in (f"week / {_WEEKS_PER_YEAR}D", *waves)]
-    examples = chain.select(as_features(terms), F.log("units").alias("label"), "units")
-    model = LinearRegression(weightCol="units", solver="normal", regParam=1e-6).fit(examples)
-    return F.exp(weighted_sum(terms, model.coefficients.toArray()))
+    terms = ["1D", f"(week / {_WEEKS_PER_YEAR}D)", *waves]
+    weight = f"units * pow(2, week / {_CURVE_HALF_LIFE_WEEKS})"
+    products = [f"sum({weight} * {a} * {b})" for a in terms for b in (*terms, "ln(units)")]
+    typical_units, *sums = chain.selectExpr(
+        f"try_divide(sum({weight} * units), sum({weight}))", *products
+    ).first()
+    if not typical_units:
+        return F.lit(0.0)
+    moments = np.reshape(sums, (len(terms), -1)) / typical_units
+    penalties = np.diag([0, _GROWTH_PENALTY, *[_SEASON_PENALTY] * len(waves)])
+    normal, targets = moments[:, :-1] + penalties, moments[:, -1]
+    line = np.pad(np.linalg.lstsq(normal[:2, :2], targets[:2])[0], (0, len(waves)))
+    coefficients = np.linalg.lstsq(normal, targets + penalties @ line)[0]
+    return F.exp(weighted_sum([F.expr(term) for term in terms], coefficients))
 
 
 def plan_replenishment(
