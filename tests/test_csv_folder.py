@@ -13,9 +13,11 @@ from tests.support.files import MARK
 from tests.support.tables import read_rows
 from tillbook.loading import refresh
 from tillbook.quality.source_files import audit_source_files
+from tillbook.schema import BRANDS
 from tillbook.session import child_session
 from tillbook.sources.csv_folder import read_csv_folder
 from tillbook.sources.delivery import CsvFolder
+from tillbook.sources.tables import Tables
 
 
 @pytest.fixture
@@ -111,3 +113,24 @@ def test_a_quote_that_never_closes_breaks_only_its_own_file(spark, tmp_path):
     }
     audit = audit_source_files(spark, CsvFolder(deliver(tmp_path, files), multiline=True))
     assert_rows(audit.select("file_id", "status"), [(1, "bad_record"), (2, "ok")])
+
+
+def test_a_closed_quote_of_any_length_rejects_only_its_own_record(spark, tmp_path):
+    header = b"brand_id,brand_name\n"
+    files = {
+        "brands/1.csv": header + b'1,Ash\n2,"' + b"x\n" * 1_100 + b'"\n3,"' + b"\n" * 255 + b'"\n',
+        "brands/2.csv": header + b'4,"' + b"\n" * 900 + b"\xe9" + b"\n" * 900 + b'"\n5,\xc3\xa9\n',
+        "brands/3.csv": header + b'6,"' + b'\n","' * 30 + b'\n"\n',
+    }
+    source = CsvFolder(deliver(tmp_path, files), multiline=True)
+    result = refresh.load(spark, source, tables=[BRANDS])
+
+    assert_rows(result.tables["brands"], [(1, "Ash"), (3, "\n" * 255), (5, "\xc3\xa9")])
+    rejects = result.rejects.selectExpr("file_id", "line_no", "reason", r"size(split(line, '\n'))")
+    set_aside = Tables(spark, result.folder)["overflow_lines"]
+    overflow = dict(set_aside.groupBy("file_id").count().collect())
+    assert sorted((*row[:3], row[3] + overflow[row[0]]) for row in rejects.collect()) == [
+        (1, 3, "length", 1_101),
+        (2, 2, "length", 1_801),
+        (3, 2, "broken_file", 32),
+    ]

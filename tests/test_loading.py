@@ -12,6 +12,7 @@ from tests.support.files import file_lines
 from tests.support.plain_load import files_of
 from tests.support.tables import read_rows, write_tables
 from tillbook import schema
+from tillbook.functions.cells import NULL_MARKERS
 from tillbook.loading import refresh
 from tillbook.loading.diagnostics import first_load_errors, refresh_impact, unresolved_references
 from tillbook.loading.export import export_tables_csv
@@ -232,6 +233,60 @@ def test_exported_tables_load_back_as_they_were(spark, odd_tables, tmp_path):
     result = refresh.load(spark, CsvFolder(Tables(spark, exported).folder, multiline=True))
 
     stored = {name: Tables(spark, sound)[name] for name in result.tables}
-    assert_rows(counts, [(name, *[rows.count()] * 2, 0) for name, rows in stored.items()])
     for name in ("customers", "stores", "staffs", "store_orders"):
         assert_rows(result.tables[name], rows_of(stored[name].replace(["", "NULL"], None)))
+    loaded, expected = {}, []
+    for table in schema.LOAD_ORDER:
+        rows, back = rows_of(stored[table.name]), loaded.setdefault(table.name, {})
+        for row in rows:
+            cells = {c: None if v in NULL_MARKERS else v for c, v in zip(table.columns, row)}
+            if None not in map(cells.get, table.required_columns) and all(
+                cells[field.name] is None or (cells[field.name],) in loaded[field.parent]
+                for field in table.references
+            ):
+                back[row[: len(table.key)]] = tuple(cells.values())
+        assert_rows(result.tables[table.name], back.values())
+        same = len(set(rows) & set(back.values()))
+        expected.append((table.name, len(rows), same, len(back) - same, len(rows) - len(back)))
+    assert_rows(counts, expected)
+
+
+def test_an_export_tells_which_rows_would_not_load_back(spark, tmp_path):
+    shop = write_tables(
+        tmp_path,
+        brands=[(1, "None"), (2, "Ash")],
+        products=[(1, "Bell", 1), (2, "Lamp", 2)],
+        customers=[(1, "NA")],
+    )
+    expected = [("brands", 2, 1, 0, 1), ("products", 2, 1, 0, 1), ("customers", 1, 0, 1, 0)]
+    assert_rows(export_tables_csv(spark, shop).where("rows > 0"), expected)
+
+
+def test_ids_count_each_tables_records_from_one(spark, sample_tables, target):
+    files, ids = plain_load.read_files(read_rows(sample_tables, "unnumbered_csv_lines")), {}
+    for table in (table for table in schema.LOAD_ORDER if table.id_column):
+        records = plain_load.unbroken_records(files, table)
+        keyless = [record for file, record in records if table.id_column not in file.header]
+        for number, record in enumerate(keyless, start=1):
+            record.values[table.id_column] = ids[record.file_id, record.line_no] = number
+            del record.faults[table.id_column]
+    loaded, rejects = plain_load.load(files)
+    rejected = {reject[1:3] for reject in rejects}
+    expected = [
+        (file.table_name, *place, ids.get(place), place not in rejected)
+        for file in files
+        for place in ((record.file_id, record.line_no) for record in file.records)
+        if file.status != "stray"
+    ]
+
+    assert_rows(refresh.load_with_generated_ids(spark, sample_tables, target), expected)
+    assert_tables(spark, target, loaded)
+
+
+def test_a_load_is_the_same_when_its_files_are_too_many_to_broadcast(
+    spark, odd_tables, target, monkeypatch
+):
+    monkeypatch.setattr("tillbook.sources.delivery.MAX_BROADCAST_FILES", 0)
+    loaded, rejects = plain_load.load(files_of(odd_tables))
+    assert_rows(refresh.load_rejects(spark, odd_tables, target), rejects)
+    assert_tables(spark, target, loaded)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.files import file_lines
 from tests.support.plans import plan_of
+from tests.support.tables import write_tables
 from tillbook.jobs import jobs_in
 from tillbook.loading import rules
 from tillbook.operators.keyed import latest_change, upsert
@@ -80,3 +83,15 @@ def test_cell_conversion_splits_each_line_once_and_gets_compiled(planner, odd_ta
         assert plan_of(records).count("split(") == 1
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen"))
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("max_broadcast_files", [0, 10])
+def test_a_large_file_stays_spread_without_adaptive_execution(
+    planner, tmp_path, monkeypatch, max_broadcast_files
+):
+    monkeypatch.setattr("tillbook.sources.delivery.MAX_BROADCAST_FILES", max_broadcast_files)
+    folder = write_tables(tmp_path, csv_lines=file_lines(1, "brands", "brand_id", *["1"] * 60_000))
+    records = open_delivery(planner, Tables(planner, folder)["csv_lines"].repartition(8)).records()
+    per_task = records.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000

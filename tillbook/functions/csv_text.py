@@ -35,6 +35,11 @@ def ends_inside_quote(line: str, starts_inside: bool = False) -> str:
     return f"{text} RLIKE r'{_LEFT_OPEN}'"
 
 
+def stays_in_cell(line: str) -> str:
+    """Whether a line that starts inside a quoted cell lies wholly within that cell."""
+    return rf"""concat('"', {line}) RLIKE r'^{_OPEN_CELL}\z'"""
+
+
 def width(line: str) -> str:
     """The number of cells in a line. It is the same whether the bytes are UTF-8 or Latin-1."""
     return f"""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tillbook.loading import rules
-from tillbook.loading.keyless import with_generated_keys
 from tillbook.operators.concurrent import parents_first
 from tillbook.operators.keyed import union_all
 from tillbook.operators.skew import has_hot_group, probe
@@ -23,15 +23,16 @@ SMALL_TABLE_RECORDS = 100_000
 
 
 class Checker:
-    """Checks the tables of a delivery, and stores their checked records in a scratch ``folder``."""
+    """Checks the tables of a delivery, and stores their checked records as temporary tables."""
 
-    def __init__(self, delivery: Delivery, folder: str, generate_keys: bool = False):
+    def __init__(self, delivery: Delivery):
         self._delivery = delivery
-        self._folder = folder
-        self._generate_keys = generate_keys
         # The delivery has been narrowed to declared tables, so this is at most nine rows.
         self._records = dict(delivery.files.groupBy("table_name").sum("records").collect())
 
+    def has_records(self, table: Table) -> bool:
+        return bool(self._records.get(table.name))
+
     def tables(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
         """The checked records of tables given in load order. Parents are their sound records."""
 
@@ -41,24 +42,31 @@ class Checker:
         return parents_first(self._delivery.lines.sparkSession, tables, step)
 
     def table(
-        self, table: Table, rows_of: Callable[[str], DataFrame], repeats_among: str = rules.IS_SOUND
+        self,
+        table: Table,
+        rows_of: Callable[[str], DataFrame],
+        repeats_among: str = rules.IS_SOUND,
+        loaded: DataFrame | None = None,
     ) -> DataFrame:
-        """The checked records of one table. Only faulty ones keep their ``line`` of text."""
+        """The checked records of one table. Only faulty ones keep their ``line`` of text.
+
+        The keys of rows that are ``loaded`` already count as taken.
+        """
         if table.name not in self._records:
             log.warning("No file was delivered for %s; the table will be empty.", table.name)
         delivery = self._delivery.of_table(table)
-        if self._generate_keys and table.id_column:
-            delivery = with_generated_keys(delivery, table)
         hot = self._has_hot_key(delivery, table)
         records = rules.check_cells(delivery, table)
         records = rules.check_references(records, table, rows_of)
+        if loaded is not None:
+            records = rules.check_taken_keys(records, table, loaded)
         records = rules.check_repeats(records, table, hot, repeats_among)
-        return materialize(rules.without_sound_lines(records), self._folder)
+        return materialize(rules.without_sound_lines(records))
 
     def _has_hot_key(self, delivery: Delivery, table: Table) -> bool:
         if self._records.get(table.name, 0) <= SMALL_TABLE_RECORDS:
             return False
-        probed = Delivery(probe(delivery.lines), delivery.files)
+        probed = replace(delivery, lines=probe(delivery.lines))
         return has_hot_group(rules.check_cells(probed, table), [table.spread_column])
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,37 +10,46 @@ from tillbook.loading.checker import Checker
 from tillbook.loading.counts import counts_per_table
 from tillbook.operators.keyed import first_per_key, side_by_side, top_per_key, union_all
 from tillbook.schema import LOAD_ORDER
-from tillbook.sources.delivery import FILE, FILE_ORDER, Source, open_delivery
-from tillbook.sources.scratch import materialize, workspace
+from tillbook.sources.delivery import FILE, FILE_EXTENT, FILE_ORDER, Source, open_delivery
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
+_PARENT = ["parent_table", "parent_key"]
+
 
+@keeps_only_result
 def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int = 5) -> DataFrame:
     """Rehearse the full load, and show the first failing records of each unbroken file.
 
     ``row_index`` is the record's place among the file's records, from 0, as a data frame library
     would count it. ``file_failed`` and ``file_loaded`` count all of the file's records.
     """
-    with _rehearsal(spark, source) as checked:
-        records = union_all(
-            rows.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
-            for name, rows in checked.items()
-        )
-        failures = records.where("reason != 'broken_file'")
-        first_failures = top_per_key(failures, FILE, ["line_no"], errors_per_file, "error_no")
-        # Counting the records ahead of a few lines per file avoids numbering a file in one task.
-        errors = (
-            records.toDF(*FILE, "other_line_no", "other_reason")
-            .join(materialize(first_failures), FILE)
-            .groupBy(*FILE, "error_no", "line_no", "reason")
-            .agg(
-                F.expr("count_if(other_line_no < line_no) AS row_index"),
-                F.expr("count(other_reason) AS file_failed"),
-                F.expr("count_if(other_reason IS NULL) AS file_loaded"),
-            )
+    delivery = open_delivery(spark, source, LOAD_ORDER)
+    records = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
+        for name, rows in Checker(delivery).tables(LOAD_ORDER).items()
+    )
+    failures = records.where("reason != 'broken_file'")
+    first_failures = (
+        top_per_key(failures, FILE, ["line_no"], errors_per_file, "error_no")
+        .groupBy(*FILE)
+        .agg(F.expr("sort_array(collect_list(struct(error_no, line_no, reason))) AS errors"))
+        .join(delivery.files.select(*FILE_EXTENT), FILE)
+    )
+    # Counting the records ahead of a few lines per file avoids numbering a file in one task.
+    ahead = [f"count_if(line_no < get(errors, {n}).line_no)" for n in range(errors_per_file)]
+    return (
+        delivery.join_files(records, materialize(first_failures))
+        .groupBy(*FILE, "errors")
+        .agg(
+            F.expr(f"array({', '.join(ahead)}) AS ahead"),
+            F.expr("count(reason) AS file_failed"),
+            F.expr("count_if(reason IS NULL) AS file_loaded"),
         )
-        shown = ["error_no", "line_no", "row_index", "reason", "file_failed", "file_loaded"]
-        return materialize(errors.select(*FILE, *shown))
+        .selectExpr("*", "inline(errors)")
+        .withColumn("row_index", F.expr("ahead[error_no - 1]"))
+        .select(*FILE, "error_no", "line_no", "row_index", "reason", "file_failed", "file_loaded")
+    )
 
 
 def unresolved_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,33 +59,10 @@ def unresolved_references(spark: SparkSession, source: Source) -> DataFrame:
     ``cause`` is why the parent's own first record fails, and ``file_id`` and ``line_no`` say where
     that is. If no unbroken file has the parent, the cause is "not_delivered".
     """
-    parent = ["parent_table", "parent_key"]
-    references = [(table, field) for table in LOAD_ORDER for field in table.references]
-    key_of = {field.parent: field.name for _, field in references}
-
-    def naming(rows: DataFrame, parent_table: str) -> DataFrame:
-        names = [f"'{parent_table}' AS parent_table", f"{key_of[parent_table]} AS parent_key"]
-        return rows.selectExpr(*names, *FILE_ORDER, "reason").where("parent_key IS NOT NULL")
-
-    with _rehearsal(spark, source) as checked:
-        wanted = (
-            union_all(naming(checked[table.name], field.parent) for table, field in references)
-            .where("reason = 'reference'")
-            .groupBy(*parent)
-            .agg(F.expr("count(*) AS blocked_records"))
-        )
-        delivered = union_all(naming(checked[name], name) for name in key_of)
-        loaded_first = [F.expr(f"NOT {rules.IS_SOUND}"), *FILE_ORDER]
-        fates = first_per_key(delivered.where("NOT reason <=> 'broken_file'"), parent, loaded_first)
-        cause = "IF(file_id IS NULL, 'not_delivered', reason) AS cause"
-        unresolved = materialize(
-            wanted.join(fates, parent, "left")
-            .selectExpr(*parent, "blocked_records", cause, *FILE_ORDER)
-            .where("cause IS NOT NULL")
-        )
-    return unresolved.orderBy(F.desc("blocked_records"), *parent)
+    return _lacking_parents(spark, source).orderBy(F.desc("blocked_records"), *_PARENT)
 
 
+@keeps_only_result
 def refresh_impact(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
     """Rehearse the full load, and count per table the stored rows that it would change or drop.
 
@@ -87,24 +70,48 @@ def refresh_impact(spark: SparkSession, data_dir: str, source: Source | None = N
     ``gone``. The files are taken from ``source``, or else from ``data_dir``.
     """
     tables = Tables(spark, data_dir)
-    with _rehearsal(spark, data_dir if source is None else source) as checked:
-        comparisons = []
-        for table in LOAD_ORDER:
-            loaded = rules.table_rows(checked[table.name], table)
-            comparisons.append(
-                side_by_side(tables[table.name], loaded, table.key).selectExpr(
-                    f"'{table.name}' AS table_name",
-                    "int(stored IS NULL) AS new",
-                    "int(stored != incoming) AS changed",
-                    "int(stored = incoming) AS unchanged",
-                    "int(incoming IS NULL) AS gone",
-                )
+    checked = _rehearsal(spark, data_dir if source is None else source)
+    comparisons = []
+    for table in LOAD_ORDER:
+        loaded = rules.table_rows(checked[table.name], table)
+        comparisons.append(
+            side_by_side(tables[table.name], loaded, table.key).selectExpr(
+                f"'{table.name}' AS table_name",
+                "int(stored IS NULL) AS new",
+                "int(stored != incoming) AS changed",
+                "int(stored = incoming) AS unchanged",
+                "int(incoming IS NULL) AS gone",
             )
-        return materialize(counts_per_table(*comparisons))
+        )
+    return counts_per_table(*comparisons)
+
+
+@keeps_only_result
+def _lacking_parents(spark: SparkSession, source: Source) -> DataFrame:
+    references = [(table, field) for table in LOAD_ORDER for field in table.references]
+    key_of = {field.parent: field.name for _, field in references}
 
+    def naming(rows: DataFrame, parent_table: str) -> DataFrame:
+        names = [f"'{parent_table}' AS parent_table", f"{key_of[parent_table]} AS parent_key"]
+        return rows.selectExpr(*names, *FILE_ORDER, "reason").where("parent_key IS NOT NULL")
 
-@contextmanager
-def _rehearsal(spark: SparkSession, source: Source) -> Iterator[dict[str, DataFrame]]:
-    """Each table's checked records, which last until the block ends."""
-    with workspace(spark) as scratch:
-        yield Checker(open_delivery(spark, source, LOAD_ORDER), scratch).tables(LOAD_ORDER)
+    checked = _rehearsal(spark, source)
+    wanted = (
+        union_all(naming(checked[table.name], field.parent) for table, field in references)
+        .where("reason = 'reference'")
+        .groupBy(*_PARENT)
+        .agg(F.expr("count(*) AS blocked_records"))
+    )
+    delivered = union_all(naming(checked[name], name) for name in key_of)
+    loaded_first = [F.expr(f"NOT {rules.IS_SOUND}"), *FILE_ORDER]
+    fates = first_per_key(delivered.where("NOT reason <=> 'broken_file'"), _PARENT, loaded_first)
+    cause = "IF(file_id IS NULL, 'not_delivered', reason) AS cause"
+    return (
+        wanted.join(fates, _PARENT, "left")
+        .selectExpr(*_PARENT, "blocked_records", cause, *FILE_ORDER)
+        .where("cause IS NOT NULL")
+    )
+
+
+def _rehearsal(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    return Checker(open_delivery(spark, source, LOAD_ORDER)).tables(LOAD_ORDER)

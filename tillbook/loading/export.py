@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.loading.counts import counts_per_table
+from tillbook.loading.diagnostics import refresh_impact
 from tillbook.operators.concurrent import JobPool
 from tillbook.schema import LOAD_ORDER
 from tillbook.sources.csv_export import write_csv
-from tillbook.sources.delivery import CsvFolder, open_delivery
+from tillbook.sources.delivery import CsvFolder
 from tillbook.sources.releases import new_release
 from tillbook.sources.tables import Tables
 
@@ -16,8 +16,9 @@ from tillbook.sources.tables import Tables
 def export_tables_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the nine tables as CSV files that another warehouse can load, and check them.
 
-    The release has a folder of files per table. ``exported_records`` and ``broken_files`` are what
-    a load with quoted line breaks finds there. It will read empty text and null markers as null.
+    The release has a folder of files per table. Their load, with quoted line breaks, is rehearsed
+    and compared with the stored ``rows``. Those come back ``unchanged``, or ``altered`` (a load
+    reads empty text and markers such as "None" as null), or are ``lost`` as rejects.
     """
     tables = Tables(spark, data_dir)
     stored = {table.name: tables[table.name] for table in LOAD_ORDER}
@@ -28,10 +29,10 @@ def export_tables_csv(spark: SparkSession, data_dir: str, target: str | None = N
     }
     with new_release(spark, target) as release, JobPool(spark) as pool:
         list(pool.map(write_csv, outputs.values(), [f"{release.path}/{name}" for name in outputs]))
-    files = open_delivery(spark, CsvFolder(release.path, multiline=True)).files
-    return counts_per_table(
-        *[rows.selectExpr(f"'{name}' AS table_name", "1 AS rows") for name, rows in stored.items()],
-        files.selectExpr(
-            "table_name", "records AS exported_records", "int(status != 'ok') AS broken_files"
-        ),
+    return refresh_impact(spark, tables.folder, CsvFolder(release.path, multiline=True)).selectExpr(
+        "table_name",
+        "unchanged + changed + gone AS rows",
+        "unchanged",
+        "changed AS altered",
+        "gone AS lost",
     )

@@ -65,6 +65,12 @@ def check_references(
     return _with_reason(joined, table, unknown, "reference")
 
 
+def check_taken_keys(records: DataFrame, table: Table, loaded: DataFrame) -> DataFrame:
+    """Give the reason "duplicate" to sound records whose key one of the ``loaded`` rows has."""
+    joined = records.join(loaded.selectExpr(*table.key, "true AS taken"), list(table.key), "left")
+    return _with_reason(joined, table, "taken", "duplicate")
+
+
 def check_repeats(records: DataFrame, table: Table, hot: bool, among: str = IS_SOUND) -> DataFrame:
     """Give the reason "duplicate" to sound records whose key occurs earlier in file order.
 

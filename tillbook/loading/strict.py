@@ -12,7 +12,7 @@ from tillbook.operators.concurrent import parents_first
 from tillbook.schema import LOAD_ORDER, Table
 from tillbook.sources.delivery import FILE, Delivery, Source, open_delivery
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import materialize, workspace
+from tillbook.sources.scratch import materialize, temporaries
 
 
 def load_files_all_or_nothing(
@@ -24,15 +24,15 @@ def load_files_all_or_nothing(
     if it repeats the key of any earlier record of an unbroken file, even a refused one. The release
     also holds ``file_outcomes``, and in ``faults`` the records that are to blame.
     """
-    delivery = open_delivery(spark, source, LOAD_ORDER)
-    with workspace(spark) as scratch, new_release(spark, target) as release:
-        checker = Checker(delivery, scratch)
+    with temporaries(spark), new_release(spark, target) as release:
+        delivery = open_delivery(spark, source, LOAD_ORDER)
+        checker = Checker(delivery)
         checked: dict[str, DataFrame] = {}
 
         def rows_of_faultless_files(table: Table, rows_of: Callable[[str], DataFrame]) -> DataFrame:
             records = checker.table(table, rows_of, repeats_among="NOT reason <=> 'broken_file'")
             checked[table.name] = records
-            refused = materialize(rules.faulty(records).select("file_id").distinct(), scratch)
+            refused = materialize(rules.faulty(records).select("file_id").distinct())
             return records.join(refused, "file_id", "left_anti").selectExpr(*table.columns)
 
         loaded = parents_first(spark, LOAD_ORDER, rows_of_faultless_files)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import cells, csv_text
 from tillbook.functions.money import or_zero
-from tillbook.operators.keyed import first_per_key
+from tillbook.operators.keyed import first_per_key, top_per_key
 from tillbook.schema import LOAD_ORDER
 from tillbook.sources.delivery import FILE, FILE_ORDER, Delivery, Source, cell_at, open_delivery
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import local_table
 
 CELL_CLASSES = ("absent", "missing", "unfit", "altered", "clean")
@@ -22,6 +23,7 @@ _COLUMNS = [(table, field) for table in LOAD_ORDER for field in table.fields]
 _TYPES = sorted({field.type for _, field in _COLUMNS})
 
 
+@keeps_only_result
 def audit_source_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every file's encoding and status, how its header differs from the schema, and its size.
 
@@ -41,10 +43,13 @@ def audit_source_files(spark: SparkSession, source: Source) -> DataFrame:
     ).join(first_bad_lines, FILE, "left")
 
 
+@keeps_only_result
 def preview_source_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every file's column names and first record, for a quick look at what was delivered."""
     delivery = open_delivery(spark, source)
-    records = delivery.records().select(*FILE, "line_no", "line")
+    # A bare byte order mark and the header are all that can precede the first record.
+    openings = top_per_key(delivery.lines.where("length(raw_line) > 0"), FILE, ["line_no"], 3, "no")
+    records = replace(delivery, lines=openings).records().select(*FILE, "line_no", "line")
     first_records = first_per_key(records, FILE, ["line_no"])
     return delivery.files.join(first_records, FILE, "left").selectExpr(
         *FILE,
@@ -55,6 +60,7 @@ def preview_source_files(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@keeps_only_result
 def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Per declared column, what cleansing does to the cells of the unbroken files.
 
@@ -78,6 +84,7 @@ def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@keeps_only_result
 def cell_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell of an unbroken file that breaks the "type", "required" or "length" rule."""
     return (
@@ -94,6 +101,7 @@ def cell_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@keeps_only_result
 def duplicate_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that several records of the unbroken files share, compared as numbers (7 equals 007).
 

@@ -39,11 +39,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return _numbered_lines(text, {path: file_id for file_id, path in enumerate(paths, start=1)})
 
 
-def read_csv_files(
-    spark: SparkSession, file_ids: Mapping[str, int], scratch: str
-) -> tuple[DataFrame, DataFrame]:
+def read_csv_files(spark: SparkSession, file_ids: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
     """The same for single files, given as full paths with the ids that they are to have."""
-    return _numbered_lines(_read_text(spark, file_ids), file_ids, scratch)
+    return _numbered_lines(_read_text(spark, file_ids), file_ids)
 
 
 def _read_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
@@ -51,9 +49,7 @@ def _read_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return spark.read.text(patterns, lineSep="\n", **CSV_FILES)
 
 
-def _numbered_lines(
-    text: DataFrame, file_ids: Mapping[str, int], scratch: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+def _numbered_lines(text: DataFrame, file_ids: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
     """Number the lines of each file without shuffling or sorting them.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the blocks'
@@ -70,10 +66,9 @@ def _numbered_lines(
             "CAST(value AS binary) AS content",
         )
         .join(files.drop("path"), "location")
-        .drop("location"),
-        scratch,
+        .drop("location")
     )
-    blocks = materialize(_blocks(staged), scratch)
+    blocks = materialize(_blocks(staged))
     line = "substring(content, 1, length(content) - IF(endswith(content, X'0D'), 1, 0))"
     lines = staged.join(blocks, ["file_id", "block"]).selectExpr(
         "file_id",

@@ -8,7 +8,7 @@ to the lines. No task ever holds a whole file.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,16 @@ from tillbook.sources.releases import table_path
 from tillbook.sources.scratch import materialize
 
 FILE = ["table_name", "file_id"]
+FILE_EXTENT = [*FILE, "header_line_no", "last_line_no"]
 FILE_ORDER = ["file_id", "line_no"]
 
+# The facts of this many files make a broadcast table of some tens of megabytes.
+MAX_BROADCAST_FILES = 200_000
+
+# Beyond that, a file's lines are dealt out in runs of this length under so many salts at most.
+_LINES_PER_RUN = 1_000
+_SALTS = 65_536
+
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -40,37 +48,58 @@ Source = str | CsvFolder | DataFrame
 
 @dataclass(frozen=True)
 class Delivery:
-    """``lines`` has the columns of ``csv_lines``; ``files`` is ``describe_files(lines)``."""
+    """``lines`` has the columns of ``csv_lines``; ``files`` is ``describe_files(lines)``.
+
+    There are at most ``n_files``. ``overflow`` has the further lines of overlong quoted cells.
+    """
 
     lines: DataFrame
     files: DataFrame
+    n_files: int
+    overflow: DataFrame | None = None
 
     def of_table(self, table: Table) -> Delivery:
         wanted = F.col("table_name") == table.name
-        return Delivery(self.lines.where(wanted), self.files.where(wanted))
+        return replace(self, lines=self.lines.where(wanted), files=self.files.where(wanted))
 
     def of_files(self, condition: str) -> Delivery:
-        return Delivery(self.lines, self.files.where(condition))
+        return replace(self, files=self.files.where(condition))
 
     def unbroken(self) -> Delivery:
         return self.of_files("status = 'ok'")
 
+    def join_files(self, lines: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join rows that have a ``line_no`` to one small row of ``facts`` on their file.
+
+        The facts must include the ``FILE_EXTENT``, and only the rows after the header stay.
+        Whatever the session's settings, a large file does not end up in one task.
+        """
+        if self.n_files <= MAX_BROADCAST_FILES:
+            return lines.join(F.broadcast(facts), FILE).where("line_no > header_line_no")
+        first, last = (f"({end}_line_no DIV {_LINES_PER_RUN})" for end in ("header", "last"))
+        runs = f"sequence({first}, least({last}, {first} + {_SALTS - 1}))"
+        facts = facts.selectExpr("*", f"explode(transform({runs}, n -> pmod(n, {_SALTS}))) AS salt")
+        lines = lines.selectExpr("*", f"pmod(line_no DIV {_LINES_PER_RUN}, {_SALTS}) AS salt")
+        joined = lines.join(facts.hint("shuffle_hash"), [*FILE, "salt"])
+        return joined.where("line_no > header_line_no").drop("salt")
+
     def records(self) -> DataFrame:
         """One row per record, which is any non-empty line after its file's header.
 
         ``line`` is its decoded text and ``cells`` its cells in the file's own column order.
         ``status`` and ``positions`` are those of its file.
         """
+        facts = self.files.selectExpr(
+            *FILE_EXTENT, "encoding", "status", "positions", "size(header) AS header_width"
+        )
         return (
-            self.lines.where("length(raw_line) > 0")
-            .join(self.files, FILE)
-            .where("line_no > header_line_no")
+            self.join_files(self.lines.where("length(raw_line) > 0"), facts)
             .selectExpr(
                 *FILE,
                 "line_no",
                 "status",
                 "positions",
-                "size(header) AS header_width",
+                "header_width",
                 "IF(encoding = 'utf-8', string(raw_line), decode(raw_line, 'ISO-8859-1')) AS line",
             )
             .selectExpr("*", f"{csv_text.split_cells('line')} AS cells")
@@ -86,11 +115,14 @@ def open_delivery(
     spark: SparkSession, source: Source, tables: Sequence[Table] | None = None
 ) -> Delivery:
     """Inspect the files of ``source``: those meant for ``tables``, or all, stray ones included."""
-    lines, paths = _read_lines(spark, source)
+    (lines, paths), overflow = _read_lines(spark, source), None
+    if isinstance(source, CsvFolder) and source.multiline:
+        lines, overflow = join_quoted_line_breaks(lines)
     if tables is not None:
         lines = lines.where(F.col("table_name").isin([table.name for table in tables]))
     files = describe_files(lines)
-    return Delivery(lines, materialize(files if paths is None else files.join(paths, "file_id")))
+    files = materialize(files if paths is None else files.join(paths, "file_id"))
+    return Delivery(lines, files, files.count(), overflow)
 
 
 def _read_lines(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame | None]:
@@ -98,8 +130,7 @@ def _read_lines(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFra
     if isinstance(source, DataFrame):
         return source, None
     if isinstance(source, CsvFolder):
-        lines, paths = read_csv_folder(spark, source.path)
-        return join_quoted_line_breaks(lines) if source.multiline else lines, paths
+        return read_csv_folder(spark, source.path)
     landed = table_path(source, CSV_LINES.name)
     if filesystem.exists(spark, landed):
         return spark.read.schema(CSV_LINES.ddl).parquet(filesystem.literal(landed)), None
@@ -145,6 +176,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
             "array_size(array_except(header, declared)) AS unknown_columns",
             "array_size(array_except(declared, header)) AS absent_columns",
             "opening.line_no AS header_line_no",
+            "last_line_no",
             "header",
             "transform(declared, name -> int(nullif(array_position(header, name), 0)) - 1)"
             " AS positions",
@@ -168,6 +200,7 @@ def _file_outlines(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("bool_and(is_valid_utf8(text)) AS utf8"),
             F.expr("min(line_no) AS first_line_no"),
+            F.expr("max(line_no) AS last_line_no"),
             F.expr("count_if(text != '') AS filled_lines"),
             F.expr("min(struct(line_no, raw_line)) FILTER (WHERE text != '') AS opening"),
             F.expr(f"max({csv_text.width('text')}) AS widest"),
@@ -187,5 +220,6 @@ def _file_outlines(lines: DataFrame) -> DataFrame:
             F.expr(f"sum(filled_lines) {counted} AS filled_lines"),
             F.expr(f"min(opening) {counted} AS opening"),
             F.expr("max(widest) AS widest"),
+            F.expr("max(last_line_no) AS last_line_no"),
         )
     )

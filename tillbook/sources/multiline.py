@@ -4,6 +4,11 @@ Whether a line starts inside a quote depends on all the lines before it, which i
 reader gives such a file to a single task. But each line does one of three things to that state: it
 keeps it, flips it, or sets it whatever it was. The state after a line is thus the parity of the
 flips since the last setting, a running sum that any number of tasks can share.
+
+A closed quote makes one record however many lines it spans, yet no task gathers an endless one. A
+cell with more line breaks than any column has characters fits no column, whatever follows in it,
+and a record with more cells than any table has columns breaks its file. The lines beyond those two
+points cannot change a verdict, so they stay separate rows, the record's *overflow*.
 """
 
 from __future__ import annotations
@@ -11,51 +16,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import ends_inside_quote
+from tillbook.functions.csv_text import ends_inside_quote, stays_in_cell
+from tillbook.operators.joins import splittable
+from tillbook.operators.keyed import first_per_key
 from tillbook.operators.ordered import OrderedGroups
+from tillbook.schema import LOAD_ORDER
 from tillbook.sources.scratch import materialize
 
-# No table's text limits leave room for this many line breaks in one record. The lines of a quote
-# that stays open for longer are left as they are, so the first is malformed and breaks its file.
-MAX_LINES_PER_RECORD = 1_000
+_TELLING_LINES = 1 + max(field.max_length or 0 for table in LOAD_ORDER for field in table.fields)
+_TELLING_CELLS = 1 + max(len(table.fields) for table in LOAD_ORDER)
 
+_LINE = ["file_id", "line_no"]
+_TEXT = "string(raw_line)"
 
-def join_quoted_line_breaks(lines: DataFrame) -> DataFrame:
-    """Make each record one line, under the number of its first. Lines must have no gaps."""
-    if lines.where(ends_inside_quote("string(raw_line)")).isEmpty():
-        return lines
-    parts = materialize(
-        _spans(lines).selectExpr("file_id", "first", "explode(sequence(first, last)) AS line_no")
-    )
-    in_order = "array_sort(collect_list(struct(line_no, string(raw_line) AS text))).text"
+
+def join_quoted_line_breaks(lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Make each record one line, under the number of its first. Lines must have no gaps.
+
+    Also returns the overflow lines with their ``record_line_no``, unless no quote is left open.
+    """
+    if lines.where(ends_inside_quote(_TEXT)).isEmpty():
+        return lines, None
+    parts = materialize(_parts(_open_cells(lines)))
+    in_records = materialize(lines.join(parts, _LINE))
+    overflow = in_records.where("NOT telling")
+    # One line that is not UTF-8 decides the encoding of its whole file, so it is telling too.
+    foreign = first_per_key(overflow.where(f"NOT is_valid_utf8({_TEXT})"), ["file_id"], ["line_no"])
+    in_order = f"array_sort(collect_list(struct(line_no, {_TEXT} AS text))).text"
     joined = (
-        lines.join(parts, ["file_id", "line_no"])
-        .groupBy("file_id", "table_name", F.col("first").alias("line_no"))
+        in_records.where("telling")
+        .union(foreign)
+        .groupBy("file_id", "table_name", F.col("record_line_no").alias("line_no"))
         .agg(F.expr(rf"binary(array_join({in_order}, '\n')) AS raw_line"))
     )
-    return materialize(lines.join(parts, ["file_id", "line_no"], "left_anti").unionByName(joined))
+    records = materialize(lines.join(parts, _LINE, "left_anti").unionByName(joined))
+    return records, overflow.join(foreign, _LINE, "left_anti").drop("telling")
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """The ``first`` and the ``last`` line of each record that has several."""
-    switches = lines.selectExpr(
-        "file_id",
-        "line_no",
-        f"{ends_inside_quote('string(raw_line)')} AS opens",
-        f"{ends_inside_quote('string(raw_line)', starts_inside=True)} AS stays_open",
-    ).where("opens OR NOT stays_open")
+def _open_cells(lines: DataFrame) -> DataFrame:
+    """Each cell that spans lines: where it opens and closes, its ``record``, and its number."""
+    switches = lines.where(f"NOT {stays_in_cell(_TEXT)}").selectExpr(
+        *_LINE,
+        f"{ends_inside_quote(_TEXT)} AS opens",
+        f"{ends_inside_quote(_TEXT, starts_inside=True)} AS stays_open",
+    )
     in_file = OrderedGroups(["file_id"], ["line_no"])
     since_setting = OrderedGroups(["file_id", "settings"], ["line_no"])
     switches = in_file.scan(
         in_file.slice(switches),
-        running={"settings": F.expr("int(opens = stays_open)")},
-        following={"next_switch": F.col("line_no")},
+        running={"settings": F.expr("int(opens = stays_open)"), "cell_no": F.lit(1)},
+        following={"closes_at": F.col("line_no")},
     )
     switches = since_setting.scan(materialize(switches), running={"flips": F.expr("int(opens)")})
-    switches = in_file.scan(materialize(switches), running={"closings": F.expr("1 - flips % 2")})
+    switches = in_file.scan(materialize(switches), running={"record": F.expr("1 - flips % 2")})
+    cells = switches.where("flips % 2 = 1").select(*_LINE, "closes_at", "record", "cell_no")
+    return materialize(cells)
+
+
+def _parts(cells: DataFrame) -> DataFrame:
+    """The lines of the records whose quotes all close, and whether each is ``telling``."""
+    records = (
+        cells.groupBy("file_id", "record")
+        .agg(
+            F.expr("min(line_no) AS record_line_no"),
+            F.expr("min(cell_no) AS first_cell_no"),
+            F.expr("max(closes_at) AS last"),
+            F.expr("bool_and(closes_at IS NOT NULL) AS closed"),
+        )
+        .where("closed")
+    )
     return (
-        switches.where("flips % 2 = 1")
-        .groupBy("file_id", "closings")
-        .agg(F.min("line_no").alias("first"), F.max("next_switch").alias("last"))
-        .where(f"last - first < {MAX_LINES_PER_RECORD}")
+        cells.join(splittable(records), ["file_id", "record"])
+        .withColumnRenamed("line_no", "opens_at")
+        .selectExpr("*", "IF(closes_at = last, last, closes_at - 1) AS until")
+        .selectExpr("*", f"explode(sequence(opens_at, until, {_TELLING_LINES})) AS run")
+        .hint("rebalance")
+        .selectExpr(
+            "*", f"explode(sequence(run, least(run + {_TELLING_LINES - 1}, until))) AS line_no"
+        )
+        .selectExpr(
+            *_LINE,
+            "record_line_no",
+            f"""line_no = last OR run = opens_at AND cell_no - first_cell_no < {_TELLING_CELLS}
+                AS telling""",
+        )
     )
