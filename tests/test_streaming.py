@@ -6,13 +6,16 @@ import os
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_load
 from tests.support.chain import FEED_START, odd_chain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.files import file_lines
 from tests.support.tables import add_file, read_rows, write_tables
+from tillbook.loading.retention import list_replaced_data
 from tillbook.merging.feeds import upsert_order_items
 from tillbook.schema import STOCKS
 from tillbook.session import child_session
@@ -142,6 +145,8 @@ def test_a_long_run_folds_its_changes_and_frees_old_releases(spark, tmp_path, ta
 
     # Release 3 holds the first four batches, and release 5 the next two.
     assert list(map(release_number, published_releases(spark, target))) == [3, 4, 5, 6]
+    replaced = [row.path.rpartition("/")[0] for row in list_replaced_data(spark, target).collect()]
+    assert set(map(release_number, replaced)) == {4}
     assert_matches_sql(result, folder, orders_sql.STREAM_HOURLY_ORDER_CHANGES)
     late = {change for change in feed if change[2] - change[1] > timedelta(hours=6)}
     assert_rows(orders.LATE_ARRIVALS.read(spark, target), late)
@@ -193,3 +198,106 @@ def test_a_stream_resumes_neither_on_a_replaced_table_nor_as_another_job(spark,
             job(spark, warehouse, target)
 
     assert_rows(sales.SALES_BY_STORE.read(spark, target), totals)
+
+
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_a_stock_file_may_arrive_in_parts(spark, tmp_path, target, monkeypatch, pace):
+    monkeypatch.setattr(sink, "BATCHES_PER_FOLD", 2)
+    header = "store_id,product_id,quantity"
+    sound = file_lines(1, "stocks", header, *[f"1,{no},{no}" for no in range(1, 5)])
+    broken_late = file_lines(2, "stocks", header, "1,1,99", '1,2,"open')
+    shop = write_tables(
+        tmp_path,
+        stores=[(1,)],
+        products=[(no, "Bell") for no in range(1, 5)],
+        csv_lines=sound[:3] + broken_late[:2],
+    )
+    add_file(shop, "csv_lines", sound[3:] + broken_late[2:])
+
+    levels = stock.stream_load_stock_files(spark, shop, target, pace)
+
+    assert_rows(levels, [(1, no, no, 1, no + 1) for no in range(1, 5)])
+    rejects = stock.STOCK_REJECTS.read(spark, target).drop("line")
+    assert_rows(rejects, [(2, 2, "broken_file"), (2, 3, "broken_file")])
+
+
+def test_a_replaced_table_stays_replaced_when_later_batches_fold(spark, target, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_PER_FOLD", 2)
+    numbers = sink.LiveTable("numbers", "id bigint")
+    for number in range(6):
+        release = Release(spark, target, number)
+        batch = sink.Batch(release, published_releases(spark, target), target)
+        (batch.replace if number == 4 else batch.add)(numbers, spark.range(number, number + 1))
+        release.publish()
+    assert_rows(numbers.read(spark, target), [(4,), (5,)])
+
+
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_inbox_files_of_the_same_moment_go_by_their_paths(spark, tmp_path, target, pace):
+    shop = write_tables(tmp_path / "shop", stores=[(1,)], products=[(1, "Bell")])
+    inbox = tmp_path / "stocks"
+    inbox.mkdir()
+    for name, quantity in [("b.csv", 200), ("a.csv", 100)]:
+        (inbox / name).write_text(f"store_id,product_id,quantity\n1,1,{quantity}\n1,7,1\n")
+        os.utime(inbox / name, (0, FEED_START.timestamp()))
+
+    levels = stock.stream_load_stock_files(spark, shop, target, pace, str(inbox))
+
+    assert rows_of(levels.select("quantity")) == [(200,)]
+    assert stock.STOCK_REJECTS.read(spark, target).select("file_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (orders.stream_orders_by_city, orders_sql.STREAM_ORDERS_BY_CITY),
+        (orders.stream_overdue_orders, orders_sql.STREAM_OVERDUE_ORDERS),
+        (stock.stream_stock_shortfalls, stock_sql.STREAM_STOCK_SHORTFALLS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_history(
+    spark, tmp_path, target, monkeypatch, job, sql
+):
+    late = {"required_date": date(2023, 1, 1), "shipped_date": date(2023, 2, 1)}
+    line, history = {"item_id": 1, "quantity": 1}, range(3_000)
+    folder = write_tables(
+        tmp_path / "shop",
+        customers=[{"customer_id": no, "city": f"City {no}"} for no in history],
+        products=[(no, "Bell") for no in range(5)],
+        order_feed=[change(no, 1, order_id=no, customer_id=no, **late) for no in history],
+        order_item_feed=[change(no, 1, order_id=no, product_id=no % 5, **line) for no in history],
+    )
+    job(spark, folder, target)
+    add_file(folder, "order_feed", [change(9_000, 2, order_id=7, customer_id=8)])
+    add_file(folder, "order_item_feed", [change(9_000, 2, order_id=7, product_id=3, **line)])
+    read, read_history = [], sink.Batch.history
+
+    def counted_history(batch, table):
+        read.append(read_history(batch, table).count())
+        return read_history(batch, table)
+
+    monkeypatch.setattr(sink.Batch, "history", counted_history)
+
+    assert_matches_sql(job(spark, folder, target), folder, sql)
+
+    written = Path(target).glob("release-0000000001-*/*/part-*")
+    assert sum(read) <= 5 and 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 6
+
+
+def test_one_orders_burst_within_an_hour_is_spread_over_tasks(spark, tmp_path, target):
+    lines = [change(no, 1, order_id=1, item_id=no) for no in range(2_000)]
+    changes = [change(no, 1, order_id=1) for no in range(40)]
+    folder = write_tables(tmp_path, order_feed=changes, order_item_feed=lines)
+    pairs_per_task, stage = [], sink.Batch.stage
+
+    def counted_stage(batch, name, rows):
+        staged = stage(batch, name, rows)
+        pairs = staged.where("order_change_id IS NOT NULL").groupBy("_metadata.file_path").count()
+        pairs_per_task.extend(count for _, count in pairs.collect())
+        return staged
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sink.Batch, "stage", counted_stage)
+        assert sales.stream_match_lines_to_orders(spark, folder, target).count() == 80_000
+    assert max(pairs_per_task) < 0.4 * 80_000

@@ -2,35 +2,59 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import TouchedKeys
-from tillbook.operators.keyed import side_by_side
-from tillbook.streaming.sink import Batch, LiveTable
+# Keys that differ only in these low bits share one entry of state, and so one call of Python.
+_NEIGHBOUR_BITS = 7
 
 
-def signed_versions(
-    batch: Batch, versions: LiveTable, key: Sequence[str], changes: DataFrame
-) -> DataFrame:
-    """Record each key's latest version in ``versions``, and tell what that displaces.
+def signed_versions(feed: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Follow each key's latest version in a stream of changes, and tell what that displaces.
 
-    The result has the versions that take effect with a ``sign`` of 1, and those that they replace
-    with -1, so signed sums over it update a total. Repeated and outdated changes give no rows.
-    Spark's own streaming aggregations cannot serve here, since they do not emit the old value.
+    Each batch has the ``values`` and ``changed_at`` of the versions that take effect with a
+    ``sign`` of 1, and of those that they replace with -1, so signed sums over it update a total.
+    Repeated and outdated changes give no rows. Spark's own streaming aggregations cannot serve
+    here, since they do not emit the old value. Only the state near a batch's keys is read.
     """
-    incoming = batch.stage("incoming", versions.fold(changes))
-    if batch.is_first:
-        batch.add(versions, incoming)
-        return incoming.withColumn("sign", F.lit(1))
-
-    stored = versions.fold(TouchedKeys(incoming, key[0]).rows_of(batch.history(versions)))
-    later = "(incoming.changed_at, incoming.change_id) > (stored.changed_at, stored.change_id)"
-    compared = side_by_side(stored, incoming, key)
-    newer = batch.stage("newer", compared.where(f"stored IS NULL OR {later}"))
-    winners = newer.select(*key, "incoming.*")
-    displaced = newer.where("stored IS NOT NULL").select(*key, "stored.*")
-    batch.add(versions, winners)
-    return winners.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
+
+    def thin_out(batches):
+        """Stateful steps have no partial phase, so a hot key is reduced before the shuffle."""
+        for batch in batches:
+            batch = batch.sort_by([("moment", "descending"), ("change_id", "descending")])
+            keys = batch["key"].dictionary_encode().indices.to_numpy()
+            yield batch.take(np.unique(keys, return_index=True)[1])
+
+    def displace(_neighbourhood, frames, state):
+        before = json.loads(state.get[0]) if state.exists else {}
+        after = dict(before)
+        for frame in frames:
+            for _, name, *change in frame.to_numpy().tolist():
+                after[name] = max(after.get(name, change), change)
+        state.update((json.dumps(after),))
+        changed = [name for name in after if after[name] != before.get(name)]
+        rows = [(*after[name], 1) for name in changed]
+        rows += [(*before[name], -1) for name in changed if name in before]
+        if rows:
+            yield pd.DataFrame(rows, columns=["moment", "change_id", "version", "sign"])
+
+    changes = feed.select(
+        F.concat_ws("/", *[F.shiftright(name, _NEIGHBOUR_BITS) for name in key]).alias("near"),
+        F.concat_ws("/", *key).alias("key"),
+        F.unix_micros("changed_at").alias("moment"),
+        "change_id",
+        F.to_json(F.struct(*values)).alias("version"),
+    )
+    signed = "moment long, change_id long, version string, sign long"
+    return (
+        changes.mapInArrow(thin_out, changes.schema)
+        .groupBy("near")
+        .applyInPandasWithState(displace, signed, "versions string", "append", "NoTimeout")
+        .withColumn("version", F.from_json("version", feed.select(*values).schema))
+        .select("version.*", F.timestamp_micros("moment").alias("changed_at"), "sign")
+    )

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_day, utc_hour
-from tillbook.operators.keyed import last_per_key, latest_change
+from tillbook.operators.joins import TouchedKeys
+from tillbook.operators.keyed import last_per_key
 from tillbook.schema import ORDER_FEED, STORE_ORDERS
 from tillbook.sources.tables import Tables
 from tillbook.streaming.corrections import signed_versions
-from tillbook.streaming.sink import Batch, LiveTable, run_stream, summed_by
+from tillbook.streaming.sink import (
+    Batch,
+    LiveTable,
+    LiveView,
+    run_stream,
+    summed_by,
+    without_retracted,
+)
 from tillbook.streaming.source import Pace, Streams, distinct_changes
 
 IS_LATE = "received_at > changed_at + INTERVAL 6 HOURS"
 
 
-def _at_risk(versions: DataFrame) -> DataFrame:
-    return versions.where("required_date IS NOT NULL").where(
-        "shipped_date IS NULL OR shipped_date > required_date"
-    )
+def _overdue(at_risk: DataFrame, clock: DataFrame) -> DataFrame:
+    (today,) = FEED_CLOCK.fold(clock).first()
+    return at_risk.select(
+        "order_id",
+        "store_id",
+        "required_date",
+        F.expr("IF(shipped_date IS NULL, 'waiting', 'shipped_late') AS state"),
+        F.datediff(F.coalesce("shipped_date", F.lit(today)), "required_date").alias("days_overdue"),
+    ).where("days_overdue > 0")
 
 
 CURRENT_ORDERS = LiveTable(
@@ -30,11 +42,6 @@ CURRENT_ORDERS = LiveTable(
     f"{STORE_ORDERS.ddl}, change_id bigint, changed_at timestamp, changes bigint",
     partial(last_per_key, key=["order_id"], order=["changes"]),
 )
-ORDER_CUSTOMERS = LiveTable(
-    "order_customers",
-    "order_id bigint, changed_at timestamp, change_id bigint, customer_id bigint",
-    partial(latest_change, key=["order_id"]),
-)
 ORDERS_BY_CITY = LiveTable(
     "orders_by_city",
     "city string, order_count bigint",
@@ -51,14 +58,10 @@ FEED_CLOCK = LiveTable(
 )
 ORDERS_AT_RISK = LiveTable(
     "orders_at_risk",
-    "order_id bigint, changed_at timestamp, change_id bigint, store_id bigint,"
-    " required_date date, shipped_date date",
-    lambda versions: _at_risk(latest_change(versions, ["order_id"])),
-)
-OVERDUE_ORDERS = LiveTable(
-    "overdue_orders",
-    "order_id bigint, store_id bigint, required_date date, state string, days_overdue int",
+    "order_id bigint, store_id bigint, required_date date, shipped_date date, sign bigint",
+    without_retracted,
 )
+OVERDUE_ORDERS = LiveView("overdue_orders", [ORDERS_AT_RISK, FEED_CLOCK], _overdue)
 
 
 def stream_upsert_orders(
@@ -69,10 +72,11 @@ def stream_upsert_orders(
     A change that arrives late is counted but never overwrites one that happened after it.
     """
     streams = Streams(spark, data_dir, pace)
+    latest = F.max(F.struct("changed_at", "change_id", *STORE_ORDERS.value_columns))
     updates = (
         distinct_changes(streams["order_feed"].drop("received_at"))
         .groupBy("order_id")
-        .agg(_latest(STORE_ORDERS.value_columns), F.count("*").alias("changes"))
+        .agg(latest.alias("latest"), F.count("*").alias("changes"))
         .select("order_id", "latest.*", "changes")
     )
 
@@ -92,14 +96,14 @@ def stream_orders_by_city(
     """
     customers = Tables(spark, data_dir)["customers"]
 
-    def write_batch(changes: DataFrame, batch: Batch) -> None:
-        moves = signed_versions(batch, ORDER_CUSTOMERS, ["order_id"], changes)
-        per_customer = moves.groupBy("customer_id").agg(F.sum("sign").alias("orders"))
-        per_city = per_customer.join(customers, "customer_id").groupBy("city")
-        batch.merge(ORDERS_BY_CITY, per_city.agg(F.sum("orders").alias("order_count")))
+    def write_batch(moves: DataFrame, batch: Batch) -> None:
+        moves = batch.stage("moves", without_retracted(moves.select("customer_id", "sign")))
+        moved = moves.join(TouchedKeys(moves, "customer_id").rows_of(customers), "customer_id")
+        counts = moved.selectExpr("city", "sign AS order_count")
+        batch.add(ORDERS_BY_CITY, ORDERS_BY_CITY.fold(counts))
 
     streams = Streams(spark, data_dir, pace)
-    stream = streams["order_feed"].select("order_id", "changed_at", "change_id", "customer_id")
+    stream = signed_versions(streams["order_feed"], ["order_id"], ["customer_id"])
     return run_stream(streams, stream, write_batch, ORDERS_BY_CITY, target)
 
 
@@ -130,34 +134,20 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """Keep ``OVERDUE_ORDERS``: those "shipped_late", and those "waiting" past their promised day.
 
-    Today is the UTC day of the latest change seen. After each batch, all unshipped orders are
-    checked again, so an order turns overdue without a change of its own. Orders that shipped in
-    time are not looked at again unless they change.
+    Today is the UTC day of the latest change seen. A batch publishes that day, and which of its own
+    orders have become or ceased to be unshipped or late. Days are counted from the two when the
+    alerts are read, so an order turns overdue without a change, and without being written again.
     """
-    streams = Streams(spark, data_dir, pace)
-    updates = (
-        streams["order_feed"]
-        .groupBy("order_id")
-        .agg(_latest(["store_id", "required_date", "shipped_date"]))
-        .select("order_id", "latest.*")
-    )
 
-    def write_batch(orders: DataFrame, batch: Batch) -> None:
-        orders = batch.stage("changed_orders", orders)
-        clock = batch.merge(FEED_CLOCK, orders.agg(utc_day(F.max("changed_at")).alias("today")))
-        at_risk = batch.merge(ORDERS_AT_RISK, _at_risk(orders) if batch.is_first else orders)
-        until = F.coalesce("shipped_date", F.lit(clock.first().today))
-        alerts = at_risk.select(
-            "order_id",
-            "store_id",
-            "required_date",
-            F.expr("IF(shipped_date IS NULL, 'waiting', 'shipped_late') AS state"),
-            F.datediff(until, "required_date").alias("days_overdue"),
+    def write_batch(versions: DataFrame, batch: Batch) -> None:
+        versions = batch.stage("versions", versions)
+        batch.merge(FEED_CLOCK, versions.agg(utc_day(F.max("changed_at")).alias("today")))
+        at_risk = versions.where("required_date IS NOT NULL").where(
+            "shipped_date IS NULL OR shipped_date > required_date"
         )
-        batch.replace(OVERDUE_ORDERS, alerts.where("days_overdue > 0"))
+        batch.add(ORDERS_AT_RISK, without_retracted(at_risk.drop("changed_at")))
 
-    return run_stream(streams, updates, write_batch, OVERDUE_ORDERS, target, output_mode="update")
-
-
-def _latest(columns: Sequence[str]) -> Column:
-    return F.max(F.struct("changed_at", "change_id", *columns)).alias("latest")
+    streams = Streams(spark, data_dir, pace)
+    values = ["order_id", "store_id", "required_date", "shipped_date"]
+    stream = signed_versions(streams["order_feed"], ["order_id"], values)
+    return run_stream(streams, stream, write_batch, OVERDUE_ORDERS, target)

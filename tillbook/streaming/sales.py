@@ -16,6 +16,10 @@ from tillbook.streaming.source import Pace, Streams, distinct_changes
 
 MATCH_TOLERANCE = "INTERVAL 10 MINUTES"
 
+# An order's changes within one hour are joined on a grid of this many rows and columns of tasks.
+# It is part of the stream's state, so it must not change while a target is in use.
+_GRID = 4
+
 
 def _without_matched_placeholders(rows: DataFrame) -> DataFrame:
     pairs = rows.where("order_change_id IS NOT NULL")
@@ -86,10 +90,11 @@ def stream_match_lines_to_orders(
         )
         .withColumn("hour", F.explode(F.sequence(hour_number("earliest"), hour_number("latest"))))
     )
+    hourly_lines = distinct_changes(lines).withColumn("hour", hour_number("changed_at"))
+    cell = ["order_id", "hour", "row", "column"]
     pairs = (
-        distinct_changes(lines)
-        .withColumn("hour", hour_number("changed_at"))
-        .join(spans, ["order_id", "hour"])
+        _on_grid(hourly_lines, "change_id", "row", "column")
+        .join(_on_grid(spans, "order_change_id", "column", "row"), cell)
         .where("changed_at BETWEEN earliest AND latest")
     )
     stream = union_all([pairs, lines]).selectExpr(
@@ -100,3 +105,12 @@ def stream_match_lines_to_orders(
         batch.add(LINE_MATCHES, LINE_MATCHES.fold(batch.stage("arrivals", rows)))
 
     return run_stream(streams, stream, write_batch, LINE_MATCHES, target)
+
+
+def _on_grid(changes: DataFrame, change_id: str, own: str, every: str) -> DataFrame:
+    """Deal changes out along one axis and repeat them along the other, so each pair meets once."""
+    return changes.selectExpr(
+        "*",
+        f"int(pmod(xxhash64({change_id}), {_GRID})) AS `{own}`",
+        f"explode(sequence(0, {_GRID - 1})) AS `{every}`",
+    )

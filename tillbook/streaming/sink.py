@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tillbook.sources import filesystem
 from tillbook.sources.releases import Release, published_releases, release_number, table_path
-from tillbook.sources.scratch import scratch_path, workspace
+from tillbook.sources.scratch import scratch_path, temporaries
 from tillbook.sources.tables import local_table
 from tillbook.streaming.source import Streams
 
 BATCHES_PER_FOLD = 16
+CHANGES_SUFFIX = "_changes"
 
 _CHECKPOINT = "_checkpoint"
 
@@ -45,6 +46,11 @@ def summed_by(*key: str) -> Fold:
     return fold
 
 
+def without_retracted(rows: DataFrame) -> DataFrame:
+    """The fold for rows that come with a ``sign`` of 1, and are withdrawn with one of -1."""
+    return summed_by(*rows.drop("sign").columns)(rows).where("sign != 0")
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table that a stream keeps. ``fold`` turns its earlier rows plus changes into its rows."""
@@ -55,18 +61,20 @@ class LiveTable:
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The table as of the last batch published in ``target``. The stream may be running."""
-        parts = self.parts(spark, published_releases(spark, target))
+        return self.as_of(spark, published_releases(spark, target))
+
+    def as_of(self, spark: SparkSession, releases: Sequence[str]) -> DataFrame:
+        parts = self.parts(spark, releases)
         rows = self.read_parts(spark, parts)
         return self.fold(rows).select(rows.columns) if len(parts) > 1 else rows
 
     def parts(self, spark: SparkSession, releases: Sequence[str]) -> list[str]:
         """The paths that together hold what the given releases, oldest first, have written."""
-        needed = set(_unfolded(release_number(releases[-1]))) if releases else set()
-        changes = []
-        for folder in reversed([other for other in releases if release_number(other) in needed]):
+        folded, changes = folded_releases(releases), []
+        for folder in reversed([other for other in releases if other not in folded]):
             if filesystem.exists(spark, table_path(folder, self.name)):
                 return [table_path(folder, self.name), *changes]
-            changes.append(table_path(folder, f"{self.name}_changes"))
+            changes.append(table_path(folder, self.name + CHANGES_SUFFIX))
         return changes
 
     def read_parts(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
@@ -75,12 +83,25 @@ class LiveTable:
         return spark.read.schema(self.ddl).parquet(*map(filesystem.literal, parts))
 
 
+@dataclass(frozen=True)
+class LiveView:
+    """A result that readers ``derive`` from some live ``tables``, all as of the same batch."""
+
+    name: str
+    tables: Sequence[LiveTable]
+    derive: Callable[..., DataFrame]
+
+    def read(self, spark: SparkSession, target: str) -> DataFrame:
+        releases = published_releases(spark, target)
+        return self.derive(*(table.as_of(spark, releases) for table in self.tables))
+
+
 class Batch:
     """The output of one micro-batch. Each of a stream's tables must be written once per batch."""
 
     def __init__(self, release: Release, earlier: Sequence[str], scratch: str):
         self.is_first = not earlier
-        self.scratch = scratch
+        self._scratch = scratch
         self._spark = release.spark
         self._release = release
         self._earlier = earlier
@@ -90,21 +111,22 @@ class Batch:
 
         They come back in the caller's session, which unlike a stream's can split hot join keys.
         """
-        path = table_path(self.scratch, name)
+        path = table_path(self._scratch, name)
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
-    def history(self, table: LiveTable, since: int = 0) -> DataFrame:
-        """The rows that earlier batches have written, from batch ``since`` on, not yet folded."""
-        releases = [folder for folder in self._earlier if release_number(folder) >= since]
-        return table.read_parts(self._spark, table.parts(self._spark, releases))
+    def history(self, table: LiveTable) -> DataFrame:
+        """The rows that earlier batches have written, not yet folded."""
+        return table.read_parts(self._spark, self._parts(table, since=0))
 
     def add(self, table: LiveTable, changes: DataFrame) -> None:
         """Record folded changes to a large table, at a cost that follows their number."""
         since = _first_batch_in(self._release.number)
-        if since < self._release.number:
-            changes = table.fold(self.history(table, since).unionByName(changes))
-        self._release.write(f"{table.name}_changes" if since else table.name, changes)
+        parts = self._parts(table, since)
+        if parts:
+            changes = table.fold(table.read_parts(self._spark, parts).unionByName(changes))
+        is_whole = not since or any(part.endswith(table_path("", table.name)) for part in parts)
+        self._release.write(table.name if is_whole else table.name + CHANGES_SUFFIX, changes)
 
     def merge(self, table: LiveTable, changes: DataFrame) -> DataFrame:
         """Write a full copy of the table with the folded changes applied, and return it."""
@@ -115,12 +137,16 @@ class Batch:
     def replace(self, table: LiveTable, rows: DataFrame) -> DataFrame:
         return self._release.write(table.name, rows)
 
+    def _parts(self, table: LiveTable, since: int) -> list[str]:
+        releases = [folder for folder in self._earlier if release_number(folder) >= since]
+        return table.parts(self._spark, releases)
+
 
 def run_stream(
     streams: Streams,
     stream: DataFrame,
     write_batch: Callable[[DataFrame, Batch], object],
-    result: LiveTable,
+    result: LiveTable | LiveView,
     target: str | None,
     output_mode: str = "append",
 ) -> DataFrame:
@@ -130,7 +156,7 @@ def run_stream(
     """
     spark, pace = streams.spark, streams.pace
     target = target or scratch_path(spark)
-    _claim(streams, result, target)
+    _claim(streams, result.name, target)
     own: list[Release] = []
 
     def publish(rows: DataFrame, number: int) -> None:
@@ -140,7 +166,7 @@ def run_stream(
             rows.write.format("noop").mode("append").save()
             return
         release = Release(spark, target, number)
-        with workspace(spark) as scratch:
+        with temporaries(spark) as scratch:
             write_batch(rows, Batch(release, earlier, scratch))
         release.publish()
         own.append(release)
@@ -162,7 +188,13 @@ def run_stream(
     return result.read(spark, target)
 
 
-def _claim(streams: Streams, result: LiveTable, target: str) -> None:
+def folded_releases(releases: Sequence[str]) -> set[str]:
+    """Those of a stream's releases, given oldest first, whose changes a later one includes."""
+    needed = set(_unfolded(release_number(releases[-1]))) if releases else set()
+    return {folder for folder in releases if release_number(folder) not in needed}
+
+
+def _claim(streams: Streams, name: str, target: str) -> None:
     """Mark ``target`` as this stream's, or make sure that it is.
 
     Spark knows a file by its path. If a merge or load has replaced a followed table, all its rows
@@ -171,7 +203,7 @@ def _claim(streams: Streams, result: LiveTable, target: str) -> None:
     spark = streams.spark
     if published_releases(spark, target) and not filesystem.glob(spark, target, _CHECKPOINT):
         raise FileExistsError(f"{target} has releases but no checkpoint to resume from.")
-    identity = hashlib.sha256("\n".join([result.name, *streams.followed]).encode()).hexdigest()
+    identity = hashlib.sha256("\n".join([name, *streams.followed]).encode()).hexdigest()
     claims = filesystem.glob(spark, target, "_STREAM-*")
     if not claims:
         filesystem.touch(spark, f"{target}/_STREAM-{identity}")

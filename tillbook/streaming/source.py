@@ -25,7 +25,6 @@ _STATE_SETTINGS = {
 }
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_IDS_PER_MILLISECOND = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,13 +63,13 @@ class Streams:
         return reader.parquet(table_path(filesystem.literal(folder), f"{{{name}}}"))
 
     def csv_files(self, inbox: str) -> DataFrame:
-        """The ``path`` of each CSV file that arrives, and when it was ``written``.
+        """Each arriving CSV file's ``path``, its hash as ``file_id``, and when it was ``written``.
 
         The contents are left to a batch reader, which can split a large file among many tasks.
         """
         reader = self._follow(inbox, _BINARY_FILE_DDL)
         files = reader.load(filesystem.literal(inbox), "binaryFile", **CSV_FILES)
-        return files.selectExpr("unix_millis(modificationTime) AS written", "path")
+        return files.selectExpr("xxhash64(path) AS file_id", "path", "modificationTime AS written")
 
     def _follow(self, path: str, ddl: str) -> DataStreamReader:
         if not filesystem.exists(self.spark, path):
@@ -83,17 +82,6 @@ class Streams:
         return reader.option("maxFileAge", "36500d")
 
 
-def ids_in_written_order(files: DataFrame) -> dict[str, int]:
-    """Ids for a batch of ``Streams.csv_files`` that also order them against other batches.
-
-    Only the paths are fetched, a list that Spark has already drawn up to plan the batch.
-    """
-    return {
-        path: written * _FILE_IDS_PER_MILLISECOND + place
-        for place, (written, path) in enumerate(sorted(files.collect()))
-    }
-
-
 def distinct_changes(feed: DataFrame) -> DataFrame:
     """Let each ``change_id`` of a stream through once, however far apart its copies arrive.
 

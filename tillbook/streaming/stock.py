@@ -9,40 +9,44 @@ from pyspark.sql import functions as F
 
 from tillbook.loading import rules
 from tillbook.operators.joins import TouchedKeys
-from tillbook.operators.keyed import last_per_key, latest_change, union_all
-from tillbook.schema import ORDER_ITEMS, STOCKS
+from tillbook.operators.keyed import last_per_key, union_all
+from tillbook.schema import CSV_LINES, ORDER_ITEMS, STOCKS
 from tillbook.sources.csv_folder import read_csv_files
-from tillbook.sources.delivery import FILE_ORDER, Delivery, describe_files
+from tillbook.sources.delivery import FILE_EXTENT, FILE_ORDER, Delivery, describe_files
 from tillbook.sources.releases import published_releases
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import Tables
 from tillbook.streaming.corrections import signed_versions
-from tillbook.streaming.sink import Batch, LiveTable, run_stream, summed_by
-from tillbook.streaming.source import Pace, Streams, ids_in_written_order
+from tillbook.streaming.sink import (
+    Batch,
+    LiveTable,
+    LiveView,
+    run_stream,
+    summed_by,
+    without_retracted,
+)
+from tillbook.streaming.source import Pace, Streams
 
 STOCK_LEVELS = LiveTable(
     "stock_levels",
-    f"{STOCKS.ddl}, file_id bigint, line_no bigint",
-    partial(last_per_key, key=STOCKS.key, order=FILE_ORDER),
-)
-STOCK_REJECTS = LiveTable(
-    "rejects",
-    "file_id bigint, line_no bigint, reason string, line string",
-    lambda rejects: rejects.distinct(),
-)
-INBOX_FILES = LiveTable("inbox_files", "file_id bigint, path string")
-LINE_VERSIONS = LiveTable(
-    "line_versions",
-    "order_id bigint, item_id bigint, changed_at timestamp, change_id bigint, product_id bigint,"
-    " quantity int",
-    partial(latest_change, key=ORDER_ITEMS.key),
+    f"{STOCKS.ddl}, file_id bigint, line_no bigint, written timestamp, path string",
+    partial(last_per_key, key=STOCKS.key, order=["written", "path", *FILE_ORDER]),
 )
-UNITS_ORDERED = LiveTable(
-    "units_ordered", "product_id bigint, ordered bigint", summed_by("product_id")
+STOCK_REJECTS = LiveTable("rejects", "file_id bigint, line_no bigint, reason string, line string")
+STOCK_LINES = LiveTable("stock_lines", CSV_LINES.ddl)
+LANDED_FILES = LiveTable("landed_files", "file_id bigint")
+INBOX_FILES = LiveTable("inbox_files", "file_id bigint, path string, written timestamp")
+PRODUCT_BALANCES = LiveTable(
+    "product_balances",
+    "product_id bigint, ordered bigint, in_stock bigint, listed bigint",
+    summed_by("product_id"),
 )
-SHORTFALLS = LiveTable(
-    "shortfalls", "product_id bigint, ordered bigint, in_stock bigint, shortfall bigint"
+SHORTFALL_ALERTS = LiveTable(
+    "shortfall_alerts",
+    "product_id bigint, ordered bigint, in_stock bigint, shortfall bigint, sign bigint",
+    without_retracted,
 )
+SHORTFALLS = LiveView("shortfalls", [SHORTFALL_ALERTS], lambda alerts: alerts.drop("sign"))
 
 
 def stream_load_stock_files(
@@ -58,29 +62,43 @@ def stream_load_stock_files(
     ones go to ``STOCK_REJECTS``. Per store and product, the sound record that is last in file order
     wins, whenever it arrives.
 
-    The files come as ``csv_lines``, all lines of one in the same batch, or as CSV files that are
-    moved into an ``inbox`` folder when complete. Those are ordered by the time they were written,
-    and ``INBOX_FILES`` tells the path behind each ``file_id``.
+    The files come as ``csv_lines``, or as CSV files that are moved into an ``inbox`` folder when
+    complete. Those are ordered by the time they were written, then by path, and ``INBOX_FILES``
+    tells the path behind each ``file_id``. If further lines of a known file arrive, they may break
+    it and so revive levels that it had overridden; such a batch judges all lines again.
     """
     tables = Tables(spark, data_dir)
     parents = {field.parent: tables[field.parent] for field in STOCKS.references}
     stored = tables["stocks"].selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no")
     is_stock = F.col("table_name") == STOCKS.name
 
-    def write_lines(lines: DataFrame, batch: Batch) -> None:
-        delivery = Delivery(lines, batch.stage("source_files", describe_files(lines)))
+    def write_outcomes(lines: DataFrame, files: DataFrame, batch: Batch, anew: bool) -> None:
+        files = batch.stage("source_files", files)
+        delivery = Delivery(lines, files, files.count())
         checked = rules.check_references(rules.check_cells(delivery, STOCKS), STOCKS, parents.get)
         records = batch.stage("records", rules.without_sound_lines(checked))
-        levels = rules.sound(records).select(stored.columns)
-        if batch.is_first:
-            levels = levels.union(stored)
-        batch.add(STOCK_LEVELS, STOCK_LEVELS.fold(levels))
-        batch.add(STOCK_REJECTS, rules.faulty(records))
-
-    def write_files(files: DataFrame, batch: Batch) -> None:
-        lines, paths = read_csv_files(spark, ids_in_written_order(files), batch.scratch)
-        batch.add(INBOX_FILES, paths)
-        write_lines(lines.where(is_stock), batch)
+        origins = files.select(*FILE_EXTENT, "written", "path")
+        sound = rules.sound(records).withColumn("table_name", F.lit(STOCKS.name))
+        levels = delivery.join_files(sound, origins).select(*stored.columns, "written", "path")
+        write = batch.replace if anew else batch.add
+        write(STOCK_LEVELS, STOCK_LEVELS.fold(union_all([levels, stored]) if anew else levels))
+        write(STOCK_REJECTS, rules.faulty(records))
+
+    def write_lines(arrivals: DataFrame, batch: Batch) -> None:
+        lines, continued = _unseen_lines(arrivals, batch)
+        if continued:
+            lines = lines.unionByName(batch.history(STOCK_LINES))
+        no_origin = ["timestamp(NULL) AS written", "string(NULL) AS path"]
+        files = describe_files(lines).selectExpr("*", *no_origin)
+        write_outcomes(lines, files, batch, anew=batch.is_first or continued)
+
+    def write_files(arrivals: DataFrame, batch: Batch) -> None:
+        arrivals = batch.stage("arrivals", arrivals)
+        batch.add(INBOX_FILES, arrivals)
+        # Only the paths are fetched, a list that Spark has already drawn up to plan the batch.
+        lines, _ = read_csv_files(spark, dict(arrivals.select("path", "file_id").collect()))
+        files = describe_files(lines.where(is_stock)).join(arrivals, "file_id")
+        write_outcomes(lines, files, batch, anew=batch.is_first)
 
     streams, target = Streams(spark, data_dir, pace), target or scratch_path(spark)
     if inbox:
@@ -88,7 +106,22 @@ def stream_load_stock_files(
     else:
         stream, write_batch = streams["csv_lines"].where(is_stock), write_lines
     levels = run_stream(streams, stream, write_batch, STOCK_LEVELS, target)
-    return levels if published_releases(spark, target) else stored
+    return levels.select(stored.columns) if published_releases(spark, target) else stored
+
+
+def _unseen_lines(arrivals: DataFrame, batch: Batch) -> tuple[DataFrame, bool]:
+    """Record and return the lines that are new, and tell whether some continue a known file."""
+    lines = batch.stage("arrivals", arrivals.dropDuplicates(FILE_ORDER))
+    file_ids = batch.stage("file_ids", lines.select("file_id").distinct())
+    touched, continued = TouchedKeys(file_ids, "file_id"), False
+    known = touched.rows_of(batch.history(LANDED_FILES))
+    if not known.isEmpty():
+        seen = touched.rows_of(batch.history(STOCK_LINES))
+        lines = batch.stage("unseen", lines.join(seen, FILE_ORDER, "left_anti"))
+        continued = not lines.select("file_id").distinct().join(known, "file_id").isEmpty()
+    batch.add(LANDED_FILES, file_ids.join(known, "file_id", "left_anti"))
+    batch.add(STOCK_LINES, lines)
+    return lines, continued
 
 
 def stream_stock_shortfalls(
@@ -96,40 +129,39 @@ def stream_stock_shortfalls(
 ) -> DataFrame:
     """Keep ``SHORTFALLS``: the products of which more is newly ordered than the whole chain holds.
 
-    Only the latest version of a line counts, so a correction can withdraw an alert. A batch checks
-    only the products that it touches, and carries the other alerts over.
+    Only the latest version of a line counts, so a correction can withdraw an alert. The stock is
+    totalled once, by the first batch. Later ones look up the ``PRODUCT_BALANCES`` that they touch,
+    and write only the alerts that they raise or withdraw.
     """
     tables = Tables(spark, data_dir)
-    products, stocks = tables.keys("products"), tables["stocks"].where("quantity > 0")
-
-    def write_batch(changes: DataFrame, batch: Batch) -> None:
-        moves = signed_versions(batch, LINE_VERSIONS, ORDER_ITEMS.key, changes)
-        per_product = moves.where("quantity > 0").groupBy("product_id")
-        added = batch.stage("added", per_product.agg(F.expr("sum(sign * quantity) AS ordered")))
-        batch.add(UNITS_ORDERED, added)
-        standing = union_all(
-            [
-                batch.history(UNITS_ORDERED),
-                stocks.selectExpr("product_id", "quantity AS in_stock"),
-                products.selectExpr("product_id", "true AS listed"),
-            ]
-        )
-        alerts = (
-            union_all([added, TouchedKeys(added, "product_id").rows_of(standing)])
-            .groupBy("product_id")
-            .agg(
-                F.expr("sum(ordered) AS ordered"),
-                F.expr("coalesce(sum(in_stock), 0) AS in_stock"),
-                F.expr("bool_or(listed) AS listed"),
-            )
-            .where("listed AND ordered > in_stock")
-            .selectExpr("product_id", "ordered", "in_stock", "ordered - in_stock AS shortfall")
-        )
-        untouched = batch.history(SHORTFALLS).join(added, "product_id", "left_anti")
-        batch.replace(SHORTFALLS, untouched.unionByName(alerts))
+    opening_balances = [
+        tables["stocks"].where("quantity > 0").selectExpr("product_id", "quantity AS in_stock"),
+        tables["products"].selectExpr("product_id", "1 AS listed"),
+    ]
+
+    def write_batch(moves: DataFrame, batch: Batch) -> None:
+        units = moves.where("quantity > 0").selectExpr("product_id", "sign * quantity AS ordered")
+        added = batch.stage("added", PRODUCT_BALANCES.fold(units))
+        if batch.is_first:
+            balances = PRODUCT_BALANCES.fold(union_all([added, *opening_balances]))
+            batch.add(SHORTFALL_ALERTS, _alerts(batch.replace(PRODUCT_BALANCES, balances), 1))
+            return
+        touched = TouchedKeys(added, "product_id").rows_of(batch.history(PRODUCT_BALANCES))
+        before = batch.stage("before", PRODUCT_BALANCES.fold(touched))
+        after = PRODUCT_BALANCES.fold(union_all([before, added]))
+        batch.add(PRODUCT_BALANCES, added.selectExpr("*", "0L AS in_stock", "0L AS listed"))
+        batch.add(SHORTFALL_ALERTS, without_retracted(_alerts(before, -1).union(_alerts(after, 1))))
 
     streams = Streams(spark, data_dir, pace)
-    stream = streams["order_item_feed"].select(
-        *ORDER_ITEMS.key, "changed_at", "change_id", "product_id", "quantity"
-    )
+    values = ["product_id", "quantity"]
+    stream = signed_versions(streams["order_item_feed"], ORDER_ITEMS.key, values)
     return run_stream(streams, stream, write_batch, SHORTFALLS, target)
+
+
+def _alerts(balances: DataFrame, sign: int) -> DataFrame:
+    return (
+        balances.fillna(0, ["in_stock"])
+        .where("listed > 0 AND ordered > in_stock")
+        .drop("listed")
+        .selectExpr("*", "ordered - in_stock AS shortfall", f"{sign}L AS sign")
+    )
