@@ -10,7 +10,11 @@ from pyspark import TaskContext
 
 from tests.support import plain_load
 from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import write_tables
 from tillbook.loading.refresh import load_products
+from tillbook.loading.retention import free_replaced, list_replaced_data
+from tillbook.plans.baskets import frequent_product_sets
+from tillbook.sources.delivery import CsvFolder
 from tillbook.sources.releases import ConcurrentWriteError, new_release
 from tillbook.sources.scratch import LatestState, materialize, shared_folder, workspace
 from tillbook.sources.tables import Tables
@@ -82,3 +86,44 @@ def test_a_load_is_whole_when_every_reading_task_fails_once(spark, odd_tables):
 
     loaded, _ = plain_load.load(plain_load.files_of(odd_tables))
     assert_rows(products, loaded["products"].values())
+
+
+def test_jobs_leave_no_intermediate_table_behind(spark, odd_tables, tmp_path, target):
+    def scratch_tables() -> set[Path]:
+        return {file.parent for file in Path(shared_folder(spark)).rglob("part-*")}
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "brands.csv").write_text('brand_id,brand_name\n1,"two\nlines"\n')
+    before = scratch_tables()
+
+    load_products(spark, CsvFolder(str(tmp_path / "files"), multiline=True), target)
+    assert scratch_tables() == before
+    sets = frequent_product_sets(spark, odd_tables)
+    assert scratch_tables() - before == {files_behind(sets)[0].parent}
+
+
+def test_freeing_removes_only_replaced_tables_that_this_run_wrote(spark, tmp_path, monkeypatch):
+    warehouse = write_tables(tmp_path, brands=[(0, "Original")])
+
+    def publish(**sizes: int) -> str:
+        with new_release(spark, warehouse) as release:
+            release.write_all({name: spark.range(size) for name, size in sizes.items()})
+        return release.path
+
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr("tillbook.sources.releases._own", {})
+        foreign = publish(brands=1)
+    own = publish(brands=2, stores=3, rejects=4)
+    publish(brands=5, rejects=6)
+    assert list_replaced_data(spark, warehouse).where("bytes > 0").count() == 3
+
+    with new_release(spark, warehouse) as unfinished:
+        unfinished.write("stores", spark.range(7))
+        freed, again = (free_replaced(spark, warehouse) for _ in range(2))
+
+    shown = ["table_name", "rows_freed", "rows_kept", "bytes_freed > 0"]
+    expected = [("brands", 2, 5, True), ("stores", 0, 3, False)]
+    assert_rows(freed.where("rows_kept > 0").selectExpr(*shown), expected)
+    assert freed.count() == 9 and again.where("bytes_freed > 0").isEmpty()
+    assert [path.name for path in Path(own).glob("*.parquet")] == ["stores.parquet"]
+    assert Path(foreign, "brands.parquet").exists() and (tmp_path / "brands.parquet").exists()

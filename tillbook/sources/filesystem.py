@@ -35,6 +35,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -52,5 +58,8 @@ class OwnFolder:
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
+    def remove_child(self, name: str) -> None:
+        self._file_system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)

@@ -20,6 +20,9 @@ from tillbook.sources.scratch import scratch_path
 _MARKER = "_PUBLISHED"
 _RELEASE = re.compile(r"(?P<target>.+)/(?P<name>release-(?P<number>\d{10})-[0-9a-f]+)/?")
 
+# The releases that this application has published, by the name of their folder.
+_own: dict[str, Release] = {}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job replaced a table while this one was writing it."""
@@ -60,10 +63,16 @@ class Release:
         self.number = number
         self._folder = filesystem.OwnFolder(spark, target, f"release-{number:010d}")
         self.path = self._folder.path
+        self.tables: set[str] = set()
+
+    def new_table(self, name: str) -> str:
+        """The path at which to write a table of this release."""
+        self.tables.add(name)
+        return table_path(self.path, name)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back from its files."""
-        path = table_path(self.path, name)
+        path = self.new_table(name)
         rows.write.partitionBy(*partition_by).parquet(path)
         written = self.spark.read.schema(rows.schema).parquet(filesystem.literal(path))
         return written.select(rows.columns) if partition_by else written
@@ -87,6 +96,22 @@ class Release:
     def remove(self) -> None:
         self._folder.remove()
 
+    def remove_table(self, name: str) -> None:
+        if name not in self.tables:
+            raise KeyError(f"This release has written no table {name}.")
+        self._folder.remove_child(f"{name}.parquet")
+        self.tables.remove(name)
+
+
+def own_release(folder: str) -> Release | None:
+    """The release in a folder, if this application has published it."""
+    return _own.get(_RELEASE.fullmatch(folder)["name"])
+
+
+def outputs_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of a release's tables and exports, with their extensions."""
+    return {path.rpartition("/")[2] for path in filesystem.glob(spark, folder, "[^_]*")}
+
 
 @contextmanager
 def new_release(spark: SparkSession, target: str | None) -> Iterator[Release]:
@@ -105,12 +130,10 @@ def new_release(spark: SparkSession, target: str | None) -> Iterator[Release]:
         release.remove()
         raise
     release.publish()
+    _own[_RELEASE.fullmatch(release.path)["name"]] = release
 
 
 def _refuse_lost_updates(release: Release, newcomers: set[str]) -> None:
-    def outputs(folder: str) -> set[str]:
-        return {path.rpartition("/")[2] for path in filesystem.glob(release.spark, folder, "[^_]*")}
-
     for folder in newcomers:
-        if shared := outputs(folder) & outputs(release.path):
+        if shared := outputs_in(release.spark, folder) & outputs_in(release.spark, release.path):
             raise ConcurrentWriteError(f"{folder} has replaced {sorted(shared)}; run again.")
