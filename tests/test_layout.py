@@ -17,6 +17,7 @@ from tillbook.quality import integrity, integrity_sql
 from tillbook.reporting import reports, reports_sql
 from tillbook.reporting.script import run_sql_script
 from tillbook.sources.releases import published_releases
+from tillbook.sources.tables import Tables
 
 SHUFFLE_BY_ORDER = "Exchange hashpartitioning(order_id"
 
@@ -66,14 +67,17 @@ def test_buckets_lapse_once_the_lines_are_replaced(cluster_like, tmp_path, odd_t
     assert plan_of(reports.sales_by_store(cluster_like, warehouse)).count(SHUFFLE_BY_ORDER) == 2
 
 
-def test_an_order_that_outweighs_a_bucket_leaves_the_tables_as_they_are(spark, tmp_path):
+def test_an_order_that_outweighs_a_bucket_is_spread_over_files(cluster_like, tmp_path):
     lines = [(no if no % 3 else 0, no) for no in range(30_000)]
-    warehouse = write_tables(tmp_path, order_items=lines)
+    warehouse = write_tables(tmp_path, store_orders=[(0,)], order_items=lines)
 
-    sizes = bucket_order_tables(spark, warehouse, target=warehouse, buckets=8)
+    sizes = bucket_order_tables(cluster_like, warehouse, target=warehouse, buckets=8)
 
-    assert_rows(sizes.select("buckets", "rows"), [(None, 0), (None, 30_000)])
-    assert not published_releases(spark, warehouse)
+    assert_rows(sizes.select("buckets", "rows"), [(8, 1), (8, 30_000)])
+    assert max(row.largest_file_rows for row in sizes.collect()) < 30_000 / 8
+    assert Tables(cluster_like, warehouse).folder_of("order_items") != warehouse
+    assert_rows(Tables(cluster_like, warehouse).keys("order_items"), lines)
+    assert SHUFFLE_BY_ORDER in plan_of(reports.sales_by_store(cluster_like, warehouse))
 
 
 def test_empty_tables_can_be_bucketed(spark, tmp_path):

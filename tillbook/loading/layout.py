@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.keyed import union_all
-from tillbook.operators.skew import has_hot_group, probe
+from tillbook.operators.skew import MIN_HOT_ROWS
 from tillbook.sources.buckets import BUCKET_KEY, BUCKETED_TABLES, mark_bucketed, write_bucketed
-from tillbook.sources.releases import new_release, table_path
+from tillbook.sources.releases import new_release
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # This many lines make a file of roughly 100 MB, which one task joins comfortably.
 LINES_PER_BUCKET = 8_000_000
 
@@ -28,29 +26,36 @@ def bucket_order_tables(
     Run it after a load or merge, with ``data_dir`` as the target. It shuffles both tables once, and
     later jobs then total lines per order and join them to their orders without a shuffle.
 
-    A bucket is read by a single task. If one order has more lines than a bucket should, nothing is
-    written and ``buckets`` is null, so that jobs go on spreading that order over many tasks.
+    The lines of an order that outweighs a bucket are spread over files of their own. One task
+    would have to read all of such a bucket, so jobs then take the tables file by file and shuffle.
     """
     tables = Tables(spark, data_dir)
-    buckets = buckets or _buckets_for(tables["order_items"])
-    if has_hot_group(probe(tables["order_items"]), [BUCKET_KEY], partitions=buckets):
-        log.warning("One order outweighs a bucket; the tables stay as they are.")
-        return _file_sizes(tables, buckets=None)
+    lines = tables["order_items"]
+    n_lines = lines.count()
+    buckets = buckets or _buckets_for(spark, n_lines)
+    outweighs_bucket = F.col("count") > max(n_lines / buckets, MIN_HOT_ROWS)
+    # There are fewer such orders than buckets.
+    large = F.broadcast(materialize(lines.groupBy(BUCKET_KEY).count().where(outweighs_bucket)))
+    ordinary = lines.join(large, BUCKET_KEY, "left_anti").repartition(buckets, BUCKET_KEY)
+    spread = lines.join(large, BUCKET_KEY, "left_semi").repartitionByRange(BUCKET_KEY, "item_id")
+    laid_out = {
+        "store_orders": tables["store_orders"].repartition(buckets, BUCKET_KEY),
+        "order_items": ordinary.union(spread),
+    }
     with new_release(spark, target) as release:
-        for name in BUCKETED_TABLES:
-            write_bucketed(tables[name], table_path(release.path, name), buckets)
-        mark_bucketed(spark, release.path, buckets)
+        for name, rows in laid_out.items():
+            write_bucketed(rows, release.new_table(name), buckets)
+        mark_bucketed(spark, release.path, buckets, even=large.isEmpty())
     return _file_sizes(Tables(spark, release.path), buckets)
 
 
-def _buckets_for(lines: DataFrame) -> int:
+def _buckets_for(spark: SparkSession, n_lines: int) -> int:
     """Enough buckets to keep each one small and every core busy, as far as Spark allows."""
-    spark = lines.sparkSession
-    wanted = max(math.ceil(lines.count() / LINES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    wanted = max(math.ceil(n_lines / LINES_PER_BUCKET), spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
-def _file_sizes(tables: Tables, buckets: int | None) -> DataFrame:
+def _file_sizes(tables: Tables, buckets: int) -> DataFrame:
     return union_all(
         tables[name]
         .groupBy("_metadata.file_path")

@@ -20,6 +20,7 @@ BUCKETED_TABLES = (STORE_ORDERS.name, ORDER_ITEMS.name)
 BUCKET_KEY = "order_id"
 
 _MARKER = "_BUCKETS-"
+_UNEVEN_MARKER = "_UNEVEN_BUCKETS-"
 
 # Unless this option is off, Spark takes a table's location for a pattern. The location must also be
 # qualified, or it would be taken as relative to Spark's warehouse folder.
@@ -27,12 +28,11 @@ _GLOB_OPTION = "__globPaths__"
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write a new table with one sorted file per bucket."""
+    """Write a new table, with one sorted file for each bucket in each partition of ``rows``."""
     spark = rows.sparkSession
     with _catalog_entry(spark) as entry:
         (
-            rows.repartition(buckets, BUCKET_KEY)
-            .write.bucketBy(buckets, BUCKET_KEY)
+            rows.write.bucketBy(buckets, BUCKET_KEY)
             .sortBy(BUCKET_KEY)
             .option(_GLOB_OPTION, False)
             .saveAsTable(entry, format="parquet", path=filesystem.qualified(spark, path))
@@ -50,12 +50,12 @@ def read_bucketed(spark: SparkSession, path: str, ddl: str, buckets: int) -> Dat
         return spark.table(entry)
 
 
-def mark_bucketed(spark: SparkSession, folder: str, buckets: int) -> None:
-    filesystem.touch(spark, f"{folder}/{_MARKER}{buckets}")
+def mark_bucketed(spark: SparkSession, folder: str, buckets: int, even: bool) -> None:
+    filesystem.touch(spark, f"{folder}/{_MARKER if even else _UNEVEN_MARKER}{buckets}")
 
 
 def bucket_count(spark: SparkSession, folder: str) -> int | None:
-    """The number of buckets of the orders and lines in ``folder``, if it is marked with one."""
+    """The number of buckets of the orders and lines in ``folder``, if each suits one task."""
     markers = filesystem.glob(spark, folder, f"{_MARKER}*")
     return int(markers[0].rpartition("-")[2]) if markers else None
 
