@@ -38,6 +38,9 @@ def test_the_exit_status_tells_failures_from_mistaken_requests(odd_tables, tmp_p
     assert main(["script", str(script), odd_tables, "1"]) == 0
     assert main(["script", str(script), odd_tables]) == 1
     assert main(["script", str(tmp_path / "none.sql")]) == 2
+    assert main(["apply_correction_script", odd_tables, "--script", str(script)]) == 1
+    script.write_text("SELECT 'no heading';")
+    assert main(["script", str(script), odd_tables]) == 2
     assert main(["sales_by_store", str(tmp_path / "nowhere")]) == 2
     assert main(["sales_by_store", odd_tables, "--output", str(tmp_path)]) == 2
     assert main(["reports", odd_tables, "11"]) == 2

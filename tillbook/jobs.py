@@ -13,8 +13,8 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillbook.loading import diagnostics, export, layout, refresh, strict
-from tillbook.merging import feeds, files, store_totals
+from tillbook.loading import diagnostics, export, layout, refresh, retention, retry, strict
+from tillbook.merging import corrections, feeds, files, store_totals
 from tillbook.models import customers as customer_models
 from tillbook.models import demand, products, recommendations, shipping, unusual_orders
 from tillbook.plans import (
@@ -37,10 +37,10 @@ from tillbook.streaming import stock as live_stock
 Job = Callable[..., DataFrame]
 
 AREAS = {
-    "Loading": (refresh, strict, diagnostics, layout, export),
+    "Loading": (refresh, strict, retry, diagnostics, layout, export, retention),
     "Reports": (reports, catalogue, script),
     "Quality": (source_files, integrity),
-    "Merging": (feeds, files, store_totals),
+    "Merging": (feeds, files, store_totals, corrections),
     "Sales": (sales_fact, sales, pricing, baskets, estimates),
     "Stores and customers": (inventory, fulfilment, staff, customers),
     "Streams": (live_orders, live_sales, live_stock),
