@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import decontamination, lines, mixing, quality, simhash
 from tillbook.llm.queries import SOURCE_WEIGHTS
-from tillbook.sources.scratch import LatestState
+from tillbook.sources.scratch import LatestState, temporaries
 from tillbook.sources.tables import Tables
 
 
@@ -58,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. A stage's files go once the next is written."""
     docs, latest = Tables(spark, sf_dir)["documents"], LatestState(spark)
     for _, stage in STAGES:
-        docs = latest.store(stage(spark, docs, sf_dir))
+        with temporaries(spark):
+            docs = latest.store(stage(spark, docs, sf_dir))
     return docs
