@@ -31,8 +31,8 @@ LAYOUTS = {
     f"<aside><p>{NOISE}</p></aside></main><footer>{NOISE}</footer>",
     "classes": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{BODY}</div>'
     f'<div class="comments">{f"<article><p>{NOISE}</p></article>" * 9}</div>',
-    "anonymous": f"<div><div>We use cookies.</div></div><div>{MENU}</div><div><div>{BODY}</div></div>"
-    f"<div>{MENU}</div><div>Copyright by the owners</div>",
+    "anonymous": f"<div><div>We use cookies.</div></div><div>{MENU}</div>"
+    f"<div><div>{BODY}</div></div><div>{MENU}</div><div>Copyright by the owners</div>",
     "table": f"<table><tr><td><div>{MENU}</div><td>{BODY}</table>",
     "inset": f"<article><header><h1><b>Title</b></h1><p>By someone</p></header><p>{A}"
     f'<div class="ad"><p>{NOISE}</p></div><form><input><label>Mail</label></form><p>{B}'
@@ -72,8 +72,8 @@ def test_markup_references_and_white_space():
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <li> <a> </a> <h1> <header> <article> </article> <nav> </div> <br> <svg/> <!--"
-            f" <script> < > </ = \" word &#{'9' * 5000};".split()
+            "<p> </p> <li> <a> </a> <h1> <header> <article> </article> <nav> </div> <br>"
+            f" <svg/> <!-- <script> < > </ = \" word &#{'9' * 5000};".split()
         ),
         max_size=20,
     )

@@ -23,7 +23,9 @@ def scan(spark, texts, **options) -> list:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
-    *[st.lists(st.integers(0, 3), min_size=1, max_size=15)] * 2, st.integers(-6, 6), st.integers(0, 6)
+    *[st.lists(st.integers(0, 3), min_size=1, max_size=15)] * 2,
+    st.integers(-6, 6),
+    st.integers(0, 6),
 )
 def test_alignment_scores_equal_those_of_the_full_table(template, text, low, width):
     table: dict = {}

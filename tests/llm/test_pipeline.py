@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import odd_rows, prose, same_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashing_columns
 from tillbook.llm import queries
 from tillbook.llm.queries_sql import COMMON_LINES
 from tillbook.sources.scratch import materialize
@@ -14,9 +14,13 @@ ITEM = prose(500, 40)
 
 
 def corpus(spark, rows):
-    full = [(key, text, None, "web" if key else None, text and len(text) or None) for key, text in rows]
-    ddl = "doc_id long, text string, lang string, source string, n_chars long"
-    return with_clashing_columns(local_table(spark, full, ddl))
+    docs = documents(spark, rows).selectExpr(
+        "*",
+        "string(NULL) AS lang",
+        "IF(doc_id IS NULL, NULL, 'web') AS source",
+        "bigint(length(text)) AS n_chars",
+    )
+    return with_clashing_columns(docs)
 
 
 @pytest.fixture
@@ -46,13 +50,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     same_rows(mixed.collect(), [(n, text, 1) for n, text in clean.items()])
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), list(zip(dict(corpus_pipeline.STAGES), [6, 11, 6, 11, 9])))
-def test_stages_take_odd_rows_and_no_rows(spark, folder, stage, n_kept):
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("quality_rules", [9004, 9005, 9005, 9006, 9006, None]),
+        ("line_dedup", [key for key, _ in odd_rows()]),
+        ("simhash_near_dedup", [9001, 9004, 9005, 9006, 9006, -(2**62)]),
+        ("benchmark_decontamination", [key for key, _ in odd_rows()]),
+    ],
+)
+def test_stages_take_odd_rows_and_no_rows(spark, folder, stage, kept_ids):
     apply = dict(corpus_pipeline.STAGES)[stage]
-    assert apply(spark, corpus(spark, odd_rows()), folder).count() == n_kept
+    kept = apply(spark, corpus(spark, odd_rows()), folder).collect()
+    same_rows([row[:1] for row in kept], zip(kept_ids))
     assert apply(spark, corpus(spark, []), folder).collect() == []
 
 
+def test_the_mixing_stage_takes_odd_rows_and_no_rows(spark, folder):
+    mixed = corpus_pipeline.mix_sources(spark, corpus(spark, odd_rows()), folder).collect()
+    assert sorted(row.copy for row in mixed if row.source is None) == [1, 2, 3]
+    assert all(row.text.strip() for row in mixed) and 9004 in {row.doc_id for row in mixed}
+    assert corpus_pipeline.mix_sources(spark, corpus(spark, []), folder).collect() == []
+
+
 def test_the_line_report_equals_its_sql(spark, sample_tables):
     database = duckdb.connect()
     database.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")

@@ -72,7 +72,8 @@ def test_exactly_half_of_the_words_may_repeat(spark):
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, large_tables):
     tables = Tables(spark, large_tables)
     judged = assess_quality(tables["documents"]).where("NOT base_failed")
-    rates = judged.join(tables["labels"], "doc_id").groupBy("quality").agg(F.avg(F.expr("int(kept)")))
+    by_label = judged.join(tables["labels"], "doc_id").groupBy("quality")
+    rates = by_label.agg(F.expr("avg(int(kept))"))
     assert dict(rates.collect()) == pytest.approx({0: 0.0, 1: 1.0}, abs=0.01)
 
 

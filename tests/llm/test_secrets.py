@@ -14,8 +14,9 @@ from tillbook.llm.markov import fit_randomness_model
 from tillbook.llm.secrets import bootstrap_samples, scan_secrets
 from tillbook.sources.tables import Tables
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    ("assign", ASSIGNMENT, 8),
     ("access", "(AKIA[A-Z0-9]+)", 16),
     ("hex", "([0-9a-f]+)", 32),
 ]
@@ -45,8 +46,9 @@ def test_pattern_findings_equal_those_of_a_plain_search(spark, model):
     docs = with_clashing_columns(documents(spark, rows)).withColumn("secrets", F.lit(1))
     found = scan_secrets(docs, model).collect()
     expected = [(key, plain_findings(text)) for key, text in rows]
-    assert {kind for _, findings in expected for kind, *_ in findings} == {"assign", "access", "hex"}
-    same_rows([(r.doc_id, [s[:] for s in r.secrets if s.kind != "random"]) for r in found], expected)
+    assert {kind for _, own in expected for kind, *_ in own} == {"assign", "access", "hex"}
+    by_pattern = [(r.doc_id, [s[:] for s in r.secrets if s.kind != "random"]) for r in found]
+    same_rows(by_pattern, expected)
 
 
 def test_held_out_keys_are_found_and_real_identifiers_are_not(spark, model):

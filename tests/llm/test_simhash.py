@@ -41,7 +41,9 @@ def plain_classes(codes: list[int], distance: int) -> list[frozenset]:
     ("distance", "page_size", "lead_blocks"),
     [(4, 4096, 1), (4, 16, 1), (4, 200, 2), (2, 200, 3), (7, 100, 1), (0, 100, 1)],
 )
-def test_the_index_connects_what_all_pairs_would(spark, monkeypatch, distance, page_size, lead_blocks):
+def test_the_index_connects_what_all_pairs_would(
+    spark, monkeypatch, distance, page_size, lead_blocks
+):
     chance = random.Random(distance)
 
     def moved(code: int, bits: int) -> int:

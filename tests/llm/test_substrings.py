@@ -51,7 +51,8 @@ def test_the_index_equals_a_plain_sort_of_all_suffixes(tmp_path, seed):
     assert prefixes == shared
     assert sorted(zip(texts, transform)) == sorted(zip(texts, before))
     twice = {text[:depth] for text, length in zip(texts, shared) if length == depth}
-    assert {r[1:] for r in repeats} == {(n, at) for text, n, at in suffixes if text[:depth] in twice}
+    places = {(n, at) for text, n, at in suffixes if text[:depth] in twice}
+    assert {repeat[1:] for repeat in repeats} == places
     assert len({(kind, strings[n][at : at + depth]) for kind, n, at in repeats}) == len(twice)
     assert len({kind for kind, *_ in repeats}) == len(twice)
     assert list(tmp_path.iterdir()) == []

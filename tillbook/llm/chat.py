@@ -81,9 +81,10 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parse formatted conversations again, and digest what a model would see and be trained on.
 
-    Per ``tree_id`` and ``leaf_id``: ``n_turns``; ``turns_sha256`` of each turn's role and text, each
-    followed by a line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss
-    mask; and ``formatted_chars``. The parts of a conversation stream through the digests in order.
+    Per ``tree_id`` and ``leaf_id``: ``n_turns``; ``turns_sha256`` of each turn's role and text,
+    each followed by a line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the
+    loss mask; and ``formatted_chars``. The parts of a conversation stream through the digests in
+    order.
     """
     schema = StructType([*formatted.select(*_PATH).schema, *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)

@@ -135,10 +135,10 @@ class _Reader:
             name, position = name.lower(), match.end()
             if closing:
                 self._close(name)
-            elif name in _UNRENDERED:
+            elif name in _UNRENDERED and not attributes.endswith("/"):
                 end = re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE)
-                position = position if attributes.endswith("/") else end.search(page, position).end()
-            elif name:
+                position = end.search(page, position).end()
+            elif name and name not in _UNRENDERED:
                 self._start(name, attributes)
         self._text(page[position:])
 

@@ -138,7 +138,7 @@ class _Scanner:
 
 
 def _winnowed(tokens: np.ndarray) -> np.ndarray:
-    """The places of a template's fingerprints. A short one keeps more, so no edit hides them all."""
+    """Where a template's fingerprints are. A short one keeps more, lest one edit hide them all."""
     hashes = gram_hashes(tokens, _GRAM)
     return np.unique(winnow(hashes, min(1 + len(hashes) // _GRAMS_PER_WIDTH, _MAX_WINNOW_WIDTH)))
 

@@ -31,7 +31,9 @@ _PLACE = [*KEY, "position"]
 _OCCURRENCE = f"hash_high long, hash_low long, {KEY_DDL}, position int"
 
 
-def keep_bitmaps(docs: DataFrame, *, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame, *, min_documents: int = 10, keep_first: bool = False
+) -> DataFrame:
     """Which lines of each document stay: ``doc_id``, its key, ``n_lines``, ``n_dropped``, ``keep``.
 
     Texts are split at line feeds. Lines are compared without white space at their ends and with A

@@ -92,7 +92,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     )
     taken = keyed(docs).withColumn("origin", F.struct("doc.source")).join(wanted, [*KEY, "origin"])
     numbered = taken.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return numbered.select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")
+    return numbered.withColumn("doc", F.col("doc").withField("copy", F.col("copy"))).select("doc.*")
 
 
 def _targets(sized: DataFrame, weights: SourceWeight, share: float, max_copies: int) -> DataFrame:

@@ -44,9 +44,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     """The turns of each tree's best paths, or with None of all its paths.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    The result has ``tree_id``, ``leaf_id``, ``path_score``, ``turn`` (from 0), ``role`` and ``text``.
-    Paths rank by the mean of their non-null scores, unscored ones last; ties go to the longer path,
-    then to the lower leaf id.
+    The result has ``tree_id``, ``leaf_id``, ``path_score``, ``turn`` (from 0), ``role`` and
+    ``text``. Paths rank by the mean of their non-null scores, unscored ones last; ties go to the
+    longer path, then to the lower leaf id.
 
     A message whose parent is null or not in its tree is a root. Messages in or below a circle of
     replies have no root and lie on no path. Of rows with the same id in a tree, the greatest by

@@ -2,8 +2,8 @@
 
 The suffixes are sorted by column-wise insertion, which takes one pass per byte of the longest
 string and so cannot be run on whole documents. The corpus is therefore cut into short ``pieces``,
-dealt out by their anchors so that equal windows meet, and each task indexes the pieces that it gets.
-The index tells which windows are the first of their kind. All others are repeats.
+dealt out by their anchors so that equal windows meet, and each task indexes the pieces that it
+gets. The index tells which windows are the first of their kind. All others are repeats.
 
 Three steps keep this small and even, and none can change the result. A piece whose anchor occurs
 only once meets no other, and stays at home. Of identical pieces, only the earliest travels on. An
@@ -166,7 +166,8 @@ class _Tasks:
                 [starts - offsets[owners], ends - offsets[owners]], ["start", "end"]
             )
             kept_offsets = _ints(offsets - offsets_of(ends - starts)[first_runs])
-            kept = [None, *map(pa.py_buffer, (kept_offsets, data[~_covered(starts, ends, len(data))]))]
+            kept_data = data[~_covered(starts, ends, len(data))]
+            kept = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept_data)]
             yield pa.record_batch(
                 {
                     "doc_id": docs["doc_id"],
@@ -217,7 +218,7 @@ class _Tasks:
 
 
 def _whole_groups(batches: Batches, size: int) -> Batches:
-    """Regroup rows that are sorted by anchor into batches of about ``size`` that split no anchor."""
+    """Regroup rows, sorted by anchor, into batches of about ``size`` that split no anchor."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         held.append(batch)
