@@ -45,5 +45,8 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def training_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
     """The rows of at most ``size`` ids, the same in every run: those whose hashes are lowest."""
     draw = F.xxhash64(id_column)
-    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(size)
+    # Only about twice as many hashes as are wanted go to the task that picks the lowest.
+    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    draws = rows.select(draw.alias("draw")).where(F.col("draw") <= (2 * share - 1) * 2.0**63)
+    lowest = draws.orderBy("draw").limit(size)
     return rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
