@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -77,3 +79,23 @@ def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     flagged = flag_contaminated(documents(spark, ITEMS), benchmark(spark, []))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ITEMS)
+
+
+def test_seeds_lose_no_pair_and_no_tile(spark):
+    chance = random.Random(1)
+    items = [chance.choices("abcd", k=chance.randint(3, 12)) for _ in range(15)]
+    docs = [chance.choices("abcde", k=chance.randint(0, 40)) for _ in range(30)]
+    expected = [
+        (doc_id, item_id, tiles)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        for tiles in [plain_tiles(item, doc, 3)]
+        if 2 * sum(length for *_, length in tiles) >= len(item)
+    ]
+    leaks = find_leaks(
+        documents(spark, enumerate(map(" ".join, docs))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+        LeakRule(min_tile=3),
+    )
+    assert len(expected) > 50
+    same_rows([(r.doc_id, r.item_id, list(map(tuple, r.tiles))) for r in leaks.collect()], expected)

@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillbook.llm.documents import KEY, drop_documents, key_columns
-from tillbook.llm.grams import GramIndex
+from tillbook.llm.grams import GramIndex, gram_hashes
 from tillbook.llm.texts import Tokens, per_text, ranges, tokenize
-from tillbook.llm.tiling import greedy_tiles
+from tillbook.llm.tiling import Tile, greedy_tiles
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.sources.scratch import materialize
 
@@ -30,6 +30,7 @@ _LEAKS = (
     "array<struct<item_id: long, coverage: double,"
     " tiles: array<struct<item_start: int, doc_start: int, length: int>>>>"
 )
+_NO_TOKEN = 0
 
 
 @dataclass(frozen=True)
@@ -125,10 +126,12 @@ def _leaks_of_block(docs: DataFrame, shared: Broadcast, rule: LeakRule) -> DataF
         item_ids, token_fields, index_fields = shared.value
         items, index, tokens = Tokens(*token_fields), GramIndex(*index_fields), tokenize(texts)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, _, seeds in index.probe(tokens):
+        for text, places, seeds in index.probe(tokens):
+            order = np.argsort(seeds)
+            places, seeds = places[order], seeds[order]
             for item in _candidates(seeds, index, items, rule.min_coverage):
                 wanted = items.of_text(item)
-                tiles = greedy_tiles(wanted, tokens.of_text(text), rule.min_tile)
+                tiles = _tile(wanted, tokens.of_text(text), places, seeds, rule.min_tile)
                 coverage = sum(tile.length for tile in tiles) / len(wanted)
                 if coverage >= rule.min_coverage:
                     found[text].append((item_ids[item], coverage, tiles))
@@ -148,3 +151,19 @@ def _candidates(
     seeded, firsts = np.unique(sources[order], return_index=True)
     lengths = items.offsets[seeded + 1] - items.offsets[seeded]
     return seeded[np.add.reduceat(newly_covered, firsts) / lengths >= min_coverage]
+
+
+def _tile(
+    item: np.ndarray, doc: np.ndarray, places: np.ndarray, seeds: np.ndarray, min_tile: int
+) -> list[Tile]:
+    """Tile only the parts of a document that lie under the item's own among its sorted seeds.
+
+    A document that holds a whole benchmark thus costs in proportion to its length.
+    """
+    own = np.unique(gram_hashes(item, min_tile))
+    firsts, ends = (np.searchsorted(seeds, own, side) for side in ("left", "right"))
+    seeded = np.unique(places[ranges(firsts, ends - firsts), None] + np.arange(min_tile))
+    gaps = np.flatnonzero(np.diff(seeded) > 1) + 1
+    excerpt, origins = np.insert(doc[seeded], gaps, _NO_TOKEN), np.insert(seeded, gaps, -1)
+    tiles = greedy_tiles(item, excerpt, min_tile)
+    return [tile._replace(doc_start=int(origins[tile.doc_start])) for tile in tiles]
