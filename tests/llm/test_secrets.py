@@ -67,8 +67,8 @@ def test_held_out_keys_are_found_and_real_identifiers_are_not(spark, model):
 
 def test_the_model_adds_a_span_only_where_no_pattern_covers_it(spark, model):
     key = "q7Zp2LxV9mKd4RtB8wYc1NhG"
-    [row] = scan_secrets(documents(spark, [(1, f"é {key} token={key}")]), model).collect()
-    assert row.secrets == [("random", 2, 26), ("assign", 33, 57)]
+    [row] = scan_secrets(documents(spark, [(1, f"é {key} token={key}.{key}")]), model).collect()
+    assert row.secrets == [("random", 2, 26), ("assign", 33, 82)]
 
 
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, model, sample_tables, capsys):

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.documents import text_or_empty
-from tillbook.llm.expressions import running_totals
+from tillbook.llm.expressions import running
 from tillbook.llm.reply_trees import as_reply_trees, best_paths
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -113,7 +113,7 @@ def _loss_spans(turns: Column) -> Column:
         end = turn_end - len(f"{END}\n")
         return F.struct((end - turn["trained_chars"]).alias("start"), end.alias("end"))
 
-    turn_ends = running_totals(F.transform(turns, lambda turn: F.length(turn["written"])))
+    turn_ends = running(F.transform(turns, lambda turn: F.length(turn["written"])))
     return F.filter(F.zip_with(turns, turn_ends, span), lambda s: s["start"] < s["end"])
 
 

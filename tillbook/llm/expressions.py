@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,12 +14,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an integer array, by doubling strides: n log n additions, not n²."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The prefix sums, or maxima, of whole numbers from 0 up, in n log n steps rather than n²."""
 
     def add_stride(totals: Column, doublings: Column) -> Column:
         stride = F.pow(2, doublings).cast("int")
-        return F.transform(totals, lambda total, i: total + F.zeroifnull(F.get(totals, i - stride)))
+        return F.transform(totals, lambda x, i: combine(x, F.zeroifnull(F.get(totals, i - stride))))
 
     def scan(values: Column) -> Column:
         last = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")

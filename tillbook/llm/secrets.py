@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import text_or_empty, training_sample
-from tillbook.llm.expressions import let, running_totals
+from tillbook.llm.expressions import let, running
 from tillbook.llm.markov import RandomnessModel
 
 # The kinds of findings, in the order in which those with the same start are listed.
@@ -119,7 +119,7 @@ def _find(
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
+        ends = running(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
         found = F.array_compact(F.zip_with(values, ends, finding))
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
@@ -128,14 +128,13 @@ def _find(
 
 
 def _without_known_randoms(findings: Column) -> Column:
-    """Name the kinds of sorted findings, and drop random strings within the finding before them."""
+    """Name the kinds of sorted findings, and drop random strings that lie within earlier ones."""
 
-    def is_new(finding: Column, place: Column) -> Column:
-        reach = F.zeroifnull(F.get(findings, place - 1)["end"])
-        return (finding["rank"] != KINDS.index("random")) | (finding["end"] > reach)
+    def named(finding: Column, reach: Column) -> Column:
+        kind = F.lit(list(KINDS))[finding["rank"]]
+        start, end = finding["start"].alias("start"), finding["end"].alias("end")
+        is_new = (kind != "random") | (finding["end"] > reach)
+        return F.when(is_new, F.struct(kind.alias("kind"), start, end))
 
-    def named(finding: Column) -> Column:
-        kind = F.lit(list(KINDS))[finding["rank"]].alias("kind")
-        return F.struct(kind, finding["start"].alias("start"), finding["end"].alias("end"))
-
-    return F.transform(F.filter(findings, is_new), named)
+    reaches = running(F.array_prepend(findings["end"], 0), F.greatest)
+    return F.array_compact(F.zip_with(findings, reaches, named))
