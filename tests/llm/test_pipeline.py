@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashing_columns
 from tillbook.llm import queries
+from tillbook.llm.__main__ import main
 from tillbook.llm.queries_sql import COMMON_LINES
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables, local_table
@@ -95,3 +96,11 @@ def test_the_line_report_equals_its_sql(spark, sample_tables):
 def test_reports_have_one_row_per_document(spark, sample_tables, report):
     ids = Tables(spark, sample_tables)["documents"].select("doc_id").collect()
     same_rows([row[:1] for row in report(spark, sample_tables).collect()], ids)
+
+
+def test_a_report_runs_from_the_command_line(spark, sample_tables, tmp_path, capsys):
+    main(["license_matches", sample_tables])
+    assert "licenses" in capsys.readouterr().out
+    main(["page_texts", sample_tables, "--output", str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert written.where("n_chars > 0").count() == Tables(spark, sample_tables)["pages"].count()
