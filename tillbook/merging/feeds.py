@@ -13,7 +13,7 @@ from tillbook.operators.keyed import upsert
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.schema import ORDER_ITEM_FEED, ORDER_ITEMS, STORE_ORDERS
 from tillbook.sources.releases import new_release
-from tillbook.sources.scratch import materialize, workspace
+from tillbook.sources.scratch import materialize, temporaries
 from tillbook.sources.tables import Tables
 
 
@@ -33,8 +33,8 @@ def upsert_order_items(spark: SparkSession, data_dir: str, target: str | None =
     and an earlier sound version of the line applies in its place.
     """
     tables = Tables(spark, data_dir)
-    with workspace(spark) as scratch, new_release(spark, target) as release:
-        changes = materialize(_checked_line_changes(tables), scratch)
+    with temporaries(spark), new_release(spark, target) as release:
+        changes = materialize(_checked_line_changes(tables))
         release.write("held_back_changes", changes.where("reason IS NOT NULL").distinct())
         merged = upsert(tables["order_items"], changes.where("reason IS NULL"), ORDER_ITEMS)
         return release.write("order_items", merged)
@@ -49,6 +49,11 @@ def order_status_history(
     begins. The last period of an order is open: its ``valid_to`` is null.
     """
     feed = Tables(spark, data_dir)["order_feed"]
+    with temporaries(spark), new_release(spark, target) as release:
+        return release.write("order_status_history", _status_periods(feed))
+
+
+def _status_periods(feed: DataFrame) -> DataFrame:
     changes = feed.select("order_id", "changed_at", "change_id", "order_status").distinct()
     timeline = OrderedGroups(["order_id"], ["changed_at", "change_id"])
     first_changes = timeline.scan(
@@ -57,7 +62,7 @@ def order_status_history(
         overall={"all_changes": F.lit(1)},
         previous={"status_before": F.col("order_status")},
     ).where("change_no = 1 OR NOT (order_status <=> status_before)")
-    periods = timeline.scan(
+    return timeline.scan(
         first_changes,
         running={"period_no": F.lit(1)},
         following={"valid_to": F.col("changed_at"), "next_change_no": F.col("change_no")},
@@ -69,8 +74,6 @@ def order_status_history(
         "valid_to",
         "coalesce(next_change_no, all_changes + 1) - change_no AS changes",
     )
-    with new_release(spark, target) as release:
-        return release.write("order_status_history", periods)
 
 
 def _checked_line_changes(tables: Tables) -> DataFrame:

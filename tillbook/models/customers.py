@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.models.fitting import as_features, fit_probability, standardised
 from tillbook.periods import LEARNING_CUTOFF, PERIOD_END
 from tillbook.plans.totals import totals_per_customer
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 _SEEDS = range(10)
@@ -49,6 +49,7 @@ def segment_customers(
     return clustered.select(*customers.columns, segment.alias("segment"))
 
 
+@keeps_only_result
 def predict_repeat_purchase(
     spark: SparkSession, data_dir: str, cutoff: date = LEARNING_CUTOFF, horizon_days: int = 184
 ) -> DataFrame:

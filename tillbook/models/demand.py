@@ -12,7 +12,7 @@ from tillbook.models.fitting import weighted_sum
 from tillbook.operators.keyed import union_all
 from tillbook.periods import FORECAST_START, PERIOD_END
 from tillbook.plans.inventory import SHELF, ordered_lines
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 _WEEKS_PER_YEAR = 365.25 / 7
@@ -98,6 +98,7 @@ def _chain_curve(chain: DataFrame) -> Column:
     return F.exp(weighted_sum([F.expr(term) for term in terms], coefficients))
 
 
+@keeps_only_result
 def plan_replenishment(
     spark: SparkSession,
     data_dir: str,

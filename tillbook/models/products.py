@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import splittable
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 HELD_OUT = "product_id % 5 = 0"
@@ -57,6 +57,7 @@ def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.selectExpr("product_id", "list_price", "exp(prediction) AS estimated_price")
 
 
+@keeps_only_result
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for each product whose own is null or unknown, and for held-out products.
 

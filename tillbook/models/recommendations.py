@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.keyed import top_per_key
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.periods import LEARNING_CUTOFF
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 # A chart ranks products by their buyers. There is one per category and one for all products.
@@ -27,6 +27,7 @@ _CHART = ["overall", "category_id"]
 _PLACES_PER_ROW = 10_000
 
 
+@keeps_only_result
 def recommend_products(
     spark: SparkSession, data_dir: str, cutoff: date = LEARNING_CUTOFF, count: int = 10
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models.fitting import fit_probability
 from tillbook.periods import LEARNING_CUTOFF
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 # What is known about an order when it is taken, besides its store.
@@ -31,6 +31,7 @@ _TERMS = [
 _PRIOR_ORDERS = 5
 
 
+@keeps_only_result
 def predict_late_shipment(
     spark: SparkSession, data_dir: str, cutoff: date = LEARNING_CUTOFF
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.operators.joins import splittable
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.quantiles import exact_cut_points
 from tillbook.plans.totals import totals_per_customer, with_net
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 
@@ -85,6 +85,7 @@ def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that share an email or a phone, directly or through other accounts.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.hierarchy import subtree_totals, trace_to_top
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.plans.totals import staff_with_sales
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
 
@@ -50,6 +50,7 @@ def staff_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def manager_team_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, orders and net sales of each member's team: themselves and everyone below them."""
     tables = Tables(spark, data_dir)
