@@ -34,9 +34,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     """The lines of all CSV files below ``folder``, and the path that each ``file_id`` names."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
-    text = _read_text(spark, [folder])
-    paths = sorted(map(unquote, text.inputFiles()))
-    return _numbered_lines(text, {path: file_id for file_id, path in enumerate(paths, start=1)})
+    return _numbered_lines(_read_text(spark, [folder]), {})
 
 
 def read_csv_files(spark: SparkSession, file_ids: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
@@ -83,11 +81,12 @@ def _numbered_lines(text: DataFrame, file_ids: Mapping[str, int]) -> tuple[DataF
 
 
 def _files(text: DataFrame, file_ids: Mapping[str, int]) -> DataFrame:
+    """One row per file. Without ``file_ids``, files are numbered in the order of their paths."""
     ids = {re.sub(_SCHEME, "", path): file_id for path, file_id in file_ids.items()}
     rows = []
-    for uri in text.inputFiles():
+    for place, uri in enumerate(sorted(text.inputFiles(), key=unquote), start=1):
         path, location = unquote(uri), re.sub(_SCHEME, "", uri)
-        rows.append((ids[unquote(location)], _table_name(path), path, location))
+        rows.append((ids[unquote(location)] if ids else place, _table_name(path), path, location))
     ddl = "file_id bigint, table_name string, path string, location string"
     return local_table(text.sparkSession, rows, ddl)
 
