@@ -172,7 +172,8 @@ class _Lookahead:
         ends = np.append(firsts[1:], len(chunk))
         present = np.flatnonzero(ends > firsts)
         prefixes = np.append(chunk >> _SYMBOL_BITS, chunk.dtype.type(self._depth))
-        heads, tails = _edge_minima(prefixes, by_symbol[firsts[present]], by_symbol[ends[present] - 1])
+        first_places, last_places = by_symbol[firsts[present]], by_symbol[ends[present] - 1]
+        heads, tails = _edge_minima(prefixes, first_places, last_places)
 
         self._least[present] = np.minimum(self._least[present], heads)
         answered = present[self._waiting[present] != _NONE]
@@ -180,15 +181,16 @@ class _Lookahead:
         self._waiting[present] = _NONE
 
         symbols = self._symbols[own].astype(np.intp)
-        slots = np.empty(len(places), np.intp)
-        slots[np.argsort(self._symbols[own], kind="stable")] = np.flatnonzero(is_new.take(by_symbol))
+        slots, order = np.empty(len(places), np.intp), np.argsort(self._symbols[own], kind="stable")
+        slots[order] = np.flatnonzero(is_new.take(by_symbol))
         ranks = slots - firsts[symbols]
         is_first, is_last = np.flatnonzero(ranks == 0), np.flatnonzero(slots + 1 == ends[symbols])
         previous, following = by_symbol[slots - 1], by_symbol.take(slots + 1, mode="clip")
         previous[is_first], following[is_last] = places[is_first], places[is_last]
         above, below = _minima_around(prefixes, previous, places, following)
         above[is_first], below[is_last] = self._least[symbols[is_first]], _NONE
-        self._ranks[own], self._above[own], self._below[own] = self._seen[symbols] + ranks, above, below
+        self._ranks[own] = self._seen[symbols] + ranks
+        self._above[own], self._below[own] = above, below
 
         self._waiting[symbols[is_last]] = own.start + is_last
         self._seen += ends - firsts
