@@ -58,10 +58,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     nodes = materialize(_nodes(messages))
     with workspace(messages.sparkSession) as folder:
         rooted, jumps = _climb(nodes, folder)
-        parents = nodes.select("tree", F.col("parent").alias("node")).distinct()
-        leaves = _ranked(rooted.join(parents, _NODE, "left_anti"), paths_per_tree)
+        leaves = _ranked(rooted.where("is_leaf"), paths_per_tree)
         steps = materialize(_unfold(leaves, jumps, folder))
-    return steps.join(nodes, _NODE).select(
+    return _join(steps, nodes, _NODE).select(
         F.col("tree.id").alias("tree_id"),
         F.col("leaf.id").alias("leaf_id"),
         "path_score",
@@ -93,8 +92,11 @@ def _climb(nodes: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
     so a pass that brings no row to its root leaves only circles.
     """
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    state = nodes.join(known, ["tree", "parent"], "left").select(
+    answered = nodes.selectExpr("tree", "parent AS node", "true AS answered").distinct()
+    related = _join(_join(nodes, answered, _NODE, "left"), known, ["tree", "parent"], "left")
+    state = related.select(
         *_NODE,
+        F.col("answered").isNull().alias("is_leaf"),
         F.when(F.col("known"), F.col("parent")).alias("ancestor"),
         F.lit(1).cast("long").alias("length"),
         F.zeroifnull("score").alias("score_sum"),
@@ -113,8 +115,9 @@ def _climb(nodes: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
         upper = rooted.union(climbing).select(
             "tree", F.col("node").alias("ancestor"), F.struct("ancestor", *_TOTALS).alias("upper")
         )
-        state = climbing.join(upper, ["tree", "ancestor"]).selectExpr(
-            *_NODE, "upper.ancestor", *[f"{name} + upper.{name} AS {name}" for name in _TOTALS]
+        totals = [f"{name} + upper.{name} AS {name}" for name in _TOTALS]
+        state = _join(climbing, upper, ["tree", "ancestor"]).selectExpr(
+            *_NODE, "is_leaf", "upper.ancestor", *totals
         )
 
 
@@ -132,8 +135,13 @@ def _unfold(leaves: DataFrame, jumps: list[DataFrame], folder: str) -> DataFrame
     steps = leaves.selectExpr("tree", "node AS leaf", "path_score", "node", "length - 1 AS turn")
     for level in reversed(range(len(jumps))):
         steps = materialize(steps, folder)
-        higher = steps.join(jumps[level], _NODE).selectExpr(
+        higher = _join(steps, jumps[level], _NODE).selectExpr(
             "tree", "leaf", "path_score", "ancestor AS node", f"turn - {2**level} AS turn"
         )
         steps = steps.union(higher)
     return steps
+
+
+def _join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Never broadcast: ids compress so well that their files say little about their true size."""
+    return left.join(right.hint("merge"), on, how)
