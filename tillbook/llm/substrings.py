@@ -5,10 +5,11 @@ string and so cannot be run on whole documents. The corpus is therefore cut into
 dealt out by their anchors so that equal windows meet, and each task indexes the pieces that it
 gets. The index tells which windows are the first of their kind. All others are repeats.
 
-Three steps keep this small and even, and none can change the result. A piece whose anchor occurs
-only once meets no other, and stays at home. Of identical pieces, only the earliest travels on. An
-anchor that too many pieces share is split by cutting those pieces again with a longer anchor.
-Hashes only route; whether two windows are equal is decided on their bytes.
+Three steps keep this small and even, and none can change the result. Of identical pieces, only the
+earliest travels on. A piece that has its anchor to itself, from the start or once its copies are
+gone, meets no other and needs no index. An anchor that too many pieces share is split by cutting
+those pieces again with a longer anchor. Hashes only route; whether two windows are equal is decided
+on their bytes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def remove_repeated_substrings(
     Null, empty and short texts lose nothing. Repeated rows are one document and get the same
     result; different texts under one id are ranked by their hashes, and a null id ranks last. Other
     columns are ignored, and no documents give no rows. ``max_group`` pieces may share an anchor
-    before it is split, and an index takes about ``index_pieces``; neither affects the result.
+    before it is split, and a task takes about ``index_pieces`` at once; neither affects the result.
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
@@ -138,24 +140,16 @@ class _Tasks:
             yield self._piece_rows(coarse, data, pieces, offsets[:-1] - coarse["start"].to_numpy())
 
     def first_windows(self, batches: Batches) -> Batches:
-        """Index the pieces, and return the runs of their windows that occur nowhere earlier."""
+        """The runs of the pieces' windows that occur nowhere earlier."""
         for pieces in _whole_groups(batches, self.index_pieces):
-            pieces = pieces.sort_by([(name, "ascending") for name in (*KEY, "start")])
-            data, offsets = byte_layout(pieces["data"])
-            with task_files(self.folder_uri) as files:
-                classes, strings, shifts = SuffixIndex(data, offsets, self.window, files).repeats()
-            places = offsets[strings] + shifts
-            earliest = np.minimum.reduceat(places, np.flatnonzero(np.diff(classes, prepend=-1)))
-            is_first = _covered(offsets[:-1], offsets[1:] - self.window + 1, len(data))
-            is_first[places] = False
-            is_first[earliest] = True
-
-            bounds = np.union1d(np.flatnonzero(is_first[1:] != is_first[:-1]) + 1, offsets)
-            starts, ends = (side[is_first[bounds[:-1]]] for side in (bounds[:-1], bounds[1:]))
-            owners = np.searchsorted(offsets, starts, "right") - 1
-            origins = (offsets[:-1] - pieces["start"].to_numpy())[owners]
-            run = {"start": _ints(starts - origins), "end": _ints(ends - origins)}
-            yield pa.record_batch({**_keys(pieces, owners), **run})
+            _, sizes = np.unique(pieces["anchor"].to_numpy(), return_counts=True)
+            has_company = np.repeat(sizes > 1, sizes)
+            if has_company.any():
+                yield self._first_by_index(pieces.filter(has_company))
+            alone = pieces.filter(~has_company)
+            n_windows = pc.binary_length(alone["data"]).to_numpy() - self.window + 1
+            ends = _ints(alone["start"].to_numpy() + n_windows)
+            yield alone.select([*KEY, "start"]).append_column("end", pa.array(ends))
 
     def remove(self, batches: Batches) -> Batches:
         for docs, data, offsets, pieces in self._cut(batches, self.anchor_lengths[0]):
@@ -177,6 +171,24 @@ class _Tasks:
                 }
             )
 
+    def _first_by_index(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
+        pieces = pieces.sort_by([(name, "ascending") for name in (*KEY, "start")])
+        data, offsets = byte_layout(pieces["data"])
+        with task_files(self.folder_uri) as files:
+            classes, strings, shifts = SuffixIndex(data, offsets, self.window, files).repeats()
+        places = offsets[strings] + shifts
+        earliest = np.minimum.reduceat(places, np.flatnonzero(np.diff(classes, prepend=-1)))
+        is_first = _covered(offsets[:-1], offsets[1:] - self.window + 1, len(data))
+        is_first[places] = False
+        is_first[earliest] = True
+
+        bounds = np.union1d(np.flatnonzero(is_first[1:] != is_first[:-1]) + 1, offsets)
+        starts, ends = (side[is_first[bounds[:-1]]] for side in (bounds[:-1], bounds[1:]))
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        origins = (offsets[:-1] - pieces["start"].to_numpy())[owners]
+        run = {"start": _ints(starts - origins), "end": _ints(ends - origins)}
+        return pa.record_batch({**_keys(pieces, owners), **run})
+
     def _removed_runs(
         self, lone: Pieces, firsts: pa.ListArray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
