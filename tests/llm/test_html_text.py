@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from statistics import mean
 
 import pytest
 from hypothesis import given, settings
@@ -33,6 +34,9 @@ LAYOUTS = {
     f'<div class="comments">{f"<article><p>{NOISE}</p></article>" * 9}</div>',
     "anonymous": f"<div><div>We use cookies.</div></div><div>{MENU}</div>"
     f"<div><div>{BODY}</div></div><div>{MENU}</div><div>Copyright by the owners</div>",
+    "wordy_neighbours": f"<div>{NOISE}</div><div><div>{BODY}</div><div><p>{NOISE}</p></div></div>"
+    f"<div>{f'<div><b>A reader</b><p>{NOISE}</p></div>' * 9}</div>",
+    "sections": f"<div>{NOISE}</div><div><h1>Title</h1><p>{A}</p><div><p>{B}<p>End.</div></div>",
     "table": f"<table><tr><td><div>{MENU}</div><td>{BODY}</table>",
     "inset": f"<article><header><h1><b>Title</b></h1><p>By someone</p></header><p>{A}"
     f'<div class="ad"><p>{NOISE}</p></div><form><input><label>Mail</label></form><p>{B}'
@@ -103,6 +107,18 @@ def test_sample_pages_give_the_blocks_of_their_articles(spark, large_tables, sam
         assert row.text == "\n".join(filter(None, blocks))
 
 
+def test_marked_pages_teach_the_weights_for_unmarked_ones(spark, large_tables, sample_weights):
+    pages = [row.html for row in Tables(spark, large_tables)["pages"].collect()]
+    labels = [main_text(page, sample_weights) for page in pages]
+    plain = [re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    learned, assumed = (
+        mean(main_text(page, weights) == label for page, label in zip(plain, labels))
+        for weights in (sample_weights, ContentWeights())
+    )
+    assert {"core", "margin"} <= {zone for zone, *_ in sample_weights.scores}
+    assert learned >= max(assumed, 0.95)
+
+
 def test_odd_rows_and_no_rows(spark):
     long_text = prose(1, 30_000)
     cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{MENU}</nav>", ""), (None, "plain", "plain")]

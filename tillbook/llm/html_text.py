@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import text_or_empty, training_sample
-from tillbook.llm.html_tokens import Feature, Token, block_texts, tokenize_page
+from tillbook.llm.html_tokens import Feature, Token, block_texts, tokenize_page, without_landmarks
 from tillbook.llm.texts import per_text
 
 # The content rates that are assumed before any label is seen, and as how many tokens they count.
 _PRIOR_RATES = {
     "article": {"words": 0.95, "links": 0.02, "inline": 0.98, "prose": 0.9, "layout": 0.3},
     "unmarked": {"words": 0.6, "links": 0.02, "inline": 0.95, "prose": 0.8, "layout": 0.02},
+    "core": {"words": 0.9, "links": 0.02, "inline": 0.95, "prose": 0.8, "layout": 0.02},
+    "margin": {"words": 0.25, "links": 0.02, "inline": 0.8, "prose": 0.5, "layout": 0.02},
     "outside": {"words": 0.05, "links": 0.02, "inline": 0.5, "prose": 0.1, "layout": 0.02},
     "furniture": {
         **{"words": 0.001, "links": 0.001, "inline": 0.9, "prose": 0.3, "layout": 0.3},
@@ -87,7 +89,8 @@ def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
 def learn_weights(labelled: DataFrame) -> ContentWeights:
     """Weights from pages (``html``) whose ``main_text`` is known, one block per line.
 
-    Pages with a null label are skipped. Only one row per feature is gathered.
+    A page that marks its article is also read without those marks, so that it teaches the weights
+    for pages which have none. Pages with a null label are skipped. One row per feature is gathered.
     """
     pages = labelled.where("main_text IS NOT NULL").select(
         *[F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("html", "main_text")]
@@ -127,17 +130,28 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts: Counter[tuple] = Counter()
     for batch in batches:
         for page, label in zip(*batch.to_pydict().values()):
-            tokens = tokenize_page(page)
-            content = _labelled_run(tokens, label)
-            for place, token in enumerate(tokens):
-                if token.feature.kind != "nested":
-                    key = (*token.feature, content.start <= place < content.stop)
-                    counts[key] += token.words if token.text else 1
+            as_written = _count_page(page, label)
+            counts.update(as_written)
+            if any(zone == "article" for zone, *_ in as_written):
+                plain = _count_page(without_landmarks(page), label)
+                counts.update({key: n for key, n in plain.items() if key[0] in ("core", "margin")})
     if counts:
         columns = zip(*((*key, tokens) for key, tokens in counts.items()))
         yield pa.record_batch(list(map(list, columns)), [*Feature._fields, "in_content", "tokens"])
 
 
+def _count_page(page: str, label: str) -> Counter[tuple]:
+    """The page's words and tags, by their feature and by whether they lie in the content."""
+    counts: Counter[tuple] = Counter()
+    tokens = tokenize_page(page)
+    content = _labelled_run(tokens, label)
+    for place, token in enumerate(tokens):
+        if token.feature.kind != "nested":
+            key = (*token.feature, content.start <= place < content.stop)
+            counts[key] += token.words if token.text else 1
+    return counts
+
+
 def _labelled_run(tokens: list[Token], label: str) -> slice:
     """The run that fits the label best. Its lines may also stand elsewhere, as in a teaser."""
     lines = {" ".join(line.split()) for line in label.split("\n")}

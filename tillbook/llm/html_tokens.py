@@ -26,6 +26,8 @@ _PROSE = _names(
     " table caption thead tbody tfoot tr th td"
 )
 _LAYOUT = _names("html head body div section article main nav header footer aside form")
+_LANDMARKS = _names("article main nav header footer aside")
+_CELLS = _names("td th")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNRENDERED = _names("script style title textarea noscript template iframe")
 _FURNITURE = _names("nav header footer aside form menu dialog button select svg")
@@ -54,9 +56,10 @@ _MIN_ARTICLE_SHARE = 0.2
 class Feature(NamedTuple):
     """What the weights know about a token. There are some hundreds of different features.
 
-    ``zone`` is "furniture"; or "article" or "outside" where markup names the article; or
-    "unmarked". ``kind`` is "words", or "links" if the block has no other words; for tags it is
-    "inline", "prose", "layout", or "nested" within furniture. ``name`` is the element's.
+    ``zone`` is "furniture"; or "article" or "outside" where markup names the article; or "core" or
+    "margin" where only a headline and the bulk of the words point to it; or "unmarked". ``kind`` is
+    "words", or "links" if the block has no other words; for tags it is "inline", "prose", "layout",
+    or "nested" within furniture. ``name`` is the element's.
     """
 
     zone: str
@@ -106,6 +109,19 @@ def tokenize_page(page: str) -> list[Token]:
     return tokens
 
 
+def without_landmarks(page: str) -> str:
+    """The page as a site would write it that uses only plain boxes, without classes or ids."""
+
+    def plain(match: re.Match) -> str:
+        closing, name, _ = match.groups("")
+        name = name.lower()
+        if name in _LANDMARKS:
+            return f"<{closing}div>"
+        return f"<{closing}{name}>" if name in _LAYOUT or name in _PROSE else match[0]
+
+    return _MARKUP.sub(plain, page)
+
+
 def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
     """The text of each block that has some outside furniture, with single spaces."""
     shown = (token for token in tokens if token.text and token.feature.zone != "furniture")
@@ -220,6 +236,34 @@ def _assign_zones(elements: list[_Element]) -> None:
                 element.zone = "article" if element in articles else element.parent.zone
             elif not element.is_furniture and _continues_article(element):
                 element.zone = "article"
+    elif root.holds_title:
+        _assign_zones_by_shape(root, inner)
+
+
+def _assign_zones_by_shape(root: _Element, inner: list[_Element]) -> None:
+    """The core is the headline, and the box with the most words outside the boxes within it.
+
+    The margin is all that lies beyond the smallest element around both.
+    """
+    box_of, own_words = {root: root}, {root: root.words}
+    for element in inner:
+        flows = element.name in _INLINE or (element.name in _PROSE and element.name not in _CELLS)
+        if flows and element.zone != "furniture":
+            box_of[element] = box_of[element.parent]
+        else:
+            box_of[element], own_words[element] = element, element.words
+            own_words[box_of[element.parent]] -= element.words
+    core = frame = max((box for box in own_words if box.zone != "furniture"), key=own_words.get)
+    while not frame.holds_title:
+        frame = frame.parent
+
+    for element in (root, *inner):
+        if element.zone == "furniture":
+            continue
+        if element is not frame and (element is root or element.parent.zone == "margin"):
+            element.zone = "margin"
+        elif box_of[element] is core or element.block_name == "h1":
+            element.zone = "core"
 
 
 def _continues_article(element: _Element) -> bool:
