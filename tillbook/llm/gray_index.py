@@ -11,6 +11,8 @@ inside which a task continues the descent.
 Near the root, patterns are too short to prune much. Two codes within distance d agree in k of any
 d + k blocks of bits, so the codes are indexed once for each choice of k blocks, moved to the front
 as their *lead*, and nodes without a common lead are pruned too. No link is lost by either rule.
+Two pages can share only the lead at which one ends and the other begins. So each page is searched
+where it is stored, and only the codes of those two leads are shuffled to meet other pages.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ordered import number_rows
-from tillbook.sources.scratch import materialize, workspace
+from tillbook.sources.scratch import materialize
 
 PAGE_SIZE = 4096
 
@@ -39,6 +41,7 @@ _PAGE = (
     "first_lead long, first_rank long, last_lead long, ones long, zeros long,"
     " members array<struct<lead: long, code: long, id: long>>"
 )
+_EDGE = "node long, neighbour long"
 
 
 def hamming_links(codes: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -50,16 +53,16 @@ def hamming_links(codes: DataFrame, max_distance: int, page_size: int = PAGE_SIZ
     lead_blocks = _lead_blocks(codes.count(), max_distance, page_size)
     entries = _entries(codes, max_distance + lead_blocks, lead_blocks)
     in_order = entries.repartitionByRange("lead", "rank").sortWithinPartitions("lead", "rank")
-    with workspace(codes.sparkSession) as folder:
-        pages = materialize(in_order.mapInArrow(partial(_paginate, page_size), _PAGE), folder)
-        pages = number_rows(pages, ["first_lead", "first_rank"], "page")
-    pages = pages.withColumn("page", F.col("page") - 1)
+    pages = materialize(in_order.mapInArrow(partial(_paginate, page_size), _PAGE))
+    pages = pages.withColumn("key", F.struct("first_lead", "first_rank"))
 
-    pairs = _page_pairs(pages, max_distance)
-    for side in ("left", "right"):
-        members = pages.select(F.col("page").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = pairs.join(members, side)
-    return pairs.mapInArrow(partial(_link_pages, max_distance), "node long, neighbour long")
+    pairs = _page_pairs(pages.drop("members"), max_distance)
+    for side, lead in (("left", "last_lead"), ("right", "first_lead")):
+        at_edge = f"filter(members, member -> member.lead = {lead}) AS {side}_members"
+        pairs = pairs.join(pages.selectExpr(f"key AS {side}_key", at_edge), f"{side}_key")
+    link = partial(_link_pages, max_distance)
+    across = pairs.select("left_members", "right_members").mapInArrow(link, _EDGE)
+    return pages.select("members").mapInArrow(link, _EDGE).union(across)
 
 
 def _lead_blocks(n_codes: int, max_distance: int, page_size: int) -> int:
@@ -121,17 +124,20 @@ def _paginate(page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
-    """Descend the upper levels to the pairs of pages, ``left`` <= ``right``, that may match."""
+    """Descend the upper levels to the keys of the pairs of different pages that may match."""
+    pages = number_rows(pages, ["key"], "page").withColumn("page", F.col("page") - 1)
     n_pages, height = pages.count(), 0
     while _UPPER_FANOUT**height < n_pages:
         height += 1
-    pairs = pages.where("page = 0").selectExpr("page AS left", "page AS right")
+    columns = ("left", "right", "left_key", "right_key")
+    pairs = pages.where("page = 0").select("page", "page", "key", "key").toDF(*columns)
     for level in reversed(range(height)):
         nodes = pages.groupBy(F.expr(f"page DIV {_UPPER_FANOUT**level}").alias("number")).agg(
             F.bit_and("ones").alias("ones"),
             F.bit_and("zeros").alias("zeros"),
             F.min("first_lead").alias("first_lead"),
             F.max("last_lead").alias("last_lead"),
+            F.min("key").alias("key"),
         )
         children = nodes.select(F.expr(f"number DIV {_UPPER_FANOUT}"), F.struct("*"))
         pairs = (
@@ -139,9 +145,10 @@ def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
             .join(children.toDF("right", "b"), "right")
             .where("a.number <= b.number AND a.last_lead >= b.first_lead")
             .where(f"bit_count((a.ones & b.zeros) | (a.zeros & b.ones)) <= {max_distance}")
-            .selectExpr("a.number AS left", "b.number AS right")
+            .select("a.number", "b.number", "a.key", "b.key")
+            .toDF(*columns)
         )
-    return pairs
+    return pairs.where(F.col("left") < F.col("right")).select("left_key", "right_key")
 
 
 class _Level(NamedTuple):
@@ -167,11 +174,11 @@ def _leaves(members: pa.StructArray) -> _Level:
 
 
 def _link_pages(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the members of one page among themselves, or with a second column to that page's."""
     for batch in batches:
-        for pair in batch.to_struct_array():
-            left, right = pair["left_members"].values, pair["right_members"].values
-            same = pair["left"] == pair["right"]
-            pages = [left] if same else [left, right]
+        for row in zip(*batch.columns):
+            pages = [members.values for members in row]
+            left, right, same = pages[0], pages[-1], len(pages) == 1
             ids = np.concatenate([page.field("id").to_numpy() for page in pages])
             roots = np.arange(len(ids))
             for ours, theirs in _matches(_leaves(left), _leaves(right), same, max_distance):
