@@ -3,12 +3,20 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, same_rows, with_clashing_columns
-from tillbook.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated
+from tillbook.llm.decontamination import (
+    LeakRule,
+    _seed_index,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
+from tillbook.llm.texts import tokenize
 from tillbook.llm.tiling import greedy_tiles
 from tillbook.sources.tables import local_table
 
@@ -81,10 +89,21 @@ def test_empty_tables(spark):
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ITEMS)
 
 
-def test_seeds_lose_no_pair_and_no_tile(spark):
+def test_a_phrase_of_all_items_does_not_pair_them_all_with_a_document():
+    phrase = "Which of the following is true?"
+    items = tokenize(pa.array([f"{phrase} {prose(n, 20)}" for n in range(1_000)]))
+    index, _ = _seed_index(items, LeakRule())
+    [(_, _, seeds)] = index.probe(tokenize(pa.array([phrase])))
+    assert len(seeds) == len(index.join(seeds)[0]) == 3
+
+
+@pytest.mark.parametrize("n_with_phrase", [0, 25])
+def test_seeds_lose_no_pair_and_no_tile(spark, n_with_phrase):
     chance = random.Random(1)
     items = [chance.choices("abcd", k=chance.randint(3, 12)) for _ in range(15)]
     docs = [chance.choices("abcde", k=chance.randint(0, 40)) for _ in range(30)]
+    items += [[*"vwxyz", *chance.choices("abcd", k=n % 14)] for n in range(n_with_phrase)]
+    docs += [[*doc, *"vwxyz"[n % 3 :]] for n, doc in enumerate(docs[:n_with_phrase])]
     expected = [
         (doc_id, item_id, tiles)
         for doc_id, doc in enumerate(docs)

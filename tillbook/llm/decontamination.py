@@ -31,6 +31,8 @@ _LEAKS = (
     " tiles: array<struct<item_start: int, doc_start: int, length: int>>>>"
 )
 _NO_TOKEN = 0
+# A seed is common if a block of the benchmark has it more often than this.
+_MAX_RARE_POSTINGS = 16
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     found = []
     for items in _blocks(benchmark, rule.block_bytes):
         tokens = tokenize(items["text"].combine_chunks())
-        seeds = ranges(tokens.offsets[:-1], (np.diff(tokens.offsets) - rule.min_tile + 1).clip(0))
-        index = GramIndex.of(tokens, seeds, rule.min_tile)
+        index, unposted = _seed_index(tokens, rule)
         shared = docs.sparkSession.sparkContext.broadcast(
-            (items["item_id"].to_pylist(), tuple(tokens), tuple(index))
+            (items["item_id"].to_pylist(), tuple(tokens), tuple(index), unposted)
         )
         found.append(materialize(_leaks_of_block(docs, shared, rule)))
         shared.destroy()
@@ -119,17 +120,44 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.col("block") == number).toArrow()
 
 
+def _seed_index(items: Tokens, rule: LeakRule) -> tuple[GramIndex, np.ndarray]:
+    """The postings of the items' seeds, and per item the tokens under seeds that may have none.
+
+    A phrase that many items share, such as an instruction, would pair them all with each document
+    that has it. An item that cannot leak by its common seeds alone is therefore posted only under
+    its rare ones. Every seed keeps one posting, so that it is still recognised for the tiling.
+    """
+    lengths = np.diff(items.offsets)
+    n_seeds = (lengths - rule.min_tile + 1).clip(0)
+    starts = ranges(items.offsets[:-1], n_seeds)
+    owners = np.repeat(np.arange(len(lengths)), n_seeds)
+    seeds = np.unique_all(gram_hashes(items.hashes, rule.min_tile)[starts])
+    is_common = seeds.counts[seeds.inverse_indices] > _MAX_RARE_POSTINGS
+
+    covered = _newly_covered(starts[is_common], rule.min_tile)
+    under_common = np.bincount(owners[is_common], covered, len(lengths))
+    needs_rare_seed = under_common / lengths.clip(1) < rule.min_coverage
+    is_posted = ~(is_common & needs_rare_seed[owners])
+    is_posted[seeds.indices] = True
+    return GramIndex.of(items, starts[is_posted], rule.min_tile), under_common * needs_rare_seed
+
+
+def _newly_covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """How many tokens each of some sorted seeds adds to those under the seeds before it."""
+    return np.diff(starts, prepend=-length).clip(max=length)
+
+
 def _leaks_of_block(docs: DataFrame, shared: Broadcast, rule: LeakRule) -> DataFrame:
     result_type = to_arrow_type(DataType.fromDDL(_LEAKS))
 
     def leaks(texts: pa.Array) -> pa.Array:
-        item_ids, token_fields, index_fields = shared.value
+        item_ids, token_fields, index_fields, unposted = shared.value
         items, index, tokens = Tokens(*token_fields), GramIndex(*index_fields), tokenize(texts)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, places, seeds in index.probe(tokens):
             order = np.argsort(seeds)
             places, seeds = places[order], seeds[order]
-            for item in _candidates(seeds, index, items, rule.min_coverage):
+            for item in _candidates(seeds, index, items, unposted, rule.min_coverage):
                 wanted = items.of_text(item)
                 tiles = _tile(wanted, tokens.of_text(text), places, seeds, rule.min_tile)
                 coverage = sum(tile.length for tile in tiles) / len(wanted)
@@ -141,16 +169,16 @@ def _leaks_of_block(docs: DataFrame, shared: Broadcast, rule: LeakRule) -> DataF
 
 
 def _candidates(
-    seeds: np.ndarray, index: GramIndex, items: Tokens, min_coverage: float
+    seeds: np.ndarray, index: GramIndex, items: Tokens, unposted: np.ndarray, min_coverage: float
 ) -> np.ndarray:
-    """The items of which the seeds cover enough. Tiles consist of seeds, so none is missed."""
+    """The items of which the seeds may cover enough. Tiles consist of seeds, so none is missed."""
     _, sources, places = index.join(np.unique(seeds))
     starts = items.offsets[sources] + places
     order = np.argsort(starts)
-    newly_covered = np.append(np.diff(starts[order]).clip(max=index.length), index.length)
     seeded, firsts = np.unique(sources[order], return_index=True)
+    covered = np.add.reduceat(_newly_covered(starts[order], index.length), firsts)
     lengths = items.offsets[seeded + 1] - items.offsets[seeded]
-    return seeded[np.add.reduceat(newly_covered, firsts) / lengths >= min_coverage]
+    return seeded[(covered + unposted[seeded]) / lengths >= min_coverage]
 
 
 def _tile(
