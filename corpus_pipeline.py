@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, by ``copy``. Those without words go."""
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS))
+    return mixing.draw_mix(docs, SOURCE_WEIGHTS)
 
 
 STAGES = [

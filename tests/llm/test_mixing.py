@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, odd_rows, same_rows, with_clashing_columns
-from tillbook.llm.mixing import apply_mix, named_weights, plan_mix, repeating_weights
-from tillbook.sources.tables import local_table
+from tests.support.plans import plan_of
+from tillbook.llm.mixing import MixRule, draw_mix, named_weights, plan_mix, repeating_weights
+from tillbook.sources.tables import Tables, local_table
 
 DDL = "doc_id long, text string, source string"
 WEIGHTS = repeating_weights([5, 2, 1])
@@ -57,7 +58,7 @@ def test_reruns_agree_however_the_rows_lie_and_a_seed_changes_the_sample(spark,
     first = plan_mix(docs, WEIGHTS).collect()
     shuffled = local_table(cluster_like, corpus()[::-1], DDL).repartition(5)
     same_rows(plan_mix(shuffled, WEIGHTS).collect(), first)
-    assert set(plan_mix(docs, WEIGHTS, seed=1).collect()) != set(first)
+    assert set(plan_mix(docs, WEIGHTS, MixRule(seed=1)).collect()) != set(first)
 
 
 def test_a_sample_has_its_exact_size_and_follows_unequal_probabilities(spark):
@@ -65,10 +66,10 @@ def test_a_sample_has_its_exact_size_and_follows_unequal_probabilities(spark):
         "id AS doc_id", "repeat('w ', int(1 + id % 3)) AS text", "'web' AS source"
     )
     weights = named_weights({"web": 1})
-    counted = plan_mix(docs, weights, share=0.25, size=F.lit(1))
+    counted = plan_mix(docs, weights, MixRule(share=0.25, size=F.lit(1)))
     assert counted.agg(F.sum("copies")).first()[0] == 1_500
 
-    plan = plan_mix(docs, weights, share=0.8, preference=lambda size: size)
+    plan = plan_mix(docs, weights, MixRule(share=0.8, preference=lambda size: size))
     rates = plan.groupBy("size").agg(F.avg("copies"), F.avg("inclusion")).orderBy("size").collect()
     assert [row[2] for row in rates] == pytest.approx([0.36, 0.72, 1.0])
     assert [row[1] for row in rates] == pytest.approx([0.36, 0.72, 1.0], abs=0.03)
@@ -77,16 +78,45 @@ def test_a_sample_has_its_exact_size_and_follows_unequal_probabilities(spark):
 def test_odd_rows_each_get_a_row_and_unweighted_sources_are_left_out(spark):
     rows = [(*row, "web") for row in odd_rows()] + [(1, "a b", "spam"), (2, None, "silent")]
     docs = with_clashing_columns(local_table(spark, rows, DDL))
-    plan = plan_mix(docs, named_weights({"web": 1, "silent": 1}), share=5)
+    weights, rule = named_weights({"web": 1, "silent": 1}), MixRule(share=5)
+    plan = plan_mix(docs, weights, rule)
     words = [(key, len(re.findall(r"[^ \t-\r]+", text or "")), s) for key, text, s in rows]
     expected = [(key, size, 3 * size * (source == "web")) for key, size, source in words]
     same_rows(plan.select("doc_id", "size", "taken").collect(), expected)
 
-    mixed = apply_mix(docs, plan)
+    mixed = draw_mix(docs, weights, rule)
     assert mixed.columns == [*docs.columns, "copy"]
     wanted = [row for row, (*_, taken) in zip(rows, expected) if taken]
     same_rows(mixed.collect(), [(*row, *CLASHING, copy) for row in wanted for copy in (1, 2, 3)])
 
 
+def planned_copies(docs, rule: MixRule) -> list[tuple]:
+    plan = plan_mix(docs, WEIGHTS, rule).collect()
+    return [(row.doc_id, copy + 1) for row in plan for copy in range(row.copies)]
+
+
+# Under the second rule, many documents are certain and tie at rank 0.
+@pytest.mark.parametrize("rule", [MixRule(seed=3), MixRule(0.7, preference=lambda size: size**3)])
+def test_the_mix_has_exactly_the_copies_of_its_plan(cluster_like, rule):
+    docs = local_table(cluster_like, corpus(), DDL)
+    mixed = draw_mix(docs, WEIGHTS, rule).select("doc_id", "copy")
+    same_rows(mixed.collect(), planned_copies(docs, rule))
+
+
+def test_repeated_rows_at_the_end_of_a_sample_are_all_taken(spark):
+    docs = local_table(spark, [(1, "a b", "web")] * 2, DDL)
+    mixed = draw_mix(docs, WEIGHTS, MixRule(share=0.5))
+    same_rows(mixed.collect(), [(1, "a b", "web", 1)] * 2)
+
+
+def test_texts_are_mixed_without_a_shuffle(spark, sample_tables):
+    docs = Tables(spark, sample_tables)["documents"]
+    mixed = draw_mix(docs, WEIGHTS)
+    plan = plan_of(mixed)
+    assert not re.search(r"\bExchange", plan) and plan.count("regexp_extract_all") == 1
+    same_rows(mixed.select("doc_id", "copy").collect(), planned_copies(docs, MixRule()))
+
+
 def test_no_documents_give_no_rows(spark):
+    assert draw_mix(local_table(spark, [], DDL), WEIGHTS).collect() == []
     assert plan_mix(local_table(spark, [], DDL), WEIGHTS).collect() == []

@@ -9,11 +9,12 @@ the target is met. Only narrow rows are shuffled, and a source of any size is ra
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import KEY, key_columns, keyed, text_or_empty
+from tillbook.llm.documents import KEY, key_columns, text_or_empty
 from tillbook.operators.ordered import OrderedGroups, number_rows
 from tillbook.sources.scratch import materialize, workspace
 
@@ -44,23 +45,29 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"\S+"))
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: SourceWeight,
-    *,
-    share: float = 1.0,
-    max_copies: int = 3,
-    size: Column | None = None,
-    preference: Callable[[Column], Column] = F.log1p,
-    seed: int = 0,
-) -> DataFrame:
-    """Decide how many ``copies`` of each document the mix takes.
-
-    The sources (column ``source``; null is one too) divide ``share`` of the corpus's size by their
-    weights. A target stops at ``max_copies`` times its source's size, and the excess goes to the
-    others. ``size`` counts words by default; with ``F.lit(1)`` targets are numbers of documents.
-    Inclusion probabilities within a source are proportional to ``preference(size)``, which must be
-    positive. By default fragments are drawn less readily than full documents.
+@dataclass(frozen=True)
+class MixRule:
+    """The sources divide ``share`` of the corpus's size by their weights.
+
+    A target stops at ``max_copies`` times its source's size, and the excess goes to the others.
+    ``size`` counts words by default; with ``F.lit(1)`` targets are numbers of documents. Inclusion
+    probabilities within a source are proportional to ``preference(size)``, which must be positive.
+    By default fragments are drawn less readily than full documents.
+    """
+
+    share: float = 1.0
+    max_copies: int = 3
+    size: Column | None = None
+    preference: Callable[[Column], Column] = F.log1p
+    seed: int = 0
+
+    def __post_init__(self):
+        if self.share < 0 or self.max_copies < 1:
+            raise ValueError("share must not be negative, and max_copies must be at least 1.")
+
+
+def plan_mix(docs: DataFrame, weights: SourceWeight, rule: MixRule = MixRule()) -> DataFrame:
+    """Decide how many ``copies`` of each document the mix takes. A null ``source`` is one too.
 
     Returns one row per input row with ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``
     (size times copies), ``source``, ``copies``, ``inclusion`` and the document's key. A source
@@ -68,33 +75,58 @@ def plan_mix(
     and sources of weight 0 are not taken. Repeated rows each count, and tied ranks go by id. Other
     columns are ignored, and no documents give no rows.
     """
-    if share < 0 or max_copies < 1:
-        raise ValueError("share must not be negative, and max_copies must be at least 1.")
-    size = F.zeroifnull(word_count() if size is None else size).cast("long")
     with workspace(docs.sparkSession) as folder:
-        sized = docs.select("doc_id", "source", size.alias("size"), *key_columns())
-        sized = materialize(sized, folder).withColumn("preference", preference(F.col("size")))
-        targets = materialize(_targets(sized, weights, share, max_copies), folder)
-        sources = materialize(_with_inclusion_rates(targets, sized), folder)
-        return _sample(_join_sources(sized, sources), seed)
+        sample = _sample(*_sizes_and_sources(docs, weights, rule, folder), rule)
+    copies = _copies(F.col("sampled"))
+    return sample.select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (copies * F.col("size")).alias("taken"),
+        "source",
+        copies.alias("copies"),
+        "inclusion",
+        *KEY,
+    )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as often as the plan takes it, numbered from 1 in a column ``copy``.
+def draw_mix(docs: DataFrame, weights: SourceWeight, rule: MixRule = MixRule()) -> DataFrame:
+    """Each document as often as ``plan_mix`` takes it, numbered from 1 in a column ``copy``.
 
-    A column of that name is replaced. Rows equal in id, text and source all get the most copies
-    that the plan gives any of them.
+    A sample is all that ranks up to its last member. Documents are therefore ranked again as they
+    are read and held against one cut per source, which spares the texts a shuffle to the plan.
+
+    A column ``copy`` is replaced, and the others stay. Rows equal in id, text and source share a
+    rank, so all get the most copies that the plan gives any of them. No documents give no rows.
     """
-    wanted = (
-        plan.where("copies > 0")
-        .groupBy(*KEY, F.struct("source").alias("origin"))
-        .agg(F.max("copies").alias("copies"))
-    )
-    taken = keyed(docs).withColumn("origin", F.struct("doc.source")).join(wanted, [*KEY, "origin"])
-    numbered = taken.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    place = F.struct(F.isnull("rank").alias("unranked"), "rank", *KEY)
+    with workspace(docs.sparkSession) as folder:
+        sized, sources = _sizes_and_sources(docs, weights, rule, folder)
+        members = _sample(sized, sources, rule).where("sampled")
+        cuts = members.groupBy("source_no").agg(F.max(place).alias("cut"))
+        sources = materialize(sources.join(cuts, "source_no", "left"))
+    ranked = _ranked(_sized(docs, F.struct("*").alias("doc"), rule), sources, rule)
+    copies = _copies(place <= F.col("cut"))
+    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
+    numbered = ranked.select("doc", F.explode(numbers).alias("copy"))
     return numbered.withColumn("doc", F.col("doc").withField("copy", F.col("copy"))).select("doc.*")
 
 
+def _sized(docs: DataFrame, carried: Column, rule: MixRule) -> DataFrame:
+    size = F.zeroifnull(word_count() if rule.size is None else rule.size).cast("long")
+    return docs.select(carried, "source", size.alias("size"), *key_columns())
+
+
+def _sizes_and_sources(
+    docs: DataFrame, weights: SourceWeight, rule: MixRule, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    sized = materialize(_sized(docs, F.col("doc_id"), rule), folder)
+    targets = materialize(_targets(sized, weights, rule.share, rule.max_copies), folder)
+    preferred = sized.withColumn("preference", rule.preference(F.col("size")))
+    return sized, materialize(_with_inclusion_rates(targets, preferred), folder)
+
+
 def _targets(sized: DataFrame, weights: SourceWeight, share: float, max_copies: int) -> DataFrame:
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = number_rows(sources, [F.asc_nulls_last("source")], "source_no").withColumns(
@@ -153,25 +185,23 @@ def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
-def _sample(docs: DataFrame, seed: int) -> DataFrame:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 64 - _DRAW_BITS)
+def _ranked(sized: DataFrame, sources: DataFrame, rule: MixRule) -> DataFrame:
+    """Each row with its source's figures, its ``inclusion`` probability and its Pareto ``rank``."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(rule.seed), *KEY), 64 - _DRAW_BITS)
     draw = (bits + 0.5) / 2**_DRAW_BITS
-    inclusion = F.least(F.zeroifnull(F.col("level") * F.col("preference")), F.lit(1.0))
+    inclusion = F.least(F.zeroifnull(F.col("level") * rule.preference(F.col("size"))), F.lit(1.0))
     rank = F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
-    ranked = docs.withColumns({"inclusion": inclusion, "rank": rank}).drop("level", "preference")
+    return _join_sources(sized, sources).withColumns({"inclusion": inclusion, "rank": rank})
 
+
+def _sample(sized: DataFrame, sources: DataFrame, rule: MixRule) -> DataFrame:
+    """The ranked rows, marked as ``sampled`` from the first until their source's sample is full."""
     by_rank = OrderedGroups(["source_no"], [F.asc_nulls_last("rank"), *KEY])
-    scanned = by_rank.scan(by_rank.slice(ranked), running={"size_so_far": F.col("size")})
-    sampled = F.col("size_so_far") - F.col("size") / 2 < F.col("sample_size")
-    copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled.cast("int")).otherwise(0)
-    return scanned.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        "source",
-        copies.cast("int").alias("copies"),
-        "inclusion",
-        *KEY,
-    )
+    sliced = by_rank.slice(_ranked(sized, sources, rule).drop("level"))
+    scanned = by_rank.scan(sliced, running={"size_so_far": F.col("size")})
+    return scanned.withColumn("sampled", F.expr("size_so_far - size / 2 < sample_size"))
+
+
+def _copies(sampled: Column) -> Column:
+    copies = F.col("whole_copies") + F.zeroifnull(sampled.cast("int"))
+    return F.when(F.col("size") > 0, copies).otherwise(0).cast("int")
