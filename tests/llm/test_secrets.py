@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, same_rows, with_clashing_columns
 from tillbook.llm.markov import fit_randomness_model
+from tillbook.llm.queries import secret_spans
 from tillbook.llm.secrets import bootstrap_samples, scan_secrets
 from tillbook.sources.tables import Tables
 
@@ -71,6 +73,14 @@ def test_the_model_adds_a_span_only_where_no_pattern_covers_it(spark, model):
     assert row.secrets == [("random", 2, 26), ("assign", 33, 82)]
 
 
+def test_the_report_covers_whole_matches_and_judges_assignments_by_value(spark, tmp_path):
+    text = f'\U0001f600 Token = "{"0123abcd" * 4}" password=short secret:AKIAEXAMPLE00000'
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43,assign:60:83,access:67:83"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert secret_spans(spark, str(tmp_path)).collect() == [(1, 2, 1, 1, digest, spans, 0)]
+
+
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, model, sample_tables, capsys):
     scan_secrets(Tables(spark, sample_tables)["documents"], model).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)

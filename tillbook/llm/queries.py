@@ -83,7 +83,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, written as kind:start:end, and how many of each kind.
 
-    ``base_sha256`` digests the findings of the fixed patterns, which no retraining changes.
+    ``base_sha256`` digests the findings of the fixed patterns, which no retraining changes. Each
+    covers its pattern's whole match, so an assignment starts at its name.
     """
     docs = Tables(spark, data_dir)["documents"]
     model = markov.fit_randomness_model(secrets.bootstrap_samples(docs))
@@ -97,7 +98,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     by_pattern = F.filter("secrets", lambda secret: secret["kind"] != "random")
-    return secrets.scan_secrets(docs, model).select(
+    return secrets.scan_secrets(docs, model, whole_assignments=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(written(by_pattern), 256).alias("base_sha256"),
