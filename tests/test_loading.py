@@ -13,12 +13,13 @@ from tests.support.plain_load import files_of
 from tests.support.tables import read_rows, write_tables
 from tillbook import schema
 from tillbook.functions.cells import NULL_MARKERS
-from tillbook.loading import refresh
+from tillbook.loading import refresh, rules
+from tillbook.loading.checker import Checker
 from tillbook.loading.diagnostics import first_load_errors, refresh_impact, unresolved_references
 from tillbook.loading.export import export_tables_csv
 from tillbook.loading.strict import load_files_all_or_nothing
 from tillbook.quality.integrity import cascade_orphans
-from tillbook.sources.delivery import CsvFolder
+from tillbook.sources.delivery import CsvFolder, open_delivery
 from tillbook.sources.releases import Release
 from tillbook.sources.tables import Tables
 
@@ -290,3 +291,41 @@ def test_a_load_is_the_same_when_its_files_are_too_many_to_broadcast(
     loaded, rejects = plain_load.load(files_of(odd_tables))
     assert_rows(refresh.load_rejects(spark, odd_tables, target), rejects)
     assert_tables(spark, target, loaded)
+
+
+def test_an_export_shuffles_only_suspect_records_and_no_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.loading.checker.SMALL_TABLE_RECORDS", 10)
+    products = [(no, "Bell", 1) for no in range(50)] + [(50, "Lamp", 2)]
+    shop = write_tables(tmp_path, brands=[(1, "Ash")], products=products)
+    shuffled, check_references = [], rules.check_references
+
+    def watched(records, table, rows_of):
+        if table is schema.PRODUCTS:
+            shuffled.extend(records.select("product_id", "line").collect())
+        return check_references(records, table, rows_of)
+
+    monkeypatch.setattr(rules, "check_references", watched)
+    expected = [("brands", 1, 1, 0, 0), ("products", 51, 50, 0, 1)]
+    assert_rows(export_tables_csv(spark, shop).where("rows > 0"), expected)
+    assert shuffled == [(50, None)]
+
+
+def test_a_load_is_the_same_when_only_suspects_are_shuffled(spark, odd_tables, target, monkeypatch):
+    monkeypatch.setattr("tillbook.loading.checker.SMALL_TABLE_RECORDS", 0)
+    loaded, rejects = plain_load.load(files_of(odd_tables))
+    assert_rows(refresh.load_rejects(spark, odd_tables, target), rejects)
+    assert_tables(spark, target, loaded)
+
+
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_taken_and_repeated_keys_are_found_however_many(spark, tmp_path, monkeypatch, most_keys):
+    monkeypatch.setattr("tillbook.loading.checker.SMALL_TABLE_RECORDS", 0)
+    monkeypatch.setattr("tillbook.loading.suspects.MAX_SUSPECT_KEYS", most_keys)
+    records = ["1,Ash", "2,Elm", "2,Oak", "3,Yew", ",Fir"]
+    lines = file_lines(1, "brands", "brand_id,brand_name", *records)
+    shop = write_tables(tmp_path, csv_lines=lines, brands=[(1, "Box")])
+    tables, checker = Tables(spark, shop), Checker(open_delivery(spark, shop))
+    checked = checker.table(schema.BRANDS, tables.keys, loaded=tables["brands"])
+    faults = [(1, "duplicate", "1,Ash"), (2, "duplicate", "2,Oak"), (None, "required", ",Fir")]
+    sound = [(2, None, None), (3, None, None)]
+    assert_rows(checked.select("brand_id", "reason", "line"), faults + sound)

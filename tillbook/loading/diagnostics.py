@@ -27,7 +27,7 @@ def first_load_errors(spark: SparkSession, source: Source, errors_per_file: int
     delivery = open_delivery(spark, source, LOAD_ORDER)
     records = union_all(
         rows.selectExpr(f"'{name}' AS table_name", *FILE_ORDER, "reason")
-        for name, rows in Checker(delivery).tables(LOAD_ORDER).items()
+        for name, rows in Checker(delivery, keep_lines=False).tables(LOAD_ORDER).items()
     )
     failures = records.where("reason != 'broken_file'")
     first_failures = (
@@ -114,4 +114,4 @@ def _lacking_parents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _rehearsal(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    return Checker(open_delivery(spark, source, LOAD_ORDER)).tables(LOAD_ORDER)
+    return Checker(open_delivery(spark, source, LOAD_ORDER), keep_lines=False).tables(LOAD_ORDER)
