@@ -8,6 +8,8 @@ A very large basket would yield a quadratic number of pairs, nearly all of them
 filter of set-similarity joins avoids that: a pair that is in ``min_support`` baskets still shows up
 when each item sets its ``min_support - 1`` largest baskets aside. Those are then only probed for
 the pairs found elsewhere, which keeps the counts exact.
+
+The baskets' sizes tell how many candidates the next size of set has, and so how many tasks it needs.
 """
 
 from __future__ import annotations
@@ -18,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.keyed import top_per_key
+from tillbook.operators.sizing import bounded_tasks
 from tillbook.sources.scratch import materialize
 
 # A basket with more frequent items than this is large. No task pairs up many more than this.
 BLOCK_SIZE = 256
 
+_MEMBERS_AND_PAIRS = "size * (size + 1) DIV 2"
+
 
 def frequent_sets(
     members: DataFrame, min_support: int, max_size: int, block_size: int = BLOCK_SIZE
@@ -32,32 +37,41 @@ def frequent_sets(
     ``members`` has distinct rows of ``basket`` and ``item``, and should be cheap to read. The
     result has one DataFrame per size, with ascending ``item_1``, ``item_2``, ... and ``baskets``.
     """
-    occurrences = members.withColumnRenamed("item", "item_1")
+    occurrences, rows = members.withColumnRenamed("item", "item_1"), members.count()
     found = []
     for size in range(1, max_size + 1):
         *prefix, last = items = [f"item_{place}" for place in range(1, size + 1)]
         counts = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
-        frequent = counts.where(F.col("baskets") >= min_support)
-        if size < max_size:
-            frequent = materialize(frequent)
-            growing = materialize(occurrences.join(frequent, items, "left_semi"))
-            occurrences = _candidate_pairs(
-                growing.withColumnRenamed(last, "item"), prefix, min_support, block_size
-            ).withColumnsRenamed({"item": last, "partner": f"item_{size + 1}"})
+        with bounded_tasks(members.sparkSession, rows):
+            frequent = materialize(counts.where(F.col("baskets") >= min_support))
+            if size < max_size:
+                growing = materialize(occurrences.join(frequent, items, "left_semi"))
+                pairs, rows = _candidate_pairs(
+                    growing.withColumnRenamed(last, "item"), prefix, min_support, block_size
+                )
+                occurrences = pairs.withColumnsRenamed(
+                    {"item": last, "partner": f"item_{size + 1}"}
+                )
         found.append(frequent)
     return found
 
 
 def _candidate_pairs(
     members: DataFrame, prefix: Sequence[str], min_support: int, block_size: int
-) -> DataFrame:
-    """Occurrences of pairs ``item < partner``: all those of frequent pairs, and some of others."""
-    scope = ["basket", *prefix]
-    large = members.groupBy(*scope).agg(F.count("*").alias("size")).where(f"size > {block_size}")
-    if large.isEmpty():
-        return _pairs(members, members, scope)
+) -> tuple[DataFrame, int]:
+    """Occurrences of pairs ``item < partner``: all those of frequent pairs, and some of others.
 
-    large = materialize(large)
+    Also returns about how many rows, members and pairs together, computing them takes.
+    """
+    scope, is_large = ["basket", *prefix], f"size > {block_size}"
+    sizes = _sizes(members, scope)
+    n_large, rows = sizes.selectExpr(
+        f"count_if({is_large})", f"coalesce(sum(IF({is_large}, size, {_MEMBERS_AND_PAIRS})), 0)"
+    ).first()
+    if not n_large:
+        return _pairs(members, members, scope), rows
+
+    large = materialize(sizes.where(is_large))
     in_small = members.join(large, scope, "left_anti")
     in_large = materialize(members.join(large, scope))
     largest_first = [F.desc("size"), "basket"]
@@ -65,9 +79,14 @@ def _candidate_pairs(
         top_per_key(in_large, [*prefix, "item"], largest_first, min_support - 1, "place")
     )
     remaining = in_large.join(aside, [*scope, "item"], "left_anti")
+    rows += _sizes(remaining, scope).selectExpr(f"sum({_MEMBERS_AND_PAIRS})").first()[0] or 0
     tiled = _tiled_pairs(remaining, scope, block_size)
     found = _pairs(in_small, in_small, scope).unionByName(tiled)
-    return found.unionByName(_probed_pairs(found, aside, in_large, prefix, min_support))
+    return found.unionByName(_probed_pairs(found, aside, in_large, prefix, min_support)), rows
+
+
+def _sizes(members: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return members.groupBy(*scope).agg(F.count("*").alias("size"))
 
 
 def _pairs(items: DataFrame, partners: DataFrame, scope: Sequence[str]) -> DataFrame:

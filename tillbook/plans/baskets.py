@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.itemsets import frequent_sets
 from tillbook.operators.keyed import union_all
+from tillbook.operators.sizing import bounded_tasks
 from tillbook.sources.scratch import keeps_only_result, materialize
 from tillbook.sources.tables import Tables
 
@@ -20,7 +21,8 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
     """
     members = _basket_members(Tables(spark, data_dir))
     singles, pairs = frequent_sets(members, min_baskets, max_size=2)
-    all_baskets = members.select("basket").distinct().count()
+    with bounded_tasks(spark, members.count()):
+        all_baskets = members.select("basket").distinct().count()
     return (
         pairs.toDF("product_a", "product_b", "together")
         .join(singles.toDF("product_a", "baskets_a"), "product_a")
@@ -58,4 +60,5 @@ def frequent_product_sets(
 
 def _basket_members(tables: Tables) -> DataFrame:
     lines = tables["order_items"].where("product_id IS NOT NULL")
-    return materialize(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
+    with bounded_tasks(tables.spark, lines.count()):
+        return materialize(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
