@@ -39,3 +39,15 @@ def test_pairs_get_tasks_by_their_own_number_not_that_of_the_lines(spark, tmp_pa
         pairs = baskets.products_bought_together(spark, equal_baskets(tmp_path, 10, 50))
     assert_rows(pairs, expected)
     assert max(tasks) >= 10 * len(expected) / ROWS_PER_TASK
+
+
+def test_each_size_of_set_gets_tasks_by_its_own_candidates(spark, tmp_path):
+    expected = [
+        (*products, *[None] * (4 - size), size, 10)
+        for size in (2, 3, 4)
+        for products in combinations(range(14), size)
+    ]
+    with tasks_per_stage(spark) as tasks:
+        sets = baskets.frequent_product_sets(spark, equal_baskets(tmp_path, 10, 14))
+    assert_rows(sets, expected)
+    assert max(tasks) >= 10 * len(list(combinations(range(14), 4))) / ROWS_PER_TASK
