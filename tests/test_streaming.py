@@ -15,6 +15,7 @@ from tests.support.chain import FEED_START, odd_chain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.files import file_lines
 from tests.support.tables import add_file, read_rows, write_tables
+from tests.support.tasks import tasks_per_stage
 from tillbook.loading.retention import list_replaced_data
 from tillbook.merging.feeds import upsert_order_items
 from tillbook.schema import STOCKS
@@ -301,3 +302,24 @@ def test_one_orders_burst_within_an_hour_is_spread_over_tasks(spark, tmp_path, t
         patch.setattr(sink.Batch, "stage", counted_stage)
         assert sales.stream_match_lines_to_orders(spark, folder, target).count() == 80_000
     assert max(pairs_per_task) < 0.4 * 80_000
+
+
+def test_a_backlog_of_matches_gets_tasks_by_its_size(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.sizing.ROWS_PER_TASK", 50)
+    lines = [change(no, 1, order_id=no, item_id=1) for no in range(1_000)]
+    changes = [change(no, 1, order_id=no) for no in range(200)]
+    folder = write_tables(tmp_path, order_feed=changes, order_item_feed=lines)
+    widest, add = [], sink.Batch.add
+
+    def counted_add(batch, table, rows):
+        with tasks_per_stage(spark) as tasks:
+            add(batch, table, rows)
+        widest.append(max(tasks))
+
+    monkeypatch.setattr(sink.Batch, "add", counted_add)
+    matches = sales.stream_match_lines_to_orders(spark, folder, target)
+    expected = [(no, no if no < 200 else None) for no in range(1_000)]
+    assert_rows(matches.select("line_change_id", "order_change_id"), expected)
+    written = list(Path(target).glob("release-*/*/part-*"))
+    assert widest[0] >= 1_200 / 50
+    assert max(pq.read_metadata(file).num_rows for file in written) <= 2 * 50

@@ -9,6 +9,7 @@ from tillbook.functions.dates import hour_number
 from tillbook.functions.money import GROSS_TYPE, NET_TYPE, line_net
 from tillbook.operators.joins import TouchedKeys
 from tillbook.operators.keyed import union_all
+from tillbook.operators.sizing import bounded_tasks
 from tillbook.plans.totals import gross_per_store, totals_per_order
 from tillbook.sources.tables import Tables
 from tillbook.streaming.sink import Batch, LiveTable, run_stream, summed_by
@@ -102,7 +103,9 @@ def stream_match_lines_to_orders(
     )
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        batch.add(LINE_MATCHES, LINE_MATCHES.fold(batch.stage("arrivals", rows)))
+        arrivals = batch.stage("arrivals", rows)
+        with bounded_tasks(spark, arrivals.count()):
+            batch.add(LINE_MATCHES, LINE_MATCHES.fold(arrivals))
 
     return run_stream(streams, stream, write_batch, LINE_MATCHES, target)
 

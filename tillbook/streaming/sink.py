@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators import sizing
 from tillbook.sources import filesystem
 from tillbook.sources.releases import Release, published_releases, release_number, table_path
 from tillbook.sources.scratch import scratch_path, temporaries
@@ -110,9 +111,10 @@ class Batch:
         """Store rows until the batch ends, so that the stream's stateful steps run only once.
 
         They come back in the caller's session, which unlike a stream's can split hot join keys.
+        A stream's number of tasks is fixed, so its files are kept short for more tasks to share.
         """
         path = table_path(self._scratch, name)
-        rows.write.parquet(path)
+        rows.write.option("maxRecordsPerFile", sizing.ROWS_PER_TASK).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
     def history(self, table: LiveTable) -> DataFrame:
