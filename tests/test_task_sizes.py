@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.tables import write_tables
 from tests.support.tasks import tasks_per_stage
-from tillbook.operators import sizing
+from tillbook.operators import itemsets, sizing
 from tillbook.plans import baskets
+from tillbook.sources.scratch import materialize, temporaries
+from tillbook.sources.tables import local_table
 
 ROWS_PER_TASK = 500
 
@@ -25,6 +30,11 @@ def equal_baskets(folder, orders: int, products: int) -> str:
     return write_tables(folder, order_items=lines)
 
 
+def most_rows_stored_by_a_task(folder: str) -> int:
+    files = Path(urlparse(folder).path).rglob("part-*")
+    return max(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_the_sessions_settings_come_back_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), sizing.bounded_tasks(spark, 999 * ROWS_PER_TASK):
@@ -51,3 +61,41 @@ def test_each_size_of_set_gets_tasks_by_its_own_candidates(spark, tmp_path):
         sets = baskets.frequent_product_sets(spark, equal_baskets(tmp_path, 10, 14))
     assert_rows(sets, expected)
     assert max(tasks) >= 10 * len(list(combinations(range(14), 4))) / ROWS_PER_TASK
+
+
+def test_a_product_that_is_in_every_basket_is_spread_over_tasks(cluster_like):
+    rows = [(basket, item) for basket in range(4000) for item in (0, 1 + basket % 400)]
+    members = local_table(cluster_like, rows, "basket int, item int")
+    with temporaries(cluster_like) as folder:
+        _, pairs = itemsets.frequent_sets(members, 10, 2)
+        assert_rows(pairs, [(0, item, 10) for item in range(1, 401)])
+        assert most_rows_stored_by_a_task(folder) <= 2 * ROWS_PER_TASK
+
+
+def test_baskets_small_enough_to_broadcast_are_still_paired_up_in_many_tasks(spark):
+    rows = [(basket, item) for basket in range(200) for item in range(12)]
+    members = materialize(local_table(spark, rows, "basket int, item int"))
+    with temporaries(spark) as folder:
+        *_, triples = itemsets.frequent_sets(members, 10, 3)
+        assert_rows(triples, [(*items, 200) for items in combinations(range(12), 3)])
+        assert most_rows_stored_by_a_task(folder) <= 2 * ROWS_PER_TASK
+
+
+def test_baskets_are_not_paired_up_again_under_a_popular_product(spark, monkeypatch):
+    rows_per_size = []
+
+    def recorded(session, rows):
+        rows_per_size.append(rows)
+        return sizing.bounded_tasks(session, rows)
+
+    monkeypatch.setattr(itemsets, "bounded_tasks", recorded)
+    # The rows and columns of a grid: each product meets -1 twice, and no other more than once.
+    rows = [(basket, item) for item in range(100) for basket in (item // 10, 10 + item % 10)]
+    rows += [(basket, -1) for basket in range(20)]
+    members = local_table(spark, rows, "basket int, item int")
+
+    _, pairs, triples = itemsets.frequent_sets(members, 2, 3)
+
+    assert_rows(pairs, [(-1, item, 2) for item in range(100)])
+    assert_rows(triples, [])
+    assert rows_per_size[-1] <= len(rows)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # This many narrow rows make a hash table or a sort buffer of some tens of megabytes.
 ROWS_PER_TASK = 500_000
 
+# Several shares of a busy key per task even out the luck of hashing.
+_SHARES_PER_TASK = 8
+
 # Blocks in different threads take turns, so that none mistakes another's settings for the user's.
 _settings_lock = threading.RLock()
 
@@ -45,3 +49,22 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def join_counts(rows: DataFrame, counts: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """The rows whose key is in ``counts``, with its column ``count``: how many rows that key has.
+
+    The count tells into how many shares a busy key must be cut. Spark would split it only once its
+    compressed rows fill hundreds of megabytes, and by then they take gigabytes to sort. Only the
+    busy keys are broadcast, a few for each task at most. ``counts`` should be cheap to read.
+    """
+    shares = F.ceil(F.col(count) * _SHARES_PER_TASK / ROWS_PER_TASK)
+    busy = counts.select(*key, shares.alias("_shares")).where("_shares > 1")
+    own = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_shares", F.lit(1)))
+    each = F.explode(F.sequence(F.lit(0), shares - 1))
+    return (
+        rows.join(F.broadcast(busy), list(key), "left")
+        .withColumn("_share", own)
+        .join(counts.withColumn("_share", each), [*key, "_share"])
+        .select(*rows.columns, count)
+    )
